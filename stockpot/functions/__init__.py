@@ -18,3 +18,12 @@ def quoted(column: str) -> str:
 def constant(value: list | dict, data_type: str) -> Column:
     """Put a list or dict into the plan as a single literal, where ``lit`` would make one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def once(value: Column) -> Column:
+    """Make a new column's value be computed once per row, however often later steps use it.
+
+    Spark copies a column's expression into each filter and grouping that mentions it, which for a
+    parser multiplies the cost. It does not look through a generator, here one of a single element.
+    """
+    return F.explode(F.array(value))

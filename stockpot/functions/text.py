@@ -23,7 +23,7 @@ def _unescape(text: str) -> str:
 
 
 def _decode_batch(texts: pa.Array) -> pa.Array:
-    escaped = pc.match_substring(texts, "&").fill_null(False)
+    escaped = pc.match_substring_regex(texts, "&[#A-Za-z]").fill_null(False)
     decoded = [_unescape(text) for text in texts.filter(escaped).to_numpy(zero_copy_only=False)]
     texts = pc.replace_with_mask(texts, escaped, pa.array(decoded, texts.type))
     return pc.if_else(pc.equal(texts, ""), None, texts)
@@ -32,8 +32,8 @@ def _decode_batch(texts: pa.Array) -> pa.Array:
 def decode_html(text: Column) -> Column:
     """Decode every HTML5 entity once. Null and text that ends up empty give null.
 
-    Spark has no built-in for this. It runs on Arrow batches, and only values with an ampersand
-    become Python strings.
+    Spark has no built-in for this. It runs on Arrow batches, and only values that may hold an
+    entity become Python strings.
     """
     return F.arrow_udf(_decode_batch, StringType())(text)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.functions import once
 from stockpot.functions.json_lines import UNREADABLE, is_blank, recipe_object
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import JSON_KEYS, RECIPE_FIELDS, TIME_FIELDS
@@ -13,8 +14,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Lines that are not parsed have nine nulls. No line fails the job.
     """
-    # Exploding one value keeps later filters from being pushed below the parser, which would run it twice.
-    objects = lines.withColumn("object", F.explode(F.array(recipe_object("raw_line"))))
+    objects = lines.withColumn("object", once(recipe_object("raw_line")))
     status = (
         F.when(F.expr(f"object IS NOT NULL AND object.{UNREADABLE} IS NULL"), "parsed")
         .when(is_blank("raw_line"), "blank")

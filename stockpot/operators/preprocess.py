@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions import quoted
+from stockpot.functions import once, quoted
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import difficulty, lenient_minutes, total_minutes
 from stockpot.functions.text import clean_text, may_mention, mentions
@@ -41,7 +41,7 @@ def preprocess(raw: DataFrame, run_date: date | None = None) -> DataFrame:
 
 def with_difficulty(raw: DataFrame) -> DataFrame:
     """Add ``total_cook_time`` and ``difficulty`` to raw records, leaving their fields raw."""
-    return raw.withColumn("total_cook_time", total_minutes()).withColumn("difficulty", difficulty())
+    return raw.withColumn("total_cook_time", once(total_minutes())).withColumn("difficulty", difficulty())
 
 
 def timed_records(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from stockpot.functions.text import clean_text, fingerprint
 from stockpot.operators.components import connected_components
 from stockpot.operators.joins import lookup_join
 from stockpot.sources.scratch import store, store_sized
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 
 def moved_recipe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def moved_recipe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _contents_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each url with a fingerprint of every content it had; null where name or ingredients are missing."""
     archive, changes = (
-        read_table(spark, data_dir, table).where("url != ''").select("url", "name", "ingredients")
+        read_spread(spark, data_dir, table).where("url != ''").select("url", "name", "ingredients")
         for table in ("recipe_archive", "recipe_changes")
     )
     cleaned = archive.union(changes).withColumns({field: clean_text(field) for field in ("name", "ingredients")})

@@ -8,7 +8,7 @@ from stockpot.logs import stage
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import VALIDATED_RECORD, Schema
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 from stockpot.sources.zones import Zone, gather_by_day
 
 ARCHIVE_RECORD: Schema = {"record_id": "bigint", **VALIDATED_RECORD}
@@ -16,14 +16,14 @@ ARCHIVE_RECORD: Schema = {"record_id": "bigint", **VALIDATED_RECORD}
 
 def archive_records(archive: DataFrame) -> DataFrame:
     """Process archive rows, with their arrival date as execution date."""
-    return process_fields(gather_by_day(archive.withColumnRenamed("arrival_date", "execution_date")))
+    return gather_by_day(process_fields(archive.withColumnRenamed("arrival_date", "execution_date")))
 
 
 def store_archive(spark: SparkSession, data_dir: str, zone_path: str | None = None) -> Zone:
     """Store the whole processed archive in a zone. Storing it again adds no rows."""
     zone = Zone(spark, zone_path or scratch_path(spark, "archive-zone"), ARCHIVE_RECORD)
     with stage("storing the archive"):
-        zone.write_load(archive_records(read_table(spark, data_dir, "recipe_archive")), "archive")
+        zone.write_load(archive_records(read_spread(spark, data_dir, "recipe_archive")), "archive")
     return zone
 
 

@@ -13,7 +13,7 @@ from stockpot.functions.text import clean_text
 from stockpot.operators.itemsets import frequent_sets, pair_counts
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
 from stockpot.sources.scratch import store
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 
 def ingredient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def frequent_ingredient_sets(spark: SparkSession, data_dir: str, min_percent: fl
 
 
 def _baskets(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> DataFrame:
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     return archive.select(vocabulary.substrings(clean_text("ingredients")).alias("items"))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from stockpot.functions.ingredient_lines import PARTS, amount_value, line_parts, split_lines, unit_name
 from stockpot.functions.text import clean_text, decode_html, text_lines
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 _TASKS_PER_MERGE = 256
 
 
 def structure_ingredient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each archive record's ingredients into one row per line; see ``structured_lines``."""
-    return structured_lines(read_table(spark, data_dir, "recipe_archive"), read_vocabulary(spark, data_dir))
+    return structured_lines(read_spread(spark, data_dir, "recipe_archive"), read_vocabulary(spark, data_dir))
 
 
 def structured_lines(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_common_ingredient_lines(spark: SparkSession, data_dir: str, min_share
     """
     # Such a sketch is off by at most 3.5 / tracked of all items.
     tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     lines = archive.select(F.explode(text_lines(clean_text("ingredients"))).alias("line"))
     # Sketches are merged in two steps, so that no task has to merge those of all others.
     sketches = (

@@ -12,7 +12,7 @@ from stockpot.functions.text import clean_text
 from stockpot.operators.itemsets import item_products, pair_counts
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
 from stockpot.plans.changes.edits import ingredient_edits
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 # The prior weighs as much as this many observed swaps.
 PRIOR_SWAPS = 5
@@ -22,7 +22,7 @@ SAME_GROUP_FACTOR = 20
 
 def ingredient_substitutes(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """List the best substitutes of each ingredient; see ``rank_substitutes``."""
-    archive, changes = read_table(spark, data_dir, "recipe_archive"), read_table(spark, data_dir, "recipe_changes")
+    archive, changes = read_spread(spark, data_dir, "recipe_archive"), read_spread(spark, data_dir, "recipe_changes")
     return rank_substitutes(archive, changes, read_vocabulary(spark, data_dir), places)
 
 

@@ -13,7 +13,7 @@ from stockpot.logs import stage
 from stockpot.operators.preprocess import with_difficulty
 from stockpot.plans.models.features import recipe_words
 from stockpot.sources.scratch import store
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 VOCABULARY_SIZE = 2048
 RIDGE_PENALTY = 0.01
@@ -44,7 +44,7 @@ def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: dat
     ``record_kind`` is "missing" for records without a time, and "held_out" for the later ones
     that have one, which show how good the estimates are.
     """
-    archive = with_difficulty(read_table(spark, data_dir, "recipe_archive"))
+    archive = with_difficulty(read_spread(spark, data_dir, "recipe_archive"))
     learned = F.expr(f"arrival_date < DATE '{learn_before}' AND total_cook_time > 0 AS learned")
     records = store(archive.select("record_id", "total_cook_time", learned, recipe_words().alias("words")), "recipe-words")
     low, high = map(math.log, PLAUSIBLE_MINUTES)

@@ -12,7 +12,7 @@ from stockpot.logs import stage
 from stockpot.operators.preprocess import timed_records, with_difficulty
 from stockpot.plans.models.features import recipe_words
 from stockpot.sources.scratch import scratch_path, store
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 N_FEATURES = 2**14
 RIDGE_PENALTY = 0.01
@@ -48,7 +48,7 @@ def label_recipes(raw: DataFrame, model_path: str) -> DataFrame:
 def predict_difficulty(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on the archive, store the model at a new path, and label each change event with it."""
     model_path = model_path or scratch_path(spark, "difficulty-model")
-    train_difficulty_model(read_table(spark, data_dir, "recipe_archive"), model_path)
-    changes = with_difficulty(read_table(spark, data_dir, "recipe_changes"))
+    train_difficulty_model(read_spread(spark, data_dir, "recipe_archive"), model_path)
+    changes = with_difficulty(read_spread(spark, data_dir, "recipe_changes"))
     events = changes.selectExpr("event_id", "difficulty AS stated_difficulty", "name", "ingredients").distinct()
     return label_recipes(events, model_path).drop("name", "ingredients")

@@ -9,7 +9,7 @@ from stockpot.functions.text import clean_text
 from stockpot.logs import stage
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.sources.scratch import store
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 MAX_ITERATIONS = 20
 # Fitting stops once no centre moves further than this. One keyword more or less is a distance of 1.
@@ -19,7 +19,7 @@ CENTRE_TOLERANCE = 0.02
 def cluster_recipes(spark: SparkSession, data_dir: str, n_families: int = 8, seed: int = 0) -> DataFrame:
     """Assign each record that has a keyword to a family, by k-means on which keywords it has."""
     vocabulary = read_vocabulary(spark, data_dir)
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     baskets = archive.select("record_id", vocabulary.substrings(clean_text("ingredients")).alias("items"))
     records = store(baskets, "baskets").withColumn("n_keywords", F.size("items")).where("n_keywords > 0")
     if records.isEmpty():

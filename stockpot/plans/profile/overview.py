@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import lenient_minutes, mean_minutes, total_minutes
 from stockpot.functions.text import clean_text, mentions, site
-from stockpot.operators.preprocess import processed
+from stockpot.operators.preprocess import processed, with_difficulty
 from stockpot.plans import DEFAULT_KEYWORD
 from stockpot.schema import TIME_FIELDS
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 
 
 def zero_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,11 @@ def publications_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the source sites by volume, missing times, missing pictures, beef and mean cooking time."""
-    records = read_table(spark, data_dir, "recipe_archive").select(
+    records = with_difficulty(read_spread(spark, data_dir, "recipe_archive")).select(
         site().alias("site"),
         processed("url").alias("url"),
         processed("image").alias("image"),
-        F.nullifzero(total_minutes()).alias("usable_time"),
+        F.nullifzero("total_cook_time").alias("usable_time"),
         mentions(clean_text("ingredients"), "beef").alias("has_beef"),
     )
     return records.groupBy("site").agg(

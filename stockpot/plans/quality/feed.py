@@ -10,12 +10,12 @@ from stockpot.operators.joins import lookup_join
 from stockpot.operators.sequences import KeySequences, Running
 from stockpot.schema import JSON_KEYS
 from stockpot.sources.scratch import store, store_sized
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every JSON key and value type in the feed, and whether the fixed schema expects it."""
-    lines = read_table(spark, data_dir, "feed_lines")
+    lines = read_spread(spark, data_dir, "feed_lines")
     members = lines.select("arrived_at", F.inline(member_types("raw_line")).alias("json_key", "json_type"))
     seen = members.groupBy("json_key", "json_type").agg(
         F.expr("count(1) AS n_lines"), F.expr("min(arrived_at) AS first_seen"), F.expr("max(arrived_at) AS last_seen")

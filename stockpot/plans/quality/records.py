@@ -7,7 +7,7 @@ from stockpot.functions.text import clean_text, fingerprint
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import CONTENT_FIELDS, RECIPE_FIELDS
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 # Each rule, with the condition under which a processed record breaks it.
 RULES = {
@@ -24,7 +24,7 @@ _LONG_VALUE_BYTES = 100
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, blank, filled and distinct raw values of each field on each arrival day."""
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     cells = archive.unpivot("arrival_date", list(RECIPE_FIELDS), "field_name", "value")
     is_long = F.expr(f"octet_length(value) > {_LONG_VALUE_BYTES}")
     values = cells.groupBy(
@@ -45,7 +45,7 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each quality rule that each record breaks. A sound record gives no row."""
-    records = process_fields(read_table(spark, data_dir, "recipe_archive").selectExpr("*", "date_published AS raw_date"))
+    records = process_fields(read_spread(spark, data_dir, "recipe_archive").selectExpr("*", "date_published AS raw_date"))
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
     checks = records.selectExpr("record_id", f"explode(array({broken})) AS rule_name", "arrival_date")
     return checks.where("rule_name IS NOT NULL")
@@ -53,7 +53,7 @@ def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of records that are equal in all processed fields, and so count several times."""
-    records = process_fields(read_table(spark, data_dir, "recipe_archive"))
+    records = process_fields(read_spread(spark, data_dir, "recipe_archive"))
     groups = (
         records.withColumn("content", fingerprint(*CONTENT_FIELDS))
         .groupBy("url", "content")
@@ -70,7 +70,7 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_false_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each keyword is found only inside other words, as "egg" is in "eggplant"."""
     vocabulary = read_vocabulary(spark, data_dir)
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     hits = archive.select(F.explode(vocabulary.signed_words(clean_text("ingredients"))).alias("signed"))
     every_keyword = spark.range(len(vocabulary), numPartitions=1).toDF("number")
     counts = (

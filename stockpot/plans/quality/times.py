@@ -10,11 +10,10 @@ from stockpot.functions.durations import (
     is_strict_duration,
     lenient_minutes,
     strict_minutes,
-    total_minutes,
 )
 from stockpot.functions.text import site
 from stockpot.operators.joins import lookup_join
-from stockpot.operators.preprocess import with_difficulty
+from stockpot.operators.preprocess import timed_records, with_difficulty
 from stockpot.operators.quantiles import time_percentiles
 from stockpot.schema import TIME_FIELDS
 from stockpot.sources.scratch import store_sized
@@ -53,8 +52,8 @@ def strict_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cooking_time_outliers(spark: SparkSession, data_dir: str, spreads: float = 3.0) -> DataFrame:
     """List records whose total time is more than ``spreads`` interquartile ranges above their site's Q3."""
     archive = read_table(spark, data_dir, "recipe_archive")
-    records = archive.select("record_id", site().alias("site"), total_minutes().alias("total_cook_time"))
-    quartiles = time_percentiles(records.where("total_cook_time != 0"), "site", (25, 75))
+    records = timed_records(archive).select("record_id", site().alias("site"), "total_cook_time")
+    quartiles = time_percentiles(records, "site", (25, 75))
     fences = store_sized(quartiles.selectExpr("site", f"p75 + {spreads}D * (p75 - p25) AS upper_fence"), "fences")
     fenced = lookup_join(records, fences, "site", spread_by="record_id")
     return fenced.where("total_cook_time > upper_fence").select("record_id", "site", "total_cook_time", "upper_fence")

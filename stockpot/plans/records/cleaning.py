@@ -9,17 +9,17 @@ from stockpot.functions.durations import difficulty
 from stockpot.operators.feed import parse_lines
 from stockpot.operators.preprocess import preprocess, processed
 from stockpot.schema import RECIPE_FIELDS, TEXT_FIELDS, TIME_FIELDS, VALIDATED_RECORD
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 
 
 def preprocess_recipes(spark: SparkSession, data_dir: str, run_date: date | None = date(2019, 12, 1)) -> DataFrame:
     """Turn every archive record into the processed form, stamped with the run date (``None`` for today)."""
-    return preprocess(read_table(spark, data_dir, "recipe_archive"), run_date).select("record_id", *VALIDATED_RECORD)
+    return preprocess(read_spread(spark, data_dir, "recipe_archive"), run_date).select("record_id", *VALIDATED_RECORD)
 
 
 def read_recipe_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every feed line into the nine raw fields, and tell whether it is parsed, blank or malformed."""
-    return parse_lines(read_table(spark, data_dir, "feed_lines")).select("line_id", "status", *RECIPE_FIELDS)
+    return parse_lines(read_spread(spark, data_dir, "feed_lines")).select("line_id", "status", *RECIPE_FIELDS)
 
 
 def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.functions import once
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import difficulty, lenient_minutes, mean_minutes, minutes_each, whole_seconds
 from stockpot.functions.text import clean_text, mentions
@@ -14,7 +15,7 @@ from stockpot.plans.ingest.archive_zone import store_archive
 from stockpot.schema import TIME_FIELDS, Schema
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 from stockpot.sources.zones import Zone
 
 REPORT: Schema = {"difficulty": "string", "avg_total_cooking_time": "double"}
@@ -65,8 +66,8 @@ def current_difficulty_report(spark: SparkSession, data_dir: str, keyword: str =
     whether they match before the shuffle, so no recipe text moves.
     """
     fields = ("url", "ingredients", *TIME_FIELDS)
-    archived = read_table(spark, data_dir, "recipe_archive").where("url != ''")
-    changed = read_table(spark, data_dir, "recipe_changes").where(IS_VERSION)
+    archived = read_spread(spark, data_dir, "recipe_archive").where("url != ''")
+    changed = read_spread(spark, data_dir, "recipe_changes").where(IS_VERSION)
     versions = changed.selectExpr("true AS is_event", "changed_at AS made_at", "event_id AS id", *fields).union(
         archived.selectExpr("false", "CAST(arrival_date AS TIMESTAMP_NTZ)", "record_id", *fields)
     )
@@ -87,9 +88,9 @@ def difficulty_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_beef": F.when(mentions(clean_text("ingredients"), "beef"), "yes").otherwise("no"),
     }
     records = (
-        read_table(spark, data_dir, "recipe_archive")
+        read_spread(spark, data_dir, "recipe_archive")
         .withColumns({field: lenient_minutes(field) for field in TIME_FIELDS})
-        .withColumn("total_cook_time", F.expr("cook_time + prep_time"))
+        .withColumn("total_cook_time", once(F.expr("cook_time + prep_time")))
         .where("total_cook_time != 0")
         .withColumns(dimensions)
     )

@@ -13,7 +13,7 @@ from stockpot.plans.reports.difficulty import average_by_difficulty
 from stockpot.schema import TIME_FIELDS, Schema
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 
 KEYWORD_REPORT: Schema = {
     "keyword": "string",
@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 400
 def difficulty_report_all_keywords(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Publish the difficulty report of every keyword in one CSV, by keyword and highest average first."""
     vocabulary = read_vocabulary(spark, data_dir)
-    records = timed_records(read_table(spark, data_dir, "recipe_archive"))
+    records = timed_records(read_spread(spark, data_dir, "recipe_archive"))
     hits = records.withColumn("number", F.explode(vocabulary.substrings(clean_text("ingredients"))))
     report = average_by_difficulty(hits, "number").withColumn("keyword", vocabulary.keyword("number"))
     report_path = report_path or scratch_path(spark, "keyword-report")
@@ -42,14 +42,14 @@ def food_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A record counts once in a group, however many of the group's keywords it has.
     """
     groups = read_vocabulary(spark, data_dir).food_groups(clean_text("ingredients"))
-    records = timed_records(read_table(spark, data_dir, "recipe_archive"))
+    records = timed_records(read_spread(spark, data_dir, "recipe_archive"))
     return average_by_difficulty(records.withColumn("keyword_id", F.explode(groups)), "keyword_id")
 
 
 def keyword_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each keyword's share of, and rank among, the records published in each year, zeros included."""
     vocabulary = read_vocabulary(spark, data_dir)
-    archive = read_table(spark, data_dir, "recipe_archive")
+    archive = read_spread(spark, data_dir, "recipe_archive")
     dated = archive.withColumn("publication_year", F.year(lenient_date("date_published"))).dropna(
         subset="publication_year"
     )
@@ -94,7 +94,7 @@ def quickest_recipes_per_keyword(spark: SparkSession, data_dir: str, places: int
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each keyword's median, 90th and 99th percentile of total time, within 0.25% of the rank."""
     vocabulary = read_vocabulary(spark, data_dir)
-    records = timed_records(read_table(spark, data_dir, "recipe_archive"))
+    records = timed_records(read_spread(spark, data_dir, "recipe_archive"))
     hits = records.withColumn("number", F.explode(vocabulary.substrings(clean_text("ingredients"))))
     estimates = hits.groupBy("number").agg(
         F.expr("count(1) AS n_records"),
