@@ -15,6 +15,12 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def constant_sql(value: list | dict, data_type: str) -> str:
+    """Write a list or dict as SQL that Spark folds into a single literal."""
+    text = json.dumps(value, separators=(",", ":")).replace("'", r"\u0027")
+    return f"from_json(r'{text}', '{data_type}')"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """Put a list or dict into the plan as a single literal, where ``lit`` would make one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

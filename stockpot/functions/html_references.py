@@ -1,0 +1,56 @@
+"""Decoding of HTML5 character references with built-in expressions, so that no text leaves the JVM.
+
+The results are those of Python's ``html.unescape``, from whose tables the lookups are built.
+"""
+
+import html
+import html.entities
+import zlib
+from functools import cache
+
+from stockpot.functions import constant_sql
+
+# A text is a sequence of plain stretches and of decimal, hexadecimal and named references.
+_TOKEN = "[^&]+|&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z0-9]*;?"
+# Eight significant digits are already beyond every character.
+_DIGITS = "^&#[xX]?0*([0-9a-fA-F]{1,8})"
+# Spark searches a map entry by entry, so the 2,231 names are spread over many small maps.
+_NAME_BUCKETS = 64
+
+
+def decoded_sql(text: str) -> str:
+    """Write the SQL that decodes every reference in the SQL expression ``text`` once. Unknown names stay."""
+    return f"array_join(transform(regexp_extract_all({text}, '{_TOKEN}', 0), token -> {_decoded_token()}), '')"
+
+
+@cache
+def _decoded_token() -> str:
+    code = f"bigint(conv(regexp_extract(token, '{_DIGITS}', 1), IF(substr(token, 3, 1) > '9', 16, 10), 10))"
+    return f"""CASE WHEN NOT startswith(token, '&') OR token = '&' THEN token
+                    WHEN startswith(token, '&#') THEN transform(array({code}), code -> {_character()})[0]
+                    ELSE coalesce({_named()}, {_named_without_semicolon()}, token) END"""
+
+
+def _named() -> str:
+    buckets: list[dict[str, str]] = [{} for _ in range(_NAME_BUCKETS)]
+    for name, text in html.entities.html5.items():
+        buckets[zlib.crc32(f"&{name}".encode()) % _NAME_BUCKETS][f"&{name}"] = text
+    bucket = f"{constant_sql(buckets, 'array<map<string, string>>')}[int(crc32(token) % {_NAME_BUCKETS})]"
+    return f"try_element_at({bucket}, token)"
+
+
+def _named_without_semicolon() -> str:
+    """Decode the longest of the old names that need no semicolon, as in "&deg180" or "&notable;"."""
+    names = {f"&{name}": text for name, text in html.entities.html5.items() if not name.endswith(";")}
+    name = f"regexp_extract(token, '{'|'.join(sorted(names, key=len, reverse=True))}', 0)"
+    return f"replace(token, {name}, try_element_at({constant_sql(names, 'map<string, string>')}, {name}))"
+
+
+def _character() -> str:
+    """Give the character of a ``code``: U+FFFD for surrogates and beyond Unicode, nothing for non-characters."""
+    # Among the first 160 numbers, controls are dropped and 128 to 159 are read as Windows-1252.
+    first = constant_sql([html.unescape(f"&#{number};") for number in range(160)], "array<string>")
+    return f"""CASE WHEN code < 160 THEN {first}[int(code)]
+                    WHEN code > {0x10FFFF} OR code BETWEEN {0xD800} AND {0xDFFF} THEN '\N{REPLACEMENT CHARACTER}'
+                    WHEN code BETWEEN {0xFDD0} AND {0xFDEF} OR code % {0x10000} >= {0xFFFE} THEN ''
+                    ELSE decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32') END"""

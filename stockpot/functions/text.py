@@ -1,52 +1,35 @@
 """Cleaning of free text, and the facts that are read out of it."""
 
-import html
-import re
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stockpot.functions import quoted
+from stockpot.functions.html_references import decoded_sql
 
 UNKNOWN_SITE = "unknown"
 
 
-def _unescape(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # Python refuses numbers of thousands of digits. Eight are already beyond every character.
-        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
-
-
-def _decode_batch(texts: pa.Array) -> pa.Array:
-    escaped = pc.match_substring_regex(texts, "&[#A-Za-z]").fill_null(False)
-    decoded = [_unescape(text) for text in texts.filter(escaped).to_numpy(zero_copy_only=False)]
-    texts = pc.replace_with_mask(texts, escaped, pa.array(decoded, texts.type))
-    return pc.if_else(pc.equal(texts, ""), None, texts)
+def decode_html(column: str) -> Column:
+    """Decode every HTML5 character reference once. Unknown names stay, and null stays null."""
+    text = quoted(column)
+    return F.expr(f"IF(contains({text}, '&'), {decoded_sql(text)}, {text})")
 
 
-def decode_html(text: Column) -> Column:
-    """Decode every HTML5 entity once. Null and text that ends up empty give null.
+def clean_text(column: str, join_words: bool = True) -> Column:
+    """Clean a free-text field. Text that ends up empty gives null.
 
-    Spark has no built-in for this. It runs on Arrow batches, and only values that may hold an
-    entity become Python strings.
+    In this order: spaces at the ends are trimmed, runs of two or more spaces are deleted, the text is
+    lower-cased and its HTML references are decoded. Deleting a run joins the words around it, which is
+    how the zones store text; without ``join_words`` the run becomes a single space.
     """
-    return F.arrow_udf(_decode_batch, StringType())(text)
-
-
-def tidy_text(column: str) -> Column:
-    """Trim spaces, delete runs of two or more spaces (which joins the words) and lower-case."""
-    text = f"trim({quoted(column)})"
-    return F.expr(f"lower(IF(contains({quoted(column)}, '  '), regexp_replace({text}, ' {{2,}}', ''), {text}))")
-
-
-def clean_text(column: str) -> Column:
-    """Clean a free-text field: ``tidy_text``, then ``decode_html``. Decoded text is not tidied again."""
-    return decode_html(tidy_text(column))
+    text = quoted(column)
+    closed_up = f"regexp_replace(trim({text}), ' {{2,}}', '{'' if join_words else ' '}')"
+    tidied = f"lower(IF(contains({text}, '  '), {closed_up}, trim({text})))"
+    # The array stands in for nullif, which would decode the text twice.
+    return F.expr(
+        f"""CASE WHEN contains({text}, '&') THEN get(array_remove(array({decoded_sql(tidied)}), ''), 0)
+                 WHEN trim({text}) != '' THEN {tidied} END"""
+    )
 
 
 def mentions(cleaned: Column, keyword: str) -> Column:
@@ -54,11 +37,6 @@ def mentions(cleaned: Column, keyword: str) -> Column:
     return cleaned.contains(keyword.lower())
 
 
-def may_mention(raw: str, keyword: str) -> Column:
-    """Rule out, without leaving the JVM, raw text that cannot hold the keyword once it is cleaned."""
-    return F.col(raw).contains("&") | mentions(tidy_text(raw), keyword)
-
-
 def text_lines(cleaned: Column) -> Column:
     """Split text into its non-empty lines, without the spaces and tabs at their ends."""
     line = r"[^ \t\r\n](?:[^\r\n]*[^ \t\r\n])?"

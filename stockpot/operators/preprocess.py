@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockpot.functions import once, quoted
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import difficulty, lenient_minutes, total_minutes
-from stockpot.functions.text import clean_text, may_mention, mentions
+from stockpot.functions.text import clean_text, mentions
 from stockpot.schema import RECIPE_FIELDS, TEXT_FIELDS, TIME_FIELDS
 
 
@@ -51,4 +51,4 @@ def timed_records(raw: DataFrame) -> DataFrame:
 
 def with_ingredient(raw: DataFrame, keyword: str) -> DataFrame:
     """Keep the raw records whose cleaned ingredients hold the keyword."""
-    return raw.where(may_mention("ingredients", keyword)).where(mentions(clean_text("ingredients"), keyword))
+    return raw.where(mentions(clean_text("ingredients"), keyword))

@@ -24,12 +24,11 @@ def structured_lines(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     "2 to 3 large onions, diced" has ``quantity`` 2, ``quantity_max`` 3, no ``unit``, the ``food``
     "onions" and the ``note`` "large, diced". ``keyword`` is the first entry of the ingredient list
     that the food names. What a line doesn't state is null, and no line is dropped.
-
-    The text is not cleaned the usual way, which would join words around doubled spaces.
     """
     # Some sites escape their text twice.
-    decoded = F.lower(decode_html(decode_html(F.lower("ingredients"))))
-    lines = records.select("record_id", F.posexplode(split_lines(decoded)).alias("position", "ingredient_line"))
+    cleaned = records.withColumn("ingredients", clean_text("ingredients", join_words=False))
+    decoded = F.lower(decode_html("ingredients"))
+    lines = cleaned.select("record_id", F.posexplode(split_lines(decoded)).alias("position", "ingredient_line"))
     parts = lines.withColumn("parts", line_parts("ingredient_line")).selectExpr(
         "*", *(f"trim(parts[{index}]) AS {part}" for index, part in enumerate(PARTS))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions.text import decode_html
+from stockpot.functions.text import clean_text
 
 
 def recipe_words() -> Column:
@@ -17,4 +17,4 @@ def recipe_words() -> Column:
 
 
 def _words(field: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(decode_html(F.lower(field)), F.lit("")), F.lit(r"\p{L}{2,}+"), 0)
+    return F.regexp_extract_all(F.coalesce(clean_text(field, join_words=False), F.lit("")), F.lit(r"\p{L}{2,}+"), 0)
