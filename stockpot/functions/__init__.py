@@ -1,35 +1,5 @@
 """Column expressions for recipe fields.
 
-Functions take column names and return a ``Column``. They work on batches and streams alike, and
-their results depend neither on the session's ANSI mode nor on its time zone.
+They work on batches and streams alike, and their results depend neither on the session's ANSI mode
+nor on its time zone. Parameters of type ``str`` are column names.
 """
-
-import json
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def quoted(column: str) -> str:
-    """Quote a column name for use in a SQL expression."""
-    return "`" + column.replace("`", "``") + "`"
-
-
-def constant_sql(value: list | dict, data_type: str) -> str:
-    """Write a list or dict as SQL that Spark folds into a single literal."""
-    text = json.dumps(value, separators=(",", ":")).replace("'", r"\u0027")
-    return f"from_json(r'{text}', '{data_type}')"
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """Put a list or dict into the plan as a single literal, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def once(value: Column) -> Column:
-    """Make a new column's value be computed once per row, however often later steps use it.
-
-    Spark copies a column's expression into each filter and grouping that mentions it, which for a
-    parser multiplies the cost. It does not look through a generator, here one of a single element.
-    """
-    return F.explode(F.array(value))

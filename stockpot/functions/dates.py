@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions import quoted
+from stockpot.functions.expressions import quoted
 
 MICROS_PER_SECOND = 1_000_000
 

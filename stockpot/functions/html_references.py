@@ -8,7 +8,7 @@ import html.entities
 import zlib
 from functools import cache
 
-from stockpot.functions import constant_sql
+from stockpot.functions.expressions import constant_sql
 
 # A text is a sequence of plain stretches and of decimal, hexadecimal and named references.
 _TOKEN = "[^&]+|&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z0-9]*;?"

@@ -5,7 +5,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockpot.functions import constant, quoted
+from stockpot.functions.expressions import constant, quoted
+from stockpot.functions.text import decode_html
 
 # Units of measure, each with the ways it is written. A plural ending is always allowed.
 UNIT_SPELLINGS = {
@@ -45,6 +46,7 @@ _SPELLING = "|".join(spelling.replace(".", r"\.") for spelling in sorted(_UNITS,
 
 PARTS = ("amount", "amount_to", "unit", "qualifier", "food", "remark")
 _SEPARATOR = "\n"
+_MARKUP_SIGNS = ("<", ";", "\t", "\N{NO-BREAK SPACE}")
 _LINE = (
     rf"(?s)\A(?:({_NUMBER}(?!%)|an?(?= ))(?: ?(?:-|–|to|or) ?({_NUMBER}))? ?)?"
     # A unit needs a food after it. A second measure, as in "350g/12oz", is skipped.
@@ -54,10 +56,16 @@ _LINE = (
 )
 
 
-def split_lines(decoded: Column) -> Column:
-    """Split ingredients at line breaks, semicolons and <br>, after dropping tags and evening out spaces."""
-    breaks = F.regexp_replace(decoded, r"<br ?/?>|&\w++;", "\n")
+def plain_text(cleaned: str) -> Column:
+    """Rid cleaned ingredients of markup: tags, odd spaces, and references that were escaped twice."""
+    breaks = F.regexp_replace(F.lower(decode_html(cleaned)), r"<br ?/?>|&\w++;", "\n")
     plain = F.regexp_replace(breaks, r"(?:</?[a-z][^<>]*+>|\h){2,}+|</?[a-z][^<>]*+>|[\h&&[^ ]]", " ")
+    has_markup = " OR ".join(f"contains({quoted(cleaned)}, '{sign}')" for sign in _MARKUP_SIGNS)
+    return F.when(F.expr(has_markup), plain).otherwise(F.col(cleaned))
+
+
+def split_lines(plain: Column) -> Column:
+    """Split ingredients at line breaks and semicolons into trimmed, non-empty lines."""
     return F.regexp_extract_all(plain, F.lit(r"[^ ;\r\n](?:[^;\r\n]*[^ ;\r\n])?"), 0)
 
 

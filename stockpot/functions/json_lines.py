@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from stockpot.functions import quoted
+from stockpot.functions.expressions import quoted
 from stockpot.schema import JSON_KEYS, ddl
 
 UNREADABLE = "unreadable_text"

@@ -18,7 +18,7 @@ REMAINDER_BYTES = 32 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the text edges (``a``, ``b``) with a ``component``: one of the nodes it is connected to."""
+    """Label each ``node`` of the text edges (``a``, ``b``) with a ``component``, which is one of its nodes."""
     merges: list[SizedTable] = []
     edges = store(edges.select("a", "b"), "edges")
     while True:
@@ -47,7 +47,8 @@ def _choose_components(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, merges: SizedTable) -> DataFrame:
     half = lookup_join(edges.selectExpr("a AS node", "b"), merges, "node", spread_by="b")
     whole = lookup_join(half.selectExpr("node AS origin", "component AS a", "b AS node"), merges, "node", "origin")
-    return whole.where("a != component").selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
+    between_components = whole.where("a != component")
+    return between_components.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

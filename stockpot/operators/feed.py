@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions import once
+from stockpot.functions.expressions import once
 from stockpot.functions.json_lines import UNREADABLE, is_blank, recipe_object
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import JSON_KEYS, RECIPE_FIELDS, TIME_FIELDS

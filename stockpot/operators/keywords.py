@@ -1,25 +1,28 @@
 """The ingredient list, and finding all its keywords in a text in one scan.
 
-The list is kept by hand and doesn't grow with the archive. It travels with the tasks as an
-Aho-Corasick automaton, so records are never joined with it.
+The list is kept by hand and doesn't grow with the archive. It travels with the tasks, which build an
+Aho-Corasick automaton from it, so records are never joined with it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from stockpot.functions import constant
+from stockpot.functions.expressions import constant
 from stockpot.sources.tables import read_table
 
 MAX_ENTRIES = 5000
 
-# The position of a keyword's last character in a text, and the keyword's number.
-Hit = tuple[int, int]
+# Where a keyword starts and ends in a line, and its number.
+Hit = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,14 @@ class KeywordEntry:
 
     keyword_id: int
     keyword: str | None
-    parent_id: int | None
+    parent_id: int | None = None
 
 
 class Vocabulary:
-    """The distinct lower-cased keywords of the ingredient list, numbered in code point order."""
+    """The distinct lower-cased keywords of the ingredient list, numbered in code point order.
+
+    The searches take cleaned text and give an ascending array of distinct numbers, empty for null.
+    """
 
     def __init__(self, entries: Iterable[KeywordEntry]):
         self.entries = list(entries)
@@ -48,83 +54,70 @@ class Vocabulary:
 
     def keyword(self, number: Column | str) -> Column:
         """Give the keyword that has a number."""
-        number = F.col(number) if isinstance(number, str) else number
-        return F.get(self.all_keywords(), number.cast("int"))
+        return _element(self.all_keywords(), number)
+
+    def group_id(self, group: Column | str) -> Column:
+        """Give the ``keyword_id`` of the entry that heads a group found by ``food_groups``."""
+        return _element(constant([entry.keyword_id for entry in self.entries], "array<bigint>"), group)
 
-    def parents(self, number: str) -> Column:
+    def parents(self, number: Column | str) -> Column:
         """List the ids of the groups directly above the keyword that has a number."""
         parents = [[] for _ in self.keywords]
         for entry in self.entries:
             if entry.keyword and entry.parent_id is not None:
                 parents[self.numbers[entry.keyword]].append(entry.parent_id)
-        return F.get(constant(parents, "array<array<bigint>>"), F.col(number).cast("int"))
+        return _element(constant(parents, "array<array<bigint>>"), number)
 
     def substrings(self, cleaned: Column) -> Column:
-        """List, in order, the numbers of the keywords that occur anywhere in a text."""
-        return self._scan(cleaned, lambda text, hits: sorted({number for _, number in hits}))
+        """Find the keywords that occur anywhere in a text."""
+        return self._search(cleaned, lambda line, hits: [number for _, _, number in hits])
 
-    def signed_words(self, cleaned: Column) -> Column:
-        """List the same numbers as ``substrings``, but as ``~number`` for a keyword found only inside words."""
-        lengths = [len(keyword) for keyword in self.keywords]
+    def substrings_and_words(self, cleaned: Column) -> Column:
+        """Find the same keywords, and list those that also occur as whole words again, as ``len(self) + number``."""
+        shift = len(self)
 
-        def sign(text: str, hits: Iterator[Hit]) -> list[int]:
-            found = {}
-            for end, number in hits:
-                if _stands_alone(text, end - lengths[number] + 1, end):
-                    found[number] = number
-                else:
-                    found.setdefault(number, ~number)
-            return list(found.values())
+        def pick(line: str, hits: list[Hit]) -> list[int]:
+            return [number for _, _, number in hits] + [shift + number for _, _, number in _whole_words(line, hits)]
 
-        return self._scan(cleaned, sign)
+        return self._search(cleaned, pick)
 
     def foods(self, cleaned: Column) -> Column:
-        """List the numbers of the foods that a text names, in the order of their first mention.
-
-        Only whole words count, and only the most specific keyword: "olive oil" is not also "oil".
-        """
-        lengths = [len(keyword) for keyword in self.keywords]
-
-        def most_specific(text: str, hits: Iterator[Hit]) -> list[int]:
-            found, covered = {}, -1
-            for start, _, end, number in sorted((end - lengths[n] + 1, -end, end, n) for end, n in hits):
-                if start > covered and _stands_alone(text, start, end):
-                    found[number], covered = None, end
-            return list(found)
+        """Find the keywords that occur as whole words and not within another: "olive oil" is not also "oil"."""
+        return self._search(cleaned, _most_specific)
 
-        return self._scan(cleaned, most_specific)
+    def first_food(self, line: Column) -> Column:
+        """Give the number of the first of the ``foods`` in a single line; null if it has none."""
+        return F.get(self._search(line, lambda text, hits: _most_specific(text, hits)[:1]), 0)
 
     def food_groups(self, cleaned: Column) -> Column:
-        """List once the ``keyword_id`` of every entry whose group has a keyword that occurs in a text."""
+        """Find the groups that have a keyword in a text. A group is an entry with all entries below it."""
         groups = self._groups_by_number()
-        return self._scan(cleaned, lambda text, hits: list(set().union(*[groups[number] for _, number in hits])))
+        return self._search(cleaned, lambda line, hits: [group for _, _, number in hits for group in groups[number]])
 
     def _groups_by_number(self) -> list[set[int]]:
-        """Find for each keyword its own entries and all entries above them. Chains may be cyclic."""
-        parents = {entry.keyword_id: entry.parent_id for entry in self.entries}
+        """Find for each keyword the positions of its own entries and of all above them. Chains may be cyclic."""
+        positions = {entry.keyword_id: position for position, entry in enumerate(self.entries)}
         groups = [set() for _ in self.keywords]
-        for entry in self.entries:
+        for position, entry in enumerate(self.entries):
             if entry.keyword:
-                reached, current = groups[self.numbers[entry.keyword]], entry.keyword_id
-                while current in parents and current not in reached:
+                reached, current = groups[self.numbers[entry.keyword]], position
+                while current is not None and current not in reached:
                     reached.add(current)
-                    current = parents[current]
+                    current = positions.get(self.entries[current].parent_id)
         return groups
 
-    def _scan(self, cleaned: Column, summarize: Callable[[str, Iterator[Hit]], list[int]]) -> Column:
+    def _search(self, cleaned: Column, pick: Callable[[str, list[Hit]], list[int]]) -> Column:
+        """Unite what ``pick`` makes of the hits in each line. Lines repeat a lot, so tasks remember recent ones."""
         keywords = self.keywords
+        max_splits = 0 if any("\n" in keyword for keyword in keywords) else None
 
-        def scan_batch(texts: pa.Array) -> pa.Array:
-            automaton = ahocorasick.Automaton()
-            for number, keyword in enumerate(keywords):
-                automaton.add_word(keyword, number)
-            automaton.make_automaton()
-            encoded = texts.fill_null("").dictionary_encode()
-            distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-            found = [summarize(text, automaton.iter(text)) if keywords else [] for text in distinct]
-            return pa.array(found, pa.list_(pa.int64())).take(encoded.indices)
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            find = _hit_finder(keywords)
+            picked = lru_cache(2**16)(lambda line: pick(line, find(line)))
+            for texts in batches:
+                yield _unite_over_lines(pc.split_pattern(texts.fill_null(""), "\n", max_splits=max_splits), picked)
 
-        return F.arrow_udf(scan_batch, ArrayType(LongType()))(cleaned)
+        return F.arrow_udf(search, ArrayType(LongType()))(cleaned)
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
@@ -135,6 +128,42 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return Vocabulary(KeywordEntry(row.keyword_id, row.keyword and row.keyword.lower(), row.parent_id) for row in rows)
 
 
-def _stands_alone(text: str, start: int, end: int) -> bool:
-    """Tell whether there is no letter directly before ``start`` or after ``end``."""
-    return not (text[start - 1 : start].isalpha() or text[end + 1 : end + 2].isalpha())
+def _element(values: Column, index: Column | str) -> Column:
+    return F.get(values, (F.col(index) if isinstance(index, str) else index).cast("int"))
+
+
+def _hit_finder(keywords: list[str]) -> Callable[[str], list[Hit]]:
+    if not keywords:
+        return lambda line: []
+    automaton = ahocorasick.Automaton()
+    for number, keyword in enumerate(keywords):
+        automaton.add_word(keyword, (len(keyword), number))
+    automaton.make_automaton()
+    return lambda line: [(last + 1 - length, last + 1, number) for last, (length, number) in automaton.iter(line)]
+
+
+def _whole_words(line: str, hits: list[Hit]) -> list[Hit]:
+    """Keep the hits that have no letter directly before or after them."""
+    return [hit for hit in hits if not (line[hit[0] - 1 : hit[0]].isalpha() or line[hit[1] : hit[1] + 1].isalpha())]
+
+
+def _most_specific(line: str, hits: list[Hit]) -> list[int]:
+    """Take, from left to right, the longest whole-word hit that doesn't overlap the one before."""
+    numbers, covered = [], 0
+    for start, end, number in sorted(_whole_words(line, hits), key=lambda hit: (hit[0], -hit[1])):
+        if start >= covered:
+            numbers.append(number)
+            covered = end
+    return numbers
+
+
+def _unite_over_lines(lines: pa.ListArray, numbers_of: Callable[[str], list[int]]) -> pa.ListArray:
+    """Give for each text the sorted, distinct numbers of all its lines."""
+    encoded = lines.flatten().dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    found = pa.array(map(numbers_of, distinct), pa.list_(pa.int64())).take(encoded.indices)
+    texts = pc.list_parent_indices(lines).take(pc.list_parent_indices(found)).to_numpy()
+    pairs = np.sort(texts << 32 | found.flatten().to_numpy())
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    offsets = np.searchsorted(pairs, np.arange(len(lines) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets, pairs & 0xFFFFFFFF)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions import once, quoted
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import difficulty, lenient_minutes, total_minutes
+from stockpot.functions.expressions import once, quoted
 from stockpot.functions.text import clean_text, mentions
 from stockpot.schema import RECIPE_FIELDS, TEXT_FIELDS, TIME_FIELDS
 

@@ -22,16 +22,22 @@ def time_percentiles(records: DataFrame, group: str, percents: Sequence[int]) ->
         counts.groupBy(group, "time_range")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
-            group,
-            "time_range",
+            f"{group} AS range_group",
+            "time_range AS range_number",
             f"sum(n) OVER (PARTITION BY {group} ORDER BY time_range) - n AS n_below",
             f"sum(n) OVER (PARTITION BY {group}) AS n_records",
         )
     )
+    # A null-safe join adds no filter to either side, so both share one scan and one shuffle of the counts.
+    placed = counts.join(ranges, F.expr(f"{group} <=> range_group AND time_range <=> range_number"))
     last_position = f"n_below + sum(n) OVER (PARTITION BY {group}, time_range ORDER BY total_cook_time)"
-    positions = counts.join(ranges, [group, "time_range"]).withColumn("last_position", F.expr(last_position))
-    return positions.groupBy(group, "n_records").agg(
-        F.expr("min(total_cook_time) AS min_minutes"),
-        *(F.expr(f"min(total_cook_time) FILTER (WHERE last_position * 100 >= {p} * n_records) AS p{p}") for p in percents),
-        F.expr("max(total_cook_time) AS max_minutes"),
+    reached = "min(total_cook_time) FILTER (WHERE last_position * 100 >= {0} * n_records) AS p{0}"
+    return (
+        placed.withColumn("last_position", F.expr(last_position))
+        .groupBy(group, "n_records")
+        .agg(
+            F.expr("min(total_cook_time) AS min_minutes"),
+            *(F.expr(reached.format(percent)) for percent in percents),
+            F.expr("max(total_cook_time) AS max_minutes"),
+        )
     )

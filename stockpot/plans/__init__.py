@@ -4,5 +4,3 @@ A job takes ``(spark, data_dir)``, reads the input tables in that folder and ret
 Jobs that publish something also take the path to write to; without one they use scratch space.
 Beside most jobs lies a ``.sql`` file that states the same result in plain SQL (see ``stockpot.sql``).
 """
-
-DEFAULT_KEYWORD = "beef"

@@ -7,7 +7,7 @@ from stockpot.functions.durations import difficulty, mean_minutes
 from stockpot.functions.text import clean_text, text_lines
 from stockpot.operators.preprocess import processed, with_difficulty
 from stockpot.operators.versions import edits
-from stockpot.schema import CONTENT_FIELDS, TEXT_FIELDS
+from stockpot.schema import CONTENT_FIELDS, TEXT_FIELDS, TIME_FIELDS
 from stockpot.sources.tables import read_table
 
 
@@ -17,7 +17,8 @@ def recipe_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     A change that vanishes in processing, such as PT90M to PT1H30M, is none. Only values that
     differ as sent are processed at all.
     """
-    cells = ", ".join(f"struct('{field}' AS field_name, previous_{field} AS old_value, {field} AS new_value)" for field in CONTENT_FIELDS)
+    cell = "struct('{0}' AS field_name, previous_{0} AS old_value, {0} AS new_value)"
+    cells = ", ".join(map(cell.format, CONTENT_FIELDS))
     candidates = (
         edits(read_table(spark, data_dir, "recipe_changes"), CONTENT_FIELDS)
         .selectExpr("event_id", "url", "previous_event_id", f"inline(array({cells}))")
@@ -28,12 +29,15 @@ def recipe_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _equal_when_processed() -> Column:
-    equal = F.when(F.col("field_name").isin(*TEXT_FIELDS), F.equal_null(clean_text("old_value"), clean_text("new_value")))
-    for field in CONTENT_FIELDS:
-        if field not in TEXT_FIELDS:
-            same = F.equal_null(processed(field, "old_value"), processed(field, "new_value"))
-            equal = equal.when(F.col("field_name") == field, same)
-    return equal
+    def same(field: str) -> Column:
+        return F.equal_null(processed(field, "old_value"), processed(field, "new_value"))
+
+    return (
+        F.when(F.col("field_name").isin(*TEXT_FIELDS), same("name"))
+        .when(F.col("field_name").isin(*TIME_FIELDS), same("cook_time"))
+        .when(F.col("field_name") == "date_published", same("date_published"))
+        .otherwise(same("image"))
+    )
 
 
 def ingredient_edits(changes: DataFrame) -> DataFrame:

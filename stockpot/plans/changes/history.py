@@ -66,7 +66,8 @@ def catalog_snapshot_diff(
     """
     if old_day > new_day:
         raise ValueError(f"the old day {old_day} is after the new day {new_day}")
-    known = read_spread(spark, data_dir, "recipe_changes").where(f"{IS_VERSION} AND arrived_at < TIMESTAMP_NTZ '{new_day}'")
+    changes = read_spread(spark, data_dir, "recipe_changes")
+    known = changes.where(f"{IS_VERSION} AND arrived_at < TIMESTAMP_NTZ '{new_day}'")
     versions = process_fields(known).withColumn("content", fingerprint(*CONTENT_FIELDS))
     last = "max(struct(changed_at, event_id, total_cook_time, content))"
     snapshots = versions.groupBy("url").agg(
@@ -97,7 +98,8 @@ def daily_available_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # The window runs over one row per day.
-    totals = days.selectExpr("report_day", *(f"sum({name}) OVER (ORDER BY report_day) AS {name}" for name in days.columns[1:]))
+    running_sums = (f"sum({name}) OVER (ORDER BY report_day) AS {name}" for name in days.columns[1:])
+    totals = days.selectExpr("report_day", *running_sums)
     cells = ", ".join(f"'{level}', recipes_{level}, seconds_{level}" for level in DIFFICULTIES)
     return (
         totals.selectExpr("report_day", f"stack({len(DIFFICULTIES)}, {cells}) AS (difficulty, n_recipes, seconds)")

@@ -4,12 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.logs import stage
-from stockpot.plans import DEFAULT_KEYWORD
+from stockpot.logs import log, stage
+from stockpot.operators.difficulty import DEFAULT_KEYWORD
+from stockpot.plans.ingest.backfill import backfill
+from stockpot.plans.ingest.compaction import TARGET_FILE_BYTES, compact
 from stockpot.plans.reports.difficulty import publish_difficulty_report
 from stockpot.sources.feed import FeedZones
 from stockpot.sources.streams import BatchLimit
-from stockpot.streaming.ingest import ingest_feed
+from stockpot.streaming.ingest import has_unfinished_batch, ingest_feed
+
+
+class TooManyCorruptedLines(RuntimeError):
+    """So much of a day's input is corrupted that no report should be published from it."""
 
 
 class Application:
@@ -27,10 +33,34 @@ class Application:
         """Sort the lines of the files that landed since the last run into the two zones."""
         ingest_feed(self.spark, self.input_folder, self.checkpoint, self.zones, run_date, self.limit)
 
+    def check(self, day: date, max_corrupted_percent: float) -> None:
+        """Raise ``TooManyCorruptedLines`` if a larger share of an execution day's lines is corrupted."""
+        n_corrupted = self.zones.corrupted.read([day]).count()
+        n_lines = n_corrupted + self.zones.validated.read([day]).count()
+        finding = f"{n_corrupted} of the {n_lines} lines of {day} are corrupted"
+        if 100 * n_corrupted > max_corrupted_percent * n_lines:
+            raise TooManyCorruptedLines(finding)
+        log.info(finding)
+
     def report(self, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
         """Publish the report over everything ingested so far, and return it as read back."""
         return publish_difficulty_report(self.zones.validated, self.report_path, keyword)
 
+    def backfill(self, first_day: date, last_day: date) -> list[date]:
+        """Rebuild a range of days in both zones from ``input/YYYY/MM/DD``, and list the days that were there."""
+        self._require_finished_ingest()
+        return backfill(self.spark, self.input_folder, self.zones, first_day, last_day)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Rewrite the validated zone's small files into large ones, and summarize its days."""
+        self._require_finished_ingest()
+        return compact(self.zones.validated, target_bytes)
+
+    def _require_finished_ingest(self) -> None:
+        # Once a half-done batch is rewritten under another name, its replay could no longer replace it.
+        if has_unfinished_batch(self.spark, self.checkpoint):
+            raise RuntimeError("the last ingest stopped in the middle of a batch; run it again first")
+
 
 def run_application(
     spark: SparkSession,
@@ -38,9 +68,16 @@ def run_application(
     run_date: date | None = None,
     keyword: str = DEFAULT_KEYWORD,
     limit: BatchLimit = BatchLimit(),
+    max_corrupted_percent: float | None = None,
 ) -> DataFrame:
-    """Ingest the new files under a root folder and, if that succeeded, publish the difficulty report."""
+    """Ingest the new files under a root folder and, if that succeeded, publish the difficulty report.
+
+    With ``max_corrupted_percent``, a day with more corrupted lines fails the run and keeps the earlier report.
+    """
     application = Application(spark, root, limit)
+    run_date = run_date or date.today()
     with stage("application"):
         application.ingest(run_date)
+        if max_corrupted_percent is not None:
+            application.check(run_date, max_corrupted_percent)
         return application.report(keyword)

@@ -36,7 +36,11 @@ def compact(zone: Zone, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     content = (
         zone.read()
         .groupBy("execution_date")
-        .agg(F.expr("count(1) AS n_records"), F.expr("count(DISTINCT url) AS n_urls"), sum_minutes().alias("total_minutes"))
+        .agg(
+            F.expr("count(1) AS n_records"),
+            F.expr("count(DISTINCT url) AS n_urls"),
+            sum_minutes().alias("total_minutes"),
+        )
     )
     return content.join(files_before, "execution_date").join(files_after, "execution_date")
 

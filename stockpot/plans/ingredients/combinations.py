@@ -20,10 +20,13 @@ def ingredient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that have both of two keywords. A ``lift`` above 1 is more than by chance."""
     vocabulary = read_vocabulary(spark, data_dir)
     pairs = _unrelated_pairs(_baskets(spark, data_dir, vocabulary), vocabulary)
-    return pairs.selectExpr("keyword_a", "keyword_b", "n_both", "double(n_both) * n_baskets / (double(n_a) * n_b) AS lift")
+    lift = "double(n_both) * n_baskets / (double(n_a) * n_b) AS lift"
+    return pairs.selectExpr("keyword_a", "keyword_b", "n_both", lift)
 
 
-def frequent_ingredient_sets(spark: SparkSession, data_dir: str, min_percent: float = 2.0, max_size: int = 5) -> DataFrame:
+def frequent_ingredient_sets(
+    spark: SparkSession, data_dir: str, min_percent: float = 2.0, max_size: int = 5
+) -> DataFrame:
     """Find all sets of two to ``max_size`` keywords that at least ``min_percent`` of the records share."""
     if max_size < 2 or min_percent <= 0:
         raise ValueError("max_size must be at least 2 and min_percent above 0")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.ingredient_lines import PARTS, amount_value, line_parts, split_lines, unit_name
-from stockpot.functions.text import clean_text, decode_html, text_lines
+from stockpot.functions.ingredient_lines import PARTS, amount_value, line_parts, plain_text, split_lines, unit_name
+from stockpot.functions.text import clean_text, text_lines
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
 from stockpot.sources.tables import read_spread
 
@@ -25,10 +25,9 @@ def structured_lines(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     "onions" and the ``note`` "large, diced". ``keyword`` is the first entry of the ingredient list
     that the food names. What a line doesn't state is null, and no line is dropped.
     """
-    # Some sites escape their text twice.
     cleaned = records.withColumn("ingredients", clean_text("ingredients", join_words=False))
-    decoded = F.lower(decode_html("ingredients"))
-    lines = cleaned.select("record_id", F.posexplode(split_lines(decoded)).alias("position", "ingredient_line"))
+    numbered = F.posexplode(split_lines(plain_text("ingredients"))).alias("position", "ingredient_line")
+    lines = cleaned.select("record_id", numbered)
     parts = lines.withColumn("parts", line_parts("ingredient_line")).selectExpr(
         "*", *(f"trim(parts[{index}]) AS {part}" for index, part in enumerate(PARTS))
     )
@@ -42,7 +41,7 @@ def structured_lines(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         unit_name("unit").alias("unit"),
         F.expr("nullif(food, '') AS food"),
         F.expr(f"nullif(concat_ws(', ', nullif(qualifier, ''), nullif({remark}, '')), '') AS note"),
-        vocabulary.keyword(F.get(vocabulary.foods(F.col("food")), 0)).alias("keyword"),
+        vocabulary.keyword(vocabulary.first_food(F.col("food"))).alias("keyword"),
     )
 
 

@@ -67,7 +67,9 @@ def food_swaps(changes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         vocabulary.foods(clean_text("previous_ingredients")).alias("old"),
         vocabulary.foods(clean_text("ingredients")).alias("new"),
     )
-    differences = foods.selectExpr("size(old) AS n_old", "array_except(old, new) AS gone", "array_except(new, old) AS come")
+    differences = foods.selectExpr(
+        "size(old) AS n_old", "array_except(old, new) AS gone", "array_except(new, old) AS come"
+    )
     swap = "struct(gone[0] AS removed, come[0] AS added)"
     return differences.selectExpr(f"inline(IF(n_old > 1 AND size(gone) = 1 AND size(come) = 1, array({swap}), NULL))")
 

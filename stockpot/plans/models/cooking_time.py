@@ -19,23 +19,24 @@ VOCABULARY_SIZE = 2048
 RIDGE_PENALTY = 0.01
 # Times outside a minute to a week are mostly typing errors, and are learned as these limits.
 PLAUSIBLE_MINUTES = (1.0, 10_080.0)
+PRIOR_MINUTES = 45
 
 
 def fit_time_model(records: DataFrame) -> PipelineModel:
     """Fit a ridge regression of log ``total_cook_time`` on the most common ``words``.
 
     Tasks add up the normal equations, so fitting takes a fixed number of passes and no iterations.
+    ``PRIOR_MINUTES`` counts as one more record, and is the estimate while there is nothing to learn from.
     """
     low, high = PLAUSIBLE_MINUTES
     labelled = records.selectExpr("words", f"ln(greatest({low}D, least({high}D, total_cook_time))) AS label")
+    prior = records.sparkSession.sql(f"SELECT array('-') AS words, ln({PRIOR_MINUTES}) AS label")
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
     ]
     with stage("fitting the cooking time model"):
-        if labelled.isEmpty():
-            raise ValueError("there is no record with a usable time to learn from")
-        return Pipeline(stages=stages).fit(labelled)
+        return Pipeline(stages=stages).fit(labelled.union(prior))
 
 
 def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: date = date(2019, 10, 25)) -> DataFrame:
@@ -46,7 +47,8 @@ def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: dat
     """
     archive = with_difficulty(read_spread(spark, data_dir, "recipe_archive"))
     learned = F.expr(f"arrival_date < DATE '{learn_before}' AND total_cook_time > 0 AS learned")
-    records = store(archive.select("record_id", "total_cook_time", learned, recipe_words().alias("words")), "recipe-words")
+    words = archive.select("record_id", "total_cook_time", learned, recipe_words().alias("words"))
+    records = store(words, "recipe-words")
     low, high = map(math.log, PLAUSIBLE_MINUTES)
     return (
         fit_time_model(records.where("learned"))

@@ -1,6 +1,6 @@
 """Telling a recipe's difficulty from its text alone."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -22,17 +22,19 @@ _LEVELS = f"array{KNOWN_DIFFICULTIES}"
 
 
 def train_difficulty_model(archive: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression on the words of the records of known difficulty, and store it."""
+    """Fit a logistic regression on the words of the records of known difficulty, and store it.
+
+    Each difficulty is counted once more, without words, so the model knows all three whatever the archive holds.
+    """
     label = F.expr(f"double(array_position({_LEVELS}, difficulty) - 1) AS label")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
-        LogisticRegression(family="multinomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS),
-    ]
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    regression = LogisticRegression(family="multinomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+    levels = archive.sparkSession.range(len(KNOWN_DIFFICULTIES), numPartitions=1)
+    prior = levels.selectExpr("double(id) AS label", "CAST(array() AS array<string>) AS words")
     with stage("training the difficulty model"):
-        examples = store(timed_records(archive).select(label, recipe_words().alias("words")), "recipe-words")
-        if examples.isEmpty():
-            raise ValueError("there is no record of known difficulty to learn from")
-        Pipeline(stages=stages).fit(examples).write().save(model_path)
+        words = timed_records(archive).select(label, recipe_words().alias("words")).union(prior)
+        examples = store(hashing.transform(words).drop("words"), "difficulty-examples")
+        PipelineModel([hashing, regression.fit(examples)]).save(model_path)
 
 
 def label_recipes(raw: DataFrame, model_path: str) -> DataFrame:

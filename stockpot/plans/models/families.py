@@ -3,7 +3,6 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpot.functions.text import clean_text
 from stockpot.logs import stage
@@ -20,14 +19,15 @@ def cluster_recipes(spark: SparkSession, data_dir: str, n_families: int = 8, see
     """Assign each record that has a keyword to a family, by k-means on which keywords it has."""
     vocabulary = read_vocabulary(spark, data_dir)
     archive = read_spread(spark, data_dir, "recipe_archive")
-    baskets = archive.select("record_id", vocabulary.substrings(clean_text("ingredients")).alias("items"))
-    records = store(baskets, "baskets").withColumn("n_keywords", F.size("items")).where("n_keywords > 0")
+    items = vocabulary.substrings(clean_text("ingredients")).cast("array<string>")
+    # The encoder refuses an empty vocabulary, so it gets one number more than there are keywords.
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(len(vocabulary) + 1))), "items", "features")
+    encoded = encoder.transform(archive.select("record_id", items.alias("items")))
+    vectors = store(encoded.selectExpr("record_id", "size(items) AS n_keywords", "features"), "ingredient-vectors")
+    records = vectors.where("n_keywords > 0")
     if records.isEmpty():
         return records.selectExpr("record_id", "n_keywords", "0 AS cluster_id")
-
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(len(vocabulary)))), "items", "features")
-    vectors = encoder.transform(records.withColumn("items", F.col("items").cast("array<string>")))
-    k_means = KMeans(k=n_families, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, predictionCol="cluster_id")
+    k_means = KMeans(k=n_families, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, solver="row")
     with stage("fitting the recipe families"):
-        model = k_means.fit(vectors)
-    return model.transform(vectors).select("record_id", "n_keywords", "cluster_id")
+        model = k_means.fit(records)
+    return model.transform(records).selectExpr("record_id", "n_keywords", "prediction AS cluster_id")

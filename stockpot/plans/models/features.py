@@ -7,14 +7,10 @@ from stockpot.functions.text import clean_text
 
 
 def recipe_words() -> Column:
-    """List the distinct words of a raw record's name and ingredients. Null fields have none.
+    """List the words of a raw record's name and ingredients. Null fields have none.
 
-    Words of the name are marked, as "roast" says more there than in "roast beef" among the
-    ingredients. Description and yield are left out: they make held-out estimates worse.
+    Words of the name are upper-cased to keep them apart, as "roast" says more there than in "roast
+    beef" among the ingredients. Description and yield are left out: they make held-out estimates worse.
     """
-    name = F.transform(_words("name"), lambda word: F.concat(F.lit("name:"), word))
-    return F.array_distinct(F.concat(name, _words("ingredients")))
-
-
-def _words(field: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(clean_text(field, join_words=False), F.lit("")), F.lit(r"\p{L}{2,}+"), 0)
+    name, ingredients = (clean_text(field, join_words=False) for field in ("name", "ingredients"))
+    return F.regexp_extract_all(F.concat_ws(" ", F.upper(name), ingredients), F.lit(r"\p{L}{2,}"), 0)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.durations import lenient_minutes, mean_minutes, total_minutes
 from stockpot.functions.text import clean_text, mentions, site
+from stockpot.operators.difficulty import DEFAULT_KEYWORD
 from stockpot.operators.preprocess import processed, with_difficulty
-from stockpot.plans import DEFAULT_KEYWORD
 from stockpot.schema import TIME_FIELDS
 from stockpot.sources.tables import read_spread, read_table
 
@@ -24,7 +24,8 @@ def ingredient_share(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_
 
 
 def _share(records: DataFrame, condition: Column, name: str) -> DataFrame:
-    counts = records.select(condition.alias("holds")).selectExpr("count(1) AS n_records", f"count_if(holds) AS n_{name}")
+    judged = records.select(condition.alias("holds"))
+    counts = judged.selectExpr("count(1) AS n_records", f"count_if(holds) AS n_{name}")
     return counts.withColumn(f"{name}_pct", F.expr(f"try_divide(100 * n_{name}, n_records)"))
 
 

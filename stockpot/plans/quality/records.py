@@ -45,7 +45,8 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each quality rule that each record breaks. A sound record gives no row."""
-    records = process_fields(read_spread(spark, data_dir, "recipe_archive").selectExpr("*", "date_published AS raw_date"))
+    archive = read_spread(spark, data_dir, "recipe_archive")
+    records = process_fields(archive.selectExpr("*", "date_published AS raw_date"))
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
     checks = records.selectExpr("record_id", f"explode(array({broken})) AS rule_name", "arrival_date")
     return checks.where("rule_name IS NOT NULL")
@@ -71,16 +72,15 @@ def keyword_false_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each keyword is found only inside other words, as "egg" is in "eggplant"."""
     vocabulary = read_vocabulary(spark, data_dir)
     archive = read_spread(spark, data_dir, "recipe_archive")
-    hits = archive.select(F.explode(vocabulary.signed_words(clean_text("ingredients"))).alias("signed"))
-    every_keyword = spark.range(len(vocabulary), numPartitions=1).toDF("number")
+    n_keywords = len(vocabulary)
+    hits = archive.select(F.explode(vocabulary.substrings_and_words(clean_text("ingredients"))).alias("hit"))
+    every_keyword = spark.range(n_keywords, numPartitions=1).toDF("number")
     counts = (
-        hits.selectExpr("greatest(signed, ~signed) AS number", "signed >= 0 AS whole_word")
+        hits.selectExpr(f"hit % {n_keywords} AS number", f"hit >= {n_keywords} AS is_word")
         .unionByName(every_keyword, allowMissingColumns=True)
         .groupBy("number")
-        .agg(
-            F.expr("count(whole_word) AS n_substring"),
-            F.expr("count_if(whole_word) AS n_whole_word"),
-            F.expr("count_if(NOT whole_word) AS n_false_hits"),
-        )
+        .agg(F.expr("count_if(NOT is_word) AS n_substring"), F.expr("count_if(is_word) AS n_whole_word"))
+    )
+    return counts.withColumn("keyword", vocabulary.keyword("number")).selectExpr(
+        "keyword", "n_substring", "n_whole_word", "n_substring - n_whole_word AS n_false_hits"
     )
-    return counts.select(vocabulary.keyword("number").alias("keyword"), "n_substring", "n_whole_word", "n_false_hits")

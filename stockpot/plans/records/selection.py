@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpot.operators.difficulty import DEFAULT_KEYWORD
 from stockpot.operators.preprocess import processed, timed_records, with_ingredient
-from stockpot.plans import DEFAULT_KEYWORD
 from stockpot.sources.tables import read_table
 
 

@@ -3,41 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions import once
 from stockpot.functions.dates import lenient_date
-from stockpot.functions.durations import difficulty, lenient_minutes, mean_minutes, minutes_each, whole_seconds
+from stockpot.functions.durations import difficulty, lenient_minutes, minutes_each, whole_seconds
+from stockpot.functions.expressions import once
 from stockpot.functions.text import clean_text, mentions
 from stockpot.logs import stage
+from stockpot.operators.difficulty import DEFAULT_KEYWORD, REPORT, average_by_difficulty, ingredient_report
 from stockpot.operators.preprocess import timed_records, with_difficulty, with_ingredient
 from stockpot.operators.versions import IS_VERSION, last_per_url
-from stockpot.plans import DEFAULT_KEYWORD
 from stockpot.plans.ingest.archive_zone import store_archive
-from stockpot.schema import TIME_FIELDS, Schema
+from stockpot.schema import TIME_FIELDS
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.scratch import scratch_path
 from stockpot.sources.tables import read_spread, read_table
 from stockpot.sources.zones import Zone
 
-REPORT: Schema = {"difficulty": "string", "avg_total_cooking_time": "double"}
-
-
-def reportable(records: DataFrame, keyword: str) -> DataFrame:
-    """Keep the processed records that have the ingredient. A total time of 0 is bad data and is left out."""
-    return records.where(mentions(F.col("ingredients"), keyword)).where("total_cook_time != 0")
-
-
-def average_by_difficulty(records: DataFrame, *keys: str) -> DataFrame:
-    """Count records and average their ``total_cook_time`` to two decimals, per ``keys`` and difficulty."""
-    return records.groupBy(*keys, difficulty().alias("difficulty")).agg(
-        F.expr("count(1) AS n_records"), F.round(mean_minutes(), 2).alias("avg_total_cooking_time")
-    )
-
 
 def publish_difficulty_report(zone: Zone, report_path: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Overwrite the CSV report over a whole zone, highest average first, and return it as read back."""
     with stage(f"difficulty report for {keyword!r}"):
-        report = average_by_difficulty(reportable(zone.read(), keyword))
-        write_report(report.select(*REPORT), report_path, F.desc("avg_total_cooking_time"))
+        write_report(ingredient_report(zone.read(), keyword), report_path, F.desc("avg_total_cooking_time"))
     return read_report(zone.spark, report_path, REPORT)
 
 

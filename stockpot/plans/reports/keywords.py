@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stockpot.functions.dates import lenient_date
 from stockpot.functions.text import clean_text
 from stockpot.logs import stage
+from stockpot.operators.difficulty import average_by_difficulty
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.operators.preprocess import timed_records
 from stockpot.operators.versions import latest_archive_records
-from stockpot.plans.reports.difficulty import average_by_difficulty
 from stockpot.schema import TIME_FIELDS, Schema
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.scratch import scratch_path
@@ -41,9 +41,12 @@ def food_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record counts once in a group, however many of the group's keywords it has.
     """
-    groups = read_vocabulary(spark, data_dir).food_groups(clean_text("ingredients"))
+    vocabulary = read_vocabulary(spark, data_dir)
     records = timed_records(read_spread(spark, data_dir, "recipe_archive"))
-    return average_by_difficulty(records.withColumn("keyword_id", F.explode(groups)), "keyword_id")
+    members = records.withColumn("group", F.explode(vocabulary.food_groups(clean_text("ingredients"))))
+    return average_by_difficulty(members, "group").select(
+        vocabulary.group_id("group").alias("keyword_id"), "difficulty", "n_records", "avg_total_cooking_time"
+    )
 
 
 def keyword_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,9 @@ def keyword_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every record also gets the number -1, so that the same pass counts the records of each year.
     hits = dated.withColumn("number", F.explode(F.array_append(vocabulary.substrings(clean_text("ingredients")), -1)))
     counts = hits.groupBy("publication_year", "number").agg(F.expr("count(1) AS n"))
-    years = counts.groupBy("publication_year").agg(F.expr("map_from_entries(collect_list(struct(number, n))) AS counts"))
+    # A year's map has at most one entry per keyword.
+    by_number = F.expr("map_from_entries(collect_list(struct(number, n))) AS counts")
+    years = counts.groupBy("publication_year").agg(by_number)
     return (
         years.select("*", F.posexplode(vocabulary.all_keywords()).alias("number", "keyword"))
         .withColumn("n_matching", F.expr("coalesce(counts[number], 0)"))

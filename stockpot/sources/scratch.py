@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from stockpot.functions import quoted
+from stockpot.functions.expressions import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

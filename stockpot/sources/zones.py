@@ -56,7 +56,9 @@ class Zone:
         if not self.folder.exists():
             return empty_table(self.spark, {"execution_date": "date", "n_files": "bigint", "n_bytes": "bigint"})
         first_rows = self.read().where("_metadata.row_index = 0").select("execution_date", "_metadata.file_size")
-        return first_rows.groupBy("execution_date").agg(F.expr("count(1) AS n_files"), F.expr("sum(file_size) AS n_bytes"))
+        return first_rows.groupBy("execution_date").agg(
+            F.expr("count(1) AS n_files"), F.expr("sum(file_size) AS n_bytes")
+        )
 
     def write_load(self, rows: DataFrame, load: str) -> None:
         """Add rows as a named load, in place of what an earlier attempt at that load wrote."""

@@ -4,25 +4,3 @@ Each job takes all input that is available, in batches, and then stops, so it is
 It keeps its checkpoint and its tables below one folder, and a later run on that folder continues
 where the last one ended. A batch that is replayed after a stop leaves no duplicates.
 """
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
-from stockpot.logs import stage
-
-# How far the jobs that use a watermark let their input stray from the order of arrival.
-ALLOWED_DISORDER = "6 hours"
-
-
-def run_available(
-    stream: DataFrame, name: str, checkpoint: str, handle_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Pass every available batch of a stream to ``handle_batch`` and wait. A failure is logged and raised."""
-    with stage(name):
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        query = writer.trigger(availableNow=True).foreachBatch(handle_batch).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()

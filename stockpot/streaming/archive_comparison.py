@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from stockpot.functions.text import fingerprint
 from stockpot.operators.feed import parse_lines
-from stockpot.operators.joins import lookup_join
+from stockpot.operators.joins import lookup_in_large
 from stockpot.operators.preprocess import process_fields
 from stockpot.operators.versions import ARCHIVE_ORDER, last_per_url
 from stockpot.schema import CONTENT_FIELDS, Schema
 from stockpot.sources.batch_tables import BatchTable
+from stockpot.sources.keyed_tables import KeyedTable
 from stockpot.sources.scratch import store_sized
-from stockpot.streaming import run_available
+from stockpot.streaming.runs import run_available
 
 STATUSES: Schema = {
     "line_id": "bigint",
@@ -19,28 +20,29 @@ STATUSES: Schema = {
     "record_id": "bigint",
     "minutes_change": "double",
 }
+_INDEX: Schema = {"url": "string", "record_id": "bigint", "archived_content": "binary", "archived_minutes": "double"}
+_STATUS = "CASE WHEN record_id IS NULL THEN 'new' WHEN content = archived_content THEN 'unchanged' ELSE 'changed' END"
 
 
-def compare_with_archive(lines: DataFrame, archive: DataFrame, folder: str) -> DataFrame:
+def compare_with_archive(lines: DataFrame, folder: str, archive: DataFrame) -> DataFrame:
     """Append a status to ``<folder>/statuses`` for each feed record that has a url, and return them all.
 
     A record is "new", "changed" or "unchanged" against its url's latest archive record. The archive
-    is reduced once per run, to a fingerprint and a time per url, and batches are joined with that.
+    stands still, so only the first run reads it. That run reduces it to a fingerprint and a time per
+    url, in ``<folder>/archive_index``, and all batches are compared with these.
     """
-    statuses = BatchTable(lines.sparkSession, f"{folder}/statuses", STATUSES)
-    latest = last_per_url(_fingerprinted(archive), ARCHIVE_ORDER, ["content", "total_cook_time"])
-    index = store_sized(
-        latest.selectExpr("url", "record_id", "content AS archived_content", "total_cook_time AS archived_minutes"),
-        "archive-index",
-    )
+    spark = lines.sparkSession
+    statuses = BatchTable(spark, f"{folder}/statuses", STATUSES)
+    index = KeyedTable(spark, f"{folder}/archive_index", _INDEX, ["url"])
+    if index.version() < 0:
+        latest = last_per_url(_fingerprinted(archive), ARCHIVE_ORDER, ["content", "total_cook_time"])
+        index.create(latest.withColumnsRenamed({"content": "archived_content", "total_cook_time": "archived_minutes"}))
+    archived = index.read()
 
     def add_batch(records: DataFrame, batch_id: int) -> None:
-        matched = lookup_join(records, index, "url", spread_by="line_id", how="left").selectExpr(
-            "*",
-            "CASE WHEN record_id IS NULL THEN 'new' WHEN content = archived_content THEN 'unchanged' ELSE 'changed' END AS status",
-            "total_cook_time - archived_minutes AS minutes_change",
-        )
-        statuses.append(matched, batch_id)
+        matched = lookup_in_large(store_sized(records, "feed-batch"), archived, "url", spread_by="line_id")
+        judged = matched.selectExpr("*", f"{_STATUS} AS status", "total_cook_time - archived_minutes AS minutes_change")
+        statuses.append(judged, batch_id)
 
     records = _fingerprinted(parse_lines(lines)).select("line_id", "url", "content", "total_cook_time")
     run_available(records, "feed against archive", f"{folder}/checkpoint", add_batch)

@@ -7,7 +7,7 @@ from stockpot.functions.dates import utc_clock_time, utc_instant
 from stockpot.operators.feed import classify_lines
 from stockpot.schema import Schema
 from stockpot.sources.keyed_tables import KeyedTable
-from stockpot.streaming import ALLOWED_DISORDER, run_available
+from stockpot.streaming.runs import ALLOWED_DISORDER, run_available
 
 WINDOWS: Schema = {
     "window_start": "timestamp_ntz",

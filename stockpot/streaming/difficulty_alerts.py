@@ -5,7 +5,6 @@ hand all events of the most edited url to one task.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockpot.operators.preprocess import with_difficulty
 from stockpot.operators.sequences import KeySequences, Running
@@ -14,7 +13,7 @@ from stockpot.schema import Schema
 from stockpot.sources.batch_tables import BatchTable
 from stockpot.sources.keyed_tables import KeyedTable
 from stockpot.sources.scratch import cached
-from stockpot.streaming import run_available
+from stockpot.streaming.runs import run_available
 
 _VERSION: Schema = {"event_id": "bigint", "url": "string", "changed_at": "timestamp_ntz"}
 CURRENT: Schema = {**_VERSION, "difficulty": "string"}
@@ -35,7 +34,7 @@ def alert_difficulty_changes(changes: DataFrame, folder: str) -> DataFrame:
         # The versions are written last, so a batch that they include has already written its alerts.
         if current.version() >= batch_id:
             return
-        with cached(_takeovers(deliveries, current.read(deliveries.select("url").distinct()))) as takeovers:
+        with cached(deliveries), cached(_takeovers(deliveries, current)) as takeovers:
             moved = takeovers.where("difficulty != old_difficulty")
             alerts.append(moved.withColumnRenamed("difficulty", "new_difficulty"), batch_id)
             current.upsert(latest_events(takeovers, ["difficulty"]), batch_id)
@@ -45,8 +44,9 @@ def alert_difficulty_changes(changes: DataFrame, folder: str) -> DataFrame:
     return alerts.read()
 
 
-def _takeovers(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+def _takeovers(deliveries: DataFrame, current: KeyedTable) -> DataFrame:
     """Keep the events that become current on arrival, with the ``old_difficulty`` that they replace."""
+    stored = current.read(deliveries.select("url").distinct())
     # Stored versions have no arrival time, which sorts them before the events of their url.
     timeline = deliveries.distinct().unionByName(stored, allowMissingColumns=True)
     version = "struct(changed_at, event_id, difficulty)"

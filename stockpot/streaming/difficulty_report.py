@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.operators.difficulty import DEFAULT_KEYWORD, average_by_difficulty
 from stockpot.operators.feed import parse_lines
 from stockpot.operators.preprocess import timed_records, with_ingredient
-from stockpot.plans import DEFAULT_KEYWORD
-from stockpot.plans.reports.difficulty import average_by_difficulty
 from stockpot.schema import Schema
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.files import Folder
-from stockpot.streaming import run_available
+from stockpot.streaming.runs import run_available
 
 RUNNING_REPORT: Schema = {"difficulty": "string", "n_records": "bigint", "avg_total_cooking_time": "double"}
 

@@ -13,8 +13,8 @@ from stockpot.schema import Schema
 from stockpot.sources.keyed_tables import KeyedTable
 from stockpot.sources.scratch import cached
 from stockpot.sources.zones import Zone, gather_by_day
-from stockpot.streaming import run_available
 from stockpot.streaming.event_log import unlogged_events
+from stockpot.streaming.runs import run_available
 
 SESSIONS: Schema = {
     "url": "string",
@@ -40,9 +40,9 @@ def track_edit_sessions(changes: DataFrame, folder: str, gap_minutes: int = 30)
         load = f"batch-{batch_id}"
         events = unlogged_events(deliveries, counted, load)
         with cached(events):
-            counted.write_load(gather_by_day(events), load)
             stretches = _stretches(events, gap_minutes).unionByName(sessions.read(events.select("url").distinct()))
             sessions.upsert(_join_stretches(stretches, gap_minutes), batch_id)
+            counted.write_load(gather_by_day(events), load)
 
     versions = changes.where(IS_VERSION).select("event_id", "url", "changed_at", "arrived_at")
     run_available(versions, "edit sessions", f"{folder}/checkpoint", add_batch)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import VALIDATED_RECORD, Schema
 from stockpot.sources.zones import Zone, gather_by_day
-from stockpot.streaming import run_available
+from stockpot.streaming.runs import run_available
 
 LOGGED_EVENT: Schema = {"event_id": "bigint", "changed_at": "timestamp_ntz", **VALIDATED_RECORD}
 
@@ -20,7 +20,7 @@ def unlogged_events(deliveries: DataFrame, log: Zone, load: str) -> DataFrame:
     dated = deliveries.withColumn("execution_date", F.expr("date(arrived_at)"))
     days = [day for (day,) in dated.select("execution_date").distinct().collect()]
     logged = log.read(days, except_load=load).select("event_id")
-    return dated.distinct().join(logged, "event_id", "left_anti")
+    return dated.dropDuplicates(["event_id"]).join(logged, "event_id", "left_anti")
 
 
 def log_events_once(changes: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stockpot.sources.batch_tables import BatchTable
 from stockpot.sources.keyed_tables import KeyedTable
 from stockpot.sources.scratch import cached
 from stockpot.sources.tables import TABLES
-from stockpot.streaming import ALLOWED_DISORDER, run_available
+from stockpot.streaming.runs import ALLOWED_DISORDER, run_available
 
 HOURS: Schema = {
     "hour_start": "timestamp_ntz",
@@ -80,7 +80,11 @@ def _add_to_hours(events: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         added.unionByName(stored, allowMissingColumns=True)
         .groupBy("hour_start", "difficulty")
-        .agg(*map(F.expr, ["sum(n_events) AS n_events", "sum(total_seconds) AS total_seconds", "any(is_added) AS touched"]))
+        .agg(
+            F.expr("sum(n_events) AS n_events"),
+            F.expr("sum(total_seconds) AS total_seconds"),
+            F.expr("any(is_added) AS touched"),
+        )
         .where("touched")
         .withColumn("avg_total_cooking_time", minutes_each(F.col("total_seconds"), F.col("n_events")))
     )

@@ -11,7 +11,9 @@ from stockpot.operators.feed import classify_lines
 from stockpot.sources.feed import FeedZones, stream_lines
 from stockpot.sources.files import Folder
 from stockpot.sources.streams import BatchLimit
-from stockpot.streaming import run_available
+from stockpot.streaming.runs import run_available
+
+_CLAIMS = "loads"
 
 
 def ingest_feed(
@@ -27,7 +29,7 @@ def ingest_feed(
     Records are filed under the run date, by default today.
     """
     run_date = run_date or date.today()
-    loads = Folder(spark, checkpoint) / "loads"
+    loads = Folder(spark, checkpoint) / _CLAIMS
 
     def write_batch(records: DataFrame, batch_id: int) -> None:
         execution_date, load = _claim_load(loads / str(batch_id), run_date)
@@ -37,6 +39,13 @@ def ingest_feed(
     run_available(classify_lines(stream_lines(spark, input_folder, limit)), "ingest", checkpoint, write_batch)
 
 
+def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Tell whether the last run stopped in the middle of a batch, which the next run will write again."""
+    folder = Folder(spark, checkpoint)
+    claimed = [int(batch.name) for batch in (folder / _CLAIMS).children()]
+    return bool(claimed) and not (folder / "commits" / str(max(claimed))).exists()
+
+
 def _claim_load(claims: Folder, run_date: date) -> tuple[date, str]:
     """Fix a batch's execution date and load name before it writes anything.
 
