@@ -11,10 +11,9 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def constant_sql(value: list | dict, data_type: str) -> str:
-    """Write a list or dict as SQL that Spark folds into a single literal."""
-    text = json.dumps(value, separators=(",", ":")).replace("'", r"\u0027")
-    return f"from_json(r'{text}', '{data_type}')"
+def text_literal(text: str) -> str:
+    """Quote a text for use in a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def constant(value: list | dict, data_type: str) -> Column:

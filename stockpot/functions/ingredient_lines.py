@@ -35,6 +35,21 @@ UNIT_SPELLINGS = {
     "can": ("can", "tin"),
     "package": ("package", "packet"),
 }
+# The size of each unit of weight in grams, and of each unit of volume in milliliters (US measures).
+METRIC_SIZES = {
+    "gram": {"gram": 1, "kilogram": 1000, "ounce": 28.3495, "pound": 453.592},
+    "milliliter": {
+        "milliliter": 1,
+        "liter": 1000,
+        "teaspoon": 4.92892,
+        "tablespoon": 14.7868,
+        "fluid ounce": 29.5735,
+        "cup": 236.588,
+        "pint": 473.176,
+        "quart": 946.353,
+        "gallon": 3785.41,
+    },
+}
 # Words before a food that describe it without being part of its name.
 QUALIFIERS = ("small", "medium", "large", "fresh", "dried", "frozen", "ripe")
 
@@ -57,7 +72,7 @@ _LINE = (
 
 
 def plain_text(cleaned: str) -> Column:
-    """Rid cleaned ingredients of markup: tags, odd spaces, and references that were escaped twice."""
+    """Rid cleaned ingredients of markup: tags, odd spaces, and entities that were escaped twice."""
     breaks = F.regexp_replace(F.lower(decode_html(cleaned)), r"<br ?/?>|&\w++;", "\n")
     plain = F.regexp_replace(breaks, r"(?:</?[a-z][^<>]*+>|\h){2,}+|</?[a-z][^<>]*+>|[\h&&[^ ]]", " ")
     has_markup = " OR ".join(f"contains({quoted(cleaned)}, '{sign}')" for sign in _MARKUP_SIGNS)
@@ -96,3 +111,14 @@ def amount_value(amount: str) -> Column:
 def unit_name(spelling: str) -> Column:
     """Give the unit that a spelling stands for; null if there is none."""
     return F.try_element_at(constant(_UNITS, "map<string, string>"), F.col(spelling))
+
+
+def metric_measure(unit: str) -> Column:
+    """Give a unit's metric ``measure`` and its ``size`` in that. Other units stay, and none is a "piece"."""
+    metric = {
+        name: {"measure": measure, "size": size}
+        for measure, sizes in METRIC_SIZES.items()
+        for name, size in sizes.items()
+    }
+    known = F.try_element_at(constant(metric, "map<string, struct<measure: string, size: double>>"), F.col(unit))
+    return F.coalesce(known, F.expr(f"struct(coalesce({quoted(unit)}, 'piece') AS measure, 1D AS size)"))

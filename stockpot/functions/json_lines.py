@@ -16,7 +16,7 @@ UNREADABLE = "unreadable_text"
 
 FEED_SCHEMA = dict.fromkeys(JSON_KEYS.values(), "string")
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _SPACE = r"[ \t\r\n]*"
 _KEY = rf'{_SPACE}("{_STRING_BODY}"){_SPACE}:{_SPACE}'
 _FIRST_KEY = re.compile(r"[ \t]*\{" + _KEY)
@@ -38,22 +38,25 @@ def recipe_object(line: str) -> Column:
     return F.from_json(line, ddl({**FEED_SCHEMA, UNREADABLE: "string"}), options)
 
 
-def member_types(line: str) -> Column:
-    """List the ``key`` and JSON type (``value``) of each top-level member; null if there is no object."""
-    # With every string value emptied, the first character of a member's text tells its type.
+def hollow_members(line: str) -> Column:
+    """List a line's top-level members as ``key`` and ``value``, with every string emptied; null if it is no object."""
     hollow = F.regexp_replace(line, f'("{_STRING_BODY}"{_SPACE}:)|("){_STRING_BODY}(")', "$1$2$3")
-    members = F.from_json(hollow, "map<string, string>", _STANDARD_JSON)
-    return F.map_entries(F.transform_values(members, lambda _, text: _json_type(text)))
-
-
-def _json_type(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text == "", "string")
-        .when(text.startswith("["), "array")
-        .when(text.startswith("{"), "object")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number")
+    return F.map_entries(F.from_json(hollow, "map<string, string>", _STANDARD_JSON))
+
+
+def last_per_key(members: str) -> Column:
+    """Keep only the last of the members that share a key."""
+    listed, keys = quoted(members), f"{quoted(members)}.key"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size({keys})), member.key)"
+    return F.expr(f"IF(array_distinct({keys}) = {keys}, {listed}, filter({listed}, (member, place) -> {is_last}))")
+
+
+def json_type(hollow_value: str) -> Column:
+    """Name the JSON type of a value from ``hollow_members``, which its first character tells."""
+    return F.expr(
+        f"""CASE coalesce(left({quoted(hollow_value)}, 1), 'n')
+                WHEN '' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
+                WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
     )
 
 

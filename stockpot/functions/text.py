@@ -1,16 +1,18 @@
 """Cleaning of free text, and the facts that are read out of it."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockpot.functions.expressions import quoted
-from stockpot.functions.html_references import decoded_sql
+from stockpot.functions.html_entities import decoded_sql
 
 UNKNOWN_SITE = "unknown"
 
 
 def decode_html(column: str) -> Column:
-    """Decode every HTML5 character reference once. Unknown names stay, and null stays null."""
+    """Decode every HTML5 entity once, named or numbered. Unknown names stay, and null stays null."""
     text = quoted(column)
     return F.expr(f"IF(contains({text}, '&'), {decoded_sql(text)}, {text})")
 
@@ -19,7 +21,7 @@ def clean_text(column: str, join_words: bool = True) -> Column:
     """Clean a free-text field. Text that ends up empty gives null.
 
     In this order: spaces at the ends are trimmed, runs of two or more spaces are deleted, the text is
-    lower-cased and its HTML references are decoded. Deleting a run joins the words around it, which is
+    lower-cased and its HTML entities are decoded. Deleting a run joins the words around it, which is
     how the zones store text; without ``join_words`` the run becomes a single space.
     """
     text = quoted(column)
@@ -37,6 +39,11 @@ def mentions(cleaned: Column, keyword: str) -> Column:
     return cleaned.contains(keyword.lower())
 
 
+def mentions_word(cleaned: Column, keyword: str) -> Column:
+    """Tell whether cleaned text holds the lower-cased keyword with no letter directly before or after it."""
+    return cleaned.rlike(rf"(?<!\p{{L}}){re.escape(keyword.lower())}(?!\p{{L}})")
+
+
 def text_lines(cleaned: Column) -> Column:
     """Split text into its non-empty lines, without the spaces and tabs at their ends."""
     line = r"[^ \t\r\n](?:[^\r\n]*[^ \t\r\n])?"

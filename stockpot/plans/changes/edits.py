@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.durations import difficulty, mean_minutes
-from stockpot.functions.text import clean_text, text_lines
-from stockpot.operators.preprocess import processed, with_difficulty
-from stockpot.operators.versions import edits
+from stockpot.functions.text import clean_text, fingerprint, site, text_lines
+from stockpot.operators.preprocess import process_fields, processed, with_difficulty
+from stockpot.operators.versions import distinct_versions, edits, version_sequences
 from stockpot.schema import CONTENT_FIELDS, TEXT_FIELDS, TIME_FIELDS
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread, read_table
 
 
 def recipe_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,21 @@ def difficulty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             mean_minutes("change").alias("avg_minutes_change"),
         )
     )
+
+
+def edit_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per site the edits that changed nothing or only undid the edit before, and so were sent in vain.
+
+    Versions are compared by a fingerprint of their processed fields, so no recipe text is shuffled.
+    """
+    sequences = version_sequences(read_table(spark, data_dir, "recipe_changes"))
+    changes = process_fields(read_spread(spark, data_dir, "recipe_changes"))
+    versions = distinct_versions(changes.withColumn("content", fingerprint(*CONTENT_FIELDS)), ["content"])
+    with_one_before = sequences.with_previous(versions, ["content"]).withColumnRenamed("previous_content", "before")
+    with_two_before = sequences.with_previous(with_one_before, ["before"]).where("before IS NOT NULL")
+    sites = with_two_before.groupBy(site().alias("site")).agg(
+        F.expr("count(1) AS n_edits"),
+        F.expr("count_if(content = before) AS n_unchanged"),
+        F.expr("count_if(content != before AND content = previous_before) AS n_undoing"),
+    )
+    return sites.withColumn("wasted_pct", F.expr("100 * (n_unchanged + n_undoing) / n_edits"))

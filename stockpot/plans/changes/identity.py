@@ -17,11 +17,12 @@ def moved_recipe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     that chains of links connect. The urls that share a content are linked only to the smallest of
     them, so a much-copied recipe gives a star of links and not all pairs.
     """
-    pages = store(_contents_by_url(spark, data_dir), "url-contents")
-    contents = pages.dropna().groupBy("content").agg(F.expr("min(url) AS hub"), F.expr("count(1) AS n_urls"))
-    hubs = store_sized(contents.where("n_urls > 1").drop("n_urls"), "shared-contents")
-    links = lookup_join(pages, hubs, "content", spread_by="url").where("url != hub")
-    linked = connected_components(links.selectExpr("hub AS a", "url AS b")).withColumnRenamed("node", "url")
+    pages = store(_contents_by_url(spark, data_dir), "url-contents").selectExpr("*", "_metadata.row_index AS row")
+    contents = pages.dropna().groupBy("content").agg(F.expr("min(url) AS hub"), F.expr("max(url) AS last_url"))
+    hubs = store_sized(contents.where("hub != last_url").drop("last_url"), "shared-contents")
+    links = lookup_join(pages.dropna(), hubs, "content", spread_by="row").where("url != hub")
+    edges = links.selectExpr("hub AS a", "url AS b").distinct()
+    linked = connected_components(edges).withColumnRenamed("node", "url")
 
     groups = linked.groupBy("component").agg(F.expr("min(url) AS group_url"), F.expr("count(1) AS group_size"))
     members = lookup_join(linked, store_sized(groups, "url-groups"), "component", spread_by="url")
@@ -30,11 +31,11 @@ def moved_recipe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contents_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each url with a fingerprint of every content it had; null where name or ingredients are missing."""
+    """Reduce each row to its url and a fingerprint of its content; null where name or ingredients are missing."""
     archive, changes = (
         read_spread(spark, data_dir, table).where("url != ''").select("url", "name", "ingredients")
         for table in ("recipe_archive", "recipe_changes")
     )
     cleaned = archive.union(changes).withColumns({field: clean_text(field) for field in ("name", "ingredients")})
     content = F.when(F.expr("name IS NOT NULL AND ingredients IS NOT NULL"), fingerprint("name", "ingredients"))
-    return cleaned.select("url", content.alias("content")).distinct()
+    return cleaned.select("url", content.alias("content"))

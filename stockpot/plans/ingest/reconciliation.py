@@ -10,7 +10,6 @@ from stockpot.operators.feed import classify_lines
 from stockpot.sources.feed import FeedZones
 from stockpot.sources.scratch import scratch_path
 from stockpot.sources.tables import read_table
-from stockpot.sources.zones import gather_by_day
 
 
 def reconcile(lines: DataFrame, zones: FeedZones) -> DataFrame:
@@ -48,5 +47,5 @@ def reconcile_ingest(spark: SparkSession, data_dir: str, folder: str | None = No
     zones = FeedZones(spark, f"{folder}/validated", f"{folder}/corrupted")
     lines = read_table(spark, data_dir, "feed_lines").selectExpr("raw_line", "date(arrived_at) AS execution_date")
     with stage("storing the feed lines"):
-        zones.write_load(classify_lines(gather_by_day(lines)), "feed-lines")
+        zones.write_mixed_load(classify_lines(lines), "feed-lines")
     return reconcile(lines, zones)

@@ -5,43 +5,48 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.functions.expressions import once
 from stockpot.functions.ingredient_lines import PARTS, amount_value, line_parts, plain_text, split_lines, unit_name
 from stockpot.functions.text import clean_text, text_lines
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
 from stockpot.sources.tables import read_spread
 
-_TASKS_PER_MERGE = 256
+TASKS_PER_MERGE = 256
 
 
 def structure_ingredient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each archive record's ingredients into one row per line; see ``structured_lines``."""
-    return structured_lines(read_spread(spark, data_dir, "recipe_archive"), read_vocabulary(spark, data_dir))
+    """Turn each archive record's ingredients into one row per line, with quantity, unit, food and note."""
+    lines = numbered_lines(read_spread(spark, data_dir, "recipe_archive").select("record_id", "ingredients"))
+    return with_line_parts(lines, read_vocabulary(spark, data_dir))
 
 
-def structured_lines(records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Read quantity, unit, food and preparation note out of each non-empty ingredient line.
+def numbered_lines(records: DataFrame) -> DataFrame:
+    """Replace raw ``ingredients`` by a row for each non-empty ``ingredient_line``, with its ``line_no``."""
+    others = [column for column in records.columns if column != "ingredients"]
+    cleaned = records.withColumn("ingredients", clean_text("ingredients", join_words=False))
+    lines = cleaned.select(*others, F.posexplode(split_lines(plain_text("ingredients"))))
+    return lines.selectExpr(*others, "pos + 1 AS line_no", "col AS ingredient_line")
+
+
+def with_line_parts(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Read quantity, unit, food and preparation note out of each ``ingredient_line``.
 
     "2 to 3 large onions, diced" has ``quantity`` 2, ``quantity_max`` 3, no ``unit``, the ``food``
     "onions" and the ``note`` "large, diced". ``keyword`` is the first entry of the ingredient list
-    that the food names. What a line doesn't state is null, and no line is dropped.
+    that the line names. What a line doesn't state is null, and no line is dropped.
     """
-    cleaned = records.withColumn("ingredients", clean_text("ingredients", join_words=False))
-    numbered = F.posexplode(split_lines(plain_text("ingredients"))).alias("position", "ingredient_line")
-    lines = cleaned.select("record_id", numbered)
-    parts = lines.withColumn("parts", line_parts("ingredient_line")).selectExpr(
-        "*", *(f"trim(parts[{index}]) AS {part}" for index, part in enumerate(PARTS))
+    parts = lines.withColumn("parts", once(line_parts("ingredient_line"))).selectExpr(
+        *lines.columns, *(f"trim(parts[{index}]) AS {part}" for index, part in enumerate(PARTS))
     )
-    remark = "trim(BOTH ', ' FROM translate(replace(remark, ' (', ', '), '()', ''))"
+    remark = "IF(remark = '', NULL, trim(BOTH ', ' FROM translate(replace(remark, ' (', ', '), '()', '')))"
     return parts.select(
-        "record_id",
-        F.expr("position + 1 AS line_no"),
-        "ingredient_line",
+        *lines.columns,
         amount_value("amount").alias("quantity"),
         amount_value("amount_to").alias("quantity_max"),
         unit_name("unit").alias("unit"),
         F.expr("nullif(food, '') AS food"),
         F.expr(f"nullif(concat_ws(', ', nullif(qualifier, ''), nullif({remark}, '')), '') AS note"),
-        vocabulary.keyword(vocabulary.first_food(F.col("food"))).alias("keyword"),
+        vocabulary.keyword(vocabulary.first_food(F.expr("concat_ws(' ', food, remark)"))).alias("keyword"),
     )
 
 
@@ -57,12 +62,14 @@ def approx_common_ingredient_lines(spark: SparkSession, data_dir: str, min_share
     lines = archive.select(F.explode(text_lines(clean_text("ingredients"))).alias("line"))
     # Sketches are merged in two steps, so that no task has to merge those of all others.
     sketches = (
-        lines.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        lines.withColumn("merge_group", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(line, {tracked}) AS sketch"), F.expr("count(1) AS n"))
     )
-    top = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top", "sum(n) AS total_lines"
+    # Grouping by a constant gives no row where there is no sketch; Spark fails on combining none.
+    top = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
+        F.expr("sum(n) AS total_lines"),
     )
     estimates = top.selectExpr("inline(top) AS (ingredient_line, estimated_count)", "total_lines")
     return estimates.where(f"estimated_count >= {0.75 * min_share}D * total_lines")

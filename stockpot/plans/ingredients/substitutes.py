@@ -14,10 +14,10 @@ from stockpot.operators.keywords import Vocabulary, read_vocabulary
 from stockpot.plans.changes.edits import ingredient_edits
 from stockpot.sources.tables import read_spread
 
-# The prior weighs as much as this many observed swaps.
-PRIOR_SWAPS = 5
-SIMILARITY_POWER = 4
-SAME_GROUP_FACTOR = 20
+# The prior weighs as much as this many observed swaps, so that a single stray swap counts for little.
+PRIOR_SWAPS = 20
+# The part of the prior that goes to the foods of the same group, where about three in four swaps stay.
+SAME_GROUP_SHARE = 0.75
 
 
 def ingredient_substitutes(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
@@ -44,8 +44,10 @@ def rank_substitutes(archive: DataFrame, changes: DataFrame, vocabulary: Vocabul
         .withColumn("item", F.expr("explode(array(item_a, item_b))"))
         .withColumn("other", F.expr("IF(item = item_a, item_b, item_a)"))
     )
-    affinity = f"pow(context_similarity, {SIMILARITY_POWER}) * IF(same_food_group, {SAME_GROUP_FACTOR}, 1)"
-    prior = f"coalesce(try_divide({affinity}, sum({affinity}) OVER (PARTITION BY item)), 0)"
+    # Any food of the same group is plausible. Of the many others, only very similar ones are.
+    affinity = "IF(same_food_group, 1 + context_similarity, pow(context_similarity, 4))"
+    share = f"IF(same_food_group, {SAME_GROUP_SHARE}D, {1 - SAME_GROUP_SHARE}D)"
+    prior = f"{share} * coalesce(try_divide({affinity}, sum({affinity}) OVER (PARTITION BY item, same_food_group)), 0)"
     score = f"(n_swaps + {PRIOR_SWAPS} * {prior}) / (sum(n_swaps) OVER (PARTITION BY item) + {PRIOR_SWAPS})"
     ranked = evidence.withColumn("score", F.expr(f"round({score}, 6)")).withColumn(
         "place", F.expr("row_number() OVER (PARTITION BY item ORDER BY score DESC, other)")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.json_lines import intact_fields, member_types
+from stockpot.functions.expressions import once
+from stockpot.functions.json_lines import hollow_members, intact_fields, json_type, last_per_key
 from stockpot.functions.text import fingerprint
 from stockpot.operators.feed import parse_lines
 from stockpot.operators.joins import lookup_join
@@ -15,9 +16,9 @@ from stockpot.sources.tables import read_spread, read_table
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every JSON key and value type in the feed, and whether the fixed schema expects it."""
-    lines = read_spread(spark, data_dir, "feed_lines")
-    members = lines.select("arrived_at", F.inline(member_types("raw_line")).alias("json_key", "json_type"))
-    seen = members.groupBy("json_key", "json_type").agg(
+    lines = read_spread(spark, data_dir, "feed_lines").withColumn("members", once(hollow_members("raw_line")))
+    members = lines.select("arrived_at", F.inline(last_per_key("members")).alias("json_key", "value"))
+    seen = members.groupBy("json_key", json_type("value").alias("json_type")).agg(
         F.expr("count(1) AS n_lines"), F.expr("min(arrived_at) AS first_seen"), F.expr("max(arrived_at) AS last_seen")
     )
     expected = F.col("json_key").isin(*JSON_KEYS.values()) & F.col("json_type").isin("string", "null")

@@ -1,6 +1,7 @@
 """The feed's JSON-lines files, and the pair of zones that they are sorted into."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +35,27 @@ class FeedZones:
         self.corrupted = Zone(spark, corrupted_path, CORRUPTED_RECORD)
 
     def write_load(self, records: DataFrame, load: str) -> None:
-        """Add each record to its zone, in place of what an earlier attempt at the load wrote."""
-        with cached(records):
-            for zone, rows in self._split(records):
-                zone.write_load(rows, load)
+        """Add the records of one day to their zones, in place of what an earlier attempt at the load wrote."""
+        with _split(records) as (validated, corrupted):
+            self.validated.write_load(validated, load)
+            self.corrupted.write_load(corrupted, load)
+
+    def write_mixed_load(self, records: DataFrame, load: str) -> None:
+        """Do the same for records of many days that come in any order."""
+        with _split(records) as (validated, corrupted):
+            self.validated.write_load(gather_by_day(validated), load)
+            self.corrupted.write_load(corrupted, load)
 
     def replace_days(self, records: DataFrame, days: Sequence[date]) -> None:
         """Make the records the whole content of the given days in both zones."""
-        with cached(records):
-            for zone, rows in self._split(records):
-                zone.replace_days(rows, days)
+        with _split(records) as (validated, corrupted):
+            self.validated.replace_days(validated, days)
+            self.corrupted.replace_days(corrupted, days)
+
 
-    def _split(self, records: DataFrame) -> list[tuple[Zone, DataFrame]]:
+@contextmanager
+def _split(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give the validated and the corrupted records, which are parsed only once for both."""
+    with cached(records):
         # Every task has a few corrupted rows, which would otherwise give as many tiny files.
-        corrupted = gather_by_day(records.where("reason IS NOT NULL"))
-        return [(self.validated, records.where("reason IS NULL")), (self.corrupted, corrupted)]
+        yield records.where("reason IS NULL"), gather_by_day(records.where("reason IS NOT NULL"))

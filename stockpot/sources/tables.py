@@ -42,8 +42,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its known schema, which saves a job for schema inference."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """Read an input table from a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an input table from any path. Its schema is known, which saves a job for schema inference."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

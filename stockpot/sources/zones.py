@@ -107,7 +107,7 @@ class Zone:
 def gather_by_day(rows: DataFrame) -> DataFrame:
     """Bring rows of many execution dates together by date, so that each date gets few, full files.
 
-    Spark splits a large date over several tasks and lets small dates share one.
+    Spark splits a large date over several tasks and lets small dates share one, unless the result is cached.
     """
     return rows.hint("rebalance", "execution_date")
 

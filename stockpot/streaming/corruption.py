@@ -43,5 +43,13 @@ def watch_corruption(
         )
         .withColumn("window_start", utc_clock_time("start"))
     )
-    run_available(windows, "corruption alerts", f"{folder}/checkpoint", table.upsert, mode="update")
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if table.version() < batch_id:
+            table.upsert(changed, batch_id)
+        else:
+            # A replayed batch has nothing to add, but Spark saves its state only if it is computed.
+            changed.write.format("noop").mode("append").save()
+
+    run_available(windows, "corruption alerts", f"{folder}/checkpoint", publish, mode="update", state_partitions=2)
     return table.read()

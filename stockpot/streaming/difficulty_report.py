@@ -25,5 +25,5 @@ def maintain_difficulty_report(lines: DataFrame, folder: str, keyword: str = DEF
     def publish(figures: DataFrame, _batch_id: int) -> None:
         write_report(figures, report_path, F.desc("avg_total_cooking_time"))
 
-    run_available(report, "running difficulty report", f"{folder}/checkpoint", publish, mode="complete")
+    run_available(report, "running report", f"{folder}/checkpoint", publish, mode="complete", state_partitions=2)
     return read_report(lines.sparkSession, report_path, RUNNING_REPORT)

@@ -1,22 +1,35 @@
 """Running a stream until its input is used up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.logs import log, stage
 
 # How far the jobs that use a watermark let their input stray from the order of arrival.
 ALLOWED_DISORDER = "6 hours"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_available(
-    stream: DataFrame, name: str, checkpoint: str, handle_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    name: str,
+    checkpoint: str,
+    handle_batch: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass every available batch of a stream to ``handle_batch`` and wait. A failure is logged and raised."""
+    """Pass every available batch of a stream to ``handle_batch`` and wait. A failure is logged and raised.
+
+    Each batch writes a file for every partition of the state. A job whose state is only a few totals
+    names fewer ``state_partitions`` than the thousands that a large cluster shuffles into.
+    """
     with stage(name):
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        query = writer.trigger(availableNow=True).foreachBatch(handle_batch).start()
+        with _shuffle_partitions(stream.sparkSession, state_partitions):
+            query = writer.trigger(availableNow=True).foreachBatch(handle_batch).start()
         try:
             query.awaitTermination()
         finally:
@@ -24,3 +37,14 @@ def run_available(
         states = (state for progress in query.recentProgress for state in progress.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in states):
             log.warning("%s: some input was further out of order than allowed, and was not counted", name)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just while a stream starts, which takes its own copy of the session."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
