@@ -55,6 +55,11 @@ def report(spark: SparkSession, root: str, keyword: str = DEFAULT_KEYWORD) -> Da
     return Application(spark, root).report(keyword)
 
 
+def reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Count the lines in ROOT/input and in both zones, and tell whether they add up."""
+    return Application(spark, root).reconcile()
+
+
 def backfill(spark: SparkSession, root: str, first_day: date, last_day: date) -> None:
     """Rebuild a range of days in both zones from ROOT/input/YYYY/MM/DD."""
     Application(spark, root).backfill(first_day, last_day)
@@ -80,7 +85,7 @@ def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
     return RecipeCatalog(spark, catalog).read()
 
 
-APPLICATION_COMMANDS: tuple[Command, ...] = (run, ingest, report, backfill, compact)
+APPLICATION_COMMANDS: tuple[Command, ...] = (run, ingest, report, reconcile, backfill, compact)
 CATALOG_COMMANDS: tuple[Command, ...] = (create_catalog, merge_catalog, read_catalog)
 STREAMING_JOBS: tuple[Command, ...] = (
     maintain_difficulty_report,

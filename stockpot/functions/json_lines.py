@@ -38,10 +38,15 @@ def recipe_object(line: str) -> Column:
     return F.from_json(line, ddl({**FEED_SCHEMA, UNREADABLE: "string"}), options)
 
 
-def hollow_members(line: str) -> Column:
-    """List a line's top-level members as ``key`` and ``value``, with every string emptied; null if it is no object."""
-    hollow = F.regexp_replace(line, f'("{_STRING_BODY}"{_SPACE}:)|("){_STRING_BODY}(")', "$1$2$3")
-    return F.map_entries(F.from_json(hollow, "map<string, string>", _STANDARD_JSON))
+def line_shape(line: str) -> Column:
+    """Empty every string of a line but its keys. Lines of one shape have the same keys, types and syntax errors."""
+    string = f'("){_STRING_BODY}(")'
+    return F.regexp_replace(line, f'("{_STRING_BODY}"{_SPACE}:{_SPACE})(?:{string})?|{string}', "$1$2$3$4$5")
+
+
+def top_members(line: str) -> Column:
+    """List a line's top-level members as ``key`` and ``value``, repeated keys included; null if it is no object."""
+    return F.map_entries(F.from_json(line, "map<string, string>", _STANDARD_JSON))
 
 
 def last_per_key(members: str) -> Column:
@@ -51,10 +56,10 @@ def last_per_key(members: str) -> Column:
     return F.expr(f"IF(array_distinct({keys}) = {keys}, {listed}, filter({listed}, (member, place) -> {is_last}))")
 
 
-def json_type(hollow_value: str) -> Column:
-    """Name the JSON type of a value from ``hollow_members``, which its first character tells."""
+def json_type(value: str) -> Column:
+    """Name the JSON type of a value in a ``line_shape``, which its first character tells."""
     return F.expr(
-        f"""CASE coalesce(left({quoted(hollow_value)}, 1), 'n')
+        f"""CASE coalesce(left({quoted(value)}, 1), 'n')
                 WHEN '' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{{' THEN 'object'
                 WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
     )

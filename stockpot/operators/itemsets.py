@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.functions.expressions import constant
 from stockpot.sources.scratch import store
 
 CANDIDATES_PER_PASS = 500_000
@@ -55,22 +56,24 @@ def item_products(baskets: DataFrame, n_items: int) -> DataFrame:
 
 
 def pair_counts(baskets: DataFrame, n_items: int) -> DataFrame:
-    """Count, in one pass, the baskets that hold both ``item_a`` and ``item_b``, for pairs in both orders.
+    """Count, in one pass, the baskets that hold both ``item_a`` and a higher ``item_b``.
 
     Beside ``n_both`` each row has ``n_a`` and ``n_b``, the baskets with either item, and ``n_baskets``.
     """
-    # An extra item in every basket counts the baskets. The windows run over the summed matrix,
-    # whose size depends on the vocabulary alone.
-    products = item_products(baskets.selectExpr(f"array_append(items, {n_items}) AS items"), n_items + 1)
-    mirrored = products.selectExpr(
-        "inline(array_distinct(array(struct(item_a, item_b), struct(item_b AS item_a, item_a AS item_b))))",
+    # An extra item in every basket counts the baskets.
+    marked = baskets.selectExpr(f"array_append(items, {n_items}) AS items")
+    products = store(item_products(marked, n_items + 1), "item-products")
+    # One row per item of the vocabulary.
+    diagonal = dict(products.where("item_a = item_b").selectExpr("item_a", "bigint(product)").collect())
+    counts = constant([diagonal.get(item, 0) for item in range(n_items + 1)], "array<bigint>")
+    pairs = products.where(f"item_a < item_b AND item_b < {n_items}").withColumn("counts", counts)
+    return pairs.selectExpr(
+        "item_a",
+        "item_b",
         "bigint(product) AS n_both",
-    )
-    own_count = "max(IF(item_a = item_b, n_both, NULL)) OVER (PARTITION BY {})"
-    return (
-        mirrored.selectExpr("*", f"{own_count.format('item_a')} AS n_a", f"{own_count.format('item_b')} AS n_b")
-        .withColumn("n_baskets", F.expr("max(n_both) OVER ()"))
-        .where(f"item_a != item_b AND greatest(item_a, item_b) < {n_items}")
+        "counts[int(item_a)] AS n_a",
+        "counts[int(item_b)] AS n_b",
+        f"counts[{n_items}] AS n_baskets",
     )
 
 

@@ -8,8 +8,9 @@ from stockpot.logs import log, stage
 from stockpot.operators.difficulty import DEFAULT_KEYWORD
 from stockpot.plans.ingest.backfill import backfill
 from stockpot.plans.ingest.compaction import TARGET_FILE_BYTES, compact
+from stockpot.plans.ingest.reconciliation import reconcile
 from stockpot.plans.reports.difficulty import publish_difficulty_report
-from stockpot.sources.feed import FeedZones
+from stockpot.sources.feed import FeedZones, read_lines
 from stockpot.sources.streams import BatchLimit
 from stockpot.streaming.ingest import has_unfinished_batch, ingest_feed
 
@@ -46,6 +47,10 @@ class Application:
         """Publish the report over everything ingested so far, and return it as read back."""
         return publish_difficulty_report(self.zones.validated, self.report_path, keyword)
 
+    def reconcile(self) -> DataFrame:
+        """Tell whether the lines now in the input folder are as many as the zones account for."""
+        return reconcile(read_lines(self.spark, [self.input_folder], recursive=True), self.zones, per_day=False)
+
     def backfill(self, first_day: date, last_day: date) -> list[date]:
         """Rebuild a range of days in both zones from ``input/YYYY/MM/DD``, and list the days that were there."""
         self._require_finished_ingest()

@@ -9,43 +9,40 @@ from stockpot.logs import stage
 from stockpot.operators.feed import classify_lines
 from stockpot.sources.feed import FeedZones
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_spread
 
 
-def reconcile(lines: DataFrame, zones: FeedZones) -> DataFrame:
-    """Compare, per ``execution_date``, the input's ``raw_line`` rows with what the zones have stored.
+def reconcile(lines: DataFrame, zones: FeedZones, per_day: bool = True) -> DataFrame:
+    """Compare the input's ``raw_line`` rows with what the zones have stored, per ``execution_date`` or in total.
 
-    A day is ``balanced`` if its lines are its blank, validated and corrupted lines together. Zones
-    whose files have the wrong columns or types raise an error.
+    The figures are ``balanced`` if the lines are the blank, validated and corrupted lines together.
+    Zones whose files have the wrong columns or types raise an error.
     """
     zones.validated.check_schema()
     zones.corrupted.check_schema()
-    received = lines.groupBy("execution_date").agg(
-        F.expr("count(1) AS n_lines"), F.count_if(is_blank("raw_line")).alias("n_blank")
-    )
-    validated = (
-        zones.validated.read()
-        .groupBy("execution_date")
-        .agg(F.expr("count(1) AS n_validated"), sum_minutes().alias("validated_minutes"))
-    )
-    corrupted = zones.corrupted.read().groupBy("execution_date").agg(F.expr("count(1) AS n_corrupted"))
-    days = received.join(validated, "execution_date", "full").join(corrupted, "execution_date", "full").fillna(0)
-    return days.selectExpr(
-        "execution_date",
-        "n_lines",
-        "n_blank",
-        "n_validated",
-        "n_corrupted",
-        "validated_minutes",
-        "n_lines = n_blank + n_validated + n_corrupted AS balanced",
+    keys = ["execution_date"] if per_day else []
+    received = lines.select(*keys, is_blank("raw_line").alias("is_blank"))
+    validated = zones.validated.read().selectExpr(*keys, "true AS is_validated", "total_cook_time")
+    stored = validated.union(zones.corrupted.read().selectExpr(*keys, "false", "0D"))
+    figures = (
+        received.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(is_blank) AS n_lines"),
+            F.expr("count_if(is_blank) AS n_blank"),
+            F.expr("count_if(is_validated) AS n_validated"),
+            F.expr("count_if(NOT is_validated) AS n_corrupted"),
+            F.zeroifnull(sum_minutes()).alias("validated_minutes"),
+        )
     )
+    return figures.withColumn("balanced", F.expr("n_lines = n_blank + n_validated + n_corrupted"))
 
 
 def reconcile_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store all feed lines in the two zones under their arrival day, and reconcile each day."""
     folder = folder or scratch_path(spark, "reconciled-zones")
     zones = FeedZones(spark, f"{folder}/validated", f"{folder}/corrupted")
-    lines = read_table(spark, data_dir, "feed_lines").selectExpr("raw_line", "date(arrived_at) AS execution_date")
+    lines = read_spread(spark, data_dir, "feed_lines").selectExpr("raw_line", "date(arrived_at) AS execution_date")
     with stage("storing the feed lines"):
-        zones.write_mixed_load(classify_lines(lines), "feed-lines")
+        zones.write_load(classify_lines(lines), "feed-lines")
     return reconcile(lines, zones)

@@ -54,6 +54,6 @@ def _baskets(spark: SparkSession, data_dir: str, vocabulary: Vocabulary) -> Data
 
 
 def _unrelated_pairs(baskets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    pairs = pair_counts(baskets, len(vocabulary)).where("item_a < item_b")
+    pairs = pair_counts(baskets, len(vocabulary))
     named = pairs.withColumns({"keyword_a": vocabulary.keyword("item_a"), "keyword_b": vocabulary.keyword("item_b")})
     return named.where("NOT contains(keyword_a, keyword_b) AND NOT contains(keyword_b, keyword_a)")

@@ -86,7 +86,10 @@ def context_similarities(archive: DataFrame, vocabulary: Vocabulary) -> DataFram
     baskets = archive.select(F.array_sort(vocabulary.foods(clean_text("ingredients"))).alias("items")).distinct()
     company = (
         pair_counts(baskets, len(vocabulary))
-        .selectExpr("item_a AS food", "item_b AS companion", "ln(n_both / n_a * n_baskets / n_b) AS information")
+        .selectExpr(
+            "stack(2, item_a, item_b, item_b, item_a) AS (food, companion)",
+            "ln(n_both / n_a * n_baskets / n_b) AS information",
+        )
         .where("information > 0")
         .withColumn("weight", F.expr("information / sqrt(sum(information * information) OVER (PARTITION BY food))"))
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.expressions import once
-from stockpot.functions.json_lines import hollow_members, intact_fields, json_type, last_per_key
+from stockpot.functions.json_lines import intact_fields, json_type, last_per_key, line_shape, top_members
 from stockpot.functions.text import fingerprint
 from stockpot.operators.feed import parse_lines
 from stockpot.operators.joins import lookup_join
@@ -15,11 +14,22 @@ from stockpot.sources.tables import read_spread, read_table
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every JSON key and value type in the feed, and whether the fixed schema expects it."""
-    lines = read_spread(spark, data_dir, "feed_lines").withColumn("members", once(hollow_members("raw_line")))
-    members = lines.select("arrived_at", F.inline(last_per_key("members")).alias("json_key", "value"))
-    seen = members.groupBy("json_key", json_type("value").alias("json_type")).agg(
-        F.expr("count(1) AS n_lines"), F.expr("min(arrived_at) AS first_seen"), F.expr("max(arrived_at) AS last_seen")
+    """List every JSON key and value type in the feed, and whether the fixed schema expects it.
+
+    Lines are counted per shape first, so that only the few different shapes are parsed.
+    """
+    seen_between = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
+    lines = read_spread(spark, data_dir, "feed_lines").withColumn("shape", line_shape("raw_line"))
+    shapes = (
+        lines.selectExpr("shape", "arrived_at AS first_seen", "arrived_at AS last_seen")
+        .groupBy("shape")
+        .agg(F.expr("count(1) AS n_lines"), *seen_between)
+    )
+    seen = (
+        shapes.withColumn("members", top_members("shape"))
+        .select("*", F.inline(last_per_key("members")).alias("json_key", "value"))
+        .groupBy("json_key", json_type("value").alias("json_type"))
+        .agg(F.expr("sum(n_lines) AS n_lines"), *seen_between)
     )
     expected = F.col("json_key").isin(*JSON_KEYS.values()) & F.col("json_type").isin("string", "null")
     return seen.withColumn("expected", expected)

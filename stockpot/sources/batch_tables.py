@@ -1,7 +1,6 @@
 """Parquet tables that streaming jobs append to, batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpot.schema import Schema, ddl
 from stockpot.sources.files import Folder
@@ -18,8 +17,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of one batch."""
-        writer = rows.select(*self.schema, F.lit(batch_id).alias("batch")).write.partitionBy("batch")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder.path)
+        rows.select(*self.schema).write.mode("overwrite").parquet((self.folder / f"batch={batch_id}").path)
 
     def read(self) -> DataFrame:
         """Read the rows of all batches."""

@@ -1,7 +1,6 @@
 """The feed's JSON-lines files, and the pair of zones that they are sorted into."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,47 +14,43 @@ from stockpot.sources.zones import Zone, gather_by_day
 # array into any number of rows, and lines could no longer be accounted for one by one.
 _LINE_SEPARATOR = "\n"
 
+_IS_VALIDATED = "reason IS NULL"
+_IS_CORRUPTED = "reason IS NOT NULL"
+
 
 def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
     """Read the ``raw_line`` of every file in and below a folder, as a stream."""
     return file_stream(spark, limit).text(folder, lineSep=_LINE_SEPARATOR).toDF("raw_line")
 
 
-def read_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Read the ``raw_line`` and ``file_path`` of every file directly in the given folders."""
-    lines = spark.read.text(list(folders), lineSep=_LINE_SEPARATOR)
+def read_lines(spark: SparkSession, folders: Sequence[str], recursive: bool = False) -> DataFrame:
+    """Read the ``raw_line`` and ``file_path`` of every file directly in, or also below, the given folders."""
+    lines = spark.read.text(list(folders), lineSep=_LINE_SEPARATOR, recursiveFileLookup=recursive)
     return lines.selectExpr("value AS raw_line", "_metadata.file_path")
 
 
 class FeedZones:
-    """The validated and the corrupted zone. They take classified lines that have an ``execution_date``."""
+    """The validated and the corrupted zone. They take classified lines, and parse each only once for both."""
 
     def __init__(self, spark: SparkSession, validated_path: str, corrupted_path: str):
         self.validated = Zone(spark, validated_path, VALIDATED_RECORD)
         self.corrupted = Zone(spark, corrupted_path, CORRUPTED_RECORD)
 
-    def write_load(self, records: DataFrame, load: str) -> None:
-        """Add the records of one day to their zones, in place of what an earlier attempt at the load wrote."""
-        with _split(records) as (validated, corrupted):
-            self.validated.write_load(validated, load)
-            self.corrupted.write_load(corrupted, load)
+    def write_day(self, records: DataFrame, day: date, load: str) -> None:
+        """Add records under one day, in place of what an earlier attempt at the load wrote."""
+        with cached(records):
+            self.validated.write_day(records.where(_IS_VALIDATED), day, load)
+            # Every task has a few corrupted rows, which would otherwise give as many tiny files.
+            self.corrupted.write_day(records.where(_IS_CORRUPTED).hint("rebalance"), day, load)
 
-    def write_mixed_load(self, records: DataFrame, load: str) -> None:
-        """Do the same for records of many days that come in any order."""
-        with _split(records) as (validated, corrupted):
-            self.validated.write_load(gather_by_day(validated), load)
-            self.corrupted.write_load(corrupted, load)
+    def write_load(self, records: DataFrame, load: str) -> None:
+        """Do the same for records that each have their own ``execution_date``, in any order."""
+        with cached(records):
+            self.validated.write_load(gather_by_day(records.where(_IS_VALIDATED)), load)
+            self.corrupted.write_load(gather_by_day(records.where(_IS_CORRUPTED)), load)
 
     def replace_days(self, records: DataFrame, days: Sequence[date]) -> None:
-        """Make the records the whole content of the given days in both zones."""
-        with _split(records) as (validated, corrupted):
-            self.validated.replace_days(validated, days)
-            self.corrupted.replace_days(corrupted, days)
-
-
-@contextmanager
-def _split(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Give the validated and the corrupted records, which are parsed only once for both."""
-    with cached(records):
-        # Every task has a few corrupted rows, which would otherwise give as many tiny files.
-        yield records.where("reason IS NULL"), gather_by_day(records.where("reason IS NOT NULL"))
+        """Make records, read from files of one ``execution_date`` each, the whole content of the given days."""
+        with cached(records):
+            self.validated.replace_days(records.where(_IS_VALIDATED), days)
+            self.corrupted.replace_days(gather_by_day(records.where(_IS_CORRUPTED)), days)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from stockpot.functions.expressions import quoted
+from stockpot.session import temporary_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,8 +68,11 @@ def store_sized(rows: DataFrame, purpose: str) -> SizedTable:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache while several outputs are made from them. Lost parts are recomputed."""
+    # The cache's own compression is slow on free text and hardly shrinks it.
+    with temporary_setting(rows.sparkSession, "spark.sql.inMemoryColumnarStorage.compressed", False):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

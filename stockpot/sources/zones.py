@@ -65,6 +65,11 @@ class Zone:
         writer = self._writer(rows, load).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
+    def write_day(self, rows: DataFrame, day: date, load: str) -> None:
+        """Do the same for rows that all go under one day. They are written straight to their folder, unsorted."""
+        stored = rows.select([column for column in self.schema if column != "execution_date"])
+        stored.write.mode("overwrite").parquet((self.folder / _partition(day) / f"{LOAD}={load}").path)
+
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of the given days; ``rows`` may be read from those days.
 

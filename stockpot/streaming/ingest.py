@@ -4,7 +4,6 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpot.logs import log
 from stockpot.operators.feed import classify_lines
@@ -34,7 +33,7 @@ def ingest_feed(
     def write_batch(records: DataFrame, batch_id: int) -> None:
         execution_date, load = _claim_load(loads / str(batch_id), run_date)
         log.info("ingest: batch %d is load %s of %s", batch_id, load, execution_date)
-        zones.write_load(records.withColumn("execution_date", F.lit(execution_date)), load)
+        zones.write_day(records, execution_date, load)
 
     run_available(classify_lines(stream_lines(spark, input_folder, limit)), "ingest", checkpoint, write_batch)
 

@@ -1,17 +1,15 @@
 """Running a stream until its input is used up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stockpot.logs import log, stage
+from stockpot.session import temporary_setting
 
 # How far the jobs that use a watermark let their input stray from the order of arrival.
 ALLOWED_DISORDER = "6 hours"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def run_available(
     stream: DataFrame,
@@ -28,7 +26,7 @@ def run_available(
     """
     with stage(name):
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-        with _shuffle_partitions(stream.sparkSession, state_partitions):
+        with temporary_setting(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
             query = writer.trigger(availableNow=True).foreachBatch(handle_batch).start()
         try:
             query.awaitTermination()
@@ -37,14 +35,3 @@ def run_available(
         states = (state for progress in query.recentProgress for state in progress.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in states):
             log.warning("%s: some input was further out of order than allowed, and was not counted", name)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting just while a stream starts, which takes its own copy of the session."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

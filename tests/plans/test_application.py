@@ -52,6 +52,7 @@ def test_each_run_takes_only_new_files_and_the_report_covers_them_all(spark, tmp
         validated=[(10, MONDAY), (10, MONDAY), (90, MONDAY), (11, TUESDAY), (60, TUESDAY)],
         corrupted=[(BROKEN, MONDAY), (None, TUESDAY)],
     )
+    assert_same_rows(Application(spark, str(tmp_path)).reconcile(), [(8, 1, 5, 2, 181, True)])
 
 
 def test_an_empty_input_folder_gives_a_report_of_only_the_header(spark, tmp_path):
@@ -80,15 +81,15 @@ def test_a_batch_that_stopped_between_the_zones_is_redone_once_even_on_a_later_d
     for minutes in (1, 2, 3):
         os.utime(land(tmp_path, f"{minutes}.json", beef(minutes), BROKEN), (1e9 + minutes, 1e9 + minutes))
     application = Application(spark, str(tmp_path), BatchLimit(files=1))
-    writes = [application.zones.corrupted.write_load]
+    writes = [application.zones.corrupted.write_day]
 
-    def write_only_once(rows, load):
+    def write_only_once(rows, day, load):
         if not writes:
             raise InterruptedError("stopped")
-        writes.pop()(rows, load)
+        writes.pop()(rows, day, load)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(application.zones.corrupted, "write_load", write_only_once)
+        patch.setattr(application.zones.corrupted, "write_day", write_only_once)
         application.ingest(MONDAY)
     finished_files = set(application.zones.corrupted.read().inputFiles())
     with pytest.raises(RuntimeError, match="run it again first"):

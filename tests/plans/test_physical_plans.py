@@ -5,9 +5,11 @@ import re
 import pytest
 
 from stockpot.cli.commands import COMMANDS
+from stockpot.operators import itemsets
 from stockpot.operators.difficulty import ingredient_report
 from stockpot.operators.feed import classify_lines
 from stockpot.plans.ingest.archive_zone import store_archive
+from stockpot.sources.scratch import store
 from stockpot.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -44,7 +46,7 @@ def test_the_report_reads_two_columns_and_pushes_down_its_filters(session, odd_t
         ("cooking_time_percentiles", {"cook_time", "prep_time"}),
         ("publications_per_year", {"date_published"}),
         ("keyword_share_by_year", {"ingredients", "date_published"}),
-        ("ingredient_pairs", {"ingredients"}),
+        ("keyword_false_hits", {"ingredients"}),
     ],
 )
 def test_a_job_scans_once_and_only_the_columns_it_needs(session, small_tables, job, columns):
@@ -55,6 +57,19 @@ def test_a_job_scans_once_and_only_the_columns_it_needs(session, small_tables, j
     assert columns_read(final_plan) == columns
 
 
+def test_pairs_come_from_one_scan_of_the_ingredients(session, small_tables, monkeypatch):
+    plans = []
+
+    def note_and_store(rows, purpose):
+        plans.append(physical_plan(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(itemsets, "store", note_and_store)
+    pairs = COMMANDS["ingredient_pairs"](session, small_tables)
+    assert [(plan.count("FileScan"), columns_read(plan)) for plan in plans] == [(1, {"ingredients"})]
+    assert not any("recipe_archive" in file for file in pairs.inputFiles())
+
+
 def test_the_quickest_recipes_are_picked_before_the_shuffle(session, small_tables):
     plan = physical_plan(COMMANDS["quickest_recipes_per_keyword"](session, small_tables))
     assert re.search("WindowGroupLimit.*Partial", plan)
