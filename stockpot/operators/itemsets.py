@@ -1,12 +1,12 @@
 """Counting which items occur together in baskets, without listing each basket's combinations.
 
 A basket is an array of distinct item numbers from a fixed vocabulary. Each task turns its baskets
-into a matrix, counts with matrix and bit operations, and hands Spark only partial counts to add up.
+into matrices, counts with matrix and bit operations, and hands Spark only partial counts to add up.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import combinations, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +18,10 @@ from stockpot.functions.expressions import constant
 from stockpot.sources.scratch import store
 
 CANDIDATES_PER_PASS = 500_000
-_BLOCK_CELLS = 4_000_000
+MATRIX_CELLS = 4_000_000
 
-ItemSet = tuple[int, ...]
 
-
-def _matrices(batches: Iterable[pa.RecordBatch], n_items: int, dtype: type) -> Iterator[np.ndarray]:
-    """Turn baskets into item-by-basket matrices of bounded size, which hold ``weights`` or else ones."""
-    block_rows = max(1, _BLOCK_CELLS // max(1, n_items))
-    for batch in batches:
-        for start in range(0, batch.num_rows, block_rows):
-            block = batch.slice(start, block_rows)
-            items = block.column("items")
-            weights = block.column("weights").flatten().to_numpy() if block.num_columns > 1 else 1
-            matrix = np.zeros((n_items, -(-block.num_rows // 64) * 64), dtype)
-            matrix[items.flatten().to_numpy(), pc.list_parent_indices(items).to_numpy()] = weights
-            yield matrix
-
-
-def item_products(baskets: DataFrame, n_items: int) -> DataFrame:
+def item_products(baskets: DataFrame) -> DataFrame:
     """Sum over all baskets the ``product`` of the weights of ``item_a`` <= ``item_b``, where it isn't 0.
 
     ``baskets`` has ``items`` and optionally their ``weights``. Without weights the product is the
@@ -44,11 +29,11 @@ def item_products(baskets: DataFrame, n_items: int) -> DataFrame:
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((n_items, n_items))
-        for matrix in _matrices(batches, n_items, np.float64):
-            products += matrix @ matrix.T
-        item_a, item_b = np.nonzero(np.triu(products))
-        yield pa.record_batch({"item_a": item_a, "item_b": item_b, "product": products[item_a, item_b]})
+        for items, matrix in _matrices(batches, np.float64):
+            for band in _bands(len(items), width=len(items)):
+                products = np.triu(matrix[band] @ matrix.T, band.start)
+                a, b = np.nonzero(products)
+                yield pa.record_batch({"item_a": items[band][a], "item_b": items[b], "product": products[a, b]})
 
     columns = [column for column in ("items", "weights") if column in baskets.columns]
     partial = baskets.select(*columns).mapInArrow(multiply, "item_a bigint, item_b bigint, product double")
@@ -61,8 +46,7 @@ def pair_counts(baskets: DataFrame, n_items: int) -> DataFrame:
     Beside ``n_both`` each row has ``n_a`` and ``n_b``, the baskets with either item, and ``n_baskets``.
     """
     # An extra item in every basket counts the baskets.
-    marked = baskets.selectExpr(f"array_append(items, {n_items}) AS items")
-    products = store(item_products(marked, n_items + 1), "item-products")
+    products = store(item_products(baskets.selectExpr(f"array_append(items, {n_items}) AS items")), "item-products")
     # One row per item of the vocabulary.
     diagonal = dict(products.where("item_a = item_b").selectExpr("item_a", "bigint(product)").collect())
     counts = constant([diagonal.get(item, 0) for item in range(n_items + 1)], "array<bigint>")
@@ -77,52 +61,75 @@ def pair_counts(baskets: DataFrame, n_items: int) -> DataFrame:
     )
 
 
-def count_sets(baskets: DataFrame, n_items: int, candidates: Sequence[ItemSet]) -> DataFrame:
+def count_sets(baskets: DataFrame, candidates: Sequence[Sequence[int]]) -> DataFrame:
     """Count the baskets (``n_baskets``) that hold all ``items`` of each candidate, all of one size."""
-    members = np.array(candidates, np.int32)
+    members = np.array(candidates, np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(members), np.int64)
-        for matrix in _matrices(batches, n_items, np.bool_):
+        for items, matrix in _matrices(batches, np.bool_):
             bits = np.packbits(matrix, axis=1).view(np.uint64)
-            for start in range(0, len(members), 1024):
-                shared = reduce(np.bitwise_and, (bits[items] for items in members[start : start + 1024].T))
-                counts[start : start + 1024] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+            possible = np.flatnonzero(np.isin(members, items).all(axis=1))
+            for band in _bands(len(possible), width=matrix.shape[1]):
+                rows = np.searchsorted(items, members[possible[band]])
+                shared = reduce(np.bitwise_and, (bits[one_item_each] for one_item_each in rows.T))
+                counts[possible[band]] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
         seen = np.flatnonzero(counts)
-        items = pa.FixedSizeListArray.from_arrays(members[seen].ravel(), members.shape[1])
-        yield pa.record_batch({"items": items.cast(pa.list_(pa.int64())), "n_baskets": counts[seen]})
+        sets = pa.FixedSizeListArray.from_arrays(members[seen].ravel(), members.shape[1])
+        yield pa.record_batch({"items": sets.cast(pa.list_(pa.int64())), "n_baskets": counts[seen]})
 
     partial = baskets.select("items").mapInArrow(count, "items array<bigint>, n_baskets bigint")
     return partial.groupBy("items").agg(F.expr("sum(n_baskets) AS n_baskets"))
 
 
-def frequent_sets(
-    baskets: DataFrame, n_items: int, frequent_pairs: DataFrame, min_baskets: int, max_size: int
-) -> DataFrame:
-    """Grow frequent pairs into all sets of up to ``max_size`` items that ``min_baskets`` baskets hold.
+def frequent_sets(baskets: DataFrame, pairs: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+    """Grow rows of ``pair_counts`` into all sets of up to ``max_size`` items that ``min_baskets`` baskets hold.
 
-    ``frequent_pairs`` and the result have ascending ``items`` and ``n_baskets``. Leaving a pair out
-    also rules out every set that contains it. Each size takes one pass over the baskets, or several
-    if there are more than ``CANDIDATES_PER_PASS`` candidates.
+    The result has ascending ``items`` and ``n_baskets``. Leaving a pair out also rules out every set that
+    contains it. Each size takes one pass over the baskets, in which its candidates are sent to all tasks,
+    or several passes if there are more than ``CANDIDATES_PER_PASS``.
     """
-    levels = [store(frequent_pairs, "frequent-sets")]
-    # No more than half the square of the vocabulary's size.
-    pairs = {tuple(items) for (items,) in levels[0].select("items").collect()}
+    frequent_pairs = pairs.where(F.col("n_both") >= min_baskets)
+    levels = [frequent_pairs.selectExpr("array(item_a, item_b) AS items", "n_both AS n_baskets")]
     for _ in range(3, max_size + 1):
-        candidates = _extensions(levels[-1], pairs)
+        candidates = (items for (items,) in _extensions(levels[-1], frequent_pairs).toLocalIterator())
         passes = []
         while chunk := list(islice(candidates, CANDIDATES_PER_PASS)):
-            counted = count_sets(baskets, n_items, chunk)
-            passes.append(store(counted.where(F.col("n_baskets") >= min_baskets), "frequent-sets"))
+            passes.append(store(count_sets(baskets, chunk).where(F.col("n_baskets") >= min_baskets), "frequent-sets"))
         if not passes:
             break
         levels.append(reduce(DataFrame.union, passes))
     return reduce(DataFrame.union, levels)
 
 
-def _extensions(level: DataFrame, pairs: set[ItemSet]) -> Iterator[ItemSet]:
-    """Propose the sets of the next size: two frequent sets that differ only in their last item, united."""
-    stem = F.expr("slice(items, 1, size(items) - 1) AS stem")
-    families = level.groupBy(stem).agg(F.expr("sort_array(collect_list(element_at(items, -1))) AS endings"))
-    for family in families.toLocalIterator():
-        yield from ((*family.stem, *ending) for ending in combinations(family.endings, 2) if ending in pairs)
+def _extensions(level: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Propose the sets of the next size: a set with an item that pairs with its last one, and can replace it."""
+    ended = level.selectExpr("slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS item_a")
+    extended = ended.join(pairs.select("item_a", "item_b"), "item_a")
+    viable = extended.join(ended.withColumnRenamed("item_a", "item_b"), ["stem", "item_b"], "left_semi")
+    # Candidates are fetched one partition at a time, so partitions are evened out.
+    return viable.selectExpr("concat(stem, array(item_a, item_b)) AS items").hint("rebalance")
+
+
+def _matrices(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give for each block of baskets its ascending items, and an item-by-basket matrix of ``weights`` or ones.
+
+    Blocks are halved until their matrix is small enough. Its width is padded to whole 64-bit words.
+    """
+    for batch in batches:
+        baskets = batch.column("items")
+        items, rows = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+        if len(items) * batch.num_rows > MATRIX_CELLS and batch.num_rows > 1:
+            half = batch.num_rows // 2
+            yield from _matrices([batch.slice(0, half), batch.slice(half)], dtype)
+        elif len(items):
+            weights = batch.column("weights").flatten().to_numpy() if batch.num_columns > 1 else 1
+            matrix = np.zeros((len(items), (batch.num_rows + 63) // 64 * 64), dtype)
+            matrix[rows, pc.list_parent_indices(baskets).to_numpy()] = weights
+            yield items, matrix
+
+
+def _bands(n_rows: int, width: int) -> Iterator[slice]:
+    """Cut the rows of a matrix into bands of at most ``MATRIX_CELLS``."""
+    height = max(1, MATRIX_CELLS // width)
+    return (slice(start, start + height) for start in range(0, n_rows, height))

@@ -19,7 +19,8 @@ from pyspark.sql.types import ArrayType, LongType
 from stockpot.functions.expressions import constant
 from stockpot.sources.tables import read_table
 
-MAX_ENTRIES = 5000
+# A list this long takes a few megabytes in each task.
+MAX_ENTRIES = 200_000
 
 # Where a keyword starts and ends in a line, and its number.
 Hit = tuple[int, int, int]
@@ -48,13 +49,9 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.keywords)
 
-    def all_keywords(self) -> Column:
-        """Give the keywords as a constant array, each at the index of its number."""
-        return constant(self.keywords, "array<string>")
-
     def keyword(self, number: Column | str) -> Column:
         """Give the keyword that has a number."""
-        return _element(self.all_keywords(), number)
+        return _element(constant(self.keywords, "array<string>"), number)
 
     def group_id(self, group: Column | str) -> Column:
         """Give the ``keyword_id`` of the entry that heads a group found by ``food_groups``."""

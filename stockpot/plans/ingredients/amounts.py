@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpot.functions.expressions import once
 from stockpot.functions.ingredient_lines import metric_measure
 from stockpot.functions.text import clean_text, yield_amount
 from stockpot.operators.keywords import read_vocabulary
@@ -18,7 +19,7 @@ def ingredient_amounts_per_serving(spark: SparkSession, data_dir: str) -> DataFr
     typing errors hardly move. Lines are counted first, so each different line is read once.
     """
     archive = read_spread(spark, data_dir, "recipe_archive")
-    records = archive.select("ingredients", yield_amount(clean_text("recipe_yield")).alias("servings"))
+    records = archive.select("ingredients", once(yield_amount(clean_text("recipe_yield"))).alias("servings"))
     lines = numbered_lines(records.where("servings > 0"))
     counted = lines.groupBy("ingredient_line").agg(F.expr("count(1) AS n"), F.expr("sum(ln(servings)) AS log_servings"))
     return (

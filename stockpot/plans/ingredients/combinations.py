@@ -33,14 +33,7 @@ def frequent_ingredient_sets(
     vocabulary = read_vocabulary(spark, data_dir)
     baskets = store(_baskets(spark, data_dir, vocabulary), "baskets")
     min_records = math.ceil(Fraction(str(min_percent)) * baskets.count() / 100)
-    pairs = _unrelated_pairs(baskets, vocabulary).where(F.col("n_both") >= min_records)
-    sets = frequent_sets(
-        baskets,
-        len(vocabulary),
-        pairs.selectExpr("array(item_a, item_b) AS items", "n_both AS n_baskets"),
-        min_records,
-        max_size,
-    )
+    sets = frequent_sets(baskets, _unrelated_pairs(baskets, vocabulary), min_records, max_size)
     return sets.select(
         F.array_join(F.transform("items", lambda item: vocabulary.keyword(item)), "|").alias("keywords"),
         F.size("items").alias("set_size"),

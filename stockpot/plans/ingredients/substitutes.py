@@ -94,5 +94,5 @@ def context_similarities(archive: DataFrame, vocabulary: Vocabulary) -> DataFram
         .withColumn("weight", F.expr("information / sqrt(sum(information * information) OVER (PARTITION BY food))"))
     )
     by_companion = company.groupBy("companion").agg(F.expr("collect_list(struct(food, weight)) AS foods"))
-    cosines = item_products(by_companion.selectExpr("foods.food AS items", "foods.weight AS weights"), len(vocabulary))
+    cosines = item_products(by_companion.selectExpr("foods.food AS items", "foods.weight AS weights"))
     return cosines.where("item_a < item_b").selectExpr("item_a", "item_b", "round(product, 6) AS similarity")

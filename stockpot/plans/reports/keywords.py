@@ -59,17 +59,19 @@ def keyword_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every record also gets the number -1, so that the same pass counts the records of each year.
     hits = dated.withColumn("number", F.explode(F.array_append(vocabulary.substrings(clean_text("ingredients")), -1)))
     counts = hits.groupBy("publication_year", "number").agg(F.expr("count(1) AS n"))
-    # A year's map has at most one entry per keyword.
-    by_number = F.expr("map_from_entries(collect_list(struct(number, n))) AS counts")
-    years = counts.groupBy("publication_year").agg(by_number)
+    # A year's total is handed to every keyword, so that those without a hit have a row too.
+    receivers = f"explode(IF(number < 0, sequence(-1L, {len(vocabulary) - 1}L), array(number))) AS receiver"
     return (
-        years.select("*", F.posexplode(vocabulary.all_keywords()).alias("number", "keyword"))
-        .withColumn("n_matching", F.expr("coalesce(counts[number], 0)"))
+        counts.selectExpr("*", receivers)
+        .where("receiver >= 0")
+        .groupBy("publication_year", "receiver")
+        .agg(F.expr("sum(IF(number < 0, 0, n)) AS n_matching"), F.expr("sum(IF(number < 0, n, 0)) AS n_records"))
+        .withColumn("keyword", vocabulary.keyword("receiver"))
         .selectExpr(
             "publication_year",
             "keyword",
             "n_matching",
-            "100 * n_matching / counts[-1] AS matching_pct",
+            "100 * n_matching / n_records AS matching_pct",
             "rank() OVER (PARTITION BY publication_year ORDER BY n_matching DESC) AS year_rank",
         )
     )

@@ -45,3 +45,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(components, "REMAINDER_BYTES", 0)
     monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 150)
+    monkeypatch.setattr(itemsets, "MATRIX_CELLS", 130)

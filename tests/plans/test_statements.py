@@ -4,7 +4,7 @@ import pytest
 
 from stockpot.cli.commands import BATCH_JOBS, COMMANDS
 from stockpot.sql import statement_for
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, record, write_tables
 
 STATED = [job.__name__ for job in BATCH_JOBS if statement_for(job)]
 UNSTATED = [job.__name__ for job in BATCH_JOBS if job.__name__ not in STATED]
@@ -14,12 +14,25 @@ WITH_SIZE_THRESHOLDS = [
     "edit_outcomes_by_site",
     "frequent_ingredient_sets",
     "ingredient_line_changes",
+    "ingredient_pairs",
     "late_arrival_profile",
     "moved_recipe_groups",
     "recipe_field_changes",
     "recipe_time_history",
     "resent_feed_files",
 ]
+WITH_INGREDIENT_LIST = ["food_group_report", "frequent_ingredient_sets", "ingredient_pairs", "keyword_share_by_year"]
+
+
+@pytest.fixture(scope="module")
+def long_list_tables(tmp_path_factory):
+    """30,000 keywords in a tree, of which each record has a few common and a few rare ones."""
+    foods = {n: " ".join(f"[{n * 7919 % size}]" for size in (3, 5, 7, 20_011, 29_989)) for n in range(2000)}
+    return write_tables(
+        tmp_path_factory.mktemp("long-list"),
+        recipe_archive=[record(n, ingredients=foods[n], cook_time="PT5M", date_published="2008-1-1") for n in foods],
+        ingredient_keywords=[{"keyword_id": n, "keyword": f"[{n}]", "parent_id": n // 50} for n in range(30_000)],
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
@@ -34,6 +47,11 @@ def test_paths_for_large_tables_give_the_same_result(spark, odd_tables, job):
     assert_matches_statement(spark, COMMANDS[job], odd_tables)
 
 
+@pytest.mark.parametrize("job", WITH_INGREDIENT_LIST)
+def test_a_long_ingredient_list_is_used_whole(spark, long_list_tables, job):
+    assert_matches_statement(spark, COMMANDS[job], long_list_tables)
+
+
 @pytest.mark.parametrize("job", UNSTATED)
 def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_tables, job):
     assert COMMANDS[job](spark, empty_tables).collect() == []

@@ -89,7 +89,8 @@ def physical_plan(result: DataFrame) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    """Run a statement in memory. Some list all pairs, and on too much data should fail and not fill the disk."""
+    connection = duckdb.connect(config={"temp_directory": ""})
     for name in TABLES:
         connection.read_parquet(table_path(data_dir, name)).create_view(name)
     return connection.execute(statement)
