@@ -44,14 +44,16 @@ def total_minutes(cook_time: str = "cook_time", prep_time: str = "prep_time") ->
     return F.expr(f"{_lenient_minutes(cook_time)} + {_lenient_minutes(prep_time)}")
 
 
-def difficulty(minutes: str = "total_cook_time") -> Column:
-    """Label total minutes: unknown at 0, easy below 30, medium from 30 to 60, hard above 60."""
+def difficulty(
+    minutes: str = "total_cook_time", easy_below: float = EASY_BELOW_MINUTES, hard_above: float = HARD_ABOVE_MINUTES
+) -> Column:
+    """Label total minutes: unknown at 0, then easy, medium and hard. Both limits belong to medium."""
     total = quoted(minutes)
     return F.expr(
         f"""CASE WHEN {total} = 0 THEN 'unknown'
-                 WHEN {total} < {EASY_BELOW_MINUTES} THEN 'easy'
-                 WHEN {total} <= {HARD_ABOVE_MINUTES} THEN 'medium'
-                 WHEN {total} > {HARD_ABOVE_MINUTES} THEN 'hard' END"""
+                 WHEN {total} < {easy_below} THEN 'easy'
+                 WHEN {total} <= {hard_above} THEN 'medium'
+                 WHEN {total} > {hard_above} THEN 'hard' END"""
     )
 
 

@@ -49,11 +49,11 @@ def time_periods(changes: DataFrame) -> DataFrame:
 
 
 def recipe_time_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Write each recipe's cooking times as periods of validity to a table, and return it as read back."""
+    """Write each recipe's cooking times as periods of validity to a new table, and return it as read back."""
     history = time_periods(read_table(spark, data_dir, "recipe_changes"))
     table_path = table_path or scratch_path(spark, "time-history")
     with stage("time history"):
-        history.write.mode("overwrite").parquet(table_path)
+        history.write.parquet(table_path)
     return spark.read.schema(history.schema).parquet(table_path)
 
 

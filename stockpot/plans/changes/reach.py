@@ -31,9 +31,9 @@ def changed_recipe_counts(summaries: DataFrame) -> DataFrame:
 
 
 def approx_changed_recipes(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
-    """Store the daily summaries of the change events, and answer all spans from the stored ones."""
+    """Store the daily summaries of the change events in a new table, and answer all spans from the stored ones."""
     summaries = daily_summaries(read_table(spark, data_dir, "recipe_changes"))
     summary_path = summary_path or scratch_path(spark, "daily-summaries")
     with stage("daily summaries"):
-        summaries.write.mode("overwrite").parquet(summary_path)
+        summaries.write.parquet(summary_path)
     return changed_recipe_counts(spark.read.schema(summaries.schema).parquet(summary_path))

@@ -23,7 +23,7 @@ def backfill(spark: SparkSession, input_folder: str, zones: FeedZones, first_day
     with stage(f"backfill of {len(days)} days from {first_day} to {last_day}"):
         if days:
             lines = read_lines(spark, [folders[day].path for day in days])
-            folder_day = F.regexp_extract("file_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z", 1)
-            dated = lines.select("raw_line", F.translate(folder_day, "/", "-").cast("date").alias("execution_date"))
+            day_folder = "left(substring_index(source_file, '/', -4), 10)"
+            dated = lines.withColumn("execution_date", F.expr(f"date(replace({day_folder}, '/', '-'))"))
             zones.replace_days(classify_lines(dated), days)
     return days

@@ -42,7 +42,9 @@ def reconcile_ingest(spark: SparkSession, data_dir: str, folder: str | None = No
     """Store all feed lines in the two zones under their arrival day, and reconcile each day."""
     folder = folder or scratch_path(spark, "reconciled-zones")
     zones = FeedZones(spark, f"{folder}/validated", f"{folder}/corrupted")
-    lines = read_spread(spark, data_dir, "feed_lines").selectExpr("raw_line", "date(arrived_at) AS execution_date")
+    lines = read_spread(spark, data_dir, "feed_lines").selectExpr(
+        "raw_line", "string(file_id) AS source_file", "date(arrived_at) AS execution_date"
+    )
     with stage("storing the feed lines"):
         zones.write_load(classify_lines(lines), "feed-lines")
     return reconcile(lines, zones)

@@ -32,7 +32,7 @@ PROCESSED_RECIPE: Schema = {
     "total_cook_time": "double",
 }
 VALIDATED_RECORD: Schema = {**PROCESSED_RECIPE, "execution_date": "date"}
-CORRUPTED_RECORD: Schema = {"reason": "string", "corrupt_record": "string", **VALIDATED_RECORD}
+CORRUPTED_RECORD: Schema = {"reason": "string", "corrupt_record": "string", "source_file": "string", **VALIDATED_RECORD}
 
 
 def ddl(schema: Schema) -> str:

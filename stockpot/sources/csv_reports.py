@@ -1,18 +1,27 @@
 """Reports published as CSV with a header."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockpot.schema import Schema, ddl
+from stockpot.sources.files import Folder
 
 # Standard CSV: quotes are doubled, and spaces around a value belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What a finished or stopped write leaves behind.
+_REPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 
 def write_report(report: DataFrame, path: str, *order: Column | str) -> None:
     """Overwrite the report at ``path`` with one sorted file.
 
     This is for aggregates whose length doesn't grow with the data, such as a row per difficulty.
+    A folder that holds anything but a report is refused, so a mistaken path destroys nothing.
     """
+    for entry in Folder(report.sparkSession, path).children():
+        if not _REPORT_ENTRY.fullmatch(entry.name):
+            raise FileExistsError(f"{path} is no report: it holds {entry.name}")
     report.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 

@@ -13,24 +13,28 @@ from stockpot.sources.zones import Zone, gather_by_day
 # Lines are read as text and parsed afterwards. Spark's JSON file reader would turn a line with an
 # array into any number of rows, and lines could no longer be accounted for one by one.
 _LINE_SEPARATOR = "\n"
+_LINE_COLUMNS = ("value AS raw_line", "_metadata.file_path AS source_file")
 
 _IS_VALIDATED = "reason IS NULL"
 _IS_CORRUPTED = "reason IS NOT NULL"
 
 
 def stream_lines(spark: SparkSession, folder: str, limit: BatchLimit = BatchLimit()) -> DataFrame:
-    """Read the ``raw_line`` of every file in and below a folder, as a stream."""
-    return file_stream(spark, limit).text(folder, lineSep=_LINE_SEPARATOR).toDF("raw_line")
+    """Read each ``raw_line`` in and below a folder, with its ``source_file``, as a stream."""
+    return file_stream(spark, limit).text(folder, lineSep=_LINE_SEPARATOR).selectExpr(*_LINE_COLUMNS)
 
 
 def read_lines(spark: SparkSession, folders: Sequence[str], recursive: bool = False) -> DataFrame:
-    """Read the ``raw_line`` and ``file_path`` of every file directly in, or also below, the given folders."""
+    """Read each ``raw_line`` directly in, or also below, the given folders, with its ``source_file``."""
     lines = spark.read.text(list(folders), lineSep=_LINE_SEPARATOR, recursiveFileLookup=recursive)
-    return lines.selectExpr("value AS raw_line", "_metadata.file_path")
+    return lines.selectExpr(*_LINE_COLUMNS)
 
 
 class FeedZones:
-    """The validated and the corrupted zone. They take classified lines, and parse each only once for both."""
+    """The validated and the corrupted zone.
+
+    They take classified lines that have a ``source_file``, and compute each only once for both zones.
+    """
 
     def __init__(self, spark: SparkSession, validated_path: str, corrupted_path: str):
         self.validated = Zone(spark, validated_path, VALIDATED_RECORD)

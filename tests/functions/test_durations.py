@@ -48,6 +48,8 @@ def test_both_limits_belong_to_medium(spark):
     totals = spark.sql("SELECT explode(array(0D, 29.99D, 30D, 60D, 60.01D, NULL)) AS total_cook_time")
     labels = [label for (label,) in totals.select(difficulty()).collect()]
     assert labels == ["unknown", "easy", "medium", "medium", "hard", None]
+    moved = [label for (label,) in totals.select(difficulty(easy_below=20, hard_above=30)).collect()]
+    assert moved == ["unknown", "medium", "medium", "hard", "hard", None]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

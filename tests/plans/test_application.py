@@ -52,6 +52,8 @@ def test_each_run_takes_only_new_files_and_the_report_covers_them_all(spark, tmp
         validated=[(10, MONDAY), (10, MONDAY), (90, MONDAY), (11, TUESDAY), (60, TUESDAY)],
         corrupted=[(BROKEN, MONDAY), (None, TUESDAY)],
     )
+    sources = Application(spark, str(tmp_path)).zones.corrupted.read().select("reason", "source_file").collect()
+    assert {reason: Path(file).name for reason, file in sources} == {"malformed": "a.json", "empty": "b.json"}
     assert_same_rows(Application(spark, str(tmp_path)).reconcile(), [(8, 1, 5, 2, 181, True)])
 
 
