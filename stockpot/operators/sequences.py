@@ -6,13 +6,12 @@ per slice, and what a slice needs from its neighbours is handed over. Results eq
 plain window wherever the cuts fall.
 """
 
-import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 20_000
@@ -48,10 +47,10 @@ class Running:
 
 
 class KeySequences:
-    """The rows of each ``key`` (text or a number, never null), in an ``order`` that tells all of them apart.
+    """The rows of each ``key`` (text or a number, never null), in an ``order`` in which only exact copies tie.
 
-    Making one scans the key and order columns of ``rows`` and picks about every ``ROWS_PER_SLICE``th
-    row as a cut, but no more than ``MAX_CUTS``. The methods take these rows, without repeats.
+    Making one scans the key and order columns of ``rows`` and draws about every ``ROWS_PER_SLICE``th
+    row as a cut, but no more than ``MAX_CUTS``. What is drawn affects only the speed.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
@@ -60,30 +59,40 @@ class KeySequences:
         self._position = f"struct({', '.join([key, *order])})"
         positions = rows.select(key, *order)
         self._position_type = positions.schema.simpleString()
-        sampled = [(json.loads(cut)[key], cut) for cut in self._sample(positions)]
+        sample = self._sample(positions)
         # A key that was drawn just once is small enough to stay whole.
-        draws = Counter(value for value, _ in sampled)
+        draws = Counter(drawn.key for drawn in sample)
         self._frequent_keys = [value for value, count in draws.items() if count > 1]
-        self._cuts = [cut for value, cut in sampled if draws[value] > 1]
+        self._cuts = [drawn.position for drawn in sample if draws[drawn.key] > 1]
+        self._much_copied = [drawn.hash for drawn in sample if drawn.times > 1]
+
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Merge the copies of the rows that have so many that their slice would grow large."""
+        if not self._much_copied:
+            return rows
+        is_much_copied = F.expr(f"xxhash64({self._position})").isin(self._much_copied)
+        return rows.where(~is_much_copied).union(rows.where(is_much_copied).distinct())
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``previous_<column>`` from the row before, null on the first row of a key."""
-        # A cut row opens its slice and also ends the slice before, so each pair of neighbours meets once.
+        """Keep each row once, and add ``previous_<column>`` from the row before, null on the first row of a key."""
+        # A cut row ends its slice and also opens the next, so each pair of neighbours meets once.
         sliced = self.with_slice(rows).withColumnRenamed(_SLICE, "_own_slice")
         slices = F.expr("array(_own_slice)")
         if self._cuts:
             is_cut = F.get(self._cut_array(), "_own_slice") == F.expr(self._position)
             slices = F.when(is_cut, F.expr("array(_own_slice, _own_slice + 1)")).otherwise(slices)
-        window = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
+        window = f"OVER (PARTITION BY {self.key}, {_SLICE} ORDER BY {', '.join(self.order)})"
+        place = f"struct({', '.join(self.order)})"
+        previous = (f"lag({column}) {window} AS previous_{column}" for column in columns)
         return (
             sliced.withColumn(_SLICE, F.explode(slices))
-            .withColumns({f"previous_{column}": F.lag(column).over(window) for column in columns})
-            .where(f"{_SLICE} = _own_slice")
-            .drop(_SLICE, "_own_slice")
+            .selectExpr("*", *previous, f"lag({place}) {window} <=> {place} AS _is_copy")
+            .where(f"{_SLICE} = _own_slice AND NOT _is_copy")
+            .drop(_SLICE, "_own_slice", "_is_copy")
         )
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates under the given names. Rows may also have been left out or added."""
+        """Add running aggregates under the given names to rows without copies. They need not be the sampled rows."""
         sliced = self.with_slice(rows)
         totals = (
             sliced.where(self._is_frequent())
@@ -113,12 +122,17 @@ class KeySequences:
         cuts_before = F.aggregate(F.lit(steps), F.lit(0), bisect)
         return rows.withColumn(_SLICE, F.when(self._is_frequent(), cuts_before).otherwise(0))
 
-    def _sample(self, positions: DataFrame) -> list[str]:
-        """Draw rows by their hash, and give them in order as JSON."""
-        draw = F.xxhash64(self.key, *self.order)
-        drawn = positions.where(draw % ROWS_PER_SLICE == 0).distinct().orderBy(draw).limit(MAX_CUTS)
-        ordered = drawn.orderBy(self.key, *self.order).select(F.to_json(F.expr(self._position), _EXACT_TIMESTAMPS))
-        return [cut for (cut,) in ordered.collect()]
+    def _sample(self, positions: DataFrame) -> list[Row]:
+        """Draw rows at random. Give each ``position`` once, in order and as JSON, with the ``times`` it was drawn."""
+        drawn = positions.withColumn("_lot", F.rand(seed=0)).where(F.col("_lot") < 1 / ROWS_PER_SLICE)
+        counted = drawn.groupBy(positions.columns).agg(F.expr("min(_lot) AS _lot"), F.expr("count(1) AS _times"))
+        chosen = counted.orderBy("_lot").limit(MAX_CUTS).orderBy(positions.columns)
+        return chosen.select(
+            F.col(self.key).alias("key"),
+            F.to_json(F.expr(self._position), _EXACT_TIMESTAMPS).alias("position"),
+            F.expr(f"xxhash64({self._position}) AS hash"),
+            F.col("_times").alias("times"),
+        ).collect()
 
     def _cut_array(self) -> Column:
         return F.from_json(F.lit(f"[{','.join(self._cuts)}]"), f"array<{self._position_type}>", _EXACT_TIMESTAMPS)

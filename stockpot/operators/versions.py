@@ -32,9 +32,9 @@ def latest_events(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return last_per_url(changes.where(IS_VERSION), VERSION_ORDER, columns)
 
 
-def distinct_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep each change event once, if it has a url and an edit time. Redeliveries are exact copies."""
-    return changes.where(IS_VERSION).select("url", *VERSION_ORDER, *columns).distinct()
+def delivered_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the deliveries of events that have a url and an edit time. Redeliveries are exact copies."""
+    return changes.where(IS_VERSION).select("url", *VERSION_ORDER, *columns)
 
 
 def version_sequences(changes: DataFrame) -> KeySequences:
@@ -43,6 +43,10 @@ def version_sequences(changes: DataFrame) -> KeySequences:
 
 
 def edits(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pair each version with the one before it, whose id and ``columns`` are in ``previous_<name>``."""
-    paired = version_sequences(changes).with_previous(distinct_versions(changes, columns), ["event_id", *columns])
-    return paired.where("previous_event_id IS NOT NULL")
+    """Pair each version with the one before it, whose id and ``columns`` are in ``previous_<name>``.
+
+    One shuffle both drops the redeliveries and finds the neighbours.
+    """
+    sequences = version_sequences(changes)
+    versions = sequences.thinned(delivered_versions(changes, columns))
+    return sequences.with_previous(versions, ["event_id", *columns]).where("previous_event_id IS NOT NULL")

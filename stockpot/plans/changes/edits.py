@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.durations import difficulty, mean_minutes
 from stockpot.functions.text import clean_text, fingerprint, site, text_lines
 from stockpot.operators.preprocess import process_fields, processed, with_difficulty
-from stockpot.operators.versions import distinct_versions, edits, version_sequences
+from stockpot.operators.versions import delivered_versions, edits, version_sequences
 from stockpot.schema import CONTENT_FIELDS, TEXT_FIELDS, TIME_FIELDS
 from stockpot.sources.tables import read_spread, read_table
 
@@ -77,8 +77,9 @@ def edit_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sequences = version_sequences(read_table(spark, data_dir, "recipe_changes"))
     changes = process_fields(read_spread(spark, data_dir, "recipe_changes"))
-    versions = distinct_versions(changes.withColumn("content", fingerprint(*CONTENT_FIELDS)), ["content"])
-    with_one_before = sequences.with_previous(versions, ["content"]).withColumnRenamed("previous_content", "before")
+    versions = delivered_versions(changes.withColumn("content", fingerprint(*CONTENT_FIELDS)), ["content"])
+    with_one_before = sequences.with_previous(sequences.thinned(versions), ["content"])
+    with_one_before = with_one_before.withColumnRenamed("previous_content", "before")
     with_two_before = sequences.with_previous(with_one_before, ["before"]).where("before IS NOT NULL")
     sites = with_two_before.groupBy(site().alias("site")).agg(
         F.expr("count(1) AS n_edits"),

@@ -10,7 +10,7 @@ from stockpot.functions.text import clean_text, fingerprint
 from stockpot.logs import stage
 from stockpot.operators.preprocess import process_fields, with_difficulty
 from stockpot.operators.sequences import Running
-from stockpot.operators.versions import IS_VERSION, distinct_versions, version_sequences
+from stockpot.operators.versions import IS_VERSION, delivered_versions, version_sequences
 from stockpot.schema import CONTENT_FIELDS, TIME_FIELDS
 from stockpot.sources.scratch import scratch_path
 from stockpot.sources.tables import read_spread, read_table
@@ -18,7 +18,7 @@ from stockpot.sources.tables import read_spread, read_table
 
 def latest_recipe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each recipe's last version by edit time, with its difficulty and number of versions."""
-    versions = distinct_versions(read_table(spark, data_dir, "recipe_changes"), ["name", *TIME_FIELDS])
+    versions = delivered_versions(read_table(spark, data_dir, "recipe_changes"), ["name", *TIME_FIELDS]).distinct()
     latest = versions.groupBy("url").agg(
         F.expr("max(struct(changed_at, event_id, name, cook_time, prep_time)) AS last"),
         F.expr("count(1) AS n_versions"),
@@ -32,7 +32,7 @@ def time_periods(changes: DataFrame) -> DataFrame:
     """Cut each recipe's versions into numbered periods in which neither of its two times changes."""
     sequences = version_sequences(changes)
     minutes = changes.withColumns({field: lenient_minutes(field) for field in TIME_FIELDS})
-    versions = sequences.with_previous(distinct_versions(minutes, TIME_FIELDS), TIME_FIELDS)
+    versions = sequences.with_previous(sequences.thinned(delivered_versions(minutes, TIME_FIELDS)), TIME_FIELDS)
     openers = versions.where("NOT (cook_time <=> previous_cook_time AND prep_time <=> previous_prep_time)")
     periods = sequences.with_running(
         openers, periods_before=Running("sum", "1"), valid_to=Running("min", "changed_at", over="later")

@@ -52,5 +52,5 @@ def predict_difficulty(spark: SparkSession, data_dir: str, model_path: str | Non
     model_path = model_path or scratch_path(spark, "difficulty-model")
     train_difficulty_model(read_spread(spark, data_dir, "recipe_archive"), model_path)
     changes = with_difficulty(read_spread(spark, data_dir, "recipe_changes"))
-    events = changes.selectExpr("event_id", "difficulty AS stated_difficulty", "name", "ingredients").distinct()
-    return label_recipes(events, model_path).drop("name", "ingredients")
+    events = changes.selectExpr("event_id", "difficulty AS stated_difficulty", "name", "ingredients")
+    return label_recipes(events, model_path).drop("name", "ingredients").distinct()

@@ -37,3 +37,12 @@ def test_results_equal_those_of_plain_windows(rows, monkeypatch, max_cuts):
 def test_a_frequent_key_is_cut_into_small_slices(rows):
     sizes = KeySequences(rows, "key", ("time", "id")).with_slice(rows).groupBy("key", "_slice").count()
     assert max(size for _, _, size in sizes.collect()) < 400
+
+
+def test_a_row_with_very_many_copies_counts_once_and_fills_no_slice(rows):
+    copied = rows.selectExpr("*", "explode(sequence(0, IF(id = 100, 3000, id % 3))) AS copy").drop("copy")
+    by_key = KeySequences(copied, "key", ("time", "id"))
+    thinned = by_key.thinned(copied)
+    assert thinned.where("id = 100").count() == 1
+    expected = rows.selectExpr("*", "lag(id) OVER (PARTITION BY key ORDER BY time, id)")
+    assert_same_rows(by_key.with_previous(thinned, ["id"]), rows_of(expected))

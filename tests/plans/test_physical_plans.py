@@ -73,3 +73,7 @@ def test_pairs_come_from_one_scan_of_the_ingredients(session, small_tables, monk
 def test_the_quickest_recipes_are_picked_before_the_shuffle(session, small_tables):
     plan = physical_plan(COMMANDS["quickest_recipes_per_keyword"](session, small_tables))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_the_audit_trail_shuffles_the_recipes_once(session, small_tables):
+    assert physical_plan(COMMANDS["recipe_field_changes"](session, small_tables)).count("Exchange") == 1
