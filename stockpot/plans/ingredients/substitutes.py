@@ -83,7 +83,7 @@ def context_similarities(archive: DataFrame, vocabulary: Vocabulary) -> DataFram
     similarity is the cosine of two such vectors. Each distinct set of foods counts once, so a
     much-copied recipe has no more say than any other.
     """
-    baskets = archive.select(F.array_sort(vocabulary.foods(clean_text("ingredients"))).alias("items")).distinct()
+    baskets = archive.select(vocabulary.foods(clean_text("ingredients")).alias("items")).distinct()
     company = (
         pair_counts(baskets, len(vocabulary))
         .selectExpr(
@@ -93,6 +93,7 @@ def context_similarities(archive: DataFrame, vocabulary: Vocabulary) -> DataFram
         .where("information > 0")
         .withColumn("weight", F.expr("information / sqrt(sum(information * information) OVER (PARTITION BY food))"))
     )
+    # Each list has at most one entry per keyword, however many recipes there are.
     by_companion = company.groupBy("companion").agg(F.expr("collect_list(struct(food, weight)) AS foods"))
     cosines = item_products(by_companion.selectExpr("foods.food AS items", "foods.weight AS weights"))
     return cosines.where("item_a < item_b").selectExpr("item_a", "item_b", "round(product, 6) AS similarity")

@@ -21,7 +21,7 @@ CAUSES = {
 def arrival_day_checks(
     spark: SparkSession, data_dir: str, volume_factor: float = 2.0, zero_time_points: float = 20.0
 ) -> DataFrame:
-    """Judge every calendar day from the archive's first arrival to its last, days without arrivals included.
+    """Check every calendar day from the archive's first arrival to its last, days without arrivals included.
 
     The ``finding`` is "no_arrivals"; "low_volume" or "high_volume" if the day is off the median of its
     weekday by more than ``volume_factor``; "times_lost" if its share of records without a time is more

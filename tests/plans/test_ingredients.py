@@ -1,11 +1,13 @@
+import html
 import math
+import re
 
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.plans.ingredients.amounts import ingredient_amounts_per_serving
 from stockpot.plans.ingredients.lines import structure_ingredient_lines
 from stockpot.plans.ingredients.substitutes import food_swaps, ingredient_substitutes, rank_substitutes
 from stockpot.sources.tables import read_table
-from tests.support import assert_same_rows, event, record, rows_of, write_tables
+from tests.support import assert_same_rows, event, record, rows_of, sql_rows, write_tables
 
 KEYWORDS = [
     {"keyword_id": number, "keyword": keyword}
@@ -36,6 +38,15 @@ def test_lines_are_taken_apart_in_order(spark, tmp_path):
     assert_same_rows(lines.drop("ingredient_line"), [(1, n, *parts) for n, parts in enumerate(LINES.values(), 1)])
 
 
+def test_no_line_of_an_odd_record_is_lost_or_changed(spark, odd_tables):
+    expected = []
+    for record_id, raw in sql_rows(odd_tables, "SELECT record_id, coalesce(ingredients, '') FROM recipe_archive"):
+        pieces = (" ".join(piece.split()) for piece in re.split("[;\r\n]", html.unescape(raw).lower()))
+        expected += [(record_id, number, line) for number, line in enumerate(filter(None, pieces), 1)]
+    lines = structure_ingredient_lines(spark, odd_tables)
+    assert_same_rows(lines.select("record_id", "line_no", "ingredient_line"), expected)
+
+
 def test_nearly_all_lines_of_the_archive_are_understood(spark, small_tables):
     lines = structure_ingredient_lines(spark, small_tables)
     with_quantity, with_keyword = lines.selectExpr("count(quantity) / count(1)", "count(keyword) / count(1)").first()

@@ -11,11 +11,40 @@ from stockpot.plans.models.cooking_time import PRIOR_MINUTES, estimate_missing_t
 from stockpot.plans.models.difficulty import label_recipes, predict_difficulty
 from stockpot.plans.models.families import cluster_recipes
 from stockpot.sources.tables import read_table
-from tests.support import assert_same_rows, record, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, event, record, rows_of, sql_rows, write_tables
 
 LEARNED = "arrival_date < DATE '2019-10-25' AND total_cook_time > 0"
 
 
+@pytest.fixture(scope="module")
+def planted_tables(tmp_path_factory):
+    """The dish decides the time. The held-out records and the events bring words that were never learned."""
+    minutes = {"Salad": 10, "Pie": 45, "Stew": 180}
+
+    def recipe(dish: str, ingredients: str | None) -> dict:
+        return {"name": f"Plain  {dish}", "ingredients": ingredients, "cook_time": f"PT{minutes[dish]}M"}
+
+    learned = [recipe(dish, text) for dish in minutes for text in ("salt", "oil\nsalt", None)] * 20
+    held_out = [recipe(dish, text) for dish in minutes for text in ("", "味噌 &amp; 🍲", "quince " * 9000)]
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        recipe_archive=[record(n, 24 if n < len(learned) else 25, **row) for n, row in enumerate(learned + held_out)],
+        recipe_changes=[event(n, None, None, 0, **row) for n, row in enumerate(held_out)] * 2,
+    )
+
+
+def test_planted_times_are_recovered(spark, planted_tables):
+    held_out = estimate_missing_times(spark, planted_tables).collect()
+    assert len(held_out) == 9
+    assert all(row.estimated_minutes == pytest.approx(row.total_cook_time, rel=0.1) for row in held_out)
+
+
+def test_planted_difficulties_are_recovered(spark, planted_tables):
+    events = predict_difficulty(spark, planted_tables).collect()
+    assert len(events) == 9
+    assert all(row.predicted_difficulty == row.stated_difficulty for row in events)
+
+
 def test_time_estimates_beat_the_median_on_held_out_records(spark, medium_tables):
     [(median,)] = sql_rows(medium_tables, f"SELECT median(total_cook_time) FROM archive WHERE {LEARNED}")
     held_out = estimate_missing_times(spark, medium_tables).where("record_kind = 'held_out'").collect()
@@ -41,7 +70,7 @@ def test_the_stored_classifier_beats_the_most_common_difficulty(spark, medium_ta
     [(most_common,)] = sql_rows(medium_tables, "SELECT mode(difficulty) FROM archive WHERE total_cook_time > 0")
     events = rows_of(predict_difficulty(spark, medium_tables, model_path))
     stated = sql_rows(medium_tables, "SELECT event_id, difficulty FROM change_events")
-    assert sorted(event[:2] for event in events) == sorted(stated)
+    assert sorted(row[:2] for row in events) == sorted(stated)
     known = [(stated, predicted) for _, stated, predicted, _ in events if stated != "unknown"]
     assert fmean(a == b for a, b in known) >= fmean(a == most_common for a, _ in known) + 0.1
 
