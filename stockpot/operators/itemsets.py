@@ -27,15 +27,16 @@ def item_products(baskets: DataFrame) -> DataFrame:
     ``baskets`` has ``items`` and optionally their ``weights``. Without weights the product is the
     number of baskets that hold both items, and that of an item with itself is its own count.
     """
+    # Single precision is faster, and exact for counts of up to 2**24, which is more than a block has baskets.
+    columns, dtype = (["items", "weights"], np.float64) if "weights" in baskets.columns else (["items"], np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, matrix in _matrices(batches, np.float64):
+        for items, matrix in _matrices(batches, dtype):
             for band in _bands(len(items), width=len(items)):
-                products = np.triu(matrix[band] @ matrix.T, band.start)
+                products = np.triu(matrix[band] @ matrix.T, band.start).astype(np.float64)
                 a, b = np.nonzero(products)
                 yield pa.record_batch({"item_a": items[band][a], "item_b": items[b], "product": products[a, b]})
 
-    columns = [column for column in ("items", "weights") if column in baskets.columns]
     partial = baskets.select(*columns).mapInArrow(multiply, "item_a bigint, item_b bigint, product double")
     return partial.groupBy("item_a", "item_b").agg(F.expr("sum(product) AS product"))
 
