@@ -5,30 +5,23 @@ step every node merges into its neighbour of lowest priority. With fresh random
 shrinks by a constant factor per step, so long chains need few steps and each step costs less.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.operators.joins import lookup_join
-from stockpot.sources.scratch import SizedTable, store, store_sized
-
-REMAINDER_BYTES = 32 * 2**20
+from stockpot.sources.scratch import SizedTable, store_sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the text edges (``a``, ``b``) with a ``component``, which is one of its nodes."""
+    """Label each ``node`` of the edges (``a``, ``b``) with a ``component``, which is one of its nodes."""
     merges: list[SizedTable] = []
-    edges = store(edges.select("a", "b"), "edges")
-    while True:
-        merges.append(store_sized(_choose_components(edges, step=len(merges)), "merges"))
-        remainder = store_sized(_contract(edges, merges[-1]), "edges")
-        edges = remainder.rows
-        if remainder.n_bytes <= REMAINDER_BYTES:
-            break
-    # What is left is measured to be so small that further steps would be all scheduling.
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
+    remaining = store_sized(edges.select("a", "b"), "edges")
+    while remaining.n_rows:
+        merges.append(store_sized(_choose_components(remaining.rows, step=len(merges)), "merges"))
+        remaining = store_sized(_contract(remaining.rows, merges[-1]), "edges")
+    if not merges:
+        return remaining.rows.toDF("node", "component")
+    labels = merges.pop().rows
     for merge in reversed(merges):
         later = store_sized(labels.selectExpr("node AS component", "component AS merged_into"), "labels")
         relabelled = lookup_join(merge.rows, later, "component", spread_by="node", how="left")
@@ -49,20 +42,3 @@ def _contract(edges: DataFrame, merges: SizedTable) -> DataFrame:
     whole = lookup_join(half.selectExpr("node AS origin", "component AS a", "b AS node"), merges, "node", "origin")
     between_components = whole.where("a != component")
     return between_components.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})

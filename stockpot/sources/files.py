@@ -25,6 +25,12 @@ class Folder:
         """The folder that holds this one."""
         return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is at the path."""
         file_system, path = self.hadoop()

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from stockpot.functions.expressions import quoted
 from stockpot.session import temporary_setting
@@ -27,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockpot-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -77,9 +77,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="stockpot-")
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "16L"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size({quoted(field.name)}), 0)"
     raise TypeError(f"cannot measure column {field.name} of type {field.dataType.simpleString()}")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stockpot.operators import components, itemsets, joins, sequences
+from stockpot.operators import itemsets, joins, sequences
 from tests.odd_rows import odd_rows
 from tests.support import local_session, write_tables
 
@@ -43,6 +43,5 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "FREQUENT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "SALTS", 8)
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(components, "REMAINDER_BYTES", 0)
     monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 150)
     monkeypatch.setattr(itemsets, "MATRIX_CELLS", 130)

@@ -1,18 +1,20 @@
 from itertools import pairwise
 
-import pytest
-
-from stockpot.operators import components
 from stockpot.operators.components import connected_components
 from stockpot.sources.tables import local_table
 
 
-@pytest.mark.parametrize("remainder_bytes", [0, 2**20])
-def test_a_long_chain_a_star_and_a_cycle_are_each_one_component(spark, monkeypatch, remainder_bytes):
-    monkeypatch.setattr(components, "REMAINDER_BYTES", remainder_bytes)
+def test_a_long_chain_a_star_and_a_cycle_are_each_one_component(spark):
     chain, rays = [f"chain{n:03d}" for n in range(150)], [f"ray{n}" for n in range(50)]
     edges = [*pairwise(chain), *(("sun", ray) for ray in rays), *pairwise("xyzxy")]
     members = {}
     for node, component in connected_components(local_table(spark, edges, {"a": "string", "b": "string"})).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [chain, sorted([*rays, "sun"]), ["x", "y", "z"]]
+
+
+def test_nodes_may_be_numbers_and_there_may_be_no_edges(spark):
+    schema = {"a": "bigint", "b": "bigint"}
+    labels = connected_components(local_table(spark, [(7, 3), (5, 5)], schema))
+    assert sorted(labels.collect()) == [(3, 3), (5, 5), (7, 3)]
+    assert connected_components(local_table(spark, [], schema)).collect() == []
