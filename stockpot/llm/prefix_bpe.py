@@ -8,6 +8,7 @@ an edit costs only the pieces around it.
 """
 
 import math
+import re
 from collections.abc import Callable, Hashable
 
 import ahocorasick
@@ -21,6 +22,14 @@ from stockpot.llm.arrays import offsets
 # The split pattern that goes with GPT-2-style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16. Encoders of rank files take them for neither.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 _PIECE_START = -1
 _PIECES_OF_LOOKAHEAD = 2
 _REMEMBERED = 2**19
@@ -39,7 +48,7 @@ class PrefixBpe:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._token_array = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
         self._packed_ids = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
-        self._pattern = regex.compile(pattern)
+        self._pattern_for = _pattern_chooser(pattern)
         self._endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -51,7 +60,7 @@ class PrefixBpe:
 
     def encode(self, text: str) -> bytes:
         """Give the packed ids of a text."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._pattern_for(text).findall(text)))
 
     def decode(self, packed: list[bytes]) -> pa.Array:
         """Give the bytes that each value of packed ids stands for. An id outside the vocabulary is an error."""
@@ -82,7 +91,7 @@ class PrefixBpe:
         position = int(piece_ends[-1]) if len(piece_ends) else 0
 
         parts = [table[:position]]
-        for match in self._pattern.finditer(edited, start - len(unchanged[position:].decode())):
+        for match in self._pattern_for(edited).finditer(edited, start - len(unchanged[position:].decode())):
             if position >= resumes_at and _starts_piece(table, position - growth):
                 parts.append(table[position - growth :])
                 break
@@ -148,6 +157,15 @@ class PrefixBpe:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+def _pattern_chooser(pattern: str) -> Callable[[str], regex.Pattern]:
+    """Hold a pattern's letters and digits to Unicode 16. That is slower, so it is done only for texts that need it."""
+    newer = re.sub(r"\w+", lambda point: chr(int(point[0], 16)), _NEWER_CHARACTERS).split()
+    may_be_newer = re.compile(f"[{''.join(span for span in newer if ord(span[0]) < 2**16)}\U00010000-\U0010ffff]")
+    plain = regex.compile(pattern)
+    held = regex.compile(re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{''.join(newer)}]]", pattern), regex.V1)
+    return lambda text: held if may_be_newer.search(text) else plain
+
+
 def _starts_piece(table: np.ndarray, position: int) -> bool:
     return position == 0 or table[position - 1] < 0
 
