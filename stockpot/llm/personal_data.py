@@ -1,7 +1,7 @@
 """The formats of personal data: how each is found, validated, and permuted into another valid value."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -22,6 +22,18 @@ class Format:
     pattern: re.Pattern
     pseudonym: Callable[[re.Match, Feistel], str | None]
 
+    def find(self, text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
+        """Give the start, the end, the kind and the pseudonym of each valid value in a text."""
+        position = 0
+        while match := self.pattern.search(text, position):
+            position = match.start() + 1
+            # A word or number that follows a value can look like its last group.
+            while match and not (pseudonym := self.pseudonym(match, cipher)):
+                match = self.pattern.fullmatch(text, match.start(), text.rfind(" ", match.start(), match.end()))
+            if match:
+                yield match.start(), match.end(), self.kind, pseudonym
+                position = match.end()
+
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
     number = re.sub(r"\D", "", match[0])
@@ -37,15 +49,12 @@ def _luhn_digit(body: str) -> str:
 
 
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
-    # Short words or numbers that follow look like further groups, so the longest valid start is taken.
-    groups = match[0].split(" ")
-    while len(number := "".join(groups)) >= 15:
-        country, account = number[:2], number[4:]
-        if _iban_check(country, account) == number[2:4]:
-            account, written = _permuted(account, cipher, f"iban {country}"), " ".join(groups)
-            return _refill(written, country + _iban_check(country, account) + account) + match[0][len(written) :]
-        groups.pop()
-    return None
+    number = match[0].replace(" ", "")
+    country, account = number[:2], number[4:]
+    if len(number) < 15 or _iban_check(country, account) != number[2:4]:
+        return None
+    account = _permuted(account, cipher, f"iban {country}")
+    return _refill(match[0], country + _iban_check(country, account) + account)
 
 
 def _iban_check(country: str, account: str) -> str:

@@ -47,15 +47,7 @@ def corpus_key(docs: DataFrame) -> bytes:
 
 def pseudonymize_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """Give a text with its pseudonyms, and their kinds and places. Of overlapping values the first is replaced."""
-    found = []
-    for data_format in FORMATS:
-        position = 0
-        while match := data_format.pattern.search(text, position):
-            pseudonym = data_format.pseudonym(match, cipher)
-            position = match.end() if pseudonym else match.start() + 1
-            if pseudonym:
-                found.append((match.start(), match.end(), data_format.kind, pseudonym))
-
+    found = (value for data_format in FORMATS for value in data_format.find(text, cipher))
     parts, spans, copied, growth = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(found, key=lambda value: value[0]):
         if start >= copied:
