@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.sources.scratch import SizedTable
 
 BROADCAST_BYTES = 64 * 2**20
-SAMPLE_FRACTION = 0.01
+DRAWN_SHARE = 0.01
 FREQUENT_KEY_ROWS = 50_000
 MAX_FREQUENT_KEYS = 4096
 SALTS = 1024
@@ -34,8 +34,8 @@ def lookup_in_large(batch: SizedTable, table: DataFrame, key: str, spread_by: st
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join (inner or left) rows with a table that has one row per key, however frequent a key is.
 
-    A sample finds the most frequent keys. Their rows are spread over ``SALTS`` groups by the column
-    ``spread_by``, and their table row is repeated for each. The sample affects only the speed.
+    A random draw finds the most frequent keys. Their rows are spread over ``SALTS`` groups by the column
+    ``spread_by``, and their table row is repeated for each. The draw affects only the speed.
     """
     frequent = _frequent_key_hashes(rows, key)
     if not frequent:
@@ -47,6 +47,6 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
 
 def _frequent_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    counts = rows.select(F.xxhash64(key).alias("hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
-    frequent = counts.where(F.col("count") >= FREQUENT_KEY_ROWS * SAMPLE_FRACTION)
+    counts = rows.select(F.xxhash64(key).alias("hash")).where(F.rand(seed=0) < DRAWN_SHARE).groupBy("hash").count()
+    frequent = counts.where(F.col("count") >= FREQUENT_KEY_ROWS * DRAWN_SHARE)
     return [row.hash for row in frequent.orderBy(F.desc("count")).limit(MAX_FREQUENT_KEYS).collect()]

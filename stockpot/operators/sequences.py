@@ -59,12 +59,12 @@ class KeySequences:
         self._position = f"struct({', '.join([key, *order])})"
         positions = rows.select(key, *order)
         self._position_type = positions.schema.simpleString()
-        sample = self._sample(positions)
+        picks = self._draw(positions)
         # A key that was drawn just once is small enough to stay whole.
-        draws = Counter(drawn.key for drawn in sample)
+        draws = Counter(drawn.key for drawn in picks)
         self._frequent_keys = [value for value, count in draws.items() if count > 1]
-        self._cuts = [drawn.position for drawn in sample if draws[drawn.key] > 1]
-        self._much_copied = [drawn.hash for drawn in sample if drawn.times > 1]
+        self._cuts = [drawn.position for drawn in picks if draws[drawn.key] > 1]
+        self._much_copied = [drawn.hash for drawn in picks if drawn.times > 1]
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Merge the copies of the rows that have so many that their slice would grow large."""
@@ -92,7 +92,7 @@ class KeySequences:
         )
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """Add running aggregates under the given names to rows without copies. They need not be the sampled rows."""
+        """Add running aggregates under the given names to rows without copies. They need not be those drawn from."""
         sliced = self.with_slice(rows)
         totals = (
             sliced.where(self._is_frequent())
@@ -122,7 +122,7 @@ class KeySequences:
         cuts_before = F.aggregate(F.lit(steps), F.lit(0), bisect)
         return rows.withColumn(_SLICE, F.when(self._is_frequent(), cuts_before).otherwise(0))
 
-    def _sample(self, positions: DataFrame) -> list[Row]:
+    def _draw(self, positions: DataFrame) -> list[Row]:
         """Draw rows at random. Give each ``position`` once, in order and as JSON, with the ``times`` it was drawn."""
         drawn = positions.withColumn("_lot", F.rand(seed=0)).where(F.col("_lot") < 1 / ROWS_PER_SLICE)
         counted = drawn.groupBy(positions.columns).agg(F.expr("min(_lot) AS _lot"), F.expr("count(1) AS _times"))

@@ -8,7 +8,7 @@ from stockpot.functions.text import clean_text, fingerprint, site, text_lines
 from stockpot.operators.preprocess import process_fields, processed, with_difficulty
 from stockpot.operators.versions import delivered_versions, edits, version_sequences
 from stockpot.schema import CONTENT_FIELDS, TEXT_FIELDS, TIME_FIELDS
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import read_table
 
 
 def recipe_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def edit_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     Versions are compared by a fingerprint of their processed fields, so no recipe text is shuffled.
     """
     sequences = version_sequences(read_table(spark, data_dir, "recipe_changes"))
-    changes = process_fields(read_spread(spark, data_dir, "recipe_changes"))
+    changes = process_fields(read_table(spark, data_dir, "recipe_changes"))
     versions = delivered_versions(changes.withColumn("content", fingerprint(*CONTENT_FIELDS)), ["content"])
     with_one_before = sequences.with_previous(sequences.thinned(versions), ["content"])
     with_one_before = with_one_before.withColumnRenamed("previous_content", "before")

@@ -13,7 +13,7 @@ from stockpot.operators.sequences import Running
 from stockpot.operators.versions import IS_VERSION, delivered_versions, version_sequences
 from stockpot.schema import CONTENT_FIELDS, TIME_FIELDS
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import read_table
 
 
 def latest_recipe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def catalog_snapshot_diff(
     """
     if old_day > new_day:
         raise ValueError(f"the old day {old_day} is after the new day {new_day}")
-    changes = read_spread(spark, data_dir, "recipe_changes")
+    changes = read_table(spark, data_dir, "recipe_changes")
     known = changes.where(f"{IS_VERSION} AND arrived_at < TIMESTAMP_NTZ '{new_day}'")
     versions = process_fields(known).withColumn("content", fingerprint(*CONTENT_FIELDS))
     last = "max(struct(changed_at, event_id, total_cook_time, content))"

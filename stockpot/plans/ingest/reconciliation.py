@@ -9,7 +9,7 @@ from stockpot.logs import stage
 from stockpot.operators.feed import classify_lines
 from stockpot.sources.feed import FeedZones
 from stockpot.sources.scratch import scratch_path
-from stockpot.sources.tables import read_spread
+from stockpot.sources.tables import read_table
 
 
 def reconcile(lines: DataFrame, zones: FeedZones, per_day: bool = True) -> DataFrame:
@@ -42,7 +42,7 @@ def reconcile_ingest(spark: SparkSession, data_dir: str, folder: str | None = No
     """Store all feed lines in the two zones under their arrival day, and reconcile each day."""
     folder = folder or scratch_path(spark, "reconciled-zones")
     zones = FeedZones(spark, f"{folder}/validated", f"{folder}/corrupted")
-    lines = read_spread(spark, data_dir, "feed_lines").selectExpr(
+    lines = read_table(spark, data_dir, "feed_lines").selectExpr(
         "raw_line", "string(file_id) AS source_file", "date(arrived_at) AS execution_date"
     )
     with stage("storing the feed lines"):

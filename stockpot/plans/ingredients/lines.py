@@ -9,14 +9,14 @@ from stockpot.functions.expressions import once
 from stockpot.functions.ingredient_lines import PARTS, amount_value, line_parts, plain_text, split_lines, unit_name
 from stockpot.functions.text import clean_text, text_lines
 from stockpot.operators.keywords import Vocabulary, read_vocabulary
-from stockpot.sources.tables import read_spread
+from stockpot.sources.tables import read_table
 
 TASKS_PER_MERGE = 256
 
 
 def structure_ingredient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each archive record's ingredients into one row per line, with quantity, unit, food and note."""
-    lines = numbered_lines(read_spread(spark, data_dir, "recipe_archive").select("record_id", "ingredients"))
+    lines = numbered_lines(read_table(spark, data_dir, "recipe_archive").select("record_id", "ingredients"))
     return with_line_parts(lines, read_vocabulary(spark, data_dir))
 
 
@@ -58,7 +58,7 @@ def approx_common_ingredient_lines(spark: SparkSession, data_dir: str, min_share
     """
     # Such a sketch is off by at most 3.5 / tracked of all items.
     tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
-    archive = read_spread(spark, data_dir, "recipe_archive")
+    archive = read_table(spark, data_dir, "recipe_archive")
     lines = archive.select(F.explode(text_lines(clean_text("ingredients"))).alias("line"))
     # Sketches are merged in two steps, so that no task has to merge those of all others.
     sketches = (

@@ -9,7 +9,7 @@ from stockpot.functions.text import clean_text, mentions, site
 from stockpot.operators.difficulty import DEFAULT_KEYWORD
 from stockpot.operators.preprocess import processed, with_difficulty
 from stockpot.schema import TIME_FIELDS
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import read_table
 
 
 def zero_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def publications_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the source sites by volume, missing times, missing pictures, beef and mean cooking time."""
-    records = with_difficulty(read_spread(spark, data_dir, "recipe_archive")).select(
+    records = with_difficulty(read_table(spark, data_dir, "recipe_archive")).select(
         site().alias("site"),
         processed("url").alias("url"),
         processed("image").alias("image"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.dates import MICROS_PER_SECOND, epoch_micros
 from stockpot.operators.feed import classify_lines
 from stockpot.operators.preprocess import with_difficulty
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import read_table
 
 # Why a line was quarantined: the first condition that holds names the cause.
 CAUSES = {
@@ -79,7 +79,7 @@ def feed_delivery_delays(spark: SparkSession, data_dir: str, late_after_seconds:
 
 def quarantine_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each arrival day's corrupted lines by cause, with an example, to tell the sender what to fix."""
-    lines = classify_lines(read_spread(spark, data_dir, "feed_lines")).selectExpr(
+    lines = classify_lines(read_table(spark, data_dir, "feed_lines")).selectExpr(
         "line_id",
         "date(arrived_at) AS arrival_day",
         "reason",

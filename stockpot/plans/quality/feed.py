@@ -10,7 +10,7 @@ from stockpot.operators.joins import lookup_join
 from stockpot.operators.sequences import KeySequences, Running
 from stockpot.schema import JSON_KEYS
 from stockpot.sources.scratch import store, store_sized
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import read_table
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines are counted per shape first, so that only the few different shapes are parsed.
     """
     seen_between = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
-    lines = read_spread(spark, data_dir, "feed_lines").withColumn("shape", line_shape("raw_line"))
+    lines = read_table(spark, data_dir, "feed_lines").withColumn("shape", line_shape("raw_line"))
     shapes = (
         lines.selectExpr("shape", "arrived_at AS first_seen", "arrived_at AS last_seen")
         .groupBy("shape")

@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.schema import RAW_RECIPE, Schema, ddl
-from stockpot.sources.files import Folder
 
 TABLES: dict[str, Schema] = {
     "recipe_archive": {"record_id": "bigint", "arrival_date": "date", **RAW_RECIPE},
@@ -32,9 +31,6 @@ TABLES: dict[str, Schema] = {
     "ingredient_keywords": {"keyword_id": "bigint", "keyword": "string", "parent_id": "bigint"},
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_TASK_BYTES = 256 * 2**10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Give the path of an input table."""
@@ -51,20 +47,6 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table for work that is heavy on each row, such as parsing text.
-
-    Spark doesn't split files finely enough to give every core a part of a table of a few megabytes,
-    so such a table is dealt out by its id. A table that fills the cluster by itself is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = Folder(spark, table_path(data_dir, name)).size()
-    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
-    if useful_tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-        return rows
-    return rows.repartition(useful_tasks, next(iter(TABLES[name])))
-
-
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """Give a table without rows that the optimizer knows to be empty."""
     columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())

@@ -1,13 +1,10 @@
 """The Spark session and the data folders that tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from stockpot.operators import itemsets, joins, sequences
 from tests.odd_rows import odd_rows
-from tests.support import local_session, write_tables
+from tests.support import given_tables, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,12 +14,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +36,7 @@ def empty_tables(tmp_path_factory):
 def as_if_large(monkeypatch):
     """Lower every size threshold, so that a few rows take the paths meant for large tables."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "DRAWN_SHARE", 1.0)
     monkeypatch.setattr(joins, "FREQUENT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "SALTS", 8)
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 5)

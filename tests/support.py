@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import os
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockpot.schema import JSON_KEYS, ddl
@@ -35,6 +37,12 @@ def local_session(checkpoint_folder: Path) -> SparkSession:
     return SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
 
 
+def given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 def at(minutes: float | None) -> datetime | None:
     return None if minutes is None else START + timedelta(minutes=minutes)
 
