@@ -21,7 +21,7 @@ variants AS (
     UNION ALL
     SELECT 'whole_word', total_cook_time FROM beef WHERE is_word
     UNION ALL
-    SELECT 'plausible_times', total_cook_time FROM beef
+    SELECT 'plausible_times', total_cook_time FROM beef WHERE total_cook_time <= 1440
     UNION ALL
     SELECT
         'strict_durations',
@@ -39,7 +39,7 @@ reports AS (
         count(*) AS n_records,
         avg(total) AS avg_total_cooking_time
     FROM variants
-    WHERE total <> 0 AND (total <= 1440 OR variant IN ('published', 'whole_word'))
+    WHERE total <> 0
     GROUP BY ALL
 )
 SELECT reports.*, reports.avg_total_cooking_time - published.avg_total_cooking_time AS change

@@ -17,8 +17,8 @@ def difficulty_report_variants(
     """Give the difficulty report as "published", and once more for each rule made stricter, in one pass.
 
     "whole_word" doesn't take "beefsteak" for beef. "plausible_times" leaves out totals above
-    ``plausible_minutes``. "strict_durations" does so too, but understands days and fractions, and counts
-    text that is not ISO 8601, or has years or months, as 0. ``change`` is an average minus the published one.
+    ``plausible_minutes``. "strict_durations" understands days and fractions, and counts text that is
+    not ISO 8601, or has years or months, as 0. ``change`` is an average minus the published one.
     """
     records = with_difficulty(with_ingredient(read_table(spark, data_dir, "recipe_archive"), keyword))
     total = F.col("total_cook_time")
@@ -27,7 +27,7 @@ def difficulty_report_variants(
         "published": total,
         "whole_word": F.when(mentions_word(clean_text("ingredients"), keyword), total),
         "plausible_times": F.when(total <= plausible_minutes, total),
-        "strict_durations": F.when(cook + prep <= plausible_minutes, cook + prep),
+        "strict_durations": cook + prep,
     }
     timed = records.withColumns(variants).unpivot([], list(variants), "variant", "minutes").where("minutes != 0")
     report = timed.groupBy("variant", difficulty("minutes").alias("difficulty")).agg(
