@@ -19,18 +19,6 @@ def lookup_join(rows: DataFrame, table: SizedTable, key: str, spread_by: str, ho
     return salted_join(rows, table.rows, key, spread_by, how)
 
 
-def lookup_in_large(batch: SizedTable, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a batch with a far larger table that has one row, of a few fixed-width columns, per key.
-
-    A small batch picks its rows out of the table during the scan, so that the table is not shuffled.
-    """
-    if batch.n_bytes > BROADCAST_BYTES:
-        return salted_join(batch.rows, table, key, spread_by, "left")
-    # No more rows than the batch has.
-    wanted = table.join(F.broadcast(batch.rows.select(key)), key, "left_semi")
-    return batch.rows.join(F.broadcast(wanted), key, "left")
-
-
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join (inner or left) rows with a table that has one row per key, however frequent a key is.
 

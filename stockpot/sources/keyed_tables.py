@@ -2,51 +2,81 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpot.schema import Schema, ddl
+from stockpot.schema import Schema
+from stockpot.sources.buckets import read_bucketed, write_bucketed
 from stockpot.sources.files import Folder
 from stockpot.sources.tables import empty_table
 
+BUCKET_BYTES = 128 * 2**20
+
 _COMPLETE = "_complete"
 
 
+class _Layer(NamedTuple):
+    """One write: the "changes" of a version, all changes "folded" together up to it, or a whole "snapshot"."""
+
+    version: int
+    kind: str
+    n_buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}-{self.kind}-{self.n_buckets}"
+
+
 class KeyedTable:
     """A full snapshot, followed by numbered folders that hold only the rows of changed keys.
 
-    An update writes what changed and not the whole table. A folder counts once it is marked
-    complete, so a stopped write leaves the table as it was. After ``max_updates`` updates a new
-    snapshot is written, which keeps reading cheap. A table has one writer at a time.
+    All are bucketed alike by key, so looking keys up or updating them shuffles only the batch and
+    never what is stored. A folder counts once it is marked complete, so a stopped write leaves the
+    table as it was. After ``max_updates`` updates they are folded into one, or into a new snapshot if
+    they have grown to a quarter of the old one. A table has one writer at a time.
+
+    There are at least ``min_buckets`` buckets, by default one per core, and more as the table grows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], max_updates: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        max_updates: int = 16,
+        min_buckets: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = list(keys)
         self.max_updates = max_updates
+        self.min_buckets = min_buckets or spark.sparkContext.defaultParallelism
+        self._scans: dict[_Layer, DataFrame] = {}
 
     def version(self) -> int:
         """Give the number of the last complete write, or -1 if there is none."""
-        snapshot, updates = self._current_folders()
-        return max((_version(folder) for folder in snapshot + updates), default=-1)
+        snapshot, updates = self._current_layers()
+        return max((layer.version for layer in snapshot + updates), default=-1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """Read the current rows: all of them, or those of the given distinct keys."""
-        snapshot, updates = self._current_folders()
+        snapshot, updates = self._current_layers()
         if keys is not None:
-            return self._newest(self._scan(snapshot + updates).join(keys, self.keys, "left_semi"))
+            wanted = keys.select(self.keys).repartition(self._n_buckets(snapshot + updates), *self.keys)
+            return self._newest(self._scan(snapshot + updates).join(wanted.hint("shuffle_hash"), self.keys))
         changed = self._scan(updates)
-        unchanged = self._scan(snapshot).join(changed, self.keys, "left_anti")
+        unchanged = self._scan(snapshot).join(changed.select(self.keys).hint("shuffle_hash"), self.keys, "left_anti")
         return self._newest(changed).unionByName(unchanged.drop("version"))
 
     def create(self, rows: DataFrame) -> None:
         """Write the starting content of a new table."""
         if self.version() >= 0:
             raise FileExistsError(self.folder.path)
-        self._write(rows, 0, "snapshot")
+        self._write(rows, _Layer(0, "snapshot", self.min_buckets))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows in place of all stored rows that have their keys.
@@ -58,36 +88,50 @@ class KeyedTable:
         version = last + 1 if version is None else version
         if version <= last:
             return
-        self._write(rows, version, "changes")
-        if len(self._current_folders()[1]) >= self.max_updates:
-            self._write(self.read(), version, "snapshot")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        target = self.folder / f"{version:012d}-{kind}"
-        rows.select(*self.schema).write.mode("overwrite").parquet(target.path)
-        (target / _COMPLETE).create()
-
-    def _current_folders(self) -> tuple[list[Folder], list[Folder]]:
+        snapshot, updates = self._current_layers()
+        updates.append(_Layer(version, "changes", self._n_buckets(snapshot + updates)))
+        self._write(rows, updates[-1])
+        if len(updates) >= self.max_updates:
+            self._fold(snapshot, updates)
+
+    def _fold(self, snapshot: list[_Layer], updates: list[_Layer]) -> None:
+        old, new = (sum((self.folder / layer.name).size() for layer in layers) for layers in (snapshot, updates))
+        if 4 * new < old:
+            self._write(self._newest(self._scan(updates)), max(updates)._replace(kind="folded"))
+        else:
+            n_buckets = max(self.min_buckets, (old + new) // BUCKET_BYTES)
+            allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+            self._write(self.read(), _Layer(max(updates).version, "snapshot", min(n_buckets, allowed)))
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        typed = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
+        write_bucketed(typed, self.folder / layer.name, self.keys, layer.n_buckets)
+        (self.folder / layer.name / _COMPLETE).create()
+
+    def _current_layers(self) -> tuple[list[_Layer], list[_Layer]]:
         """Find the newest snapshot, if any, and the updates that follow it."""
         updates = []
         for folder in reversed(self.folder.children()):
-            if (folder / _COMPLETE).exists():
-                if folder.name.endswith("snapshot"):
-                    return [folder], updates
-                updates.append(folder)
+            version, kind, n_buckets = folder.name.split("-")
+            is_superseded = updates and updates[-1].kind == "folded" and kind != "snapshot"
+            if not is_superseded and (folder / _COMPLETE).exists():
+                layer = _Layer(int(version), kind, int(n_buckets))
+                if kind == "snapshot":
+                    return [layer], updates
+                updates.append(layer)
         return [], updates
 
-    def _scan(self, folders: list[Folder]) -> DataFrame:
-        if not folders:
+    def _n_buckets(self, layers: list[_Layer]) -> int:
+        return layers[0].n_buckets if layers else self.min_buckets
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        if not layers:
             return empty_table(self.spark, {**self.schema, "version": "bigint"})
-        reader = self.spark.read.schema(ddl(self.schema))
-        scans = (reader.parquet(folder.path).selectExpr("*", f"{_version(folder)}L AS version") for folder in folders)
-        return reduce(DataFrame.union, scans)
+        for layer in set(layers) - self._scans.keys():
+            rows = read_bucketed(self.folder / layer.name, self.schema, self.keys, layer.n_buckets)
+            self._scans[layer] = rows.selectExpr("*", f"{layer.version}L AS version")
+        return reduce(DataFrame.union, map(self._scans.get, layers))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("version").over(Window.partitionBy(*self.keys))
         return rows.withColumn("newest", newest).where("version = newest").select(*self.schema)
-
-
-def _version(folder: Folder) -> int:
-    return int(folder.name.partition("-")[0])

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from stockpot.functions.text import fingerprint
 from stockpot.operators.feed import parse_lines
-from stockpot.operators.joins import lookup_in_large
+from stockpot.operators.joins import lookup_join
 from stockpot.operators.preprocess import process_fields
 from stockpot.operators.versions import ARCHIVE_ORDER, last_per_url
 from stockpot.schema import CONTENT_FIELDS, Schema
 from stockpot.sources.batch_tables import BatchTable
 from stockpot.sources.keyed_tables import KeyedTable
-from stockpot.sources.scratch import store_sized
+from stockpot.sources.scratch import store, store_sized
 from stockpot.streaming.runs import run_available
 
 STATUSES: Schema = {
@@ -29,7 +29,7 @@ def compare_with_archive(lines: DataFrame, folder: str, archive: DataFrame) -> D
 
     A record is "new", "changed" or "unchanged" against its url's latest archive record. The archive
     stands still, so only the first run reads it. That run reduces it to a fingerprint and a time per
-    url, in ``<folder>/archive_index``, and all batches are compared with these.
+    url, in ``<folder>/archive_index``. That is bucketed by url, so no batch shuffles it.
     """
     spark = lines.sparkSession
     statuses = BatchTable(spark, f"{folder}/statuses", STATUSES)
@@ -37,10 +37,11 @@ def compare_with_archive(lines: DataFrame, folder: str, archive: DataFrame) -> D
     if index.version() < 0:
         latest = last_per_url(_fingerprinted(archive), ARCHIVE_ORDER, ["content", "total_cook_time"])
         index.create(latest.withColumnsRenamed({"content": "archived_content", "total_cook_time": "archived_minutes"}))
-    archived = index.read()
 
     def add_batch(records: DataFrame, batch_id: int) -> None:
-        matched = lookup_in_large(store_sized(records, "feed-batch"), archived, "url", spread_by="line_id")
+        batch = store(records, "feed-batch")
+        archived = store_sized(index.read(batch.select("url").distinct()), "archived-versions")
+        matched = lookup_join(batch, archived, "url", spread_by="line_id", how="left")
         judged = matched.selectExpr("*", f"{_STATUS} AS status", "total_cook_time - archived_minutes AS minutes_change")
         statuses.append(judged, batch_id)
 

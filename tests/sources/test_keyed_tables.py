@@ -1,15 +1,17 @@
 import pytest
 
+from stockpot.session import temporary_setting
+from stockpot.sources import keyed_tables
 from stockpot.sources.keyed_tables import KeyedTable
 from stockpot.sources.tables import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = {"key": "string", "value": "bigint"}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_updates=2)
+    table = KeyedTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"], max_updates=2)
     table.create(local_table(spark, [("a", 1), ("a", 2), ("b", 3)], SCHEMA))
     return table
 
@@ -39,3 +41,33 @@ def test_a_failed_update_leaves_the_table_as_it_was_and_can_be_repeated(spark, t
 def test_a_table_is_not_created_twice(table):
     with pytest.raises(FileExistsError):
         table.create(table.read())
+
+
+def test_only_the_batch_is_shuffled_and_never_what_is_stored(spark, table):
+    table.upsert(local_table(spark, [("c", 5)], SCHEMA))
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert "Exchange" not in physical_plan(table.read())
+        stored, batch = physical_plan(table.read(spark.range(9).selectExpr("string(id) AS key"))).split("Exchange")
+    assert (stored.count("FileScan"), batch.count("FileScan")) == (2, 0)
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("stockpot")]
+
+
+def test_small_updates_are_folded_without_rewriting_the_snapshot_and_a_grown_table_gets_more_buckets(
+    spark, tmp_path, monkeypatch
+):
+    def rows(n_keys: int, value: int):
+        return spark.range(n_keys).selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    def values() -> list[tuple]:
+        return sorted(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).read().groupBy("value").count().collect())
+
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 100_000)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_updates=2, min_buckets=2)
+    table.create(rows(5000, 0))
+    for version in (1, 2, 3):
+        table.upsert(rows(4 - version, version))
+    assert [folder.name[-10:] for folder in tmp_path.glob("*snapshot*")] == ["snapshot-2"]
+    assert values() == [(0, 4997), (1, 1), (2, 1), (3, 1)]
+    table.upsert(rows(4999, 4))
+    assert max(tmp_path.iterdir()).name.endswith("snapshot-3")
+    assert values() == [(0, 1), (4, 4999)]
