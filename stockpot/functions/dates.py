@@ -25,11 +25,7 @@ def epoch_micros(timestamp: str) -> Column:
     return F.expr(f"({quoted(timestamp)} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND")
 
 
-def utc_instant(timestamp: str) -> Column:
-    """Turn a timestamp without zone into the instant it is in UTC, as watermarks require."""
-    return F.timestamp_micros(epoch_micros(timestamp))
-
-
-def utc_clock_time(instant: str) -> Column:
-    """Turn an instant into its UTC clock time without zone: the inverse of ``utc_instant``."""
-    return F.expr(f"{_EPOCH} + unix_micros({quoted(instant)}) * INTERVAL '0.000001' SECOND")
+def hour_start(timestamp: str, every: int = 1) -> Column:
+    """Round a timestamp without zone down to an hour of its day that is a multiple of ``every``."""
+    time = quoted(timestamp)
+    return F.expr(f"CAST(date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}) - hour({time}) % {every})")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions.dates import utc_clock_time, utc_instant
+from stockpot.functions.dates import hour_start
 from stockpot.operators.feed import classify_lines
 from stockpot.schema import Schema
 from stockpot.sources.keyed_tables import KeyedTable
-from stockpot.streaming.runs import ALLOWED_DISORDER, run_available
+from stockpot.streaming.runs import run_available
+from stockpot.streaming.totals import added_to
 
 WINDOWS: Schema = {
     "window_start": "timestamp_ntz",
@@ -18,38 +19,25 @@ WINDOWS: Schema = {
 }
 
 
-def watch_corruption(
-    lines: DataFrame, folder: str, alert_percent: float = 10, allowed_disorder: str = ALLOWED_DISORDER
-) -> DataFrame:
+def watch_corruption(lines: DataFrame, folder: str, alert_percent: float = 10) -> DataFrame:
     """Count non-blank and corrupted lines in 24-hour windows that start every 6 hours, and return them all.
 
     A window is flagged while more than ``alert_percent`` of its lines are corrupted. Open windows
-    are published too, so a bad stretch shows at once. Lines must come in order of ``arrived_at``,
-    give or take ``allowed_disorder``; after that a window leaves the state.
+    are published too, so a bad stretch shows at once. Each batch adds its counts to the stored ones,
+    so lines may come in any order and however late.
     """
-    table = KeyedTable(lines.sparkSession, f"{folder}/windows", WINDOWS, ["window_start"])
-    windows = (
-        classify_lines(lines)
-        .select("reason", utc_instant("arrived_at").alias("arrival"))
-        .withWatermark("arrival", allowed_disorder)
-        .groupBy(F.window("arrival", "24 hours", "6 hours"))
-        .agg(F.expr("count(1) AS n_lines"), F.expr("count(reason) AS n_corrupted"))
-        .selectExpr(
-            "window.start",
-            "n_lines",
-            "n_corrupted",
+    table = KeyedTable(lines.sparkSession, f"{folder}/windows", WINDOWS, ["window_start"], min_buckets=1)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        quarters = batch.groupBy("quarter").agg(F.expr("count(1) AS n_lines"), F.expr("count(reason) AS n_corrupted"))
+        starts = "explode(transform(array(0, 6, 12, 18), back -> quarter - make_dt_interval(0, back))) AS window_start"
+        windows = added_to(table, quarters.selectExpr(starts, "n_lines", "n_corrupted")).selectExpr(
+            "*",
             "100 * n_corrupted / n_lines AS corrupted_pct",
             f"100 * n_corrupted > {alert_percent} * n_lines AS alert",
         )
-        .withColumn("window_start", utc_clock_time("start"))
-    )
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        if table.version() < batch_id:
-            table.upsert(changed, batch_id)
-        else:
-            # A replayed batch has nothing to add, but Spark saves its state only if it is computed.
-            changed.write.format("noop").mode("append").save()
+        table.upsert(windows, batch_id)
 
-    run_available(windows, "corruption alerts", f"{folder}/checkpoint", publish, mode="update", state_partitions=2)
+    judged = classify_lines(lines).select("reason", hour_start("arrived_at", every=6).alias("quarter"))
+    run_available(judged, "corruption alerts", f"{folder}/checkpoint", add_batch)
     return table.read()

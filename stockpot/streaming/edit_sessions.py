@@ -11,9 +11,7 @@ from stockpot.functions.dates import MICROS_PER_SECOND, epoch_micros
 from stockpot.operators.versions import IS_VERSION
 from stockpot.schema import Schema
 from stockpot.sources.keyed_tables import KeyedTable
-from stockpot.sources.scratch import cached
-from stockpot.sources.zones import Zone, gather_by_day
-from stockpot.streaming.event_log import unlogged_events
+from stockpot.streaming.event_log import uncounted_events
 from stockpot.streaming.runs import run_available
 
 SESSIONS: Schema = {
@@ -23,7 +21,6 @@ SESSIONS: Schema = {
     "n_edits": "bigint",
     "last_event_id": "bigint",
 }
-_COUNTED: Schema = {"event_id": "bigint", "execution_date": "date"}
 
 
 def track_edit_sessions(changes: DataFrame, folder: str, gap_minutes: int = 30) -> DataFrame:
@@ -32,17 +29,12 @@ def track_edit_sessions(changes: DataFrame, folder: str, gap_minutes: int = 30)
     A pause of more than ``gap_minutes`` between two edits of a recipe starts a new session.
     Deliveries may come in any order. A batch rewrites only the sessions of its own recipes.
     """
-    spark = changes.sparkSession
-    sessions = KeyedTable(spark, f"{folder}/sessions", SESSIONS, ["url"])
-    counted = Zone(spark, f"{folder}/counted_events", _COUNTED)
+    sessions = KeyedTable(changes.sparkSession, f"{folder}/sessions", SESSIONS, ["url"])
 
     def add_batch(deliveries: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        events = unlogged_events(deliveries, counted, load)
-        with cached(events):
+        with uncounted_events(deliveries, folder, batch_id) as events:
             stretches = _stretches(events, gap_minutes).unionByName(sessions.read(events.select("url").distinct()))
             sessions.upsert(_join_stretches(stretches, gap_minutes), batch_id)
-            counted.write_load(gather_by_day(events), load)
 
     versions = changes.where(IS_VERSION).select("event_id", "url", "changed_at", "arrived_at")
     run_available(versions, "edit sessions", f"{folder}/checkpoint", add_batch)

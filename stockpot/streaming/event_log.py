@@ -1,14 +1,19 @@
 """Turning the at-least-once change stream into a log that holds each event once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.operators.preprocess import process_fields
 from stockpot.schema import VALIDATED_RECORD, Schema
+from stockpot.sources.scratch import store
 from stockpot.sources.zones import Zone, gather_by_day
 from stockpot.streaming.runs import run_available
 
 LOGGED_EVENT: Schema = {"event_id": "bigint", "changed_at": "timestamp_ntz", **VALIDATED_RECORD}
+_COUNTED: Schema = {"event_id": "bigint", "execution_date": "date"}
 
 
 def unlogged_events(deliveries: DataFrame, log: Zone, load: str) -> DataFrame:
@@ -23,6 +28,15 @@ def unlogged_events(deliveries: DataFrame, log: Zone, load: str) -> DataFrame:
     return dated.dropDuplicates(["event_id"]).join(logged, "event_id", "left_anti")
 
 
+@contextmanager
+def uncounted_events(deliveries: DataFrame, folder: str, batch_id: int) -> Iterator[DataFrame]:
+    """Give the events that no other batch of a job had, and then note their ids in ``<folder>/counted_events``."""
+    counted, load = Zone(deliveries.sparkSession, f"{folder}/counted_events", _COUNTED), f"batch-{batch_id}"
+    events = store(unlogged_events(deliveries, counted, load), "new-events")
+    yield events
+    counted.write_load(gather_by_day(events), load)
+
+
 def log_events_once(changes: DataFrame, folder: str) -> DataFrame:
     """Append new events, processed, to the zone ``<folder>/log``, and return the log.
 
@@ -32,8 +46,8 @@ def log_events_once(changes: DataFrame, folder: str) -> DataFrame:
 
     def append(deliveries: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
-        events = unlogged_events(deliveries, log, load)
-        log.write_load(process_fields(gather_by_day(events)), load)
+        # A batch spans few days, so gathering by day would save too few files to pay for a second shuffle.
+        log.write_load(process_fields(unlogged_events(deliveries, log, load)), load)
 
     run_available(changes, "event log", f"{folder}/checkpoint", append)
     return log.read()

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions.dates import MICROS_PER_SECOND, epoch_micros, utc_instant
+from stockpot.functions.dates import MICROS_PER_SECOND, epoch_micros, hour_start
 from stockpot.functions.durations import difficulty, minutes_each, total_minutes, whole_seconds
 from stockpot.schema import RECIPE_FIELDS, Schema
 from stockpot.sources.batch_tables import BatchTable
 from stockpot.sources.keyed_tables import KeyedTable
-from stockpot.sources.scratch import cached
 from stockpot.sources.tables import TABLES
-from stockpot.streaming.runs import ALLOWED_DISORDER, run_available
+from stockpot.streaming.event_log import uncounted_events
+from stockpot.streaming.runs import run_available
+from stockpot.streaming.totals import added_to
 
 HOURS: Schema = {
     "hour_start": "timestamp_ntz",
@@ -21,22 +22,20 @@ HOURS: Schema = {
 }
 
 
-def count_hourly_changes(
-    changes: DataFrame, folder: str, max_delay_hours: int = 24, allowed_disorder: str = ALLOWED_DISORDER
-) -> DataFrame:
+def count_hourly_changes(changes: DataFrame, folder: str, max_delay_hours: int = 24) -> DataFrame:
     """Keep the events and their mean time per clock hour of ``changed_at`` in ``<folder>/hours``, and return them.
 
     Events without an edit time, or that arrived more than ``max_delay_hours`` after it, go whole to
-    ``<folder>/set_aside``. Deliveries must come in order of ``arrived_at``, give or take ``allowed_disorder``.
+    ``<folder>/set_aside``. Deliveries may come in any order, and each event is counted or set aside once.
     """
     spark = changes.sparkSession
-    hours = KeyedTable(spark, f"{folder}/hours", HOURS, ["hour_start", "difficulty"])
+    hours = KeyedTable(spark, f"{folder}/hours", HOURS, ["hour_start", "difficulty"], min_buckets=1)
     set_aside = BatchTable(spark, f"{folder}/set_aside", TABLES["recipe_changes"])
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            set_aside.append(batch.where("aside IS NOT NULL").select("*", "aside.*"), batch_id)
-            hours.upsert(_add_to_hours(batch.where("aside IS NULL"), hours.read()), batch_id)
+    def add_batch(deliveries: DataFrame, batch_id: int) -> None:
+        with uncounted_events(deliveries, folder, batch_id) as events:
+            set_aside.append(events.where("aside IS NOT NULL").select("*", "aside.*"), batch_id)
+            hours.upsert(_add_to_hours(events.where("aside IS NULL"), hours), batch_id)
 
     in_time = epoch_micros("arrived_at") - epoch_micros("changed_at") <= max_delay_hours * 3600 * MICROS_PER_SECOND
     deliveries = changes.select(
@@ -46,45 +45,17 @@ def count_hourly_changes(
         total_minutes().alias("total_cook_time"),
         F.when(in_time, None).otherwise(F.struct(*RECIPE_FIELDS)).alias("aside"),
     )
-    events = _first_deliveries(deliveries, allowed_disorder)
-    run_available(events, "hourly changes", f"{folder}/checkpoint", add_batch, mode="update")
+    run_available(deliveries, "hourly changes", f"{folder}/checkpoint", add_batch)
     return hours.read().drop("total_seconds")
 
 
-def _first_deliveries(deliveries: DataFrame, allowed_disorder: str) -> DataFrame:
-    """Pass each event on once, in the batch in which it is first seen.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. The watermark follows
-    the arrival time, which copies share: on edit times, one clock that runs ahead would make
-    everyone else's events look late.
-    """
-    return (
-        deliveries.withColumns({"arrival": utc_instant("arrived_at"), "batch_time": F.current_timestamp()})
-        .withWatermark("arrival", allowed_disorder)
-        .groupBy("arrival", *deliveries.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select(deliveries.columns)
-    )
-
-
-def _add_to_hours(events: DataFrame, stored: DataFrame) -> DataFrame:
+def _add_to_hours(events: DataFrame, hours: KeyedTable) -> DataFrame:
     """Give the new figures of the hours that the events fall into."""
-    added = events.select(
-        F.expr("CAST(date(changed_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(changed_at)) AS hour_start"),
+    additions = events.select(
+        hour_start("changed_at").alias("hour_start"),
         difficulty().alias("difficulty"),
         F.expr("1L AS n_events"),
         whole_seconds().alias("total_seconds"),
-        F.expr("true AS is_added"),
-    )
-    return (
-        added.unionByName(stored, allowMissingColumns=True)
-        .groupBy("hour_start", "difficulty")
-        .agg(
-            F.expr("sum(n_events) AS n_events"),
-            F.expr("sum(total_seconds) AS total_seconds"),
-            F.expr("any(is_added) AS touched"),
-        )
-        .where("touched")
-        .withColumn("avg_total_cooking_time", minutes_each(F.col("total_seconds"), F.col("n_events")))
     )
+    average = minutes_each(F.col("total_seconds"), F.col("n_events"))
+    return added_to(hours, additions).withColumn("avg_total_cooking_time", average)

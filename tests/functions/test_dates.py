@@ -1,6 +1,6 @@
 from datetime import UTC, date, datetime
 
-from stockpot.functions.dates import epoch_micros, lenient_date, utc_clock_time, utc_instant
+from stockpot.functions.dates import epoch_micros, hour_start, lenient_date
 from tests.support import evaluate
 
 
@@ -23,9 +23,9 @@ def test_anything_else_is_null(spark):
     assert evaluate(spark, lenient_date, texts) == dict.fromkeys(texts)
 
 
-def test_a_clock_time_that_the_session_zone_skips_survives_the_trip_through_an_instant(spark):
+def test_a_clock_time_that_the_session_zone_skips_is_counted_and_rounded_like_any_other(spark):
     clock_time = datetime(2019, 3, 10, 2, 30, 0, 1)
-    times = spark.sql(f"SELECT TIMESTAMP_NTZ '{clock_time}' AS time").withColumn("instant", utc_instant("time"))
-    micros, back = times.select(epoch_micros("time"), utc_clock_time("instant")).first()
+    times = spark.sql(f"SELECT TIMESTAMP_NTZ '{clock_time}' AS time")
+    micros, hour, quarter = times.select(epoch_micros("time"), hour_start("time"), hour_start("time", every=6)).first()
     assert micros == int(clock_time.replace(tzinfo=UTC).timestamp()) * 10**6 + 1
-    assert back == clock_time
+    assert (hour, quarter) == (datetime(2019, 3, 10, 2), datetime(2019, 3, 10))

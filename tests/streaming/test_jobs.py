@@ -81,13 +81,24 @@ def test_a_line_counts_in_four_windows_and_only_a_share_above_the_limit_alerts(s
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual_partitions
 
 
-def test_lines_too_far_out_of_order_to_be_counted_are_reported(spark, tmp_path, caplog):
+def test_a_line_that_is_days_out_of_order_is_counted(spark, tmp_path):
     batches = [[feed_line(n, SOUND, day * DAY)] for n, day in enumerate([9, 9, 0])]
-    Runs(spark, tmp_path, "feed_lines", watch_corruption).run(*batches)
-    assert "further out of order than allowed" in caplog.text
+    windows = Runs(spark, tmp_path, "feed_lines", watch_corruption).run(*batches)
+    expected = [(at(day * DAY - back), n) for day, n in ((0, 1), (9, 2)) for back in (0, 360, 720, 1080)]
+    assert_same_rows(windows.select("window_start", "n_lines"), expected)
 
 
-def test_records_are_compared_with_the_latest_archived_version(spark, tmp_path):
+def test_an_edit_that_is_days_out_of_order_is_counted_once(spark, tmp_path):
+    delayed = event(3, "a", 0, 1, **EASY)
+    batches = [[event(1, "a", 9 * DAY, 9 * DAY)], [event(2, "a", 9 * DAY, 9 * DAY)], [delayed], [delayed]]
+    hours = Runs(spark, tmp_path, "recipe_changes", count_hourly_changes).run(*batches)
+    assert_same_rows(hours, [(at(9 * DAY), "unknown", 2, 0), (at(0), "easy", 1, 10)])
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_records_are_compared_with_the_latest_archived_version(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     archive = [record(1, day=2, url="a", name="Stew", cook_time="PT90M"), record(2, day=1, url="a", **EASY)]
     archived = frame(spark, "recipe_archive", archive)
     runs = Runs(spark, tmp_path, "feed_lines", lambda lines, folder: compare_with_archive(lines, folder, archived))
