@@ -52,31 +52,47 @@ METRIC_SIZES = {
 }
 # Words before a food that describe it without being part of its name.
 QUALIFIERS = ("small", "medium", "large", "fresh", "dried", "frozen", "ripe")
+# Amounts that are written in words.
+NUMBER_WORDS = {
+    **dict(zip("one two three four five six seven eight nine ten eleven twelve".split(), range(1, 13))),
+    "half a dozen": 6,
+    "half an": 0.5,
+    "half a": 0.5,
+    "a dozen": 12,
+    "an": 1,
+    "a": 1,
+}
 
 _UNITS = {spelling: unit for unit, spellings in UNIT_SPELLINGS.items() for spelling in spellings}
 _GLYPHS = "¼½¾⅓⅔⅕⅖⅗⅘⅙⅚⅛⅜⅝⅞"
 _FRACTION = f"(?:[0-9]++/[0-9]++|[{_GLYPHS}])"
-_NUMBER = f"(?:(?:[0-9]++[ -]?)?{_FRACTION}|[0-9]*+\\.[0-9]++|[0-9]++)"
+# A comma before exactly three digits separates thousands, and any other between digits is a decimal point.
+_THOUSANDS = r"[1-9][0-9]{0,2}(?:,[0-9]{3})++(?:\.[0-9]++)?+(?![0-9])"
+_NUMBER = rf"(?:(?:[0-9]++[ -]?)?{_FRACTION}|{_THOUSANDS}|[0-9]*+\.[0-9]++|[0-9]++(?:,[0-9]++)?+)"
+_AMOUNT = rf"{_NUMBER}(?!%)|(?:{'|'.join(NUMBER_WORDS)})(?![^ .])"
+# Three groups: an amount, the upper end of a range, and the word "dozen".
+QUANTITY = rf"({_AMOUNT})(?: ?(?:-|–|to|or) ?({_AMOUNT}))?(?: (dozen)\b)?"
 _SPELLING = "|".join(spelling.replace(".", r"\.") for spelling in sorted(_UNITS, key=len, reverse=True))
 
-PARTS = ("amount", "amount_to", "unit", "qualifier", "food", "remark")
+PARTS = ("amount", "amount_to", "dozen", "size", "unit", "unit_size", "qualifier", "food", "remark")
 _SEPARATOR = "\n"
-_MARKUP_SIGNS = ("<", ";", "\t", "\N{NO-BREAK SPACE}")
+_MARKUP_SIGNS = ("<", "&", "\t", "\N{NO-BREAK SPACE}")
+_SIZE = r"(?:\(([^()]*+)\) ?+(?=[^,(]))?"
 _LINE = (
-    rf"(?s)\A(?:({_NUMBER}(?!%)|an?(?= ))(?: ?(?:-|–|to|or) ?({_NUMBER}))? ?)?"
+    rf"(?s)\A(?:{QUANTITY} ?{_SIZE})?"
     # A unit needs a food after it. A second measure, as in "350g/12oz", is skipped.
-    rf"(?:({_SPELLING})(?:e?s)?(?!\p{{L}})\.?(?:/{_NUMBER} ?\p{{L}}++)? ?+(?:of )?+(?=[^,(]))?"
+    rf"(?:({_SPELLING})(?:e?s)?(?!\p{{L}})\.?(?:/{_NUMBER} ?\p{{L}}++)? ?+{_SIZE}(?:of )?+(?=[^,(]))?"
     rf"(?:({'|'.join(QUALIFIERS)}) )?"
     r"([^,(]*+)(.*+)\z"
 )
 
 
 def plain_text(cleaned: str) -> Column:
-    """Rid cleaned ingredients of markup: tags, odd spaces, and entities that were escaped twice."""
-    breaks = F.regexp_replace(F.lower(decode_html(cleaned)), r"<br ?/?>|&\w++;", "\n")
+    """Rid cleaned text of tags, odd spaces, entities that were escaped twice, and capitals that entities stood for."""
+    breaks = F.regexp_replace(F.lower(decode_html(cleaned)), r"<br ?/?>", "\n")
     plain = F.regexp_replace(breaks, r"(?:</?[a-z][^<>]*+>|\h){2,}+|</?[a-z][^<>]*+>|[\h&&[^ ]]", " ")
     has_markup = " OR ".join(f"contains({quoted(cleaned)}, '{sign}')" for sign in _MARKUP_SIGNS)
-    return F.when(F.expr(has_markup), plain).otherwise(F.col(cleaned))
+    return F.when(F.expr(has_markup), plain).otherwise(F.lower(cleaned))
 
 
 def split_lines(plain: Column) -> Column:
@@ -90,22 +106,26 @@ def line_parts(line: str) -> Column:
     return F.split(F.regexp_replace(line, _LINE, groups), _SEPARATOR)
 
 
-def amount_value(amount: str) -> Column:
-    """Give the number that an amount such as "2", "2.5", "1 1/2", "1½" or "a" stands for."""
+def amount_value(amount: str, dozen: str) -> Column:
+    """Give the number that an amount such as "2", "2.5", "1 1/2", "1½" or "two" stands for, in dozens if so said."""
     text = quoted(amount)
     glyphs = ", ".join(f"'{glyph}', {unicodedata.numeric(glyph)}D" for glyph in _GLYPHS)
+    words = ", ".join(f"'{word}', {value}D" for word, value in NUMBER_WORDS.items())
 
     def digits(pattern: str) -> str:
         return f"double(concat('0', regexp_extract({text}, '{pattern}', 1)))"
 
-    return F.expr(
+    value = F.expr(
         f"""CASE WHEN {text} = '' THEN NULL
-                 WHEN {text} IN ('a', 'an') THEN 1D
+                 WHEN left({text}, 1) BETWEEN 'a' AND 'z' THEN map({words})[{text}]
                  WHEN contains({text}, '/')
                      THEN {digits("^([0-9]++)[ -]")} + try_divide({digits("([0-9]++)/")}, {digits("/([0-9]++)")})
                  WHEN right({text}, 1) > '9' THEN {digits("^([0-9]++)")} + map({glyphs})[right({text}, 1)]
+                 WHEN contains({text}, ',')
+                     THEN double(replace({text}, ',', IF({text} RLIKE r'\\A{_THOUSANDS}', '', '.')))
                  ELSE double({text}) END"""
     )
+    return value * F.when(F.col(dozen) == "", 1).otherwise(12)
 
 
 def unit_name(spelling: str) -> Column:

@@ -4,6 +4,7 @@ The list is kept by hand and doesn't grow with the archive. It travels with the
 Aho-Corasick automaton from it, so records are never joined with it.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,8 +20,8 @@ from pyspark.sql.types import ArrayType, LongType
 from stockpot.functions.expressions import constant
 from stockpot.sources.tables import read_table
 
-# A list this long takes a few megabytes in each task.
-MAX_ENTRIES = 200_000
+MAX_BYTES_SETTING = "spark.stockpot.ingredientList.maxBytes"
+DEFAULT_MAX_BYTES = 16 * 2**20
 
 # Where a keyword starts and ends in a line, and its number.
 Hit = tuple[int, int, int]
@@ -83,8 +84,8 @@ class Vocabulary:
         return self._search(cleaned, _most_specific)
 
     def first_food(self, line: Column) -> Column:
-        """Give the number of the first of the ``foods`` in a single line; null if it has none."""
-        return F.get(self._search(line, lambda text, hits: _most_specific(text, hits)[:1]), 0)
+        """Give the number of the first of the ``foods`` in a single line, ignoring accents; null if it has none."""
+        return F.get(self._search(line, lambda text, hits: _most_specific(text, hits)[:1], _without_accents), 0)
 
     def food_groups(self, cleaned: Column) -> Column:
         """Find the groups that have a keyword in a text. A group is an entry with all entries below it."""
@@ -103,14 +104,16 @@ class Vocabulary:
                     current = positions.get(self.entries[current].parent_id)
         return groups
 
-    def _search(self, cleaned: Column, pick: Callable[[str, list[Hit]], list[int]]) -> Column:
+    def _search(
+        self, cleaned: Column, pick: Callable[[str, list[Hit]], list[int]], fold: Callable[[str], str] = str
+    ) -> Column:
         """Unite what ``pick`` makes of the hits in each line. Lines repeat a lot, so tasks remember recent ones."""
-        keywords = self.keywords
+        keywords = list(map(fold, self.keywords))
         max_splits = 0 if any("\n" in keyword for keyword in keywords) else None
 
         def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             find = _hit_finder(keywords)
-            picked = lru_cache(2**16)(lambda line: pick(line, find(line)))
+            picked = lru_cache(2**16)(lambda line: pick(folded := fold(line), find(folded)))
             for texts in batches:
                 yield _unite_over_lines(pc.split_pattern(texts.fill_null(""), "\n", max_splits=max_splits), picked)
 
@@ -118,10 +121,13 @@ class Vocabulary:
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    """Read the ingredient list, refusing one that is too long to send to every task."""
-    rows = read_table(spark, data_dir, "ingredient_keywords").limit(MAX_ENTRIES + 1).collect()
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"the ingredient list has more than {MAX_ENTRIES} rows")
+    """Read the ingredient list, refusing one that is measured to be too large to send to every task."""
+    entries = read_table(spark, data_dir, "ingredient_keywords")
+    max_bytes = int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    [(n_bytes,)] = entries.selectExpr("zeroifnull(sum(48 + zeroifnull(octet_length(keyword))))").collect()
+    if n_bytes > max_bytes:
+        raise ValueError(f"the ingredient list takes {n_bytes} bytes, and {MAX_BYTES_SETTING} is {max_bytes}")
+    rows = entries.collect()
     return Vocabulary(KeywordEntry(row.keyword_id, row.keyword and row.keyword.lower(), row.parent_id) for row in rows)
 
 
@@ -129,6 +135,12 @@ def _element(values: Column, index: Column | str) -> Column:
     return F.get(values, (F.col(index) if isinstance(index, str) else index).cast("int"))
 
 
+def _without_accents(text: str) -> str:
+    if text.isascii():
+        return text
+    return "".join(sign for sign in unicodedata.normalize("NFD", text) if not unicodedata.combining(sign))
+
+
 def _hit_finder(keywords: list[str]) -> Callable[[str], list[Hit]]:
     if not keywords:
         return lambda line: []

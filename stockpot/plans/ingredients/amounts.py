@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.expressions import once
 from stockpot.functions.ingredient_lines import metric_measure
-from stockpot.functions.text import clean_text, yield_amount
+from stockpot.functions.servings import with_servings
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.plans.ingredients.lines import numbered_lines, with_line_parts
 from stockpot.sources.tables import read_table
 
 
 def ingredient_amounts_per_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the typical amount of each ingredient per unit of yield, to plan purchases and spot odd recipes.
+    """Give the typical amount of each ingredient per serving, to plan purchases and spot odd recipes.
 
     Weights become the ``measure`` "gram" and volumes "milliliter". Other units stay, and a bare number
     is a "piece". A range counts as its middle. The typical amount is the geometric mean, which a few
-    typing errors hardly move. Lines are counted first, so each different line is read once.
+    typing errors hardly move. It comes from ``n_lines``; another ``n_without_servings`` are in records
+    whose yield tells no number of servings. Lines are counted first, so each different line is read once.
     """
     archive = read_table(spark, data_dir, "recipe_archive")
-    records = archive.select("ingredients", once(yield_amount(clean_text("recipe_yield"))).alias("servings"))
-    lines = numbered_lines(records.where("servings > 0"))
-    counted = lines.groupBy("ingredient_line").agg(F.expr("count(1) AS n"), F.expr("sum(ln(servings)) AS log_servings"))
+    lines = numbered_lines(with_servings(archive.select("ingredients", "recipe_yield")))
+    counted = lines.groupBy("ingredient_line").agg(
+        F.expr("count(1) AS n_all"), F.expr("count(servings) AS n"), F.expr("sum(ln(servings)) AS log_servings")
+    )
     return (
         with_line_parts(counted, read_vocabulary(spark, data_dir))
         .withColumn("metric", metric_measure("unit"))
         .withColumn("amount", F.expr("(quantity + coalesce(quantity_max, quantity)) / 2 * metric.size"))
         .where("keyword IS NOT NULL AND amount > 0")
         .groupBy("keyword", "metric.measure")
-        .agg(F.expr("sum(n) AS n_lines"), F.expr("exp(sum(n * ln(amount) - log_servings) / sum(n)) AS typical_amount"))
+        .agg(
+            F.expr("sum(n) AS n_lines"),
+            F.expr("exp(try_divide(sum(n * ln(amount) - log_servings), sum(n))) AS typical_amount"),
+            F.expr("sum(n_all - n) AS n_without_servings"),
+        )
     )

@@ -33,7 +33,8 @@ def with_line_parts(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     "2 to 3 large onions, diced" has ``quantity`` 2, ``quantity_max`` 3, no ``unit``, the ``food``
     "onions" and the ``note`` "large, diced". ``keyword`` is the first entry of the ingredient list
-    that the line names. What a line doesn't state is null, and no line is dropped.
+    that the line names, with or without accents. A size in brackets, as in "2 (14 oz) cans", goes into
+    the note. What a line doesn't state is null, and no line is dropped.
     """
     parts = lines.withColumn("parts", once(line_parts("ingredient_line"))).selectExpr(
         *lines.columns, *(f"trim(parts[{index}]) AS {part}" for index, part in enumerate(PARTS))
@@ -41,11 +42,11 @@ def with_line_parts(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     remark = "IF(remark = '', NULL, trim(BOTH ', ' FROM translate(replace(remark, ' (', ', '), '()', '')))"
     return parts.select(
         *lines.columns,
-        amount_value("amount").alias("quantity"),
-        amount_value("amount_to").alias("quantity_max"),
+        amount_value("amount", "dozen").alias("quantity"),
+        amount_value("amount_to", "dozen").alias("quantity_max"),
         unit_name("unit").alias("unit"),
         F.expr("nullif(food, '') AS food"),
-        F.expr(f"nullif(concat_ws(', ', nullif(qualifier, ''), nullif({remark}, '')), '') AS note"),
+        F.expr(f"nullif(array_join(array_remove(array(size, unit_size, qualifier, {remark}), ''), ', '), '') AS note"),
         vocabulary.keyword(vocabulary.first_food(F.expr("concat_ws(' ', food, remark)"))).alias("keyword"),
     )
 

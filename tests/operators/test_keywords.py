@@ -3,8 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockpot.operators import keywords
-from stockpot.operators.keywords import KeywordEntry, Vocabulary, read_vocabulary
+from stockpot.operators.keywords import MAX_BYTES_SETTING, KeywordEntry, Vocabulary, read_vocabulary
+from stockpot.session import temporary_setting
 from tests.support import evaluate
 
 
@@ -27,7 +27,6 @@ def test_foods_are_the_most_specific_whole_words(spark):
     assert search(spark, Vocabulary.foods, ["egg", "oil", "olive", "olive oil"], expected) == expected
 
 
-def test_a_list_too_long_to_send_to_every_task_is_refused(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(keywords, "MAX_ENTRIES", 5)
-    with pytest.raises(ValueError, match="more than 5 rows"):
+def test_a_list_too_long_to_send_to_every_task_is_refused(spark, odd_tables):
+    with temporary_setting(spark, MAX_BYTES_SETTING, 100), pytest.raises(ValueError, match="maxBytes is 100"):
         read_vocabulary(spark, odd_tables)

@@ -2,16 +2,19 @@ import html
 import math
 import re
 
+from stockpot.functions.servings import with_servings
 from stockpot.operators.keywords import read_vocabulary
 from stockpot.plans.ingredients.amounts import ingredient_amounts_per_serving
 from stockpot.plans.ingredients.lines import structure_ingredient_lines
 from stockpot.plans.ingredients.substitutes import food_swaps, ingredient_substitutes, rank_substitutes
 from stockpot.sources.tables import read_table
-from tests.support import assert_same_rows, event, record, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, event, frame, record, rows_of, sql_rows, write_tables
 
 KEYWORDS = [
     {"keyword_id": number, "keyword": keyword}
-    for number, keyword in enumerate(["Flour", "milk", "2% milk", "onions", "salt", "lemon", "chili (dried)", "oil"])
+    for number, keyword in enumerate(
+        ["Flour", "milk", "2% milk", "onions", "salt", "lemon", "chili (dried)", "oil", "beef", "crème"]
+    )
 ]
 # Each line with its quantity, upper quantity, unit, food, note and keyword.
 LINES = {
@@ -27,6 +30,17 @@ LINES = {
     "2 chili (dried)": (2, None, None, "chili", "dried", "chili (dried)"),
     "4 cloves": (4, None, None, "cloves", None, None),
     "1/0 cup 味噌": (None, None, "cup", "味噌", None, None),
+    "1,000 g flour": (1000, None, "gram", "flour", None, "flour"),
+    "1,5 kg flour": (1.5, None, "kilogram", "flour", None, "flour"),
+    "0,125 l milk": (0.125, None, "liter", "milk", None, "milk"),
+    "2 (14 oz) cans tomatoes, drained": (2, None, "can", "tomatoes", "14 oz, drained", None),
+    "1 can (400 g) tomatoes": (1, None, "can", "tomatoes", "400 g", None),
+    "two eggs": (2, None, None, "eggs", None, None),
+    "one or two dozen eggs": (12, 24, None, "eggs", None, None),
+    "half a lemon": (0.5, None, None, "lemon", None, "lemon"),
+    "five-spice powder": (None, None, None, "five-spice powder", None, None),
+    "1 &#66;eef bone": (1, None, None, "beef bone", None, "beef"),
+    "1 cup cre\u0300me": (1, None, "cup", "cre\u0300me", None, "crème"),
 }
 
 
@@ -38,6 +52,20 @@ def test_lines_are_taken_apart_in_order(spark, tmp_path):
     assert_same_rows(lines.drop("ingredient_line"), [(1, n, *parts) for n, parts in enumerate(LINES.values(), 1)])
 
 
+def test_an_ampersand_before_a_semicolon_is_text(spark, tmp_path):
+    tables = write_tables(tmp_path, recipe_archive=[record(1, ingredients="salt&pepper; 1 cup M&Ms; 2 eggs")])
+    lines = structure_ingredient_lines(spark, tables).select("line_no", "food")
+    assert_same_rows(lines, [(1, "salt&pepper"), (2, "m&ms"), (3, "eggs")])
+
+
+def test_only_yields_that_count_servings_give_a_number(spark):
+    servings = {"4": 4, "Serves 4-6": 5, "4&ndash;6": 5, "2 to 3 people": 2.5, "Serves  two": 2, "For 6.": 6}
+    servings |= {"2 dozen": 24, "Makes about\xa012 pieces": 12, "8 servings (1 cup each)": 8, "6 &nbsp;": 6}
+    servings |= dict.fromkeys(["One 9-inch tin", "1 loaf", "1.5 litres", "½ batch", "Feeds a crowd", "0", "", None])
+    records = frame(spark, "recipe_archive", [record(1, name=text, recipe_yield=text) for text in servings])
+    assert dict(rows_of(with_servings(records).select("name", "servings"))) == servings
+
+
 def test_no_line_of_an_odd_record_is_lost_or_changed(spark, odd_tables):
     expected = []
     for record_id, raw in sql_rows(odd_tables, "SELECT record_id, coalesce(ingredients, '') FROM recipe_archive"):
@@ -54,18 +82,18 @@ def test_nearly_all_lines_of_the_archive_are_understood(spark, small_tables):
     assert with_keyword > 0.99
 
 
-def test_amounts_are_converted_and_divided_by_the_yield(spark, tmp_path):
+def test_amounts_are_converted_and_divided_by_the_servings(spark, tmp_path):
     archive = [
         record(1, recipe_yield="Serves 4", ingredients="0.4 kg flour\n1-3 onions\n2 cups milk\nsalt\n0 lemon"),
-        record(2, recipe_yield="1 loaf", ingredients="0.4 kg flour\n2 pinches salt\n3 stones"),
-        record(3, recipe_yield="some", ingredients="9 kg flour"),
+        record(2, recipe_yield="2 dozen", ingredients="480 g flour\n3 stones"),
+        record(3, recipe_yield="One 9-inch tin", ingredients="9 kg flour\n2 pinches salt"),
     ]
     tables = write_tables(tmp_path, recipe_archive=archive, ingredient_keywords=KEYWORDS)
     expected = [
-        ("flour", "gram", 2, math.sqrt(100 * 400)),
-        ("onions", "piece", 1, 0.5),
-        ("milk", "milliliter", 1, 118.294),
-        ("salt", "pinch", 1, 2),
+        ("flour", "gram", 2, math.sqrt(100 * 20), 1),
+        ("onions", "piece", 1, 0.5, 0),
+        ("milk", "milliliter", 1, 118.294, 0),
+        ("salt", "pinch", 0, None, 1),
     ]
     assert_same_rows(ingredient_amounts_per_serving(spark, tables), expected)
 
