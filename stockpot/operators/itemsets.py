@@ -1,12 +1,12 @@
-"""Counting which items occur together in baskets, without listing each basket's combinations.
+"""Counting which items occur together in baskets.
 
-A basket is an array of distinct item numbers from a fixed vocabulary. Each task turns its baskets
-into matrices, counts with matrix and bit operations, and hands Spark only partial counts to add up.
+A basket is an ascending array of distinct item numbers from a fixed vocabulary. For pairs, each task
+multiplies matrices of its baskets and hands Spark only partial counts to add up. Larger sets grow
+from the frequent sets that a basket holds, so its other combinations are never listed.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.expressions import constant
-from stockpot.sources.scratch import store
+from stockpot.operators.joins import lookup_join
+from stockpot.sources.scratch import store, store_sized
 
-CANDIDATES_PER_PASS = 500_000
 MATRIX_CELLS = 4_000_000
 
 
@@ -62,54 +62,44 @@ def pair_counts(baskets: DataFrame, n_items: int) -> DataFrame:
     )
 
 
-def count_sets(baskets: DataFrame, candidates: Sequence[Sequence[int]]) -> DataFrame:
-    """Count the baskets (``n_baskets``) that hold all ``items`` of each candidate, all of one size."""
-    members = np.array(candidates, np.int64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), np.int64)
-        for items, matrix in _matrices(batches, np.bool_):
-            bits = np.packbits(matrix, axis=1).view(np.uint64)
-            possible = np.flatnonzero(np.isin(members, items).all(axis=1))
-            for band in _bands(len(possible), width=matrix.shape[1]):
-                rows = np.searchsorted(items, members[possible[band]])
-                shared = reduce(np.bitwise_and, (bits[one_item_each] for one_item_each in rows.T))
-                counts[possible[band]] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(counts)
-        sets = pa.FixedSizeListArray.from_arrays(members[seen].ravel(), members.shape[1])
-        yield pa.record_batch({"items": sets.cast(pa.list_(pa.int64())), "n_baskets": counts[seen]})
-
-    partial = baskets.select("items").mapInArrow(count, "items array<bigint>, n_baskets bigint")
-    return partial.groupBy("items").agg(F.expr("sum(n_baskets) AS n_baskets"))
-
-
 def frequent_sets(baskets: DataFrame, pairs: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Grow rows of ``pair_counts`` into all sets of up to ``max_size`` items that ``min_baskets`` baskets hold.
 
     The result has ascending ``items`` and ``n_baskets``. Leaving a pair out also rules out every set that
-    contains it. Each size takes one pass over the baskets, in which its candidates are sent to all tasks,
-    or several passes if there are more than ``CANDIDATES_PER_PASS``.
+    contains it. Each size takes one pass over the distinct baskets, in which joins with the frequent sets
+    of each smaller size decide which starts of a basket are extended by its later items.
     """
-    frequent_pairs = pairs.where(F.col("n_both") >= min_baskets)
-    levels = [frequent_pairs.selectExpr("array(item_a, item_b) AS items", "n_both AS n_baskets")]
-    for _ in range(3, max_size + 1):
-        candidates = (items for (items,) in _extensions(levels[-1], frequent_pairs).toLocalIterator())
-        passes = []
-        while chunk := list(islice(candidates, CANDIDATES_PER_PASS)):
-            passes.append(store(count_sets(baskets, chunk).where(F.col("n_baskets") >= min_baskets), "frequent-sets"))
-        if not passes:
-            break
-        levels.append(reduce(DataFrame.union, passes))
-    return reduce(DataFrame.union, levels)
-
-
-def _extensions(level: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Propose the sets of the next size: a set with an item that pairs with its last one, and can replace it."""
-    ended = level.selectExpr("slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS item_a")
+    pairs = store(pairs.where(F.col("n_both") >= min_baskets).select("item_a", "item_b", "n_both"), "frequent-pairs")
+    # At most one row per item of the vocabulary.
+    useful = sorted(item for (item,) in pairs.selectExpr("explode(array(item_a, item_b))").distinct().collect())
+    reduced = baskets.select(F.array_intersect("items", constant(useful, "array<bigint>")).alias("basket"))
+    weighted = store(reduced.groupBy("basket").agg(F.expr("count(1) AS weight")), "weighted-baskets")
+
+    # A set is named by its items with commas between them. A start is a set with the place of its last item.
+    levels = [store_sized(pairs.selectExpr("concat(item_a, ',', item_b) AS name", "n_both AS n_baskets"), "sets")]
+    starts = _extended(weighted.selectExpr("*", "posexplode(basket) AS (place, name)"))
+    while len(levels) + 1 < max_size and levels[-1].n_rows:
+        starts = _extended(lookup_join(starts, levels[-1], "name", spread_by="basket"))
+        counts = starts.groupBy("name").agg(F.expr("sum(weight) AS n_baskets")).where(F.col("n_baskets") >= min_baskets)
+        levels.append(store_sized(counts.join(_allowed(levels[-1].rows, pairs), "name", "left_semi"), "sets"))
+    found = reduce(DataFrame.union, (level.rows for level in levels))
+    return found.selectExpr("CAST(split(name, ',') AS array<bigint>) AS items", "n_baskets")
+
+
+def _extended(starts: DataFrame) -> DataFrame:
+    """Follow each start of a basket by each of the basket's later items."""
+    later = "posexplode(slice(basket, place + 2, size(basket))) AS (skipped, item)"
+    steps = starts.selectExpr("basket", "weight", "place", "name", later)
+    return steps.selectExpr("basket", "weight", "place + 1 + skipped AS place", "concat(name, ',', item) AS name")
+
+
+def _allowed(level: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Name the possible sets of the next size: a set with an item that pairs with its last one, and can replace it."""
+    last_item = "bigint(substring_index(name, ',', -1)) AS item_a"
+    ended = level.selectExpr("regexp_extract(name, '.*,', 0) AS stem", last_item)
     extended = ended.join(pairs.select("item_a", "item_b"), "item_a")
     viable = extended.join(ended.withColumnRenamed("item_a", "item_b"), ["stem", "item_b"], "left_semi")
-    # Candidates are fetched one partition at a time, so partitions are evened out.
-    return viable.selectExpr("concat(stem, array(item_a, item_b)) AS items").hint("rebalance")
+    return viable.selectExpr("concat(stem, item_a, ',', item_b) AS name")
 
 
 def _matrices(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:

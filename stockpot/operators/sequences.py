@@ -14,6 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stockpot.sources.scratch import store
+
 ROWS_PER_SLICE = 20_000
 MAX_CUTS = 32_768
 
@@ -93,7 +95,8 @@ class KeySequences:
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates under the given names to rows without copies. They need not be those drawn from."""
-        sliced = self.with_slice(rows)
+        # With cuts the rows are needed twice: for the totals of each slice, and for the windows.
+        sliced = store(self.with_slice(rows), "slices") if self._cuts else self.with_slice(rows)
         totals = (
             sliced.where(self._is_frequent())
             .groupBy(self.key, _SLICE)

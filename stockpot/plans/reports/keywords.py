@@ -8,9 +8,9 @@ from stockpot.functions.text import clean_text
 from stockpot.logs import stage
 from stockpot.operators.difficulty import average_by_difficulty
 from stockpot.operators.keywords import read_vocabulary
-from stockpot.operators.preprocess import timed_records
+from stockpot.operators.preprocess import timed_records, with_difficulty
 from stockpot.operators.versions import latest_archive_records
-from stockpot.schema import TIME_FIELDS, Schema
+from stockpot.schema import Schema
 from stockpot.sources.csv_reports import read_report, write_report
 from stockpot.sources.scratch import scratch_path
 from stockpot.sources.tables import read_table
@@ -84,8 +84,9 @@ def quickest_recipes_per_keyword(spark: SparkSession, data_dir: str, places: int
     """
     vocabulary = read_vocabulary(spark, data_dir)
     archive = read_table(spark, data_dir, "recipe_archive")
-    recipes = timed_records(latest_archive_records(archive, ["name", "ingredients", *TIME_FIELDS]))
-    hits = recipes.withColumn("number", F.explode(vocabulary.substrings(clean_text("ingredients"))))
+    reduced = with_difficulty(archive).withColumn("numbers", vocabulary.substrings(clean_text("ingredients")))
+    recipes = latest_archive_records(reduced, ["name", "numbers", "total_cook_time"]).where("total_cook_time != 0")
+    hits = recipes.withColumn("number", F.explode("numbers"))
     place = F.row_number().over(Window.partitionBy("number").orderBy("total_cook_time", "record_id"))
     quickest = hits.withColumn("place", place).where(F.col("place") <= places)
     return quickest.select(

@@ -40,5 +40,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "FREQUENT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "SALTS", 8)
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 5)
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 150)
     monkeypatch.setattr(itemsets, "MATRIX_CELLS", 130)

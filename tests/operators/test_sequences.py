@@ -2,7 +2,7 @@ import pytest
 
 from stockpot.operators import sequences
 from stockpot.operators.sequences import KeySequences, Running
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -46,3 +46,9 @@ def test_a_row_with_very_many_copies_counts_once_and_fills_no_slice(rows):
     assert thinned.where("id = 100").count() == 1
     expected = rows.selectExpr("*", "lag(id) OVER (PARTITION BY key ORDER BY time, id)")
     assert_same_rows(by_key.with_previous(thinned, ["id"]), rows_of(expected))
+
+
+def test_sliced_rows_are_computed_once_for_their_totals_and_their_windows(rows):
+    result = KeySequences(rows, "key", ("time", "id")).with_running(rows, total=Running("sum", "value"))
+    assert "Range (" in physical_plan(rows)
+    assert "Range (" not in physical_plan(result)
