@@ -1,10 +1,9 @@
 """Estimating the total cooking time from recipe text, for the many records that lack one."""
 
-import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +14,36 @@ from stockpot.plans.models.features import recipe_words
 from stockpot.sources.scratch import store
 from stockpot.sources.tables import read_table
 
-VOCABULARY_SIZE = 2048
-RIDGE_PENALTY = 0.01
-# Times outside a minute to a week are mostly typing errors, and are learned as these limits.
-PLAUSIBLE_MINUTES = (1.0, 10_080.0)
+N_FEATURES = 2**17
+# A word needs about this many records to be given half its full weight.
+RIDGE_RECORDS = 3
+# Errors beyond a factor of e, most of them typing errors, count in proportion and not squared.
+ROBUST_LOG_ERROR = 1.0
+MAX_ITERATIONS = 15
 PRIOR_MINUTES = 45
 
 
 def fit_time_model(records: DataFrame) -> PipelineModel:
-    """Fit a ridge regression of log ``total_cook_time`` on the most common ``words``.
+    """Fit a robust ridge regression of log ``total_cook_time`` on all ``words``, hashed.
 
-    Tasks add up the normal equations, so fitting takes a fixed number of passes and no iterations.
-    ``PRIOR_MINUTES`` counts as one more record, and is the estimate while there is nothing to learn from.
+    Huber's loss is approached by reweighting: records count for less the further they are from the
+    median, and then from a first fit. ``PRIOR_MINUTES`` counts as one more record, and is the estimate
+    while there is nothing to learn from.
     """
-    low, high = PLAUSIBLE_MINUTES
-    labelled = records.selectExpr("words", f"ln(greatest({low}D, least({high}D, total_cook_time))) AS label")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True)
     prior = records.sparkSession.sql(f"SELECT array('-') AS words, ln({PRIOR_MINUTES}) AS label")
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
-    ]
+    examples = hashing.transform(records.selectExpr("words", "ln(total_cook_time) AS label").union(prior))
+    weight = F.expr(f"{ROBUST_LOG_ERROR}D / greatest({ROBUST_LOG_ERROR}D, abs(label - prediction)) AS weight")
     with stage("fitting the cooking time model"):
-        return Pipeline(stages=stages).fit(labelled.union(prior))
+        n_records, median = examples.selectExpr("count(1)", "percentile_approx(label, 0.5)").first()
+        regression = LinearRegression(solver="l-bfgs", weightCol="weight", standardization=False)
+        regression.setRegParam(RIDGE_RECORDS / n_records).setMaxIter(MAX_ITERATIONS)
+        rough = regression.fit(examples.withColumn("prediction", F.lit(median)).select("features", "label", weight))
+        return PipelineModel([hashing, regression.fit(rough.transform(examples).select("features", "label", weight))])
 
 
-def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: date = date(2019, 10, 25)) -> DataFrame:
-    """Learn from the timed records that arrived before a day, and estimate the minutes of all others.
+def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: date = date.max) -> DataFrame:
+    """Learn from the timed records that arrived before a day (by default all), and estimate the others' minutes.
 
     ``record_kind`` is "missing" for records without a time, and "held_out" for the later ones
     that have one, which show how good the estimates are.
@@ -49,7 +52,6 @@ def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: dat
     learned = F.expr(f"arrival_date < DATE '{learn_before}' AND total_cook_time > 0 AS learned")
     words = archive.select("record_id", "total_cook_time", learned, recipe_words().alias("words"))
     records = store(words, "recipe-words")
-    low, high = map(math.log, PLAUSIBLE_MINUTES)
     return (
         fit_time_model(records.where("learned"))
         .transform(records.where("NOT learned"))
@@ -57,6 +59,6 @@ def estimate_missing_times(spark: SparkSession, data_dir: str, learn_before: dat
             "record_id",
             "IF(total_cook_time = 0, 'missing', 'held_out') AS record_kind",
             "total_cook_time",
-            f"exp(greatest({low}D, least({high}D, prediction))) AS estimated_minutes",
+            "exp(prediction) AS estimated_minutes",
         )
     )

@@ -1,33 +1,23 @@
 """Grouping recipes into families by their ingredients."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpot.functions.text import clean_text
 from stockpot.logs import stage
 from stockpot.operators.keywords import read_vocabulary
+from stockpot.operators.kmeans import fit_centres, nearest_centre
 from stockpot.sources.scratch import store
 from stockpot.sources.tables import read_table
 
-MAX_ITERATIONS = 20
-# Fitting stops once no centre moves further than this. One keyword more or less is a distance of 1.
-CENTRE_TOLERANCE = 0.02
-
 
 def cluster_recipes(spark: SparkSession, data_dir: str, n_families: int = 8, seed: int = 0) -> DataFrame:
     """Assign each record that has a keyword to a family, by k-means on which keywords it has."""
     vocabulary = read_vocabulary(spark, data_dir)
-    archive = read_table(spark, data_dir, "recipe_archive")
-    items = vocabulary.substrings(clean_text("ingredients")).cast("array<string>")
-    # The encoder refuses an empty vocabulary, so it gets one number more than there are keywords.
-    encoder = CountVectorizerModel.from_vocabulary(list(map(str, range(len(vocabulary) + 1))), "items", "features")
-    encoded = encoder.transform(archive.select("record_id", items.alias("items")))
-    vectors = store(encoded.selectExpr("record_id", "size(items) AS n_keywords", "features"), "ingredient-vectors")
-    records = vectors.where("n_keywords > 0")
-    if records.isEmpty():
-        return records.selectExpr("record_id", "n_keywords", "0 AS cluster_id")
-    k_means = KMeans(k=n_families, seed=seed, maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, solver="row")
+    items = vocabulary.substrings(clean_text("ingredients")).alias("items")
+    baskets = store(read_table(spark, data_dir, "recipe_archive").select("record_id", items), "baskets")
+    records = baskets.where("size(items) > 0")
     with stage("fitting the recipe families"):
-        model = k_means.fit(records)
-    return model.transform(records).selectExpr("record_id", "n_keywords", "prediction AS cluster_id")
+        centres = fit_centres(records, len(vocabulary), n_families, seed)
+    family = nearest_centre("items", centres).alias("cluster_id")
+    return records.select("record_id", F.size("items").alias("n_keywords"), family)

@@ -1,6 +1,8 @@
 """Models against held-out records and against the answers that need no model."""
 
 import math
+from datetime import date
+from itertools import product
 from statistics import fmean, geometric_mean
 
 import numpy as np
@@ -10,10 +12,11 @@ from stockpot.plans.models.bands import fitted_difficulty_bands
 from stockpot.plans.models.cooking_time import PRIOR_MINUTES, estimate_missing_times
 from stockpot.plans.models.difficulty import label_recipes, predict_difficulty
 from stockpot.plans.models.families import cluster_recipes
-from stockpot.sources.tables import read_table
+from stockpot.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, event, record, rows_of, sql_rows, write_tables
 
-LEARNED = "arrival_date < DATE '2019-10-25' AND total_cook_time > 0"
+SPLIT_DAY = date(2019, 10, 25)
+LEARNED = f"arrival_date < DATE '{SPLIT_DAY}' AND total_cook_time > 0"
 
 
 @pytest.fixture(scope="module")
@@ -34,11 +37,21 @@ def planted_tables(tmp_path_factory):
 
 
 def test_planted_times_are_recovered(spark, planted_tables):
-    held_out = estimate_missing_times(spark, planted_tables).collect()
+    held_out = estimate_missing_times(spark, planted_tables, SPLIT_DAY).collect()
     assert len(held_out) == 9
     assert all(row.estimated_minutes == pytest.approx(row.total_cook_time, rel=0.1) for row in held_out)
 
 
+def test_a_word_rarer_than_thousands_of_others_counts_and_an_absurd_time_hardly_does(spark, tmp_path):
+    common = " ".join(map("".join, product("abcdefghijklmn", repeat=3)))
+    learned = [(common, "PT30M")] * 40 + [(None, "PT30M")] * 40 + [("brisket", "PT5H")] * 12 + [(None, "PT99999999H")]
+    archive = [record(n, ingredients=text, cook_time=time) for n, (text, time) in enumerate(learned)]
+    tables = write_tables(tmp_path, recipe_archive=[*archive, record(-1, ingredients="brisket"), record(-2)])
+    estimates = dict(rows_of(estimate_missing_times(spark, tables).select("record_id", "estimated_minutes")))
+    assert estimates[-1] > 150
+    assert estimates[-2] < 40
+
+
 def test_planted_difficulties_are_recovered(spark, planted_tables):
     events = predict_difficulty(spark, planted_tables).collect()
     assert len(events) == 9
@@ -47,14 +60,14 @@ def test_planted_difficulties_are_recovered(spark, planted_tables):
 
 def test_time_estimates_beat_the_median_on_held_out_records(spark, medium_tables):
     [(median,)] = sql_rows(medium_tables, f"SELECT median(total_cook_time) FROM archive WHERE {LEARNED}")
-    held_out = estimate_missing_times(spark, medium_tables).where("record_kind = 'held_out'").collect()
+    held_out = estimate_missing_times(spark, medium_tables, SPLIT_DAY).where("record_kind = 'held_out'").collect()
     error = fmean(abs(math.log(row.estimated_minutes / row.total_cook_time)) for row in held_out)
     assert error <= 0.8 * fmean(abs(math.log(median / row.total_cook_time)) for row in held_out)
 
 
 def test_every_odd_record_gets_an_estimate_that_depends_only_on_its_text(spark, odd_tables):
     texts = dict(sql_rows(odd_tables, f"SELECT record_id, (name, ingredients) FROM archive WHERE NOT ({LEARNED})"))
-    estimates = estimate_missing_times(spark, odd_tables).collect()
+    estimates = estimate_missing_times(spark, odd_tables, SPLIT_DAY).collect()
     assert sorted(row.record_id for row in estimates) == sorted(texts)
     assert all(0 < row.estimated_minutes < math.inf for row in estimates)
     assert len({(texts[row.record_id], row.estimated_minutes) for row in estimates}) == len(set(texts.values()))
@@ -96,6 +109,12 @@ def test_eight_families_explain_much_of_the_variety(spark, request, tables):
     assert within <= 0.88 * vectors.var(axis=0).sum()
 
 
+def test_families_do_not_depend_on_how_the_archive_is_partitioned(spark, medium_tables, tmp_path):
+    for name in ("recipe_archive", "ingredient_keywords"):
+        read_table(spark, medium_tables, name).repartition(7).write.parquet(table_path(str(tmp_path), name))
+    assert_same_rows(cluster_recipes(spark, str(tmp_path)), rows_of(cluster_recipes(spark, medium_tables)))
+
+
 def fit_record_by_record(records: list[tuple[str, float]], max_iterations: int) -> list[tuple]:
     def bands() -> dict[str, list[float]]:
         names = [name for name in ("easy", "medium", "hard") if name in dict(records)]
