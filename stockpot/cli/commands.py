@@ -1,6 +1,6 @@
 """Everything that can be run from the command line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpot.operators.difficulty import DEFAULT_KEYWORD
 from stockpot.plans.changes import arrivals, edits, history, identity, reach
 from stockpot.plans.changes.catalog import RecipeCatalog
-from stockpot.plans.ingest import archive_zone, reconciliation
+from stockpot.plans.ingest import archive_zone, holding, reconciliation
 from stockpot.plans.ingest.application import Application, run_application
 from stockpot.plans.ingest.compaction import TARGET_FILE_BYTES
 from stockpot.plans.ingredients import amounts, combinations, lines, substitutes
@@ -70,6 +70,23 @@ def compact(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTE
     return Application(spark, root).compact(target_bytes)
 
 
+def salvage(spark: SparkSession, root: str, run_date: date | None = None) -> None:
+    """Add what is intact in the quarantined lines to the validated zone, unless it is there already."""
+    Application(spark, root).salvage(run_date)
+
+
+def widen(spark: SparkSession, root: str, keys: Sequence[str]) -> None:
+    """Store further top-level JSON keys in the validated zone from now on."""
+    Application(spark, root).widen(keys)
+
+
+def release_days(spark: SparkSession, folder: str, accepted_days: Sequence[date]) -> DataFrame:
+    """Move held days to the validated zone of a folder that hold_and_release_days filled."""
+    zones = holding.CheckedArchive(spark, folder)
+    zones.release(accepted_days)
+    return zones.summary()
+
+
 def create_catalog(spark: SparkSession, data_dir: str, catalog: str) -> None:
     """Start a catalog with each recipe's latest record in the data folder's archive."""
     RecipeCatalog(spark, catalog).create(read_table(spark, data_dir, "recipe_archive"))
@@ -85,8 +102,8 @@ def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
     return RecipeCatalog(spark, catalog).read()
 
 
-APPLICATION_COMMANDS: tuple[Command, ...] = (run, ingest, report, reconcile, backfill, compact)
-CATALOG_COMMANDS: tuple[Command, ...] = (create_catalog, merge_catalog, read_catalog)
+APPLICATION_COMMANDS: tuple[Command, ...] = (run, ingest, report, reconcile, backfill, compact, salvage, widen)
+TABLE_COMMANDS: tuple[Command, ...] = (create_catalog, merge_catalog, read_catalog, release_days)
 STREAMING_JOBS: tuple[Command, ...] = (
     maintain_difficulty_report,
     watch_corruption,
@@ -104,6 +121,7 @@ BATCH_JOBS: tuple[Command, ...] = (
     cleaning.clean_recipe_text,
     selection.recipes_with_ingredient,
     archive_zone.read_execution_day,
+    holding.hold_and_release_days,
     reconciliation.reconcile_ingest,
     difficulty.difficulty_report,
     difficulty.difficulty_report_csv,
@@ -160,5 +178,5 @@ BATCH_JOBS: tuple[Command, ...] = (
     families.cluster_recipes,
 )
 COMMANDS = {
-    command.__name__: command for command in (*APPLICATION_COMMANDS, *CATALOG_COMMANDS, *STREAMING_JOBS, *BATCH_JOBS)
+    command.__name__: command for command in (*APPLICATION_COMMANDS, *TABLE_COMMANDS, *STREAMING_JOBS, *BATCH_JOBS)
 }

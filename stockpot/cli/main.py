@@ -75,6 +75,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command, defaults: Ma
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_converter(option.annotation),
+            nargs="+" if typing.get_origin(option.annotation) is Sequence else None,
             required=required,
             default=default,
             help=None if required or default is None else "default: %(default)s",
@@ -84,6 +85,6 @@ def _add_options(parser: argparse.ArgumentParser, command: Command, defaults: Ma
 
 
 def _converter(annotation: type) -> Callable[[str], object]:
-    """Give the function that reads an option of a type such as ``int`` or ``date | None``."""
+    """Give the function that reads an option of a type such as ``int``, ``date | None`` or ``Sequence[date]``."""
     plain_type = (typing.get_args(annotation) or (annotation,))[0]
     return {date: date.fromisoformat, DataFrame: str}.get(plain_type, plain_type)

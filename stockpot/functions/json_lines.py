@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from contextlib import suppress
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from stockpot.functions.expressions import quoted
 from stockpot.schema import JSON_KEYS, ddl
 
 UNREADABLE = "unreadable_text"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 FEED_SCHEMA = dict.fromkeys(JSON_KEYS.values(), "string")
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,24 +26,41 @@ _NEXT_KEY = re.compile(_SPACE + "," + _KEY)
 
 
 def is_blank(line: str) -> Column:
-    """Tell whether a line is empty or holds only spaces and tabs."""
-    return F.expr(rf"{quoted(line)} RLIKE r'\A[ \t]*+\z'")
+    """Tell whether a line is empty or holds only spaces and tabs, after any byte-order mark."""
+    return F.expr(rf"{quoted(line)} RLIKE r'\A{BYTE_ORDER_MARK}*+[ \t]*+\z'")
 
 
-def recipe_object(line: str) -> Column:
-    """Parse a line with the fixed schema of nine strings, into a struct.
+def without_mark(line: str) -> Column:
+    """Take any byte-order mark off a line. File readers do so only for the first line of a file."""
+    return F.expr(f"trim(LEADING '{BYTE_ORDER_MARK}' FROM {quoted(line)})")
+
+
+def recipe_object(line: str, added_keys: Sequence[str] = ()) -> Column:
+    """Parse a line with the fixed schema of nine strings, and one for each added key, into a struct.
 
     Values that are not strings are kept as JSON text. If the line is not a JSON object, its text
     is in the extra field ``UNREADABLE``; a line of white space alone gives null.
     """
     options = {**_STANDARD_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE}
-    return F.from_json(line, ddl({**FEED_SCHEMA, UNREADABLE: "string"}), options)
+    return F.from_json(line, ddl(FEED_SCHEMA | dict.fromkeys([*added_keys, UNREADABLE], "string")), options)
+
+
+def as_sent_sql(value: str, key: str, line: str) -> str:
+    """Write the SQL that gives a number's text as it stands in the line, and any other parsed ``value`` unchanged.
+
+    The parser turns a number with a fraction or exponent into a double, so 1e3 into 1000.0 and 1e400 into "Infinity".
+    """
+    is_double = rf"""octet_length({value}) < 26 AND {value} RLIKE r'\A(?:-?\d++\.[\dE-]++|"-?Infinity")\z'"""
+    numbers = rf"""regexp_extract_all({quoted(line)}, r'"{key}"{_SPACE}:{_SPACE}(-?\d[\d.eE+-]*+)', 1)"""
+    alike = f"""filter({numbers}, number -> try_cast(number AS DOUBLE) = try_cast(btrim({value}, '"') AS DOUBLE))"""
+    return f"IF({is_double}, coalesce(try_element_at({alike}, -1), {value}), {value})"
 
 
 def line_shape(line: str) -> Column:
     """Empty every string of a line but its keys. Lines of one shape have the same keys, types and syntax errors."""
     string = f'("){_STRING_BODY}(")'
-    return F.regexp_replace(line, f'("{_STRING_BODY}"{_SPACE}:{_SPACE})(?:{string})?|{string}', "$1$2$3$4$5")
+    member = f'("{_STRING_BODY}"{_SPACE}:{_SPACE})(?:{string})?'
+    return F.regexp_replace(without_mark(line), f"{member}|{string}", "$1$2$3$4$5")
 
 
 def top_members(line: str) -> Column:

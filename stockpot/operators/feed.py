@@ -1,43 +1,69 @@
 """From the text lines of the JSON feed to raw records, and on to validated and corrupted ones."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.functions.expressions import once
-from stockpot.functions.json_lines import UNREADABLE, is_blank, recipe_object
+from stockpot.functions.json_lines import UNREADABLE, as_sent_sql, is_blank, recipe_object, without_mark
 from stockpot.operators.preprocess import process_fields
-from stockpot.schema import JSON_KEYS, RECIPE_FIELDS, TIME_FIELDS
+from stockpot.schema import CORRUPTED_RECORD, JSON_KEYS, RECIPE_FIELDS, TIME_FIELDS
+
+_WORKING_COLUMNS = ("raw_line", "object", "status", "has_content", "load", UNREADABLE)
+
+
+def check_added_keys(keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless each JSON key can be the name of a column beside those of a feed record."""
+    taken = {name.lower() for name in (*CORRUPTED_RECORD, *JSON_KEYS.values(), *_WORKING_COLUMNS)}
+    for key in keys:
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", key) or key.lower() in taken:
+            raise ValueError(f"the key {key!r} is no plain name, or its name is taken")
+        taken.add(key.lower())
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, added_keys: Sequence[str] = ()) -> DataFrame:
     """Add to each ``raw_line`` its ``status`` (blank, parsed or malformed) and the nine raw fields.
 
-    Lines that are not parsed have nine nulls. No line fails the job.
+    Each added JSON key gives one more field, of its own name. Lines that are not parsed have nulls.
+    A byte-order mark is no part of a line. No line fails the job.
     """
-    objects = lines.withColumn("object", once(recipe_object("raw_line")))
+    unmarked = lines.withColumn("raw_line", without_mark("raw_line"))
+    objects = unmarked.withColumn("object", once(recipe_object("raw_line", added_keys)))
     status = (
         F.when(F.expr(f"object IS NOT NULL AND object.{UNREADABLE} IS NULL"), "parsed")
         .when(is_blank("raw_line"), "blank")
         .otherwise("malformed")
     )
     fields = {
-        field: F.expr(f"IF(object.{UNREADABLE} IS NULL, object.{key}, NULL)") for field, key in JSON_KEYS.items()
+        field: F.expr(f"IF(object.{UNREADABLE} IS NULL, {as_sent_sql(f'object.`{key}`', key, 'raw_line')}, NULL)")
+        for field, key in [*JSON_KEYS.items(), *zip(added_keys, added_keys)]
     }
     return objects.withColumns({"status": status, **fields}).drop("object")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, added_keys: Sequence[str] = ()) -> DataFrame:
     """Process each non-blank line, and give the ``reason`` why it is corrupted; null if it is sound.
 
     A line is "malformed" if it is no JSON object; ``corrupt_record`` then keeps its text. It is
-    "empty" if no field has content. Durations are judged as sent, since processing turns a missing
-    one into 0 minutes.
+    "empty" if none of the nine fields has content. Added keys have no say in that, and are not cleaned.
     """
-    no_times = " AND ".join(f"coalesce({field}, '') = ''" for field in TIME_FIELDS)
-    no_content = " AND ".join(f"{field} IS NULL" for field in RECIPE_FIELDS if field not in TIME_FIELDS)
-    raw = parse_lines(lines.where(~is_blank("raw_line"))).withColumn("no_times", F.expr(no_times))
+    records = with_content_flag(parse_lines(lines.where(~is_blank("raw_line")), added_keys))
     finding = {
-        "reason": F.expr(f"CASE WHEN status = 'malformed' THEN status WHEN no_times AND {no_content} THEN 'empty' END"),
+        "reason": F.expr("CASE WHEN status = 'malformed' THEN status WHEN NOT has_content THEN 'empty' END"),
         "corrupt_record": F.expr("IF(status = 'malformed', raw_line, NULL)"),
+        **{key: F.nullif(F.col(key), F.lit("")) for key in added_keys},
     }
-    return process_fields(raw).withColumns(finding).drop("raw_line", "status", "no_times")
+    return records.withColumns(finding).drop("raw_line", "status", "has_content")
+
+
+def with_content_flag(raw: DataFrame) -> DataFrame:
+    """Process raw records, and tell whether any field ``has_content``.
+
+    Durations are judged as sent, since processing turns a missing one into 0 minutes.
+    """
+    has_times = " OR ".join(f"coalesce({field}, '') != ''" for field in TIME_FIELDS)
+    has_others = " OR ".join(f"{field} IS NOT NULL" for field in RECIPE_FIELDS if field not in TIME_FIELDS)
+    records = process_fields(raw.withColumn("has_content", F.expr(has_times)))
+    return records.withColumn("has_content", F.expr(f"has_content OR {has_others}"))

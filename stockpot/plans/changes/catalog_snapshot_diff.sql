@@ -2,7 +2,7 @@
 WITH snapshots AS (
     SELECT *, row(cook_time, date_published, description, image, ingredients, name, prep_time, recipe_yield) AS content
     FROM versions
-    JOIN (VALUES ('old', DATE '2019-11-11'), ('new', DATE '2019-11-21')) AS days(side, day) ON arrived_at < day
+    JOIN (VALUES ('old', $old_day), ('new', $new_day)) AS days(side, day) ON arrived_at < day
     QUALIFY version_no = max(version_no) OVER (PARTITION BY side, url)
 )
 SELECT

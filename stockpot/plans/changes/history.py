@@ -57,9 +57,7 @@ def recipe_time_history(spark: SparkSession, data_dir: str, table_path: str | No
     return spark.read.schema(history.schema).parquet(table_path)
 
 
-def catalog_snapshot_diff(
-    spark: SparkSession, data_dir: str, old_day: date = date(2019, 11, 11), new_day: date = date(2019, 11, 21)
-) -> DataFrame:
+def catalog_snapshot_diff(spark: SparkSession, data_dir: str, old_day: date, new_day: date) -> DataFrame:
     """List the recipes added or changed between the starts of two days, by the events that had arrived then.
 
     One aggregate finds both snapshots, and versions are compared by a fingerprint of their content.

@@ -1,26 +1,38 @@
 """The application: ingest the new files, then publish the difficulty report, all under one root folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.logs import log, stage
 from stockpot.operators.difficulty import DEFAULT_KEYWORD
-from stockpot.plans.ingest.backfill import backfill
+from stockpot.operators.feed import check_added_keys
+from stockpot.plans.ingest.backfill import backfill, day_folders
 from stockpot.plans.ingest.compaction import TARGET_FILE_BYTES, compact
 from stockpot.plans.ingest.reconciliation import reconcile
+from stockpot.plans.ingest.salvage import reingest_salvaged
 from stockpot.plans.reports.difficulty import publish_difficulty_report
 from stockpot.sources.feed import FeedZones, read_lines
+from stockpot.sources.files import Folder
 from stockpot.sources.streams import BatchLimit
-from stockpot.streaming.ingest import has_unfinished_batch, ingest_feed
+from stockpot.streaming.ingest import has_taken_files, has_unfinished_batch, ingest_feed
 
 
 class TooManyCorruptedLines(RuntimeError):
     """So much of a day's input is corrupted that no report should be published from it."""
 
 
+class MixedFilling(RuntimeError):
+    """A root that is filled by the ingest was to be backfilled, or the other way round."""
+
+
 class Application:
-    """The folders below one root: JSON files land in ``input``, and everything else is in ``output``."""
+    """The folders below one root: JSON files land in ``input``, and everything else is in ``output``.
+
+    A root is filled either by the ingest or by backfills. The one files a line under the day of its run
+    and the other under the day of its folder, so together they would lose some lines and double others.
+    """
 
     def __init__(self, spark: SparkSession, root: str, limit: BatchLimit = BatchLimit()):
         self.spark = spark
@@ -29,9 +41,12 @@ class Application:
         self.checkpoint = f"{root}/output/checkpoint"
         self.zones = FeedZones(spark, f"{root}/output/validated", f"{root}/output/corrupted")
         self.report_path = f"{root}/output/difficulty_report"
+        self._backfilled = Folder(spark, f"{root}/output/filled_by_backfill")
 
     def ingest(self, run_date: date | None = None) -> None:
         """Sort the lines of the files that landed since the last run into the two zones."""
+        if self._backfilled.exists():
+            raise MixedFilling("this root is filled by backfills, whose files the ingest would take again")
         ingest_feed(self.spark, self.input_folder, self.checkpoint, self.zones, run_date, self.limit)
 
     def check(self, day: date, max_corrupted_percent: float) -> None:
@@ -53,9 +68,23 @@ class Application:
 
     def backfill(self, first_day: date, last_day: date) -> list[date]:
         """Rebuild a range of days in both zones from ``input/YYYY/MM/DD``, and list the days that were there."""
-        self._require_finished_ingest()
+        if has_taken_files(self.spark, self.checkpoint):
+            raise MixedFilling("this root is filled by the ingest; backfill into a new root")
+        if day_folders(self.spark, self.input_folder, first_day, last_day):
+            self._backfilled.create()
         return backfill(self.spark, self.input_folder, self.zones, first_day, last_day)
 
+    def salvage(self, run_date: date | None = None) -> int:
+        """Add what is intact in the malformed lines to the validated zone, unless it is there, and count it."""
+        self._require_finished_ingest()
+        return reingest_salvaged(self.zones, run_date)
+
+    def widen(self, keys: Sequence[str]) -> None:
+        """Store further top-level JSON keys from now on, as text columns that are null in all earlier records."""
+        check_added_keys(list(dict.fromkeys([*self.zones.validated.added_columns(), *keys])))
+        for key in keys:
+            self.zones.validated.add_column(key)
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Rewrite the validated zone's small files into large ones, and summarize its days."""
         self._require_finished_ingest()

@@ -27,8 +27,6 @@ def store_archive(spark: SparkSession, data_dir: str, zone_path: str | None = No
     return zone
 
 
-def read_execution_day(
-    spark: SparkSession, data_dir: str, day: date = date(2019, 10, 14), zone_path: str | None = None
-) -> DataFrame:
+def read_execution_day(spark: SparkSession, data_dir: str, day: date, zone_path: str | None = None) -> DataFrame:
     """Store the archive in a zone and pick one execution day out of it, touching only that day's files."""
     return store_archive(spark, data_dir, zone_path).read([day])

@@ -11,19 +11,25 @@ from stockpot.sources.feed import FeedZones, read_lines
 from stockpot.sources.files import Folder
 
 
+def day_folders(spark: SparkSession, input_folder: str, first_day: date, last_day: date) -> dict[date, Folder]:
+    """Find the folders ``YYYY/MM/DD`` that exist for a range of days."""
+    requested = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
+    folders = {day: Folder(spark, input_folder) / day.isoformat().replace("-", "/") for day in requested}
+    return {day: folder for day, folder in folders.items() if folder.exists()}
+
+
 def backfill(spark: SparkSession, input_folder: str, zones: FeedZones, first_day: date, last_day: date) -> list[date]:
     """Replace the days from ``first_day`` to ``last_day`` in both zones by the lines in ``YYYY/MM/DD``.
 
     Only the folders of those days are read, all in one job. A day without a folder is left as it
     is, like every day outside the range. Returns the days that were replaced.
     """
-    requested = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    folders = {day: Folder(spark, input_folder) / day.isoformat().replace("-", "/") for day in requested}
-    days = [day for day, folder in folders.items() if folder.exists()]
+    folders = day_folders(spark, input_folder, first_day, last_day)
+    days = list(folders)
     with stage(f"backfill of {len(days)} days from {first_day} to {last_day}"):
         if days:
             lines = read_lines(spark, [folders[day].path for day in days])
             day_folder = "left(substring_index(source_file, '/', -4), 10)"
             dated = lines.withColumn("execution_date", F.expr(f"date(replace({day_folder}, '/', '-'))"))
-            zones.replace_days(classify_lines(dated), days)
+            zones.replace_days(classify_lines(dated, zones.validated.added_columns()), days)
     return days

@@ -21,6 +21,7 @@ def compact(zone: Zone, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     Returns each day's records, distinct urls and minutes as read back, and its files before and after.
     """
     with stage("compaction"):
+        zone.finish_swaps()
         # One row per execution date.
         before = zone.file_counts().collect()
         wanted = {day.execution_date: max(1, round(day.n_bytes / target_bytes)) for day in before}

@@ -3,4 +3,4 @@ SELECT
     record_id, cook_time, date_published, description, image, ingredients, name, prep_time, recipe_yield, url,
     total_cook_time, arrival_date AS execution_date
 FROM archive
-WHERE arrival_date = DATE '2019-10-14'
+WHERE arrival_date = $day

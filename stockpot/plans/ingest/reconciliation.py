@@ -16,22 +16,24 @@ def reconcile(lines: DataFrame, zones: FeedZones, per_day: bool = True) -> DataF
     """Compare the input's ``raw_line`` rows with what the zones have stored, per ``execution_date`` or in total.
 
     The figures are ``balanced`` if the lines are the blank, validated and corrupted lines together.
+    Salvaged records don't count, as their lines are among the corrupted ones.
     Zones whose files have the wrong columns or types raise an error.
     """
     zones.validated.check_schema()
     zones.corrupted.check_schema()
     keys = ["execution_date"] if per_day else []
     received = lines.select(*keys, is_blank("raw_line").alias("is_blank"))
-    validated = zones.validated.read().selectExpr(*keys, "true AS is_validated", "total_cook_time")
-    stored = validated.union(zones.corrupted.read().selectExpr(*keys, "false", "0D"))
+    validated = zones.validated.read().selectExpr(*keys, "1 AS validated", "0 AS corrupted", "total_cook_time")
+    salvaged = zones.salvaged.read().selectExpr(*keys, "-1", "0", "-total_cook_time")
+    stored = validated.union(salvaged).union(zones.corrupted.read().selectExpr(*keys, "0", "1", "0D"))
     figures = (
         received.unionByName(stored, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.expr("count(is_blank) AS n_lines"),
             F.expr("count_if(is_blank) AS n_blank"),
-            F.expr("count_if(is_validated) AS n_validated"),
-            F.expr("count_if(NOT is_validated) AS n_corrupted"),
+            F.expr("zeroifnull(sum(validated)) AS n_validated"),
+            F.expr("zeroifnull(sum(corrupted)) AS n_corrupted"),
             F.zeroifnull(sum_minutes()).alias("validated_minutes"),
         )
     )

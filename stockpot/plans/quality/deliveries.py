@@ -8,6 +8,7 @@ from stockpot.operators.feed import classify_lines
 from stockpot.operators.preprocess import with_difficulty
 from stockpot.sources.tables import read_table
 
+DAY_CHECKS = ("lost_times", "unusual_volume")
 # Why a line was quarantined: the first condition that holds names the cause.
 CAUSES = {
     "no_content": "reason = 'empty'",
@@ -27,15 +28,21 @@ def arrival_day_checks(
     weekday by more than ``volume_factor``; "times_lost" if its share of records without a time is more
     than ``zero_time_points`` above that of the median day; and null for an ordinary day.
     """
-    records = with_difficulty(read_table(spark, data_dir, "recipe_archive"))
+    days = judge_days(read_table(spark, data_dir, "recipe_archive"), volume_factor, zero_time_points)
+    finding = """CASE WHEN n_records = 0 THEN 'no_arrivals'
+                      WHEN unusual_volume THEN IF(n_records < usual_records, 'low_volume', 'high_volume')
+                      WHEN lost_times THEN 'times_lost' END"""
+    return days.withColumn("finding", F.expr(finding)).drop(*DAY_CHECKS)
+
+
+def judge_days(archive: DataFrame, volume_factor: float = 2.0, zero_time_points: float = 20.0) -> DataFrame:
+    """Give each calendar day's figures beside the usual ones, and whether it fails each of the ``DAY_CHECKS``."""
+    records = with_difficulty(archive)
     days = records.groupBy("arrival_date").agg(
         F.expr("count(1) AS n"), F.expr("count_if(total_cook_time = 0) AS n_zero")
     )
     gap_end = "coalesce(lead(arrival_date) OVER (ORDER BY arrival_date) - 1, arrival_date)"
-    finding = f"""CASE WHEN n_records = 0 THEN 'no_arrivals'
-                       WHEN n_records * {volume_factor}D < usual_records THEN 'low_volume'
-                       WHEN n_records > usual_records * {volume_factor}D THEN 'high_volume'
-                       WHEN zero_pct > usual_zero_pct + {zero_time_points}D THEN 'times_lost' END"""
+    unusual_volume = f"greatest(n_records, usual_records) > least(n_records, usual_records) * {volume_factor}D"
     # The windows run over one row per day.
     return (
         days.withColumn("gap_end", F.expr(gap_end))
@@ -49,7 +56,8 @@ def arrival_day_checks(
             "zero_pct",
             "median(zero_pct) OVER () AS usual_zero_pct",
         )
-        .withColumn("finding", F.expr(finding))
+        .withColumn("lost_times", F.expr(f"zero_pct > usual_zero_pct + {zero_time_points}D"))
+        .withColumn("unusual_volume", F.expr(unusual_volume))
     )
 
 

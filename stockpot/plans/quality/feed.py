@@ -37,7 +37,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_broken_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the recipe fields that are complete in lines that start as an object and then break."""
-    lines = parse_lines(read_table(spark, data_dir, "feed_lines").where(r"raw_line RLIKE r'\A[ \t]*\{'"))
+    lines = parse_lines(read_table(spark, data_dir, "feed_lines"))
     broken = lines.where("status = 'malformed'")
     return broken.select("line_id", F.explode(intact_fields("raw_line")).alias("json_key", "raw_value"))
 

@@ -12,8 +12,8 @@ from stockpot.schema import RECIPE_FIELDS, TEXT_FIELDS, TIME_FIELDS, VALIDATED_R
 from stockpot.sources.tables import read_table
 
 
-def preprocess_recipes(spark: SparkSession, data_dir: str, run_date: date | None = date(2019, 12, 1)) -> DataFrame:
-    """Turn every archive record into the processed form, stamped with the run date (``None`` for today)."""
+def preprocess_recipes(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """Turn every archive record into the processed form, stamped with the run date, by default today."""
     return preprocess(read_table(spark, data_dir, "recipe_archive"), run_date).select("record_id", *VALIDATED_RECORD)
 
 

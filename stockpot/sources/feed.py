@@ -34,11 +34,13 @@ class FeedZones:
     """The validated and the corrupted zone.
 
     They take classified lines that have a ``source_file``, and compute each only once for both zones.
+    ``salvaged`` has a copy of the validated records that stem from corrupted lines, and so from no line of their own.
     """
 
     def __init__(self, spark: SparkSession, validated_path: str, corrupted_path: str):
         self.validated = Zone(spark, validated_path, VALIDATED_RECORD)
         self.corrupted = Zone(spark, corrupted_path, CORRUPTED_RECORD)
+        self.salvaged = Zone(spark, f"{corrupted_path}/_repairs/salvaged", VALIDATED_RECORD)
 
     def write_day(self, records: DataFrame, day: date, load: str) -> None:
         """Add records under one day, in place of what an earlier attempt at the load wrote."""
@@ -58,3 +60,4 @@ class FeedZones:
         with cached(records):
             self.validated.replace_days(records.where(_IS_VALIDATED), days)
             self.corrupted.replace_days(gather_by_day(records.where(_IS_CORRUPTED)), days)
+        self.salvaged.remove_days(days)

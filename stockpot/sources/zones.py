@@ -2,12 +2,13 @@
 
 A zone is laid out as ``execution_date=<day>/load=<name>/part-*.parquet`` and can be read by any
 Parquet reader. A load is what one batch wrote. Writing it again replaces it, which is what makes
-a replayed batch harmless. A zone has one writer at a time.
+a replayed batch harmless. A zone has one writer at a time, and reading it changes nothing.
 """
 
 import uuid
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,59 +26,79 @@ class SchemaMismatch(ValueError):
 
 
 class Zone:
-    """One zone folder. ``schema`` lists its columns, ``execution_date`` among them."""
+    """One zone folder. ``schema`` lists the columns that it starts with, ``execution_date`` last."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema = VALIDATED_RECORD):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self._base_schema = schema
+        self._additions = self.folder / "_added_columns"
         self._staged = self.folder / "_staged"
         self._replaced = self.folder / "_replaced"
 
+    @property
+    def schema(self) -> Schema:
+        """The zone's columns, with those that were added since it started."""
+        *fields, day = self._base_schema.items()
+        return dict([*fields, *((name, "string") for name in self.added_columns()), day])
+
+    def added_columns(self) -> list[str]:
+        """List the text columns that ``add_column`` added, in order."""
+        return [entry.name.partition("-")[2] for entry in self._additions.children()]
+
+    def add_column(self, name: str) -> None:
+        """Add a text column, unless it was added before. No file is touched, so stored rows have null in it."""
+        added = self.added_columns()
+        if name not in added:
+            (self._additions / f"{len(added):04d}-{name}").create()
+
     def days(self) -> list[date]:
         """List the execution dates that have a partition."""
-        self._finish_swaps()
-        names = (child.name for child in self.folder.children())
-        return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names if name.startswith(_DAY_PREFIX)]
+        names = {folder.name for folder in self.folder.children() + self._half_swapped()}
+        return [_day(name) for name in sorted(names) if name.startswith(_DAY_PREFIX)]
 
     def read(self, days: Iterable[date] | None = None, except_load: str | None = None) -> DataFrame:
         """Read the whole zone, or only list and read the given days. What is absent gives no rows."""
-        self._finish_swaps()
-        folders = [self.folder] if days is None else [self.folder / _partition(day) for day in set(days)]
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl({**self.schema, LOAD: "string"})).option("basePath", self.folder.path)
-        rows = reader.parquet(*paths)
-        return (rows.where(F.col(LOAD) != except_load) if except_load else rows).select(*self.schema)
+        schema, wanted = self.schema, None if days is None else set(map(_partition, days))
+        live = [self.folder] if wanted is None else [self.folder / partition for partition in wanted]
+        sources = [(self.folder, [folder.path for folder in live if folder.exists()])]
+        sources += [(day.parent, [day.path]) for day in self._half_swapped() if wanted is None or day.name in wanted]
+        reader = self.spark.read.schema(ddl({**schema, LOAD: "string"}))
+        scans = [reader.option("basePath", base.path).parquet(*paths) for base, paths in sources if paths]
+        if not scans:
+            return empty_table(self.spark, schema)
+        rows = reduce(DataFrame.unionByName, scans)
+        return (rows.where(F.col(LOAD) != except_load) if except_load else rows).select(*schema)
 
     def file_counts(self) -> DataFrame:
-        """Give ``n_files`` and ``n_bytes`` of each execution date's data files, reading no column."""
+        """Give ``n_files`` and ``n_bytes`` of each execution date's data files from a listing, so empty ones count."""
         if not self.folder.exists():
             return empty_table(self.spark, {"execution_date": "date", "n_files": "bigint", "n_bytes": "bigint"})
-        first_rows = self.read().where("_metadata.row_index = 0").select("execution_date", "_metadata.file_size")
-        return first_rows.groupBy("execution_date").agg(
-            F.expr("count(1) AS n_files"), F.expr("sum(file_size) AS n_bytes")
-        )
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        day = F.regexp_extract("path", f"/{_DAY_PREFIX}([^/]+)/[^/]+/[^/]+$", 1).cast("date").alias("execution_date")
+        sizes = F.expr("count(1) AS n_files"), F.expr("sum(length) AS n_bytes")
+        return reader.load(self.folder.path).groupBy(day).agg(*sizes)
 
     def write_load(self, rows: DataFrame, load: str) -> None:
         """Add rows as a named load, in place of what an earlier attempt at that load wrote."""
+        self.finish_swaps()
         writer = self._writer(rows, load).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
     def write_day(self, rows: DataFrame, day: date, load: str) -> None:
         """Do the same for rows that all go under one day. They are written straight to their folder, unsorted."""
-        stored = rows.select([column for column in self.schema if column != "execution_date"])
+        self.finish_swaps()
+        stored = self._with_added(rows).select([column for column in self.schema if column != "execution_date"])
         stored.write.mode("overwrite").parquet((self.folder / _partition(day) / f"{LOAD}={load}").path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``rows`` the whole content of the given days; ``rows`` may be read from those days.
 
         The new files are complete before the first day is swapped, and each swap is two renames.
-        If a stop falls between them, the next use of the zone does the second. Nothing is deleted:
+        If a stop falls between them, readers take the new files and the next writer moves them. Nothing is deleted:
         the former files stay in ``_replaced``, where readers don't see them, and can be put back.
         """
-        self._finish_swaps()
+        self.finish_swaps()
         load = f"rewrite-{uuid.uuid4().hex}"
         self._writer(rows, load).parquet((self._staged / load).path)
         for partition in map(_partition, sorted(set(days))):
@@ -87,26 +108,46 @@ class Zone:
             self._move_in(load, partition)
         (self._staged / load).move_to(self._replaced / load / "_finished")
 
+    def remove_days(self, days: Iterable[date]) -> None:
+        """Take days out of the zone. Their files stay in ``_replaced``."""
+        if present := set(days) & set(self.days()):
+            self.replace_days(empty_table(self.spark, self.schema), present)
+
+    def finish_swaps(self) -> None:
+        """Do the second rename of any swap that was stopped. Only the zone's writer may."""
+        for day in self._half_swapped():
+            self._move_in(day.parent.name, day.name)
+
     def check_schema(self) -> None:
         """Raise ``SchemaMismatch`` unless the stored files have the zone's columns and types."""
         if not self.days():
             return
         stored = dict(self.spark.read.option("mergeSchema", True).parquet(self.folder.path).drop(LOAD).dtypes)
-        if stored != self.schema:
+        if not self._base_schema.items() <= stored.items() <= self.schema.items():
             raise SchemaMismatch(f"{self.folder.path} holds ({ddl(stored)}), not ({ddl(self.schema)})")
 
     def _writer(self, rows: DataFrame, load: str):
-        return rows.select(*self.schema, F.lit(load).alias(LOAD)).write.partitionBy("execution_date", LOAD)
+        stored = self._with_added(rows).select(*self.schema, F.lit(load).alias(LOAD))
+        return stored.write.partitionBy("execution_date", LOAD)
+
+    def _with_added(self, rows: DataFrame) -> DataFrame:
+        """Let a writer that doesn't know the added columns leave them null."""
+        unknown = (name for name in self.added_columns() if name not in rows.columns)
+        return rows.select("*", *(F.lit(None).cast("string").alias(name) for name in unknown))
 
     def _move_in(self, load: str, partition: str) -> None:
         files = f"{partition}/{LOAD}={load}"
         if (self._staged / load / files).exists():
             (self._staged / load / files).move_to(self.folder / files)
 
-    def _finish_swaps(self) -> None:
-        for rewrite in self._staged.children():
-            for day in (self._replaced / rewrite.name).children():
-                self._move_in(rewrite.name, day.name)
+    def _half_swapped(self) -> list[Folder]:
+        """Find the staged days whose former files are moved out, and whose new files are not yet moved in."""
+        return [
+            rewrite / day.name
+            for rewrite in self._staged.children()
+            for day in (self._replaced / rewrite.name).children()
+            if (rewrite / day.name / f"{LOAD}={rewrite.name}").exists()
+        ]
 
 
 def gather_by_day(rows: DataFrame) -> DataFrame:
@@ -119,3 +160,7 @@ def gather_by_day(rows: DataFrame) -> DataFrame:
 
 def _partition(day: date) -> str:
     return _DAY_PREFIX + day.isoformat()
+
+
+def _day(partition: str) -> date:
+    return date.fromisoformat(partition.removeprefix(_DAY_PREFIX))

@@ -10,7 +10,8 @@ import html.entities
 import inspect
 import re
 from collections.abc import Callable, Iterable
-from functools import cache
+from datetime import date
+from functools import cache, partial
 from pathlib import Path
 from string import Template
 
@@ -30,9 +31,17 @@ _RELATIONS = {
 
 
 def statement_for(job: Callable) -> str | None:
-    """Give the complete statement of a job's result, or None if the job has none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return with_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+    """Give the complete statement of a job's result, or None if the job has none.
+
+    Dates are parameters, written ``$name``. Pass the job as a ``partial`` to give them other values than its defaults.
+    """
+    function = job.func if isinstance(job, partial) else job
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
+    if not path.exists():
+        return None
+    template, parameters = Template(path.read_text(encoding="utf-8")), inspect.signature(job).parameters
+    dates = {name: _date_literal(parameters[name].default) for name in template.get_identifiers()}
+    return with_relations(template.safe_substitute(dates))
 
 
 def with_relations(query: str) -> str:
@@ -58,5 +67,11 @@ def _entity_tables() -> dict[str, str]:
     }
 
 
+def _date_literal(value: date | Iterable[date] | None) -> str:
+    if value is None:
+        return "NULL"
+    return f"DATE '{value}'" if isinstance(value, date) else f"[{', '.join(map(_date_literal, value))}]::DATE[]"
+
+
 def _text_list(texts: Iterable[str]) -> str:
     return "string_split('{}', 'ZZ ')".format("ZZ ".join(texts).replace("'", "''"))

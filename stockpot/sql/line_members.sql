@@ -1,7 +1,7 @@
 -- The top-level members of the feed lines that are standard JSON objects. An empty object has a null key.
 WITH objects AS MATERIALIZED (
     SELECT *
-    FROM feed_lines
+    FROM (SELECT * REPLACE (ltrim(raw_line, chr(65279)) AS raw_line) FROM feed_lines)
     WHERE regexp_matches(raw_line, '^\s*\{')
         AND json_valid(raw_line)
         AND NOT regexp_matches(regexp_replace(raw_line, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')

@@ -21,5 +21,5 @@ SELECT
         WHEN regexp_full_match(raw_line, '[ \t]*') THEN 'blank'
         ELSE 'malformed'
     END AS status
-FROM feed_lines
+FROM (SELECT * REPLACE (ltrim(raw_line, chr(65279)) AS raw_line) FROM feed_lines)
 LEFT JOIN objects USING (line_id)

@@ -35,7 +35,13 @@ def ingest_feed(
         log.info("ingest: batch %d is load %s of %s", batch_id, load, execution_date)
         zones.write_day(records, execution_date, load)
 
-    run_available(classify_lines(stream_lines(spark, input_folder, limit)), "ingest", checkpoint, write_batch)
+    classified = classify_lines(stream_lines(spark, input_folder, limit), zones.validated.added_columns())
+    run_available(classified, "ingest", checkpoint, write_batch)
+
+
+def has_taken_files(spark: SparkSession, checkpoint: str) -> bool:
+    """Tell whether the ingest has begun any batch."""
+    return (Folder(spark, checkpoint) / _CLAIMS).exists()
 
 
 def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:

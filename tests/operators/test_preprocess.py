@@ -3,10 +3,11 @@
 from datetime import date
 
 from stockpot.operators.difficulty import ingredient_report
-from stockpot.operators.feed import classify_lines
+from stockpot.operators.feed import classify_lines, parse_lines
 from stockpot.operators.preprocess import preprocess
+from stockpot.plans.records.cleaning import preprocess_recipes
 from stockpot.schema import VALIDATED_RECORD
-from tests.support import assert_same_rows, feed_line, frame, record, rows_of
+from tests.support import assert_same_rows, feed_line, frame, record, rows_of, write_tables
 
 RUN_DATE = date(2020, 1, 2)
 
@@ -36,6 +37,40 @@ def test_the_run_date_defaults_to_today(spark):
     assert processed.where("execution_date = current_date()").count() == 1
 
 
+def test_the_job_processes_a_whole_table_under_the_current_day(spark, tmp_path):
+    soup = {"name": "Pea Soup", "cook_time": "PT40M", "prep_time": "PT5M", "date_published": "2008-01-31"}
+    archive = [
+        record(1, **soup),
+        record(2, **soup),
+        record(3, name="Cured Ham", cook_time="PT170H", prep_time="PT10H", date_published="2008-02-30"),
+        record(4, name="Tea", cook_time="", prep_time="PT90S", date_published=" 2009-3-4"),
+        record(5, name="Mac &amp; Cheese", cook_time="PT", prep_time="soon", date_published=""),
+        record(6, name="", cook_time="P1DT2H"),
+        record(7),
+    ]
+    processed = preprocess_recipes(spark, write_tables(tmp_path, recipe_archive=archive))
+    assert {field.name for field in processed.schema if field.nullable} >= {"name", "date_published", "url"}
+    assert not processed.schema["execution_date"].nullable
+    today = processed.where("execution_date = current_date()")
+    expected = [
+        *((n, "pea soup", 40, 5, 45, date(2008, 1, 31)) for n in (1, 2)),
+        (3, "cured ham", 10_200, 600, 10_800, None),
+        (4, "tea", 0, 1.5, 1.5, date(2009, 3, 4)),
+        (5, "mac & cheese", 0, 0, 0, None),
+        (6, None, 120, 0, 120, None),
+        (7, None, 0, 0, 0, None),
+    ]
+    columns = ["record_id", "name", "cook_time", "prep_time", "total_cook_time", "date_published"]
+    assert_same_rows(today.select(columns), expected)
+
+
+def test_a_number_in_place_of_a_string_keeps_its_text(spark):
+    numbers = ["3", "1e3", "1e400", "-1E-400", "4.50", "0.12345678901234567890123", "12345678901234567890123"]
+    texts = [f'{{"name": 7.0, "name" : {number}, "image": {{"name": 8.5}}, "url": "1.0"}}' for number in numbers]
+    parsed = parse_lines(frame(spark, "feed_lines", [feed_line(1, text) for text in texts]))
+    assert_same_rows(parsed.select("name", "url"), [(number, "1.0") for number in numbers])
+
+
 def test_the_report_averages_timed_recipes_with_the_keyword_highest_first(spark):
     recipes = [
         ("PT10M", "Beef"),

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from stockpot.plans.ingest.application import Application, TooManyCorruptedLines, run_application
+from stockpot.plans.ingest.application import Application, MixedFilling, TooManyCorruptedLines, run_application
 from stockpot.plans.ingest.reconciliation import reconcile
+from stockpot.schema import VALIDATED_RECORD, ddl
 from stockpot.sources.streams import BatchLimit
 from stockpot.sources.tables import local_table
 from tests.support import assert_same_rows, json_line, rows_of
@@ -128,3 +129,70 @@ def test_reconciliation_flags_lost_and_surplus_lines(spark, tmp_path):
         reconcile(lines, application.zones),
         [(MONDAY, 3, 1, 1, 1, 7, True), (TUESDAY, 1, 0, 0, 0, 0, False), (WEDNESDAY, 0, 0, 1, 0, 2, False)],
     )
+
+
+def test_a_backfill_after_nightly_ingests_is_refused_before_it_writes(spark, tmp_path):
+    application = Application(spark, str(tmp_path))
+    for folder, minutes, run_date in (("2019/11/04", 1, TUESDAY), ("2019/11/05", 2, WEDNESDAY)):
+        land(tmp_path, f"{folder}/a.json", beef(minutes))
+        application.ingest(run_date)
+    with pytest.raises(MixedFilling, match="filled by the ingest"):
+        application.backfill(TUESDAY, TUESDAY)
+    assert_zones(application, validated=[(1, TUESDAY), (2, WEDNESDAY)], corrupted=[])
+
+
+def test_a_run_after_a_backfill_is_refused_before_it_writes(spark, tmp_path):
+    land(tmp_path, "2019/11/04/a.json", beef(1))
+    Application(spark, str(tmp_path)).backfill(MONDAY, MONDAY)
+    with pytest.raises(MixedFilling, match="filled by backfills"):
+        run_application(spark, str(tmp_path), TUESDAY)
+    assert_zones(Application(spark, str(tmp_path)), validated=[(1, MONDAY)], corrupted=[])
+
+
+def test_a_byte_order_mark_means_the_same_on_any_line_of_a_file(spark, tmp_path):
+    for name, line in {"sound": beef(1), "broken": BROKEN, "blank": " "}.items():
+        land(tmp_path, f"{name}.json", f"\ufeff{line}", f"\ufeff{line}")
+    application = Application(spark, str(tmp_path))
+    application.ingest(MONDAY)
+    assert_zones(application, validated=[(1, MONDAY)] * 2, corrupted=[(BROKEN, MONDAY)] * 2)
+    assert_same_rows(application.reconcile(), [(6, 2, 2, 2, 2, True)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_intact_fields_are_salvaged_once_unless_the_line_came_whole(spark, tmp_path):
+    whole = json_line(name="Stew", image="", cook_time="PT1H", url="a")
+    matching = ['{"name": "STEW ", "cookTime": "PT60M", "url": "b', '{"image": "", "url": "a", "na']
+    without_content = [BROKEN, '{"name": " ", "cookTime": "",', 'off", "url": "u"}']
+    new = ['{"name": "Stew", "cookTime": "PT2H", "u', '{"name": "Pie", ', '{"name": "pie", "image": "", ']
+    land(tmp_path, "a.json", *matching, *without_content, *new, new[0], whole, whole)
+    application = Application(spark, str(tmp_path))
+    application.ingest(MONDAY)
+    assert [application.salvage(day) for day in (TUESDAY, TUESDAY, WEDNESDAY)] == [2, 0, 0]
+    assert_same_rows(
+        application.zones.validated.read().select("name", "total_cook_time", "execution_date"),
+        [("stew", 60, MONDAY), ("stew", 60, MONDAY), ("stew", 120, TUESDAY), ("pie", 0, TUESDAY)],
+    )
+    assert_same_rows(application.reconcile(), [(11, 0, 2, 9, 120, True)])
+
+
+def test_added_keys_are_stored_from_then_on_and_old_files_and_readers_stay(spark, tmp_path):
+    rated = '{"name": "Stew", "rating": 4.50, "origin": " Wales ", "Rating": 1}'
+    application = Application(spark, str(tmp_path))
+    land(tmp_path, "a.json", rated)
+    application.ingest(MONDAY)
+    old_files = set(application.zones.validated.read().inputFiles())
+    application.widen(["rating"])
+    application.widen(["origin", "rating"])
+    for refused in ("Rating", "cookTime", "name", "load", "a b"):
+        with pytest.raises(ValueError, match=refused):
+            application.widen([refused])
+
+    land(tmp_path, "b.json", rated, '{"name": "Pie", "origin": ""}', '{"rating": 5}')
+    later = Application(spark, str(tmp_path))
+    later.ingest(TUESDAY)
+    records = later.zones.validated.read()
+    expected = [("stew", None, None, MONDAY), ("stew", "4.50", " Wales ", TUESDAY), ("pie", None, None, TUESDAY)]
+    assert_same_rows(records.select("name", *records.columns[-3:]), expected)
+    assert old_files < set(records.inputFiles())
+    assert len(spark.read.schema(ddl(VALIDATED_RECORD)).parquet(later.zones.validated.folder.path).collect()) == 3
+    assert_same_rows(later.reconcile(), [(4, 0, 3, 1, 0, True)])

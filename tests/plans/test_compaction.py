@@ -1,3 +1,6 @@
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from stockpot.plans.ingest.archive_zone import ARCHIVE_RECORD, archive_records
@@ -31,3 +34,12 @@ def test_a_large_day_is_split_by_the_target_size(zone):
     day = zone.file_counts().first()
     summary = compact(zone, target_bytes=day.n_bytes // 2).where(f"execution_date = '{day.execution_date}'").first()
     assert (summary.files_before, summary.files_after) == (3, 2)
+
+
+def test_files_without_rows_are_counted_and_compacted_away(zone):
+    day = date(2020, 1, 1)
+    for load, n_rows in (("full", 1), ("empty", 0), ("also-empty", 0)):
+        zone.write_day(zone.read().limit(n_rows), day, load)
+    summary = compact(zone).where(f"execution_date = '{day}'").select("n_records", "files_before", "files_after")
+    assert rows_of(summary) == [(1, 3, 1)]
+    assert len(list(Path(zone.folder.path).glob(f"execution_date={day}/*/*.parquet"))) == 1

@@ -1,13 +1,23 @@
 """Every batch job against the plain SQL statement of its result."""
 
+from datetime import date
+from functools import partial
+
 import pytest
 
-from stockpot.cli.commands import BATCH_JOBS, COMMANDS
+from stockpot.cli.commands import BATCH_JOBS
 from stockpot.sql import statement_for
 from tests.support import assert_matches_statement, record, write_tables
 
-STATED = [job.__name__ for job in BATCH_JOBS if statement_for(job)]
-UNSTATED = [job.__name__ for job in BATCH_JOBS if job.__name__ not in STATED]
+DATES = {
+    "catalog_snapshot_diff": {"old_day": date(2019, 11, 11), "new_day": date(2019, 11, 21)},
+    "hold_and_release_days": {"accepted_days": [date(2019, 10, 14)]},
+    "preprocess_recipes": {"run_date": date(2019, 12, 1)},
+    "read_execution_day": {"day": date(2019, 10, 14)},
+}
+JOBS = {job.__name__: partial(job, **DATES.get(job.__name__, {})) for job in BATCH_JOBS}
+STATED = [name for name, job in JOBS.items() if statement_for(job)]
+UNSTATED = [name for name in JOBS if name not in STATED]
 WITH_SIZE_THRESHOLDS = [
     "cooking_time_outliers",
     "difficulty_transitions",
@@ -38,20 +48,20 @@ def long_list_tables(tmp_path_factory):
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("job", STATED)
 def test_job_matches_its_statement(spark, request, job, tables):
-    assert_matches_statement(spark, COMMANDS[job], request.getfixturevalue(tables))
+    assert_matches_statement(spark, JOBS[job], request.getfixturevalue(tables))
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", WITH_SIZE_THRESHOLDS)
 def test_paths_for_large_tables_give_the_same_result(spark, odd_tables, job):
-    assert_matches_statement(spark, COMMANDS[job], odd_tables)
+    assert_matches_statement(spark, JOBS[job], odd_tables)
 
 
 @pytest.mark.parametrize("job", WITH_INGREDIENT_LIST)
 def test_a_long_ingredient_list_is_used_whole(spark, long_list_tables, job):
-    assert_matches_statement(spark, COMMANDS[job], long_list_tables)
+    assert_matches_statement(spark, JOBS[job], long_list_tables)
 
 
 @pytest.mark.parametrize("job", UNSTATED)
 def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_tables, job):
-    assert COMMANDS[job](spark, empty_tables).collect() == []
+    assert JOBS[job](spark, empty_tables).collect() == []

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -58,7 +59,13 @@ def test_a_rewrite_that_stops_at_any_move_loses_and_doubles_nothing(zone, monkey
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "move_to", move_or_stop)
         zone.replace_days(zone.read([FIRST, SECOND]), [FIRST, SECOND])
+    files = sorted(Path(zone.folder.path).rglob("*"))
+    assert zone.days() == [FIRST, SECOND, THIRD]
     assert_same_rows(zone.read(), STORED)
+    assert_same_rows(zone.read([SECOND]), [(None, SECOND)])
+    assert sorted(Path(zone.folder.path).rglob("*")) == files
+    zone.finish_swaps()
+    assert_same_rows(zone.spark.read.parquet(zone.folder.path).select(*SCHEMA), STORED)
 
 
 def test_files_of_another_schema_are_noticed(spark, zone):
