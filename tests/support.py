@@ -21,6 +21,15 @@ from stockpot.sql import statement_for, with_relations
 START = datetime(2019, 11, 3)
 
 _ARROW_TYPES = {"bigint": pa.int64(), "date": pa.date32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+# What Spark's and DuckDB's types hold. DuckDB widens integers freely, so hand-worked tests check their widths.
+_KINDS = {
+    **dict.fromkeys(["int", "integer", "bigint", "hugeint"], "whole number"),
+    **dict.fromkeys(["string", "varchar"], "text"),
+    **dict.fromkeys(["timestamp_ntz", "timestamp"], "time"),
+    **{kind: kind for kind in ("boolean", "date", "double")},
+}
+# Tests run many tiny jobs, in which optimizing hot code and starting a process per local file take most time.
+_QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-Djdk.lang.Process.launchMechanism=vfork"]
 
 
 def local_session(checkpoint_folder: Path) -> SparkSession:
@@ -30,6 +39,7 @@ def local_session(checkpoint_folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": False,
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_JVM),
         "spark.checkpoint.dir": str(checkpoint_folder),
         "spark.sql.shuffle.partitions": 3,
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -120,7 +130,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 
 def assert_matches_statement(spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], data_dir: str) -> None:
     result, expected = job(spark, data_dir), run_sql(data_dir, statement_for(job))
-    assert result.columns == [column[0] for column in expected.description]
+    stated = [(name, _KINDS[str(data_type).partition("(")[0].lower()]) for name, data_type, *_ in expected.description]
+    assert [(name, _KINDS[data_type]) for name, data_type in result.dtypes] == stated
     assert_same_rows(result, expected.fetchall())
 
 
