@@ -80,7 +80,8 @@ def round_trip_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text without the lines that ten or more sources have."""
-    return remove_boilerplate(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_boilerplate(docs).select("doc_id", "text", "n_lines_removed")
 
 
 def find_benchmark_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

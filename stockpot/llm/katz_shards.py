@@ -35,7 +35,7 @@ def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
 
 
 class Sharding:
-    """Deals words out in turn by falling frequency, cut into pieces of at most half a shard, so that shards are even."""
+    """Deals words out in turn by falling frequency, in pieces of at most half a shard, so that shards are even."""
 
     def __init__(self, words: WordCounts, n_shards: int):
         self.n_shards = n_shards
@@ -51,7 +51,8 @@ class Sharding:
         """Deal n-grams with a value each into blocks. Give the shard, the number of n-grams and the block."""
         previous, splitter = grams[-2], grams[-3 if len(grams) > 2 else -1]
         piece = splitter % self._pieces.take(previous, mode="clip")
-        turn, shards = np.divmod(previous + self._extra_pieces_before.take(previous, mode="clip") + piece, self.n_shards)
+        first_piece = previous + self._extra_pieces_before.take(previous, mode="clip")
+        turn, shards = np.divmod(first_piece + piece, self.n_shards)
         # Within a shard the order only serves compression.
         order = np.argsort(shards << 36 | (turn & (2**16 - 1)) << 20 | np.minimum(splitter, 2**20 - 1))
         columns = [column.take(order) for column in (*grams, values)]

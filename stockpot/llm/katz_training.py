@@ -152,7 +152,7 @@ def _summarize(
 def _summarize_shards(
     batches: Iterator[pa.RecordBatch], sharding: Sharding, smoothing: Smoothing
 ) -> Iterator[pa.RecordBatch]:
-    """Give how many n-grams have each low count, and one by one the bigrams of split words, which count on elsewhere."""
+    """Give how many n-grams have each low count, and one by one the bigrams of split words, which span shards."""
 
     def rows(**columns: np.ndarray | int) -> pa.RecordBatch:
         filled = dict(zip(columns, np.broadcast_arrays(*columns.values())))
@@ -173,7 +173,7 @@ def _summarize_shards(
 
 
 def _write_split_bigrams(counts: DataFrame, discounts: list[float], folder: str) -> DataFrame:
-    """Estimate the bigrams of split words by the rules of ``Counts.estimate`` and ``backoff_weights``, across shards."""
+    """Estimate the bigrams of split words across shards, as ``Counts.estimate`` and ``backoff_weights`` do."""
     factor = F.get(F.lit(discounts), F.least("count", F.lit(RELIABLE_COUNT)).cast("int"))
     bigrams = counts.withColumn("discounted", F.col("count") * factor)
     sums = F.sum("count").alias("seen"), F.sum("discounted").alias("kept"), F.sum("unigram").alias("lower")
@@ -181,7 +181,8 @@ def _write_split_bigrams(counts: DataFrame, discounts: list[float], folder: str)
     contexts = contexts.selectExpr("previous", "total", "(1 - kept / total) / (1 - lower) AS weight")
     contexts = store_sized(_write(contexts, f"{folder}/split_words"), "split-words")
     estimates = lookup_join(bigrams, contexts, "previous", spread_by="word")
-    return _write(estimates.selectExpr("previous", "word", "discounted / total AS probability"), f"{folder}/split_bigrams")
+    probabilities = estimates.selectExpr("previous", "word", "discounted / total AS probability")
+    return _write(probabilities, f"{folder}/split_bigrams")
 
 
 def _backoff_weights(ngrams: DataFrame, borrowed: DataFrame, smoothing: Smoothing) -> DataFrame:

@@ -76,14 +76,15 @@ class WordNumbers:
 
 
 class Vocabulary:
-    """A stored table of each ``word`` (a 64-bit hash) with its ``number`` and ``count``. The end of a text is a word."""
+    """A stored table of each ``word`` (a 64-bit hash) with its ``number`` and ``count``. A text's end is a word."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._words = spark.read.schema("word long, number long, count long").parquet(path)
         classes = self._words.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
         self.counts = WordCounts(classes["count"].to_numpy(), classes["n"].to_numpy())
         self._is_common = F.col("number") < FIRST_WORD + BROADCAST_WORDS
-        common = self._words.where(self._is_common).select("word", F.col("number").cast("int")).toArrow().sort_by("word")
+        common = self._words.where(self._is_common).select("word", F.col("number").cast("int")).toArrow()
+        common = common.sort_by("word")
         self._has_rare_words = len(common) < self.counts.n_words.sum()
         self.numbers = PerWorker(spark, WordNumbers, common["word"].to_numpy(), common["number"].to_numpy())
 

@@ -42,6 +42,7 @@ TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 _MEMBER_BITS = 12
 _KEY_BITS = 28
+_MOST_BUCKETS = 2 ** (63 - _KEY_BITS - _MEMBER_BITS)
 _ROUNDING = 1e-9
 _BLOCKS = "bucket long, batch long, kind long, block binary"
 _PLACEMENTS = (
@@ -67,7 +68,7 @@ def place_in_cells(members: DataFrame, n_bytes: int, width: int, radius: float)
     def choose_cells(blocks: pa.Table) -> pa.Table:
         return _choose_cells(blocks, radius)
 
-    n_buckets = min(group_count(members.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET), 2 ** (63 - _KEY_BITS - _MEMBER_BITS))
+    n_buckets = min(group_count(members.sparkSession, n_bytes, TEXT_BYTES_PER_BUCKET), _MOST_BUCKETS)
     numbers = (F.col(name).cast("long") for name in ("doc_id", "region", "region_size"))
     # In a fixed order, a task that runs again makes the very same batches.
     ordered = members.select(*numbers, F.xxhash64("text").alias("text_hash"), "text")

@@ -46,7 +46,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20, st
     schema = "path string, offset long, successor long, exit long"
     candidates = store(splits.repartition(n_tasks).mapInArrow(_find_candidates, schema), "warc-candidates")
     entries = _reachable_entries(candidates, splits, n_jumps=(last_start // split_bytes).bit_length())
-    entered = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes).join(splits, ["path", "start"])
+    entered = entries.withColumn("start", F.expr(f"offset - offset % {split_bytes}")).join(splits, ["path", "start"])
     return entered.repartition(n_tasks).mapInArrow(partial(_read_records, strict=strict), _RECORDS_SCHEMA)
 
 
@@ -80,7 +80,7 @@ def _reachable_entries(candidates: DataFrame, splits: DataFrame, n_jumps: int) -
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each candidate's successor, and the ``exit`` at which its chain leaves the split, unless it breaks before."""
+    """Give each candidate's successor, and the ``exit`` at which its chain leaves the split, unless it breaks."""
     for split in (row for batch in batches for row in batch.to_pylist()):
         with open_file(split["path"]) as file:
             found = sorted(Split(file, split["start"], split["end"]).candidates())

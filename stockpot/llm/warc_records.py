@@ -27,7 +27,8 @@ class Record:
 
 def format_record(fields: dict[str, object], block: bytes, compress: bool) -> bytes:
     """Write a record. Fields that are None are left out, and line breaks in values are percent-encoded."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    fields = fields | {"Content-Length": len(block)}
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     header = "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
     record = b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, level=1, wbits=_GZIP) if compress else record

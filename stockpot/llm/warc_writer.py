@@ -28,7 +28,7 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 def write_warc(
     pages: DataFrame, folder: str, compress: bool = True, min_revisit_bytes: int = 0, file_bytes: int = 2**30
 ) -> DataFrame:
-    """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder; give each ``path`` and ``n_records``.
+    """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder, and list the files.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response, and the
     others are revisits of it. Null html is an empty payload, a null url is ``about:blank``, and a null id
