@@ -157,7 +157,7 @@ class PrefixBpe:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-def _pattern_chooser(pattern: str) -> Callable[[str], regex.Pattern]:
+def _pattern_chooser(pattern: str) -> "Callable[[str], regex.Pattern]":
     """Hold a pattern's letters and digits to Unicode 16. That is slower, so it is done only for texts that need it."""
     newer = re.sub(r"\w+", lambda point: chr(int(point[0], 16)), _NEWER_CHARACTERS).split()
     may_be_newer = re.compile(f"[{''.join(span for span in newer if ord(span[0]) < 2**16)}\U00010000-\U0010ffff]")
