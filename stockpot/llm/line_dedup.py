@@ -16,6 +16,7 @@ from stockpot.sources.scratch import store, store_sized
 
 _BLANKS = " \t\r"
 _STANDARD_ERRORS = 6
+_PLACE_MASK = 2**32 - 1
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
@@ -56,22 +57,31 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -
 def _clean(docs: DataFrame, site: str, min_sites: int, sketch_bits: int) -> DataFrame:
     """Give each row as a struct ``doc``, where its names clash with none, beside ``text`` and ``n_lines_removed``."""
     row = F.xxhash64("doc_id", "text").alias("row")
-    lines = docs.select(row, F.col(quoted(site)).cast("string").alias("site"), "text")
-    lines = lines.select("row", "site", F.explode(F.split("text", "\n")).alias("text"))
-    site_hash = F.when(F.col("site").isNotNull(), F.xxhash64("site")).alias("site")
-    lines = lines.where(_trimmed(F.col("text")) != "").select("row", site_hash, _hash(F.col("text")).alias("line"))
-    occurrences = store(lines, "lines")
+    site_hash = F.when(F.col(quoted(site)).isNotNull(), F.xxhash64(quoted(site))).alias("site")
+    lines = docs.select(row, site_hash, "text").select("row", "site", F.posexplode(F.split("text", "\n")))
+    filled = lines.where(_trimmed(F.col("col")) != "")
+    occurrences = store(filled.select("row", "site", "pos", _hash(F.col("col")).alias("line")), "lines")
 
     boilerplate = store_sized(widespread_lines(occurrences, min_sites, sketch_bits), "boilerplate")
     found = lookup_join(occurrences, boilerplate, "line", spread_by="row")
-    per_row = store_sized(found.groupBy("row").agg(F.collect_set("line").alias("unwanted")), "removals")
-    marked = lookup_join(docs.select(row, F.struct("*").alias("doc")), per_row, "row", spread_by="row", how="left")
-
-    before = F.split("doc.text", "\n")
-    after = F.filter(before, lambda line: ~F.array_contains("unwanted", _hash(line)))
-    cleaned = F.transform(F.array(after), lambda kept: _result(F.array_join(kept, "\n"), F.size(before) - F.size(kept)))
-    result = F.when(F.col("unwanted").isNull(), _result(F.col("doc.text"), F.lit(0))).otherwise(cleaned[0])
-    return with_fields(marked, result)
+    unwanted = F.collect_set(_tag(F.col("line"), F.col("pos"))).alias("unwanted")
+    per_row = store_sized(found.groupBy("row").agg(unwanted), "removals")
+    rows = docs.select(row, F.spark_partition_id().alias("task"), F.struct("*").alias("doc"))
+    marked = lookup_join(rows, per_row, "row", spread_by="task", how="left")
+    cleaned = F.transform(F.array(F.split("doc.text", "\n")), _without_unwanted)[0]
+    untouched = _result(F.col("doc.text"), F.lit(0))
+    return with_fields(marked, F.when(F.col("unwanted").isNull(), untouched).otherwise(cleaned))
+
+
+def _without_unwanted(lines: Column) -> Column:
+    tags = F.array_except(F.transform(lines, lambda line, place: _tag(_hash(line), place)), "unwanted")
+    kept = F.transform(tags, lambda tag: lines[tag.bitwiseAND(_PLACE_MASK).cast("int")])
+    return _result(F.array_join(kept, "\n"), F.size("unwanted"))
+
+
+def _tag(line_hash: Column, place: Column) -> Column:
+    """Name a line of a text by the high half of its hash and by its place."""
+    return line_hash.bitwiseAND(~_PLACE_MASK) + place
 
 
 def _own_columns(docs: DataFrame) -> list[Column]:
