@@ -11,8 +11,8 @@ _PLAIN_MAGIC = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_HEADER = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]+\r\n)+)\r\n")
-_LONGEST_HEADER = 2**20
+# The version, fields or their continuations, and then the blank line, unless the bytes end before.
+_HEADER = re.compile(rb"WARC/1\.\d\r\n((?:(?:[ \t]|[^\r\n:]++:)[^\r\n]*+\r\n){0,999}+)(?:(\r\n)|[^\n]*+\Z)")
 _CHUNK_BYTES = 2**13
 
 
@@ -54,7 +54,7 @@ class Split:
         """Parse the record at an offset, or give None if no complete one starts there."""
         if self._read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
             return self._compressed_record(offset, with_payload)
-        header = _HEADER.match(self._read(offset, _CHUNK_BYTES)) or _HEADER.match(self._read(offset, _LONGEST_HEADER))
+        header = self._header(offset)
         if not header:
             return None
         lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
@@ -69,6 +69,12 @@ class Split:
             payload = payload.partition(_BLANK_LINE)[2]
         return Record(fields, payload, start + length + len(_BLANK_LINE))
 
+    def _header(self, offset: int, n_bytes: int = _CHUNK_BYTES) -> re.Match | None:
+        header = _HEADER.match(self._read(offset, n_bytes))
+        if header and not header[2]:
+            return self._header(offset, 4 * n_bytes) if offset + n_bytes < self._size else None
+        return header
+
     def _compressed_record(self, offset: int, with_payload: bool) -> Record | None:
         inflater, member = zlib.decompressobj(_GZIP), bytearray()
         while not inflater.eof:

@@ -29,6 +29,7 @@ PAGES = [(n, f"http://site.example/{n}", html) for n, html in enumerate([*ODD_TE
 @pytest.mark.parametrize("member", [bytes, lambda plain: gzip.compress(plain, compresslevel=0)], ids=["plain", "gzip"])
 def test_records_quoted_in_payloads_are_rejected_wherever_splits_begin(spark, tmp_path, member):
     payloads = [QUOTING, b"", gzip.compress(FORGED) * 9, b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n", QUOTING]
+    payloads += [b"WARC/1.1\r\n" * 99]
     records = [member(record(f"true-{n}", payload)) for n, payload in enumerate(payloads)]
     (tmp_path / "a file.warc").write_bytes(b"".join(records))
     (tmp_path / "empty.warc.gz").touch()
@@ -46,7 +47,7 @@ def test_a_damaged_record_is_an_error_or_ends_its_file(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("compress", [True, False])
 def test_every_payload_comes_back_though_each_is_stored_once(spark, tmp_path, compress):
-    pages = [*PAGES, PAGES[3], (None, None, "x"), (99, "a\r\nWARC-Type: b", prose(1, 50_000))]
+    pages = [*PAGES, PAGES[3], (None, None, "x"), (99, "a\r\nWARC-Type: b" * 99_999, prose(1, 50_000))]
     rows = with_clashes(frame(spark, pages, "pages"), "payload", "digest", "record_id")
     files = write_warc(rows, str(tmp_path), compress, file_bytes=900).collect()
     assert sum(file.n_records for file in files) == len(pages)
