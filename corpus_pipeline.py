@@ -5,6 +5,7 @@ before it kept. All but the last give the columns that they were given. No rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpot.llm.byte_tokens import ByteTokenizer
 from stockpot.llm.decontamination import drop_contaminated
@@ -25,8 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and the documents of which that leaves only white space."""
-    return drop_boilerplate(docs)
+    """Remove the lines that ten or more sources have, and the documents of which that leaves only white space.
+
+    ``n_chars`` becomes the length of what is left. Null texts stay, and a null source counts as none.
+    """
+    cleaned = drop_boilerplate(docs)
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
