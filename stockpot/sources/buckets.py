@@ -22,13 +22,14 @@ def write_bucketed(rows: DataFrame, folder: Folder, keys: Sequence[str], n_bucke
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=folder.uri)
 
 
-def read_bucketed(folder: Folder, schema: Schema, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Read a folder that ``write_bucketed`` wrote with the same keys and number of buckets."""
+def read_bucketed(folders: Sequence[Folder], schema: Schema, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Read sibling folders that were written with the same keys and number of buckets, in a single scan."""
+    parent = folders[0].parent
     layout = f"CLUSTERED BY ({', '.join(map(quoted, keys))}) INTO {n_buckets} BUCKETS"
-    location = text_literal(folder.uri)
-    with _passing_table(folder.spark) as name:
-        folder.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet {layout} LOCATION {location}")
-        return folder.spark.table(name)
+    location = text_literal(parent.uri + "/{" + ",".join(folder.name for folder in folders) + "}")
+    with _passing_table(parent.spark) as name:
+        parent.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet {layout} LOCATION {location}")
+        return parent.spark.table(name)
 
 
 @contextmanager

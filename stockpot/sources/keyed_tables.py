@@ -1,7 +1,6 @@
 """Parquet tables whose rows are replaced by key, for catalogs and the outputs of streaming jobs."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,7 +54,6 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_updates = max_updates
         self.min_buckets = min_buckets or spark.sparkContext.defaultParallelism
-        self._scans: dict[_Layer, DataFrame] = {}
 
     def version(self) -> int:
         """Give the number of the last complete write, or -1 if there is none."""
@@ -104,8 +102,9 @@ class KeyedTable:
             self._write(self.read(), _Layer(max(updates).version, "snapshot", min(n_buckets, allowed)))
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        typed = rows.select(*(F.col(name).cast(data_type) for name, data_type in self.schema.items()))
-        write_bucketed(typed, self.folder / layer.name, self.keys, layer.n_buckets)
+        typed = (F.col(name).cast(data_type) for name, data_type in self.schema.items())
+        stored = rows.select(*typed, F.expr(f"{layer.version}L AS version"))
+        write_bucketed(stored, self.folder / layer.name, self.keys, layer.n_buckets)
         (self.folder / layer.name / _COMPLETE).create()
 
     def _current_layers(self) -> tuple[list[_Layer], list[_Layer]]:
@@ -125,12 +124,10 @@ class KeyedTable:
         return layers[0].n_buckets if layers else self.min_buckets
 
     def _scan(self, layers: list[_Layer]) -> DataFrame:
+        schema = {**self.schema, "version": "bigint"}
         if not layers:
-            return empty_table(self.spark, {**self.schema, "version": "bigint"})
-        for layer in set(layers) - self._scans.keys():
-            rows = read_bucketed(self.folder / layer.name, self.schema, self.keys, layer.n_buckets)
-            self._scans[layer] = rows.selectExpr("*", f"{layer.version}L AS version")
-        return reduce(DataFrame.union, map(self._scans.get, layers))
+            return empty_table(self.spark, schema)
+        return read_bucketed([self.folder / layer.name for layer in layers], schema, self.keys, layers[0].n_buckets)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("version").over(Window.partitionBy(*self.keys))

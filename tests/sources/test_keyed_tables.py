@@ -48,7 +48,7 @@ def test_only_the_batch_is_shuffled_and_never_what_is_stored(spark, table):
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert "Exchange" not in physical_plan(table.read())
         stored, batch = physical_plan(table.read(spark.range(9).selectExpr("string(id) AS key"))).split("Exchange")
-    assert (stored.count("FileScan"), batch.count("FileScan")) == (2, 0)
+    assert (stored.count("FileScan"), batch.count("FileScan")) == (1, 0)
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("stockpot")]
 
 
