@@ -53,10 +53,14 @@ class Sharding:
         piece = splitter % self._pieces.take(previous, mode="clip")
         first_piece = previous + self._extra_pieces_before.take(previous, mode="clip")
         turn, shards = np.divmod(first_piece + piece, self.n_shards)
-        # Within a shard the order only serves compression.
-        order = np.argsort(shards << 36 | (turn & (2**16 - 1)) << 20 | np.minimum(splitter, 2**20 - 1))
+        # One sort of packed keys orders the rows. Within a shard that only serves compression, so it may be rough.
+        row_bits = len(values).bit_length()
+        word_bits = (63 - row_bits - self.n_shards.bit_length()) // 2
+        context = np.minimum(turn, 2**word_bits - 1) << word_bits | np.minimum(splitter, 2**word_bits - 1)
+        keys = np.sort((shards << 2 * word_bits | context) << row_bits | np.arange(len(values)))
+        order = keys & (2**row_bits - 1)
         columns = [column.take(order) for column in (*grams, values)]
-        for shard, run in run_slices(shards.take(order)):
+        for shard, run in run_slices(keys >> (2 * word_bits + row_bits)):
             yield shard, int(run.stop - run.start), pack(*(column[run] for column in columns))
 
 

@@ -189,7 +189,7 @@ def _backoff_weights(ngrams: DataFrame, borrowed: DataFrame, smoothing: Smoothin
     def weigh(shard: pa.Table, split: pa.Table) -> pa.Table:
         places, probabilities = split["place"].to_numpy(), split["probability"].to_numpy()
         weights = backoff_weights(shard["block"][0].as_py(), smoothing, places, probabilities)
-        packed = [zstandard.compress(level.astype("<f8").tobytes()) for level in weights]
+        packed = [zstandard.compress(of_order.astype("<f8").tobytes(), level=1) for of_order in weights]
         return pa.table({"shard": shard["shard"], "weights": [packed]})
 
     shards = ngrams.groupBy("shard").cogroup(borrowed.groupBy("shard"))

@@ -5,11 +5,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from stockpot.llm.arrays import mix, offsets, ranges, slices
-from stockpot.llm.texts import Words
+from stockpot.llm.texts import hashed_words
 
 _CELLS_AT_ONCE = 2**21
 # Listing a pair of sets that share a shingle costs about as much as this many cells of a matrix product.
@@ -26,13 +25,13 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
         """Take all runs of ``width`` words, with A-Z in lower case. Fewer words are one shingle, and none are none."""
-        words = Words.of(pc.ascii_lower(texts))
-        edges = offsets(words.lengths + width - 1)
+        words, lengths = hashed_words(texts)
+        edges = offsets(lengths + width - 1)
         padded = np.zeros(edges[-1] + width, np.uint64)
-        padded[ranges(edges[:-1], words.lengths)] = words.hashes().view(np.uint64)[words.codes]
+        padded[ranges(edges[:-1], lengths)] = words
         hashes = sum(padded[at : at + edges[-1]] * (factor | 1) for at, factor in enumerate(mix(np.arange(width))))
 
-        counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
+        counts = np.maximum(lengths - width + 1, lengths > 0)
         values, edges = hashes[ranges(edges[:-1], counts)], offsets(counts)
         for start, end in pairwise(edges.tolist()):
             values[start:end].sort()

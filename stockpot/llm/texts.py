@@ -10,12 +10,14 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 
-from stockpot.llm.arrays import offsets, slices
+from stockpot.llm.arrays import mix, offsets, slices
 
 BATCH_BYTES = 4 * 2**20
 GAP = 0
 
 _SPACE = ord(" ")
+_LONG_WORD = 64
+_BYTE_MASKS = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 _GAP_MARK = "\ud800"  # A lone surrogate, which no text can hold.
 
 
@@ -42,10 +44,27 @@ class Words:
         encoded = pc.dictionary_encode(parts.filter(is_word))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), np.diff(offsets(is_word)[split.offsets.to_numpy()]))
 
-    def hashes(self) -> np.ndarray:
-        """Give a 64-bit hash of each distinct word."""
-        words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give a 64-bit hash of each word between ASCII white space, with A-Z in lower case, and the words per text."""
+    raw = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
+    joined = b" ".join([b"", *raw, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == _SPACE) | (data - np.uint8(9) <= 4)
+    borders = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = borders[::2] + 1, borders[1::2] - borders[::2]
+
+    # All words are hashed in step, eight bytes at a time, and the few very long ones one by one.
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", joined, strides=(1,))
+    hashes = mix(mix(lengths) ^ eight_bytes[starts] & _BYTE_MASKS.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        chunks = eight_bytes[starts[longer] + done] & _BYTE_MASKS.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ chunks)
+        longer = longer[lengths[longer] > done + 8]
+    for at, start, length in zip(longer, starts[longer], lengths[longer]):
+        hashes[at] = xxhash.xxh3_64_intdigest(joined[start : start + length])
+    return hashes, np.diff(np.searchsorted(starts, offsets([len(text) + 1 for text in raw])))
 
 
 class CharacterFolder:

@@ -11,14 +11,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.expressions import constant
 from stockpot.llm.arrays import offsets, ranges
 from stockpot.llm.tasks import PerWorker
-from stockpot.llm.texts import Words, text_slices
+from stockpot.llm.texts import hashed_words, text_slices
 from stockpot.operators.joins import BROADCAST_BYTES, lookup_join, salted_join
 from stockpot.sources.scratch import store, store_sized
 
@@ -116,9 +115,9 @@ class Vocabulary:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the hashes of the distinct words, each token's place among them, and the number of tokens of each text."""
-    words = Words.of(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, np.cumsum(words.lengths), len(words.distinct))
-    return np.append(words.hashes(), _END_HASH), codes, words.lengths + 1
+    words, lengths = hashed_words(texts)
+    codes, distinct = pd.factorize(np.insert(words.view(np.int64), np.cumsum(lengths), _END_HASH), size_hint=2**17)
+    return distinct, codes, lengths + 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

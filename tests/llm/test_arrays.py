@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stockpot.llm.arrays import pack, slices, unpack
-from stockpot.llm.texts import CharacterFolder, Words
+from stockpot.llm.texts import CharacterFolder, Words, hashed_words
 
 
 @given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300), st.just(0))))
@@ -23,6 +23,15 @@ def test_words_end_at_ascii_white_space_only():
     assert words.lengths.tolist() == [3, 0, 1]
 
 
+@given(st.lists(st.lists(st.sampled_from([*"aAÉé\0 \t\r\x08\x0e", "x" * 7, "y" * 31])).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal_in_lower_case(texts):
+    hashes, lengths = hashed_words(pa.array(texts, pa.string()))
+    words = [text.encode().lower().split() for text in texts]
+    assert lengths.tolist() == list(map(len, words))
+    pairs = set(zip(hashes.tolist(), (word for own in words for word in own), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len({word for _, word in pairs})
+
+
 def test_folding_keeps_letters_marks_and_digits_in_lower_case():
     points, edges = CharacterFolder().fold(["É,\x00 é-4!", "", "?"], gap=2)
     assert "".join(map(chr, points)) == " é é 4 \0\0 \0\0 \0\0"
