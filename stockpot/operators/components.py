@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[SizedTable] = []
     remaining = store_sized(edges.select("a", "b"), "edges")
     while remaining.n_rows:
-        merges.append(store_sized(_choose_components(remaining.rows, step=len(merges)), "merges"))
-        remaining = store_sized(_contract(remaining.rows, merges[-1]), "edges")
+        merges.append(store_sized(_choose_components(remaining.rows, step=len(merges)), "merges", remaining.n_bytes))
+        remaining = store_sized(_contract(remaining.rows, merges[-1]), "edges", remaining.n_bytes)
     if not merges:
         return remaining.rows.toDF("node", "component")
     labels = merges.pop().rows

@@ -15,6 +15,7 @@ from stockpot.functions.expressions import quoted
 from stockpot.session import temporary_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FILE_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,22 +47,23 @@ class SizedTable:
     n_bytes: int
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, about_bytes: int | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    This cuts the lineage: later steps neither repeat the work nor depend on any executor.
+    This cuts the lineage: later steps neither repeat the work nor depend on any executor. Rows that are
+    known to take no more than ``about_bytes`` are not scattered over a tiny file for each shuffle partition.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    _in_few_files(rows, about_bytes).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_sized(rows: DataFrame, purpose: str) -> SizedTable:
+def store_sized(rows: DataFrame, purpose: str, about_bytes: int | None = None) -> SizedTable:
     """Store rows like ``store``, and measure them in the same pass."""
     size = Observation()
     row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
     measures = F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")
-    stored = store(rows.observe(size, *measures), purpose)
+    stored = store(_in_few_files(rows, about_bytes).observe(size, *measures), purpose)
     return SizedTable(stored, **size.get)
 
 
@@ -77,6 +79,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _in_few_files(rows: DataFrame, about_bytes: int | None) -> DataFrame:
+    if about_bytes is None:
+        return rows
+    n_files = about_bytes // FILE_BYTES + 1
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_files) if 2 * n_files < n_partitions else rows
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="stockpot-")
