@@ -27,12 +27,13 @@ from stockpot.llm.texts import text_slices
 from stockpot.llm.voronoi import place_in_cells
 from stockpot.operators.components import connected_components
 from stockpot.operators.joins import lookup_join
-from stockpot.sources.scratch import store, store_sized
+from stockpot.sources.scratch import SizedTable, store, store_sized
 
 TASK_LOAD = 2**20
 
 # A member's load is its shingles plus this much, which bounds the number of members in a task too.
 _MEMBER_LOAD = 700
+_NARROW_ROW_BYTES = 500
 _LEAST_SHRINKING = 0.9
 _DEEPEST_LEVEL = 62
 
@@ -91,17 +92,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     metric = _Metric(shingle_words, 1 - Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    n_docs, n_bytes = texts.agg(F.count("*"), _text_bytes()).first()
-    corpus = texts.withColumns({"region": F.lit(0), "region_size": F.lit(n_docs)})
-    with releasing_shuffles(docs.sparkSession):
-        placed = store(place_in_cells(corpus, n_bytes, metric.width, float(metric.radius)), "placements")
-
-    equal_sets = placed.where("n_shingles > 0").groupBy(placed.drop("doc_id", "text_hash").columns)
-    sets = equal_sets.agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"))
-    sets = store(sets.select("*", "first.*").drop("first"), "sets")
-    members = _split_until_settled(_first_regions(sets, texts), metric)
-    links = store(_join_regions(members, metric), "links")
-    return _label_documents(placed.where("NOT is_visitor"), sets.where("NOT is_visitor"), links)
+    return _SelfJoin(texts, metric).run()
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -126,105 +117,125 @@ def _load() -> Column:
     return F.col("n_shingles") + _MEMBER_LOAD
 
 
-def _first_regions(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give the distinct sets that are not alone in a cell of the whole corpus, each with one of its texts."""
-    in_corpus = sets.withColumns({"visited": F.lit(0).cast("long"), "load": F.lit(2**62)})
-    members = store_sized(_enter_cells(in_corpus, level=0), "members")
-    with_text = lookup_join(texts, members, "doc_id", spread_by="text").where("xxhash64(text) = text_hash")
-    return store(with_text.dropDuplicates(["region", "digest"]), "regions")
-
-
-def _enter_cells(placed: DataFrame, level: int) -> DataFrame:
-    """Make each cell a region, unless it has no pair to compare. Bit ``level`` of ``visited`` marks its visitors."""
-    moved = placed.withColumns(
-        {
-            "region": F.xxhash64("region", "cell"),
-            "visited": F.col("visited") + F.col("is_visitor").cast("long") * 2**level,
-            "parent_load": F.col("load"),
-        }
-    ).drop("cell", "is_visitor", "load", "region_size")
-    regions = moved.groupBy("region").agg(
-        F.count("*").alias("region_size"), F.sum(_load()).alias("load"), F.bit_and("visited").alias("all_visited")
-    )
-    worthwhile = regions.where("region_size > 1 AND all_visited = 0").drop("all_visited")
-    return lookup_join(moved, store_sized(worthwhile, "region-sizes"), "region", spread_by="digest")
-
-
-def _split_until_settled(members: DataFrame, metric: _Metric) -> DataFrame:
-    """Split all regions that are too large for a task, level by level, for as long as that shrinks them."""
-    settled = []
-    should_split = (F.col("load") > TASK_LOAD) & (F.col("load") < _LEAST_SHRINKING * F.col("parent_load"))
-    for level in range(1, _DEEPEST_LEVEL + 1):
-        crowded = members.where(should_split)
-        n_bytes = crowded.agg(_text_bytes()).first()[0]
-        if not n_bytes:
-            break
-        settled.append(members.where(~should_split))
-        cells = place_in_cells(crowded, n_bytes, metric.width, float(metric.radius))
-        cells = cells.select("region", "digest", "n_pooled", "cell", "is_visitor")
-        with releasing_shuffles(members.sparkSession):
-            placed = store(crowded.drop("n_pooled").join(cells, ["region", "digest"]), "placements")
-        members = store(_enter_cells(placed, level), "regions")
-    return reduce(DataFrame.unionByName, settled, members)
+class _SelfJoin:
+    """The steps of one join. Each stores its result, so a lost executor costs only its running tasks."""
 
+    def __init__(self, texts: DataFrame, metric: _Metric):
+        self._texts, self._metric = texts, metric
+        self._n_docs, self._n_bytes = texts.agg(F.count("*"), _text_bytes()).first()
+        self._narrow_bytes = self._n_docs * _NARROW_ROW_BYTES
 
-def _join_regions(members: DataFrame, metric: _Metric) -> DataFrame:
-    """Give rows that add ``n_links`` to the set with a ``digest``, and name a ``partner`` in its component."""
-    crowds = _with_cores(members.where(F.col("load") > TASK_LOAD), metric)
-    core_links = crowds.where("in_core").selectExpr("digest", "centre AS partner", "core_copies - copies AS n_links")
+    def run(self) -> DataFrame:
+        corpus = self._texts.withColumns({"region": F.lit(0), "region_size": F.lit(self._n_docs)})
+        placed = self._place(corpus, self._n_bytes)
+        equal_sets = placed.where("n_shingles > 0").groupBy(placed.drop("doc_id", "text_hash").columns)
+        sets = equal_sets.agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"))
+        sets = store(sets.select("*", "first.*").drop("first"), "sets", self._narrow_bytes)
+        members = self._split_until_settled(self._first_regions(sets))
+        links = store(self._join_regions(members), "links", self._narrow_bytes)
+        return self._label_documents(placed.where("NOT is_visitor"), sets.where("NOT is_visitor"), links)
 
-    small = members.where(F.col("load") <= TASK_LOAD).withColumns({"in_core": F.lit(False), "core_load": F.lit(0)})
+    def _place(self, members: DataFrame, n_bytes: int) -> DataFrame:
+        cells = place_in_cells(members, n_bytes, self._metric.width, float(self._metric.radius))
+        with releasing_shuffles(members.sparkSession):
+            return store(cells, "placements", self._narrow_bytes)
+
+    def _lookup_table(self, rows: DataFrame, purpose: str) -> SizedTable:
+        return store_sized(rows, purpose, self._narrow_bytes)
+
+    def _first_regions(self, sets: DataFrame) -> DataFrame:
+        """Give the distinct sets that are not alone in a cell of the whole corpus, each with one of its texts."""
+        in_corpus = sets.withColumns({"visited": F.lit(0).cast("long"), "load": F.lit(2**62)})
+        members = store_sized(self._enter_cells(in_corpus, level=0), "members")
+        with_text = lookup_join(self._texts, members, "doc_id", spread_by="text").where("xxhash64(text) = text_hash")
+        return store(with_text.dropDuplicates(["region", "digest"]), "regions", self._n_bytes)
+
+    def _enter_cells(self, placed: DataFrame, level: int) -> DataFrame:
+        """Make each cell a region, unless it has no pair to compare. Bit ``level`` of ``visited`` marks visitors."""
+        moved = placed.withColumns(
+            {
+                "region": F.xxhash64("region", "cell"),
+                "visited": F.col("visited") + F.col("is_visitor").cast("long") * 2**level,
+                "parent_load": F.col("load"),
+            }
+        ).drop("cell", "is_visitor", "load", "region_size")
+        regions = moved.groupBy("region").agg(
+            F.count("*").alias("region_size"), F.sum(_load()).alias("load"), F.bit_and("visited").alias("all_visited")
+        )
+        worthwhile = regions.where("region_size > 1 AND all_visited = 0").drop("all_visited")
+        return lookup_join(moved, self._lookup_table(worthwhile, "region-sizes"), "region", spread_by="digest")
+
+    def _split_until_settled(self, members: DataFrame) -> DataFrame:
+        """Split all regions that are too large for a task, level by level, for as long as that shrinks them."""
+        settled = []
+        should_split = (F.col("load") > TASK_LOAD) & (F.col("load") < _LEAST_SHRINKING * F.col("parent_load"))
+        for level in range(1, _DEEPEST_LEVEL + 1):
+            crowded = members.where(should_split)
+            n_bytes = crowded.agg(_text_bytes()).first()[0]
+            if not n_bytes:
+                break
+            settled.append(members.where(~should_split))
+            cells = self._place(crowded, n_bytes).select("region", "digest", "n_pooled", "cell", "is_visitor")
+            placed = store(crowded.drop("n_pooled").join(cells, ["region", "digest"]), "cells", n_bytes)
+            members = store(self._enter_cells(placed, level), "regions")
+        return reduce(DataFrame.unionByName, settled, members)
+
+    def _join_regions(self, members: DataFrame) -> DataFrame:
+        """Give rows that add ``n_links`` to the set with a ``digest``, and name a ``partner`` in its component."""
+        crowds, metric = self._with_cores(members.where(F.col("load") > TASK_LOAD)), self._metric
+        core_links = crowds.where("in_core").selectExpr("digest", "centre", "core_copies - copies")
+        small = members.where(F.col("load") <= TASK_LOAD).withColumns({"in_core": F.lit(False), "core_load": F.lit(0)})
+
+        def join_tile(tile: pa.Table) -> pa.Table:
+            return metric.join_tile(tile)
+
+        tiles = _dealt_into_tiles(small.unionByName(crowds.select(small.columns))).groupBy("region", "low", "high")
+        return tiles.applyInArrow(join_tile, "digest binary, partner binary, n_links long").union(core_links)
+
+    def _with_cores(self, crowds: DataFrame) -> DataFrame:
+        """Mark each region's core, around the member that has most in common with the majority, and add its totals."""
+        metric = self._metric
+
+        def near_centre(texts: pa.Array, centres: pa.Array) -> pa.Array:
+            return metric.near_centre(texts, centres)
+
+        typical = "min_by(struct(digest AS centre, text AS centre_text), struct(n_pooled / n_shingles, digest)) AS best"
+        centres = crowds.where("visited = 0").groupBy("region").agg(F.expr(typical)).select("region", "best.*")
+        around = lookup_join(crowds, store_sized(centres, "centres"), "region", spread_by="digest", how="left")
+        in_core = (F.col("visited") == 0) & F.arrow_udf(near_centre, "boolean")("text", "centre_text")
+        marked = store(around.withColumn("in_core", in_core).drop("centre_text"), "crowds")
+        counts = F.col("in_core").cast("long")
+        totals = F.sum(counts * F.col("copies")).alias("core_copies"), F.sum(counts * _load()).alias("core_load")
+        return lookup_join(marked, store_sized(marked.groupBy("region").agg(*totals), "cores"), "region", "digest")
+
+    def _label_documents(self, rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+        edges = links.where("digest != partner").selectExpr("digest AS a", "partner AS b")
+        components = connected_components(edges).withColumnRenamed("node", "digest")
+        link_counts = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
+        labelled = sets.join(link_counts, "digest", "left").join(components, "digest", "left")
+        labelled = labelled.selectExpr(
+            "digest",
+            "doc_id AS first_id",
+            "coalesce(component, digest) AS component",
+            "coalesce(n_links, 0) + copies - 1 AS n_links",
+        )
+        linked = self._lookup_table(labelled.where("n_links > 0"), "linked-sets")
+        names = self._lookup_table(linked.rows.groupBy("component").agg(F.min("first_id").alias("name")), "names")
+        rows = lookup_join(rows, linked, "digest", spread_by="doc_id", how="left")
+        rows = rows.withColumn("component", F.coalesce("component", "digest"))
+        return lookup_join(rows, names, "component", spread_by="doc_id", how="left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(name, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
+        )
+
+
+def _dealt_into_tiles(members: DataFrame) -> DataFrame:
+    """Put each member in a ``block``, and copy it to each tile (``low``, ``high``) in which that meets another."""
     n_outer, n_core = F.ceil((F.col("load") - F.col("core_load")) / TASK_LOAD), F.ceil(F.col("core_load") / TASK_LOAD)
     lot, in_core = F.xxhash64("digest"), F.col("in_core")
-    block = F.when(in_core, n_outer + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_outer))
-    blocks_to_meet = F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)
-    dealt = small.unionByName(crowds.select(small.columns)).where(n_outer > 0)
-    dealt = dealt.select(
-        "region", "digest", "text", "copies", "visited", block.alias("block"), F.explode(blocks_to_meet).alias("other")
-    )
-    tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return metric.join_tile(tile)
-
-    schema = "digest binary, partner binary, n_links long"
-    return tiles.groupBy("region", "low", "high").applyInArrow(join_tile, schema).union(core_links)
-
-
-def _with_cores(crowds: DataFrame, metric: _Metric) -> DataFrame:
-    """Mark each region's core, around the member that has most in common with the majority, and add its totals."""
-
-    def near_centre(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        return metric.near_centre(texts, centres)
-
-    most_typical = "min_by(struct(digest AS centre, text AS centre_text), struct(n_pooled / n_shingles, digest)) AS best"
-    centres = crowds.where("visited = 0").groupBy("region").agg(F.expr(most_typical)).select("region", "best.*")
-    around = lookup_join(crowds, store_sized(centres, "centres"), "region", spread_by="digest", how="left")
-    in_core = (F.col("visited") == 0) & F.arrow_udf(near_centre, "boolean")("text", "centre_text")
-    marked = store(around.withColumn("in_core", in_core).drop("centre_text"), "crowds")
-    one_in_core = F.col("in_core").cast("long")
-    totals = F.sum(one_in_core * F.col("copies")).alias("core_copies"), F.sum(one_in_core * _load()).alias("core_load")
-    return lookup_join(marked, store_sized(marked.groupBy("region").agg(*totals), "cores"), "region", "digest")
-
-
-def _label_documents(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    edges = links.where("digest != partner").selectExpr("digest AS a", "partner AS b")
-    components = connected_components(edges).withColumnRenamed("node", "digest")
-    link_counts = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    labelled = sets.join(link_counts, "digest", "left").join(components, "digest", "left")
-    labelled = labelled.selectExpr(
-        "digest",
-        "doc_id AS first_id",
-        "coalesce(component, digest) AS component",
-        "coalesce(n_links, 0) + copies - 1 AS n_links",
-    )
-    linked = store_sized(labelled.where("n_links > 0"), "linked-sets")
-    names = store_sized(linked.rows.groupBy("component").agg(F.min("first_id").alias("name")), "component-names")
-    rows = lookup_join(rows, linked, "digest", spread_by="doc_id", how="left")
-    rows = lookup_join(rows.withColumn("component", F.coalesce("component", "digest")), names, "component", "doc_id", "left")
-    return rows.selectExpr(
-        "doc_id", "n_shingles", "coalesce(name, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-    )
+    block = F.when(in_core, n_outer + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_outer)).alias("block")
+    other = F.explode(F.sequence(F.lit(0), F.when(in_core, n_outer).otherwise(n_outer + n_core) - 1)).alias("other")
+    dealt = members.where(n_outer > 0).select("region", "digest", "text", "copies", "visited", block, other)
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 
 def _smallest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
