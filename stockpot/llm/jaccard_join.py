@@ -7,8 +7,9 @@ are compared exactly. Equal sets travel as one member.
 
 A region that no longer shrinks is a crowd of similar texts. Its *core*, the members within half the
 radius of its centre, are all linked by the triangle inequality and are not compared with each
-other. The rest is compared in tiles of bounded size. No task emits pairs, only counts and a star
-of each group that it finds.
+other. If links need no counting the core takes the whole radius, as all of it is connected through
+the centre. The rest is compared in tiles of bounded size. No task emits pairs, only counts and a
+star of each group that it finds.
 """
 
 from dataclasses import dataclass
@@ -40,10 +41,11 @@ _DEEPEST_LEVEL = 62
 
 @dataclass(frozen=True)
 class _Metric:
-    """Jaccard distance between sets of shingles of ``width`` words, and the largest distance of a link."""
+    """Jaccard distance between sets of shingles of ``width`` words, and how far a link and a core reach."""
 
     width: int
     radius: Fraction
+    core_radius: Fraction
 
     def within(self, left: pa.Array, right: pa.Array, radius: Fraction) -> np.ndarray:
         """Tell for each left and right text whether they are within a radius, in exact arithmetic."""
@@ -54,12 +56,12 @@ class _Metric:
         return (union - shared) * radius.denominator <= union * radius.numerator
 
     def near_centre(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
-        """Tell for each text whether it is within half the radius of the centre beside it."""
+        """Tell for each text whether it is in the core of the centre beside it."""
         is_near = np.zeros(len(texts), bool)
         for centre in centres.drop_null().unique():
             rows = pc.indices_nonzero(pc.equal(centres, centre)).to_numpy()
             for part in text_slices(members := texts.take(rows)):
-                is_near[rows[part]] = self.within(members[part], pa.array([centre]), self.radius / 2)[:, 0]
+                is_near[rows[part]] = self.within(members[part], pa.array([centre]), self.core_radius)[:, 0]
         return pa.array(is_near)
 
     def join_tile(self, members: pa.Table) -> pa.Table:
@@ -80,19 +82,23 @@ class _Metric:
         return pa.table({"digest": members["digest"], "partner": partners, "n_links": n_links}).filter(n_links > 0)
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of at least ``threshold``.
 
-    Gives per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and ``n_links``
-    (the other rows it is linked with). Words are split at ASCII white space, with A-Z in lower case, and
-    shingles are compared by 64-bit hash. A shorter text is one shingle; a null or blank one has none and is
-    linked with nothing. Rows without an id are left out, and repeated rows are copies. Other columns are ignored.
+    Gives per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and, with
+    ``count_links``, ``n_links`` (the other rows it is linked with). Words are split at ASCII white space, with
+    A-Z in lower case, and shingles are compared by 64-bit hash. A shorter text is one shingle; a null or blank
+    one has none and is linked with nothing. Rows without an id are left out, and repeated rows are copies.
+    Other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    metric = _Metric(shingle_words, 1 - Fraction(threshold).limit_denominator(10**6))
+    radius = 1 - Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    return _SelfJoin(texts, metric).run()
+    labelled = _SelfJoin(texts, _Metric(shingle_words, radius, radius / 2 if count_links else radius)).run()
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -100,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Rows without an id or without words belong to no group and stay. Of rows that share an id at most one stays.
     """
-    groups = jaccard_components(docs, shingle_words, threshold).groupBy("doc_id")
+    groups = jaccard_components(docs, shingle_words, threshold, count_links=False).groupBy("doc_id")
     verdicts = groups.agg(F.expr("bool_or(doc_id = component_id) AS is_first"), F.expr("count(1) AS n_rows"))
     exceptions = store_sized(verdicts.where("NOT is_first OR n_rows > 1").drop("n_rows"), "near-duplicates")
     keyed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))

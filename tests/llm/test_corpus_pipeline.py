@@ -13,7 +13,7 @@ def test_each_stage_takes_out_what_it_is_for_and_keeps_the_columns(spark, tmp_pa
     item = prose(50, 30)
     faulty = {20: None, 21: "", 22: "12 34", 30: "Accept cookies"}
     faulty |= {40: f"{clean[1]} more", 41: clean[2], 50: f"so {item}"}
-    docs = [(n, f"Accept cookies\n{text}", "xx", n and f"site-{n}", 15 + len(text)) for n, text in clean.items()]
+    docs = [(n, f"Accept cookies\n{text}", "xx", f"site-{n}", 15 + len(text)) for n, text in clean.items()]
     data_dir = write_corpus(tmp_path, documents=[*docs, docs[3], *faulty.items()], benchmark=[(1, item)])
 
     rows = with_clashes(read_corpus_table(spark, data_dir, "documents"), "score", "row", "doc", "digest", "item_id")

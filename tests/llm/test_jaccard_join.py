@@ -85,12 +85,15 @@ def test_every_linked_pair_meets_in_exactly_one_cell_and_loners_stay_alone(spark
     assert [sizes[cell] for cell in cells[texts.index(prose(300, 30))]] == [1]
 
 
-@pytest.mark.parametrize(("width", "threshold", "task_load"), [(3, 0.9, 8000), (5, 0.8, 2**20), (2, 0.55, 20_000)])
-def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold, task_load):
+@pytest.mark.parametrize(
+    ("width", "threshold", "task_load", "count_links"),
+    [(3, 0.9, 8000, True), (5, 0.8, 2**20, True), (2, 0.55, 20_000, True), (5, 0.8, 20_000, False)],
+)
+def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, width, threshold, task_load, count_links):
     monkeypatch.setattr(jaccard_join, "TASK_LOAD", task_load)
     texts = tangled_texts()
-    result = jaccard_components(frame(spark, enumerate(texts)), width, threshold)
-    assert_same_rows(result, brute_force(texts, width, threshold))
+    result = jaccard_components(frame(spark, enumerate(texts)), width, threshold, count_links)
+    assert_same_rows(result, [row[: 3 + count_links] for row in brute_force(texts, width, threshold)])
 
 
 @pytest.mark.usefixtures("as_if_large")
