@@ -2,6 +2,7 @@
 
 import os
 import struct
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,20 +11,22 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stockpot.llm.arrays import offsets
+from stockpot.llm.arrays import binary_array, offsets
 from stockpot.llm.tasks import PerWorker
 from stockpot.llm.texts import Words
 
-_REMEMBERED_WORDS = 2**20
-_LONGEST_REMEMBERED = 32
-_TEXTS_PER_CALL = 2**10
+_MEMORY_BYTES = 2**28
+_ENTRY_BYTES = 150
+_TEXTS_PER_CALL = 256
+_CLOSING_MARKS = ".,;:!?"
 
 
 class TextEncoder:
     """Encodes without the tokenizer's special tokens, padding or truncation, and appends ``end_id`` to each text.
 
     ``by_word`` encodes each distinct word once per worker, which is many times faster. It gives the same
-    ids only with a tokenizer that splits at white space and drops it. Ids take two bytes if they all fit.
+    ids only with a tokenizer that drops white space, and splits there and between letters and punctuation.
+    Ids take two bytes if they all fit.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int, by_word: bool = False):
@@ -49,23 +52,69 @@ class _PackingTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._type_code = type_code
-        self._words: dict[str, bytes] = {}
+        self._forget()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encodings = (one for call in calls for one in self._tokenizer.encode_batch_fast(call, add_special_tokens=False))
-        return [struct.pack(f"<{len(encoding)}{self._type_code}", *encoding.ids) for encoding in encodings]
+        encoded = (ids for call in _calls(texts) for ids in self._ids(call))
+        return [struct.pack(f"<{len(ids)}{self._type_code}", *ids) for ids in encoded]
 
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._words.get, distinct))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
-        for at, ids in zip(missing, self.encode(distinct[missing].tolist())):
-            encoded[at] = ids
-            if len(distinct[at]) <= _LONGEST_REMEMBERED:
-                self._words[distinct[at]] = ids
+        leading = _stems(words.distinct)
+        stems = leading.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._remembered(stems, self._encode_together)
+        longer = pc.indices_nonzero(pc.not_equal(leading, words.distinct))
+        places, whole = longer.to_numpy().tolist(), words.distinct.take(longer).to_numpy(zero_copy_only=False)
+        rests = [word[len(stems[at]) :] for at, word in zip(places, whole)]
+        for at, ids in zip(places, self._remembered(rests, self.encode)):
+            encoded[at] += ids
         per_text = pa.ListArray.from_arrays(offsets(words.lengths), pa.array(encoded, pa.binary()).take(words.codes))
         return pc.binary_join(per_text, b"").to_pylist()
+
+    def _remembered(self, words: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        missing = [at for at, ids in enumerate(encoded) if ids is None]
+        if self._known_bytes > _MEMORY_BYTES:
+            self._forget()
+        new = list({words[at] for at in missing})
+        self._known.update(zip(new, encode(new)))
+        self._known_bytes += _ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
+        for at in missing:
+            encoded[at] = self._known[words[at]]
+        return encoded
+
+    def _forget(self) -> None:
+        # The empty word must not be encoded with others, as no token would end it.
+        self._known, self._known_bytes = {"": b""}, 0
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text, which costs less, wherever the tokens that end words tell them apart again."""
+        if not self._ends_word.any():
+            return self.encode(words)
+        encoded = []
+        for call in _calls(words):
+            ids = np.array(self._ids([" ".join(call)])[0], f"<{self._type_code}")
+            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            apart = binary_array(ids, lengths).to_numpy(zero_copy_only=False)
+            encoded.extend(apart if len(apart) == len(call) else self.encode(call))
+        return encoded
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    """Give each word of letters without the punctuation after it, so that fewer differ. Other words have no stem.
+
+    Some letters beyond Latin-1 normalize to a letter and a mark, which would join the punctuation.
+    """
+    bare = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    parts_cleanly = pc.or_(pc.equal(bare, words), pc.less_equal(pc.utf8_slice_codeunits(bare, -1), "\xff"))
+    return pc.if_else(pc.and_(pc.utf8_is_alpha(bare), parts_cleanly), bare, "")
+
+
+def _calls(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))

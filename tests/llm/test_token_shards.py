@@ -1,11 +1,13 @@
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from stockpot.llm import token_shards
+from stockpot.llm import text_encoder, token_shards
 from stockpot.llm.arrays import mix
 from stockpot.llm.inputs import vocabulary_path
 from stockpot.llm.jobs import WORD_VOCABULARY, shard_token_ids
@@ -29,6 +31,15 @@ def test_the_hash_is_perfect_and_minimal(n_keys):
     assert sorted(slots) == list(range(n_keys))
 
 
+def test_encoding_by_word_equals_encoding_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(text_encoder, "_MEMORY_BYTES", 100_000)
+    draw, parts = random.Random(1), [*"aAé İΣ'sS.,!?:-1 \n\xa0\x85\x1c\u0301味🍲\u0958", "<|endoftext|>", "'re"]
+    by_word, whole = (TextEncoder(spark, vocabulary_path(WORD_VOCABULARY), 2, flag) for flag in (True, False))
+    for _ in range(20):
+        texts = pa.array("".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(300))
+        assert by_word.encode(texts) == whole.encode(texts)
+
+
 @pytest.mark.parametrize(("vocabulary", "by_word"), [(WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_documents_are_found_by_id_in_raw_shards(spark, tmp_path, monkeypatch, vocabulary, by_word):
     monkeypatch.setattr(token_shards, "KEYS_PER_PART", 2)
