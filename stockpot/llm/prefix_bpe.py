@@ -32,7 +32,7 @@ _NEWER_CHARACTERS = """
 """
 _PIECE_START = -1
 _PIECES_OF_LOOKAHEAD = 2
-_REMEMBERED = 2**19
+_REMEMBERED = 2**20
 _LONGEST_REMEMBERED = 32
 
 
@@ -60,7 +60,7 @@ class PrefixBpe:
 
     def encode(self, text: str) -> bytes:
         """Give the packed ids of a text."""
-        return b"".join(map(self._pieces.__getitem__, self._pattern_for(text).findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._pattern_for(text).findall(text, concurrent=False)))
 
     def decode(self, packed: list[bytes]) -> pa.Array:
         """Give the bytes that each value of packed ids stands for. An id outside the vocabulary is an error."""
