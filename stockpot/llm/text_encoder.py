@@ -4,6 +4,7 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,9 @@ class _PackingTokenizer:
         self._tokenizer.no_truncation()
         self._type_code = type_code
         self._forget()
+        normalizer, added = self._tokenizer.normalizer, self._tokenizer.get_added_tokens_decoder().values()
+        lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_uppercase.lower()
+        self._ignores_case = lowers and not any(token.content.isalpha() for token in added)
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -64,7 +68,7 @@ class _PackingTokenizer:
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         leading = _stems(words.distinct)
-        stems = leading.to_numpy(zero_copy_only=False).tolist()
+        stems = (pc.ascii_lower(leading) if self._ignores_case else leading).to_numpy(zero_copy_only=False).tolist()
         encoded = self._remembered(stems, self._encode_together)
         longer = pc.indices_nonzero(pc.not_equal(leading, words.distinct))
         places, whole = longer.to_numpy().tolist(), words.distinct.take(longer).to_numpy(zero_copy_only=False)
