@@ -14,6 +14,8 @@ from stockpot.session import temporary_setting
 
 T = TypeVar("T")
 
+_ARROW_TYPES = {"binary": pa.binary(), "double": pa.float64(), "long": pa.int64(), "string": pa.string()}
+
 
 class PerWorker(Generic[T]):
     """Broadcasts plain data, and builds an object from it that a Python worker keeps from task to task."""
@@ -46,6 +48,12 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, schema: st
     return F.arrow_udf(apply, schema)(text)
 
 
+def record_batch(rows: list[tuple] | list[dict], schema: str) -> pa.RecordBatch:
+    """Make a batch for a flat schema such as "id long, name string". Columns that a dict lacks are null."""
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of those names. The struct is computed once."""
     fields = F.inline(F.array(struct))

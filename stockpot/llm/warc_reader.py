@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.llm.binary_files import open_file
+from stockpot.llm.tasks import record_batch
 from stockpot.llm.texts import BATCH_BYTES
 from stockpot.llm.warc_records import Record, Split
 from stockpot.llm.warc_writer import PAGE_ID_FIELD
@@ -25,8 +26,6 @@ _RECORDS_SCHEMA = (
     "path string, offset long, record_type string, record_id string, page_id long, url string, "
     "original_id string, payload binary"
 )
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
-_RECORDS = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, _RECORDS_SCHEMA.split(", ")))
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 * 2**20, strict: bool = True) -> DataFrame:
@@ -106,11 +105,11 @@ def _read_records(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[p
                 rows.append(_row(entry["path"], offset, record))
                 offset, n_bytes = record.end, n_bytes + len(record.payload) + 1024
                 if n_bytes >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                    yield record_batch(rows, _RECORDS_SCHEMA)
                     rows, n_bytes = [], 0
         if strict and offset < entry["end"]:
             raise ValueError(f"no complete WARC record starts at byte {offset} of {entry['path']}")
-    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+    yield record_batch(rows, _RECORDS_SCHEMA)
 
 
 def _row(path: str, offset: int, record: Record) -> dict:
