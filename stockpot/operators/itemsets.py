@@ -75,31 +75,31 @@ def frequent_sets(baskets: DataFrame, pairs: DataFrame, min_baskets: int, max_si
     reduced = baskets.select(F.array_intersect("items", constant(useful, "array<bigint>")).alias("basket"))
     weighted = store(reduced.groupBy("basket").agg(F.expr("count(1) AS weight")), "weighted-baskets")
 
-    # A set is named by its items with commas between them. A start is a set with the place of its last item.
-    levels = [store_sized(pairs.selectExpr("concat(item_a, ',', item_b) AS name", "n_both AS n_baskets"), "sets")]
-    starts = _extended(weighted.selectExpr("*", "posexplode(basket) AS (place, name)"))
+    # A set goes by a chained 64-bit hash of its items. A start is a set with the place of its last item.
+    first = pairs.selectExpr("xxhash64(item_a, item_b) AS key", "array(item_a, item_b) AS items", "n_both AS n_baskets")
+    levels = [store_sized(first, "sets")]
+    # A basket is a few bytes but much work, so tasks are not left to follow the size of the files.
+    spread = weighted.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+    starts = _extended(spread.selectExpr("*", "posexplode(basket) AS (place, key)"))
     while len(levels) + 1 < max_size and levels[-1].n_rows:
-        starts = _extended(lookup_join(starts, levels[-1], "name", spread_by="basket"))
-        counts = starts.groupBy("name").agg(F.expr("sum(weight) AS n_baskets")).where(F.col("n_baskets") >= min_baskets)
-        levels.append(store_sized(counts.join(_allowed(levels[-1].rows, pairs), "name", "left_semi"), "sets"))
-    found = reduce(DataFrame.union, (level.rows for level in levels))
-    return found.selectExpr("CAST(split(name, ',') AS array<bigint>) AS items", "n_baskets")
+        starts = _extended(lookup_join(starts, levels[-1], "key", spread_by="basket"))
+        counts = starts.groupBy("key").agg(F.expr("sum(weight) AS n_baskets")).where(F.col("n_baskets") >= min_baskets)
+        levels.append(store_sized(_allowed(levels[-1].rows, pairs).join(counts, "key"), "sets"))
+    return reduce(DataFrame.union, (level.rows.drop("key") for level in levels))
 
 
 def _extended(starts: DataFrame) -> DataFrame:
     """Follow each start of a basket by each of the basket's later items."""
-    later = "posexplode(slice(basket, place + 2, size(basket))) AS (skipped, item)"
-    steps = starts.selectExpr("basket", "weight", "place", "name", later)
-    return steps.selectExpr("basket", "weight", "place + 1 + skipped AS place", "concat(name, ',', item) AS name")
+    steps = starts.selectExpr("basket", "weight", "key", "place AS last_place", "posexplode(basket) AS (place, item)")
+    return steps.where("place > last_place").selectExpr("basket", "weight", "place", "xxhash64(key, item) AS key")
 
 
 def _allowed(level: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Name the possible sets of the next size: a set with an item that pairs with its last one, and can replace it."""
-    last_item = "bigint(substring_index(name, ',', -1)) AS item_a"
-    ended = level.selectExpr("regexp_extract(name, '.*,', 0) AS stem", last_item)
+    """List the possible sets of the next size: a set with an item that pairs with its last one, and can replace it."""
+    ended = level.selectExpr("key", "slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS item_a")
     extended = ended.join(pairs.select("item_a", "item_b"), "item_a")
-    viable = extended.join(ended.withColumnRenamed("item_a", "item_b"), ["stem", "item_b"], "left_semi")
-    return viable.selectExpr("concat(stem, item_a, ',', item_b) AS name")
+    viable = extended.join(ended.selectExpr("stem", "item_a AS item_b"), ["stem", "item_b"], "left_semi")
+    return viable.selectExpr("xxhash64(key, item_b) AS key", "concat(stem, array(item_a, item_b)) AS items")
 
 
 def _matrices(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
