@@ -15,6 +15,7 @@ from stockpot.llm.tasks import PerWorker, map_texts, whole_text, with_fields
 _ENCODED = pa.struct([("token_ids", pa.binary()), ("n_tokens", pa.int64())])
 _EDITED = pa.struct([("text", pa.string()), ("last_tokens", pa.binary()), *_ENCODED])
 _ENCODED_SCHEMA = "token_ids binary, n_tokens long"
+_BATCH_BYTES = 2**20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,7 +39,7 @@ class ByteTokenizer:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` and ``n_tokens`` of each whole ``text``."""
-        return with_fields(docs, map_texts(self._encode, whole_text(), _ENCODED_SCHEMA))
+        return with_fields(docs, map_texts(self._encode, whole_text(), _ENCODED_SCHEMA, _BATCH_BYTES))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the bytes that the ``token_ids`` stand for as ``decoded``."""
@@ -46,7 +47,8 @@ class ByteTokenizer:
 
     def encode_and_decode(self, docs: DataFrame) -> DataFrame:
         """Do ``encode`` and then ``decode`` in one exchange with Python, to prove that nothing is lost."""
-        return with_fields(docs, map_texts(self._encode_and_decode, whole_text(), f"{_ENCODED_SCHEMA}, decoded binary"))
+        schema = f"{_ENCODED_SCHEMA}, decoded binary"
+        return with_fields(docs, map_texts(self._encode_and_decode, whole_text(), schema, _BATCH_BYTES))
 
     def with_prefix_tables(self, docs: DataFrame) -> DataFrame:
         """Add ``last_tokens``, the last token of each byte prefix of the ``text``, which ``apply_edits`` needs."""

@@ -32,7 +32,7 @@ _NEWER_CHARACTERS = """
 """
 _PIECE_START = -1
 _PIECES_OF_LOOKAHEAD = 2
-_REMEMBERED = 2**20
+_REMEMBERED = 340_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -171,7 +171,10 @@ def _starts_piece(table: np.ndarray, position: int) -> bool:
 
 
 class _Memo(dict):
-    """The results of a function, forgotten all at once when there are too many."""
+    """The results of a function, of which the newer half is forgotten when there are too many.
+
+    Common keys come early, so the older half keeps answering most calls.
+    """
 
     def __init__(self, function: Callable, worth_keeping: Callable[[Hashable], bool] = lambda key: True):
         super().__init__()
@@ -181,7 +184,8 @@ class _Memo(dict):
     def __missing__(self, key: Hashable) -> object:
         value = self._function(key)
         if len(self) >= _REMEMBERED:
-            self.clear()
+            for _ in range(_REMEMBERED // 2):
+                self.popitem()
         if self._worth_keeping(key):
             self[key] = value
         return value

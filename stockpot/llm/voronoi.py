@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from stockpot.llm.arrays import binary_array, mix, offsets, pack, ranges, run_slices, runs, unpack
 from stockpot.llm.shingles import ShingleSets
-from stockpot.llm.tasks import group_count
+from stockpot.llm.tasks import group_count, record_batch
 from stockpot.llm.texts import text_slices
 
 MARGIN = 0.1
@@ -78,13 +78,9 @@ def place_in_cells(members: DataFrame, n_bytes: int, width: int, radius: float)
     return owners.groupBy("batch").applyInArrow(choose_cells, _PLACEMENTS)
 
 
-def _block_rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-    fields = [("bucket", pa.int64()), ("batch", pa.int64()), ("kind", pa.int64()), ("block", pa.binary())]
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
-
-
-def _of_kind(blocks: pa.Table, kind: _Kind) -> list[np.ndarray]:
-    return [unpack(block) for block in blocks["block"].filter(blocks["kind"].to_numpy() == kind).to_pylist()]
+def _of_kind(blocks: pa.Table, kind: _Kind, dtype: type = np.int64) -> list[np.ndarray]:
+    wanted = blocks["block"].filter(blocks["kind"].to_numpy() == kind)
+    return [unpack(block).astype(dtype, copy=False) for block in wanted.to_pylist()]
 
 
 def _offer_shingles(batches: Iterator[pa.RecordBatch], width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -110,14 +106,14 @@ def _offer_shingles(batches: Iterator[pa.RecordBatch], width: int, n_buckets: in
         any_bucket = int(mix(np.array([batch]))[0]) % n_buckets
         rows.append((any_bucket, batch, _Kind.GROUPS, pack(opens_group, holders[sharers])))
         rows.append((any_bucket, batch, _Kind.MEMBERS, pack(*facts, sets.sizes, *sets.digests().T)))
-        yield _block_rows(rows)
+        yield record_batch(rows, _BLOCKS)
         batch += len(members)
 
 
 def _find_owners(blocks: pa.Table) -> pa.Table:
     """Tell the batches that offered the same key who holds it first, and how many do. Their notes pass through."""
     blocks = blocks.sort_by("batch")
-    is_offer, offers = blocks["kind"].to_numpy() == _Kind.OFFERS, _of_kind(blocks, _Kind.OFFERS)
+    is_offer, offers = blocks["kind"].to_numpy() == _Kind.OFFERS, _of_kind(blocks, _Kind.OFFERS, np.int32)
     if not offers:
         return blocks
     for offer in offers:
@@ -126,7 +122,7 @@ def _find_owners(blocks: pa.Table) -> pa.Table:
     keys, holders, n_further, groups = np.concatenate(offers, axis=1)
     del offers
 
-    by_key = np.sort(keys << 32 | np.arange(len(keys)))
+    by_key = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
     firsts, n_batches = runs(by_key >> 32)
     firsts, n_batches = firsts[n_batches > 1], n_batches[n_batches > 1]
     contested, starts = by_key[ranges(firsts, n_batches)] & (2**32 - 1), offsets(n_batches)[:-1]
@@ -136,7 +132,7 @@ def _find_owners(blocks: pa.Table) -> pa.Table:
     order = np.argsort(contested)
     replies = np.stack([holders[contested], groups[contested], owners, n_holders])[:, order]
     rows = [(0, batch, _Kind.OWNERS, pack(*replies[:, run])) for batch, run in run_slices(batches[contested[order]])]
-    return pa.concat_tables([blocks.filter(~is_offer), pa.table(_block_rows(rows))])
+    return pa.concat_tables([blocks.filter(~is_offer), pa.table(record_batch(rows, _BLOCKS))])
 
 
 def _shared_postings(blocks: pa.Table, batch: int) -> np.ndarray:
