@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last give the columns that they were given. No rows give no rows.
+
+Unless the session has its own value for ``BATCH_SETTING``, the stages that run Python lower it, and leave it so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,18 @@ from stockpot.llm.jaccard_join import drop_near_duplicates
 from stockpot.llm.jobs import BYTE_VOCABULARY
 from stockpot.llm.language_id import keep_identified, train_language_model
 from stockpot.llm.line_dedup import drop_boilerplate
+from stockpot.llm.texts import BATCH_BYTES
 from stockpot.sources.scratch import store
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from the documents that have a ``lang``, and drop those whose language is in doubt.
 
     Null texts and those without a letter go too. If no document has a language, none can be identified.
     """
+    _send_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -36,16 +42,19 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the smallest id. A repeated row stays once."""
+    _send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the ``benchmark`` table. Null texts quote nothing."""
+    _send_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's byte-level BPE ``token_ids`` and ``n_tokens``. A null text has none."""
+    _send_small_batches(spark)
     return ByteTokenizer(spark, vocabulary_path(BYTE_VOCABULARY)).encode(docs)
 
 
@@ -64,3 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python no more text at once than it works on, which spares each executor much memory."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
