@@ -23,7 +23,7 @@ def test_words_end_at_ascii_white_space_only():
     assert words.lengths.tolist() == [3, 0, 1]
 
 
-@given(st.lists(st.lists(st.sampled_from([*"aAÉé\0 \t\r\x08\x0e", "x" * 7, "y" * 31])).map("".join)))
+@given(st.lists(st.lists(st.one_of(*map(st.just, [*"aAÉé\0 \t\r\x08\x0e", "x" * 7, "y" * 31]))).map("".join)))
 def test_words_have_equal_hashes_exactly_if_they_are_equal_in_lower_case(texts):
     hashes, lengths = hashed_words(pa.array(texts, pa.string()))
     words = [text.encode().lower().split() for text in texts]

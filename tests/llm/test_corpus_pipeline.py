@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from stockpot.llm.byte_tokens import read_ranks
 from stockpot.llm.inputs import read_corpus_table, vocabulary_path
@@ -8,6 +10,12 @@ from tests.llm.support import COLUMNS, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def usual_batches_afterwards(spark):
+    yield
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+
+
 def test_each_stage_takes_out_what_it_is_for_and_keeps_the_columns(spark, tmp_path):
     clean = {n: prose(n, 150) for n in range(10)} | {10: prose(10, 30_000), None: prose(11, 50)}
     item = prose(50, 30)
@@ -25,6 +33,7 @@ def test_each_stage_takes_out_what_it_is_for_and_keeps_the_columns(spark, tmp_pa
             left.remove(doc_id)
         assert_same_rows(rows.select("doc_id"), [(doc_id,) for doc_id in left])
 
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == str(4 * 2**20)
     encode = PrefixBpe(read_ranks(vocabulary_path(BYTE_VOCABULARY))).encode
     expected = [(text, len(text), encode(text)) for text in clean.values()]
     assert_same_rows(rows.select("text", "n_chars", "token_ids"), expected)
