@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.llm.prefix_bpe import SPLIT_PATTERN, PrefixBpe
+from stockpot.llm.prefix_bpe import REMEMBERED_PIECES, SPLIT_PATTERN, PrefixBpe
 from stockpot.llm.tasks import PerWorker, map_texts, whole_text, with_fields
 
 _ENCODED = pa.struct([("token_ids", pa.binary()), ("n_tokens", pa.int64())])
@@ -32,10 +32,13 @@ class ByteTokenizer:
 
     All methods keep every row, repeated or not, with its other columns, and replace columns of the
     names that they add. A null text or null ids count as empty. There are no special tokens.
+    Each worker keeps the ids of up to ``remembered`` pieces, at about 200 bytes each.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        self._bpe = PerWorker(spark, PrefixBpe, read_ranks(ranks_path), pattern)
+    def __init__(
+        self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES
+    ):
+        self._bpe = PerWorker(spark, PrefixBpe, read_ranks(ranks_path), pattern, remembered)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` and ``n_tokens`` of each whole ``text``."""

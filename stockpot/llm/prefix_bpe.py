@@ -21,6 +21,7 @@ from stockpot.llm.arrays import offsets
 
 # The split pattern that goes with GPT-2-style rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+REMEMBERED_PIECES = 2**20
 
 # The code points that became letters or digits after Unicode 16. Encoders of rank files take them for neither.
 _NEWER_CHARACTERS = """
@@ -32,7 +33,6 @@ _NEWER_CHARACTERS = """
 """
 _PIECE_START = -1
 _PIECES_OF_LOOKAHEAD = 2
-_REMEMBERED = 340_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -43,7 +43,7 @@ class PrefixBpe:
     byte of a text: the last token of the prefix that ends there, complemented where a piece ends.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._token_array = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
@@ -54,9 +54,9 @@ class PrefixBpe:
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         self._longest_token = max(map(len, ranks))
-        self._merges = _Memo(self._replay_merges)
-        self._fits = _Memo(self._check_neighbours)
-        self._pieces = _Memo(self._encode_piece, worth_keeping=lambda piece: len(piece) <= _LONGEST_REMEMBERED)
+        self._merges = _Memo(self._replay_merges, remembered)
+        self._fits = _Memo(self._check_neighbours, remembered)
+        self._pieces = _Memo(self._encode_piece, remembered, lambda piece: len(piece) <= _LONGEST_REMEMBERED)
 
     def encode(self, text: str) -> bytes:
         """Give the packed ids of a text."""
@@ -176,15 +176,15 @@ class _Memo(dict):
     Common keys come early, so the older half keeps answering most calls.
     """
 
-    def __init__(self, function: Callable, worth_keeping: Callable[[Hashable], bool] = lambda key: True):
+    def __init__(self, function: Callable, limit: int, worth_keeping: Callable[[Hashable], bool] = lambda key: True):
         super().__init__()
-        self._function = function
+        self._function, self._limit = function, limit
         self._worth_keeping = worth_keeping
 
     def __missing__(self, key: Hashable) -> object:
         value = self._function(key)
-        if len(self) >= _REMEMBERED:
-            for _ in range(_REMEMBERED // 2):
+        if len(self) >= self._limit:
+            for _ in range(self._limit // 2):
                 self.popitem()
         if self._worth_keeping(key):
             self[key] = value

@@ -57,7 +57,7 @@ def test_ties_unordered_ranks_and_unreachable_tokens_are_handled_as_by_merging(s
     longer = [bytes(token) for size in (2, 3, 4, 5) for token in product(b"ab", repeat=size) if draw.random() < 0.6]
     draw.shuffle(longer)
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *longer])}
-    bpe, merged, text, table = PrefixBpe(ranks), merging_encoder(ranks), "", np.empty(0, "<i4")
+    bpe, merged, text, table = PrefixBpe(ranks, remembered=20), merging_encoder(ranks), "", np.empty(0, "<i4")
     for letter in draw.choices("ab ", [6, 6, 1], k=400):
         text, table = bpe.edit(text, table, len(text), len(text), letter)
         assert bpe.encode(text) == bpe.ids(table) == merged(text)
