@@ -20,6 +20,8 @@ from stockpot.llm.texts import BATCH_BYTES
 from stockpot.sources.scratch import store
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Fewer than usual, as the executors' heaps have grown to their limit by the last stage.
+REMEMBERED_PIECES = 340_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's byte-level BPE ``token_ids`` and ``n_tokens``. A null text has none."""
     _send_small_batches(spark)
-    return ByteTokenizer(spark, vocabulary_path(BYTE_VOCABULARY)).encode(docs)
+    return ByteTokenizer(spark, vocabulary_path(BYTE_VOCABULARY), remembered=REMEMBERED_PIECES).encode(docs)
 
 
 STAGES = [
