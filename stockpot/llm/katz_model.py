@@ -1,33 +1,50 @@
 """Scoring texts with a stored Katz backoff model that is too large for any one machine.
 
-Each token's n-gram is sent, in packed blocks, to the shard that can evaluate it, and sums per
-document come back. A shard that would get too much work is copied to several tasks.
+Each token's n-gram is sent, in packed blocks, to the shard that can evaluate it. Those that back
+off to the bigram of a split word go on to a shard of such bigrams, and sums per document come back.
+A shard that would get too much work is copied to several tasks.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from enum import IntEnum
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.llm.arrays import unpack
-from stockpot.llm.katz_shards import Sharding, ShardModel, Smoothing
-from stockpot.llm.tasks import PerWorker, releasing_shuffles, whole_text
+from stockpot.llm.arrays import mix, offsets, pack, run_slices, unpack
+from stockpot.llm.katz_shards import Sharding, ShardModel, Smoothing, SplitShardModel
+from stockpot.llm.tasks import PerWorker, record_batch, whole_text
 from stockpot.llm.texts import text_slices
 from stockpot.llm.vocabulary import Vocabulary, WordNumbers
-from stockpot.operators.joins import salted_join
-from stockpot.sources.scratch import store
+from stockpot.sources.tables import local_table
 
 TEXT_BYTES_PER_TASK = 32 * 2**20
 
-_NGRAMS_AT_ONCE = 2**16
-_PARTS = "doc_id long, previous long, word long, unigram double, n_tokens long, n_known long, base double, score double"
+_BLOCKS = "shard long, copy long, kind long, block binary"
+_SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
+# Partial scores travel as whole multiples of this, which pack well and add up alike in any order.
+_SCORE_UNIT = -(2.0**-34)
+_EVALUATED_AT_ONCE = 2**16
+_DEALT_AT_ONCE = 2**19
+
+
+class _Kind(IntEnum):
+    """What a block holds, in the order in which a task needs them."""
+
+    COUNTS = 0
+    WEIGHTS = 1
+    QUESTIONS = 2  # N-grams to evaluate, each with its document.
+    SUMS = 3
+
+
+_Matrices = Iterator[tuple[_Kind, np.ndarray]]
 
 
 class KatzModel:
@@ -35,11 +52,11 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary | None = None):
         self._spark, self._folder = spark, folder
-        settings = self._table("settings").first()
-        self.order = len(settings.discounts)
+        settings = spark.read.parquet(f"{folder}/settings").first()
         self._vocabulary = vocabulary or Vocabulary(spark, f"{folder}/words")
-        self._smoothing = Smoothing(self._vocabulary.counts, settings.discounts)
-        self._sharding = Sharding(self._vocabulary.counts, settings.n_shards)
+        words = self._vocabulary.counts
+        self._smoothing = Smoothing(words, settings.discounts, settings.split_totals, settings.split_weights)
+        self._sharding = Sharding(words, settings.n_shards)
 
     @property
     def n_training_tokens(self) -> int:
@@ -53,104 +70,131 @@ class KatzModel:
         log10 probability under word counts with ``base_smoothing`` added. A null text is empty. Rows without an
         id are left out, and rows that share one add up as parts of one document. Other columns are ignored.
         """
+        copies = self._copies(docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0)
+        scorer = _Scorer(self._vocabulary.numbers, self._smoothing, self._sharding, copies, base_smoothing)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-        sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "score")]
-        parts = self._evaluate_in_shards(texts, base_smoothing).groupBy("doc_id", "previous", "word", "unigram")
-        with releasing_shuffles(self._spark):
-            parts = store(parts.agg(*sums), "score-parts")
-        finished = parts.where("word IS NULL").unionByName(self._add_split_bigrams(parts.where("word IS NOT NULL")))
-        return finished.groupBy("doc_id").agg(*sums).withColumnRenamed("base", "base_score")
-
-    def _table(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/{name}")
-
-    def _evaluate_in_shards(self, texts: DataFrame, base_smoothing: float) -> DataFrame:
-        n_tasks = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / TEXT_BYTES_PER_TASK
-        n_copies = F.ceil(F.col("n_tokens") / max(self.n_training_tokens, 1) * n_tasks)
-        ngrams = self._table("ngrams").withColumn("n_copies", n_copies)
-        # There are fewer of these than tasks.
-        copied_shards = dict(ngrams.where("n_copies > 1").select("shard", "n_copies").collect())
-        weights = self._table("weights").join(ngrams.select("shard", "n_copies"), "shard")
-        stored = ngrams.drop("n_tokens").unionByName(weights, allowMissingColumns=True)
-        stored = stored.withColumn("copy", F.expr("explode(sequence(0L, n_copies - 1))")).drop("n_copies")
-
-        ask = partial(_ask_shards, self._vocabulary.numbers, self._sharding, self.order, copied_shards)
-        questions = self._vocabulary.with_rare_words(texts).mapInArrow(ask, "shard long, copy long, questions binary")
-        work = stored.unionByName(questions, allowMissingColumns=True).repartition("shard", "copy")
-        model_first = work.sortWithinPartitions("shard", "copy", F.col("questions").isNotNull())
-        return model_first.mapInArrow(partial(_answer, self._smoothing, self._sharding, base_smoothing), _PARTS)
-
-    def _add_split_bigrams(self, unfinished: DataFrame) -> DataFrame:
-        bigram = F.struct("previous", "word").alias("bigram")
-        bigrams = self._table("split_bigrams").select(bigram, "probability")
-        weighted = salted_join(unfinished, self._table("split_words"), "previous", spread_by="doc_id", how="left")
-        found = salted_join(weighted.select("*", bigram), bigrams, "bigram", spread_by="doc_id", how="left")
-        score = F.expr("score + n_tokens * log10(coalesce(probability, weight * unigram))")
-        return found.withColumn("score", score).select(unfinished.columns)
-
-
-def _ask_shards(
-    numbers: PerWorker[WordNumbers],
-    sharding: Sharding,
-    order: int,
-    copied_shards: dict[int, int],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        grams, lengths = numbers.get().ngrams(rows, order)
-        shards, _, blocks = zip(*sharding.blocks(grams, np.repeat(rows["doc_id"].to_numpy(), lengths)))
-        copies = [TaskContext.get().partitionId() % copied_shards.get(shard, 1) for shard in shards]
-        yield pa.record_batch({"shard": shards, "copy": copies, "questions": blocks})
-
-
-def _answer(
-    smoothing: Smoothing, sharding: Sharding, base_smoothing: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+        asked = self._vocabulary.with_rare_words(texts).mapInArrow(scorer.ask, _BLOCKS)
+        in_shards = self._behind(asked, copies, ngrams=_Kind.COUNTS, weights=_Kind.WEIGHTS)
+        answered = in_shards.mapInArrow(scorer.answer, _BLOCKS)
+        schema = ", ".join(f"{name} long" for name in _SUMS)
+        sums = self._behind(answered, copies, split_bigrams=_Kind.COUNTS).mapInArrow(scorer.finish, schema)
+        counts = (F.sum(name).alias(name) for name in ("n_tokens", "n_known"))
+        scores = ((F.sum(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score"))
+        return sums.groupBy("doc_id").agg(*counts, *scores)
+
+    def _table(self, name: str, schema: str = "shard long, block binary") -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
+
+    def _copies(self, n_text_bytes: int) -> dict[int, int]:
+        """Give the number of tasks for each shard that needs several. There are fewer of these than tasks."""
+        n_copies = F.ceil(F.col("n_tokens") / max(self.n_training_tokens, 1) * (n_text_bytes / TEXT_BYTES_PER_TASK))
+        shards = self._table("ngrams", "shard long, n_tokens long")
+        return dict(shards.where(n_copies > 1).select("shard", n_copies).collect())
+
+    def _behind(self, blocks: DataFrame, copies: dict[int, int], **tables: _Kind) -> DataFrame:
+        """Bring blocks to their shards, each behind that shard's part of the stored tables."""
+        stored = (self._table(name).withColumn("kind", F.lit(kind.value)) for name, kind in tables.items())
+        copied = F.broadcast(local_table(self._spark, list(copies.items()), {"shard": "bigint", "n_copies": "bigint"}))
+        copy = F.expr("explode(sequence(0L, coalesce(n_copies, 1) - 1)) AS copy")
+        model = reduce(DataFrame.union, stored).join(copied, "shard", "left").select("shard", copy, "kind", "block")
+        return model.union(blocks).repartition("shard", "copy").sortWithinPartitions("shard", "copy", "kind")
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The three steps of scoring, as tasks run them."""
+
+    numbers: PerWorker[WordNumbers]
+    smoothing: Smoothing
+    sharding: Sharding
+    copies: dict[int, int]
+    base_smoothing: float
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._dealt(self._read_texts(batches))
+
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._dealt(_evaluate(batches, partial(ShardModel, self.smoothing, self.sharding)))
+
+    def finish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sums in _gathered(_evaluate(batches, partial(SplitShardModel, self.smoothing)), _DEALT_AT_ONCE):
+            yield pa.record_batch(dict(zip(_SUMS, _added_per_document(sums), strict=True)))
+
+    def _read_texts(self, batches: Iterator[pa.RecordBatch]) -> _Matrices:
+        words = self.smoothing.words
+        base_total = words.n_tokens + self.base_smoothing * (words.n_words.sum() + 1)
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            grams, lengths = self.numbers.get().ngrams(rows, self.smoothing.order)
+            doc_ids, starts, counts = rows["doc_id"].to_numpy(), offsets(lengths)[:-1], words.of(grams[-1])
+            base = np.add.reduceat(np.log10((counts + self.base_smoothing) / base_total), starts)
+            n_known = np.add.reduceat(np.minimum(counts, 1), starts)
+            yield _Kind.SUMS, np.stack([doc_ids, lengths, n_known, _in_units(base), np.zeros_like(doc_ids)])
+            yield _Kind.QUESTIONS, np.vstack([grams, np.repeat(doc_ids, lengths)])
+
+    def _dealt(self, matrices: _Matrices) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for kind, matrix in _gathered(matrices, _DEALT_AT_ONCE):
+            if kind == _Kind.QUESTIONS:
+                blocks = ((shard, block) for shard, _, block in self.sharding.blocks(matrix[:-1], matrix[-1]))
+            else:
+                blocks = self._by_document(_added_per_document(matrix))
+            rows = [(shard, task % self.copies.get(shard, 1), kind, block) for shard, block in blocks]
+            yield record_batch(rows, _BLOCKS)
+
+    def _by_document(self, sums: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        shards = mix(sums[0]) % np.uint64(self.sharding.n_shards)
+        order = np.argsort(shards, kind="stable")
+        for shard, run in run_slices(shards[order]):
+            yield shard, pack(*sums.take(order[run], axis=1))
+
+
+def _evaluate(batches: Iterator[pa.RecordBatch], load_model: Callable) -> _Matrices:
+    """Load each shard from its stored blocks and answer its questions. Sums pass through."""
     rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
     for _, work in groupby(rows, key=lambda row: (row["shard"], row["copy"])):
-        block, weights, model = None, [], None
-        for is_question, part in groupby(work, key=lambda row: row["questions"] is not None):
-            if is_question:
-                model = ShardModel(smoothing, sharding, block, weights)
-                for columns in _gathered(unpack(row["questions"]) for row in part):
-                    yield from _score_tokens(model, smoothing, base_smoothing, columns[:-1], columns[-1])
-                continue
-            for row in part:
-                block = row["block"] or block
-                weights += [np.frombuffer(zstandard.decompress(level), "<f8") for level in row["weights"] or []]
-
-
-def _gathered(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Put small blocks together, so that the work on each outweighs the calls."""
-    waiting, n_waiting = [], 0
-    for block in blocks:
-        waiting.append(block)
-        n_waiting += block.shape[1]
-        if n_waiting >= _NGRAMS_AT_ONCE:
-            yield np.concatenate(waiting, axis=1)
-            waiting, n_waiting = [], 0
-    if waiting:
-        yield np.concatenate(waiting, axis=1)
-
-
-def _score_tokens(
-    model: ShardModel, smoothing: Smoothing, base_smoothing: float, grams: np.ndarray, doc_ids: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Give the sums of the finished tokens per document, and each unfinished token with the bigram that it lacks."""
-    scores, unfinished = model.log_probabilities(grams)
-    words = smoothing.words
-    counts = words.of(grams[-1])
-    base = np.log10((counts + base_smoothing) / (words.n_tokens + base_smoothing * (words.n_words.sum() + 1)))
-    measures = {"n_tokens": np.ones_like(counts), "n_known": np.minimum(counts, 1), "base": base, "score": scores}
-
-    finished = ~unfinished
-    docs, distinct_ids = pd.factorize(doc_ids[finished])
-    sums = {name: np.bincount(docs, values[finished]).astype(values.dtype) for name, values in measures.items()}
-    no_word, no_probability = pa.nulls(len(distinct_ids), pa.int64()), pa.nulls(len(distinct_ids), pa.float64())
-    no_bigram = {"previous": no_word, "word": no_word, "unigram": no_probability}
-    yield pa.record_batch({"doc_id": distinct_ids, **no_bigram, **sums})
-
-    previous, word = grams[-2][unfinished], grams[-1][unfinished]
-    bigram = {"previous": previous, "word": word, "unigram": smoothing.unigram(word)}
-    own = {name: values[unfinished] for name, values in measures.items()}
-    yield pa.record_batch({"doc_id": doc_ids[unfinished], **bigram, **own})
+        stored = []
+        for kind, part in groupby(work, key=lambda row: row["kind"]):
+            if kind == _Kind.QUESTIONS:
+                yield from _answers(load_model(*stored), part)
+            elif kind == _Kind.SUMS:
+                yield from ((_Kind.SUMS, unpack(row["block"])) for row in part)
+            else:
+                stored += [row["block"] for row in part]
+
+
+def _answers(model: ShardModel | SplitShardModel, rows: Iterator[dict]) -> _Matrices:
+    """Give the scores per document, and as new questions the bigrams that another shard has to finish."""
+    for _, questions in _gathered(((_Kind.QUESTIONS, unpack(row["block"])) for row in rows), _EVALUATED_AT_ONCE):
+        scores, unfinished = model.log_probabilities(questions[:-1])
+        docs, doc_ids = pd.factorize(questions[-1])
+        sums = np.zeros((len(_SUMS), len(doc_ids)), np.int64)
+        sums[0], sums[-1] = doc_ids, _in_units(np.bincount(docs, scores))
+        yield _Kind.SUMS, sums
+        if unfinished.any():
+            yield _Kind.QUESTIONS, questions[-3:, unfinished]
+
+
+def _gathered(matrices: _Matrices, n_columns: int) -> _Matrices:
+    """Put small matrices of one kind together, so that the work on each outweighs the calls."""
+    waiting, sizes = {}, dict.fromkeys(_Kind, 0)
+    for kind, matrix in matrices:
+        waiting.setdefault(kind, []).append(matrix)
+        sizes[kind] += matrix.shape[1]
+        if sizes[kind] >= n_columns:
+            sizes[kind] = 0
+            yield kind, np.hstack(waiting.pop(kind))
+    for kind, rest in waiting.items():
+        yield kind, np.hstack(rest)
+
+
+def _added_per_document(sums: np.ndarray) -> np.ndarray:
+    docs, doc_ids = pd.factorize(sums[0])
+    added = np.zeros((len(sums), len(doc_ids)), np.int64)
+    added[0] = doc_ids
+    for total, parts in zip(added[1:], sums[1:]):
+        np.add.at(total, docs, parts)
+    return added
+
+
+def _in_units(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores / _SCORE_UNIT).astype(np.int64)

@@ -3,7 +3,8 @@
 N-grams are matrices of word numbers with a column each, oldest word first. They are sharded by
 their last word but one, which backing off never drops, so an n-gram shares its shard with its
 context and with the shorter n-grams behind it. A word that is too frequent for one shard is *split*
-over several by the word before it. Only its bigrams then span shards, and are kept apart.
+over several by the word before it. Only its bigrams then span shards. They are added up in a
+second table, in which the word is split by the word after it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 
 from stockpot.llm.arrays import mix, offsets, pack, run_slices, unpack
 from stockpot.llm.vocabulary import FIRST_WORD, WordCounts
@@ -34,6 +36,16 @@ def good_turing_discounts(n_with_count: dict[int, int]) -> list[float]:
     return [1.0, *(1 - 0.5 / count for count in range(1, RELIABLE_COUNT)), 1.0]
 
 
+def context_totals(seen: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Give what a context's counts are divided by. If discounting frees nothing, one unseen observation is added."""
+    return seen + (kept == seen)
+
+
+def log_weights(left_over: np.ndarray, lower_seen: np.ndarray) -> np.ndarray:
+    """Give the log10 weights that spread what contexts leave over exactly over the words that they have not seen."""
+    return np.log10(left_over / (1 - lower_seen))
+
+
 class Sharding:
     """Deals words out in turn by falling frequency, in pieces of at most half a shard, so that shards are even."""
 
@@ -65,13 +77,24 @@ class Sharding:
 
 
 class Smoothing:
-    """What every task knows of a model: the words' counts, and the discounts of each order from 1 up."""
+    """What every task knows of a model.
+
+    That is the words' counts, the discounts of each order from 1 up and, by the numbers of the split
+    words, their totals and log10 backoff weights as contexts.
+    """
 
-    def __init__(self, words: WordCounts, discounts: Sequence[Sequence[float]]):
-        self.words = words
+    def __init__(
+        self,
+        words: WordCounts,
+        discounts: Sequence[Sequence[float]],
+        split_totals: Sequence[float] = (),
+        split_weights: Sequence[float] = (),
+    ):
+        self.words, self.order = words, len(discounts)
+        self.split_totals, self.split_weights = np.array(split_totals), np.array(split_weights)
         self._discounts = np.array(discounts)
         kept = self.discounted(words.counts, order=1) @ words.n_words
-        self._total = words.n_tokens + (kept == words.n_tokens)
+        self._total = context_totals(words.n_tokens, kept)
         self._unknown = 1 - kept / self._total
 
     def discounted(self, counts: np.ndarray, order: int) -> np.ndarray:
@@ -83,6 +106,10 @@ class Smoothing:
         counts = self.words.of(words)
         return np.where(counts > 0, self.discounted(counts, order=1) / self._total, self._unknown)
 
+    def split_bigram(self, previous: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Give the probability of words that follow split words, from their counts in all shards."""
+        return self.discounted(counts, order=2) / self.split_totals[previous]
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -103,9 +130,8 @@ class Counts:
         """Divide the discounted counts by the totals of their contexts."""
         contexts, context_keys = pd.factorize(_keys(self.grams[:-1]))
         discounted = smoothing.discounted(self.counts, len(self.grams))
-        kept, totals = np.bincount(contexts, discounted), np.bincount(contexts, self.counts)
-        # A context whose counts are all reliable frees nothing, so it is given one more, unseen, observation.
-        totals += kept == totals
+        kept = np.bincount(contexts, discounted)
+        totals = context_totals(np.bincount(contexts, self.counts), kept)
         return Estimates(discounted / totals[contexts], contexts, context_keys, 1 - kept / totals)
 
 
@@ -130,34 +156,55 @@ def all_orders(block: bytes) -> list[tuple[Counts, np.ndarray | None]]:
     return [(level, None), *reversed(levels)]
 
 
-def backoff_weights(
-    block: bytes, smoothing: Smoothing, split_bigrams: np.ndarray, split_probabilities: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each order from 2 up, give the log10 weight of each context that makes its probabilities add up to 1.
+def backoff_weights(block: bytes, smoothing: Smoothing, split_blocks: list[bytes]) -> bytes:
+    """Give the log10 weights of a shard's contexts from the shortest up, compressed.
 
-    ``split_bigrams`` are places among the shard's bigrams, whose probabilities come from all shards.
+    ``split_blocks`` hold the counts that the shard's bigrams of split words have in all shards together.
     """
-    probabilities = None
+    split = np.hstack([np.empty((3, 0), np.int64), *map(unpack, split_blocks)])
+    whole = _Table(_keys(split[:2]), smoothing.split_bigram(split[0], split[2]))
+    weights, probabilities = [], None
     for level, suffixes in all_orders(block):
         lower = smoothing.unigram(level.grams[-1]) if suffixes is None else probabilities[suffixes]
         estimates = level.estimate(smoothing)
-        yield np.log10(estimates.left_over / (1 - np.bincount(estimates.contexts, lower)))
+        weights.append(log_weights(estimates.left_over, np.bincount(estimates.contexts, lower)))
         probabilities = estimates.probabilities
         if suffixes is None:
-            probabilities[split_bigrams] = split_probabilities
+            from_all_shards, is_split = whole.find(_keys(level.grams))
+            probabilities[is_split] = from_all_shards[is_split]
+    return zstandard.compress(np.concatenate(weights, dtype="<f8").tobytes(), level=1)
+
+
+class SplitShardModel:
+    """One shard of the bigrams of split words, ready for lookups. Without a block it is a shard that has none."""
+
+    def __init__(self, smoothing: Smoothing, block: bytes | None = None):
+        self._smoothing, split = smoothing, unpack(block) if block else np.empty((3, 0), np.int64)
+        self._probabilities = _Table(_keys(split[:2]), np.log10(smoothing.split_bigram(split[0], split[2])))
+
+    def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Do as ``ShardModel`` does, for the bigrams that it left unfinished. Here none is."""
+        result, is_seen = self._probabilities.find(_keys(grams))
+        previous, words = grams[:, ~is_seen]
+        result[~is_seen] = self._smoothing.split_weights[previous] + np.log10(self._smoothing.unigram(words))
+        return result, np.zeros_like(is_seen)
 
 
 class ShardModel:
     """One shard of a model, ready for lookups. Without a block it is a shard that has no n-grams."""
 
-    def __init__(self, smoothing: Smoothing, sharding: Sharding, block: bytes | None, weights: Sequence[np.ndarray]):
+    def __init__(self, smoothing: Smoothing, sharding: Sharding, block: bytes | None = None, weights: bytes = b""):
         self._smoothing, self._sharding = smoothing, sharding
         self._probabilities: dict[int, _Table] = {}
         self._weights: dict[int, _Table] = {}
-        for (level, _), level_weights in zip(all_orders(block) if block else [], weights, strict=True):
+        if not block:
+            return
+        remaining = np.frombuffer(zstandard.decompress(weights), "<f8")
+        for level, _ in all_orders(block):
             estimates = level.estimate(smoothing)
+            own, remaining = np.split(remaining, [len(estimates.context_keys)])
             self._probabilities[len(level.grams)] = _Table(_keys(level.grams), np.log10(estimates.probabilities))
-            self._weights[len(level.grams)] = _Table(estimates.context_keys, level_weights)
+            self._weights[len(level.grams)] = _Table(estimates.context_keys, own)
 
     def log_probabilities(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the log10 probability of each n-gram's last word after the others, and tell which are *unfinished*.

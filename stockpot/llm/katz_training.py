@@ -5,8 +5,8 @@ After Katz, "Estimation of probabilities from sparse data" (1987). A model is a
 - ``words``: the vocabulary.
 - ``ngrams``: per ``shard``, a packed block of the longest n-grams with their counts. Shorter ones are their sums.
 - ``weights``: per ``shard``, the backoff weights of its contexts.
-- ``split_bigrams``, ``split_words``: probabilities and weights after the words that span shards.
-- ``settings``: the number of shards and the Good-Turing discounts. It is written last.
+- ``split_bigrams``: per ``shard``, a block of the counts of bigrams whose first word spans shards.
+- ``settings``: the number of shards, the Good-Turing discounts, and the weights of those words. It is written last.
 """
 
 from collections import Counter
@@ -15,12 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stockpot.llm.arrays import unpack
+from stockpot.llm.arrays import pack, unpack
 from stockpot.llm.binary_files import new_folder
 from stockpot.llm.katz_model import KatzModel
 from stockpot.llm.katz_shards import (
@@ -30,19 +28,30 @@ from stockpot.llm.katz_shards import (
     Smoothing,
     all_orders,
     backoff_weights,
+    context_totals,
     good_turing_discounts,
+    log_weights,
 )
-from stockpot.llm.tasks import PerWorker, group_count, releasing_shuffles, whole_text
+from stockpot.llm.tasks import PerWorker, group_count, record_batch, releasing_shuffles, whole_text
 from stockpot.llm.texts import text_slices
 from stockpot.llm.vocabulary import Vocabulary, WordCounts, WordNumbers
-from stockpot.operators.joins import lookup_join
-from stockpot.sources.scratch import store, store_sized
+from stockpot.sources.scratch import store
 from stockpot.sources.tables import local_table
 
 TOKENS_PER_SHARD = 2**20
 
 _BLOCKS = "shard long, salt long, n_tokens long, block binary"
-_SUMMARIES = "shard long, order long, count long, n long, place long, previous long, word long, unigram double"
+# A tally of the n-grams that have one count, or a block of split words' bigrams, by its purpose.
+_SUMMARIES = (
+    "order long, previous long, count long, n long, seen long, lower double, "
+    "shard long, origin long, part binary, whole binary, reply binary"
+)
+_SETTINGS = {
+    "n_shards": "bigint",
+    "discounts": "array<array<double>>",
+    "split_totals": "array<double>",
+    "split_weights": "array<double>",
+}
 _MERGE_AT = 2**21
 # A row of a sharded table holds megabytes, so row groups are closed after a few rows and readers stay small.
 _FEW_ROWS_PER_GROUP = {
@@ -68,19 +77,19 @@ def train_katz(docs: DataFrame, folder: str, order: int = 3) -> KatzModel:
     with releasing_shuffles(spark):
         vocabulary = Vocabulary.build(texts, f"{folder}/words")
         sharding = Sharding(vocabulary.counts, group_count(spark, vocabulary.counts.n_tokens, TOKENS_PER_SHARD))
-        ngrams = _write(_count_ngrams(texts, vocabulary, sharding, order), f"{folder}/ngrams", **_FEW_ROWS_PER_GROUP)
-        discounts, split_parts, split_counts = _summarize(ngrams, vocabulary.counts, sharding, order)
-        split_bigrams = _write_split_bigrams(split_counts, discounts[1], folder)
-        borrowed = split_parts.join(split_bigrams, ["previous", "word"]).select("shard", "place", "probability")
-        weights = _backoff_weights(ngrams, borrowed, Smoothing(vocabulary.counts, discounts))
-        _write(weights, f"{folder}/weights", **_FEW_ROWS_PER_GROUP)
-    schema = {"n_shards": "bigint", "discounts": "array<array<double>>"}
-    _write(local_table(spark, [(sharding.n_shards, discounts)], schema), f"{folder}/settings")
+        ngrams = _write(_count_ngrams(texts, vocabulary, sharding, order), f"{folder}/ngrams")
+        by_words = Smoothing(vocabulary.counts, [good_turing_discounts(vocabulary.counts.by_count())])
+        summaries = _summarize(ngrams, sharding, by_words)
+        _write(summaries.selectExpr("shard", "whole AS block").dropna(), f"{folder}/split_bigrams")
+        settings = _settings(summaries.where("order IS NOT NULL"), vocabulary.counts, order)
+        replies = summaries.select("shard", "reply").dropna()
+        _write(_backoff_weights(ngrams, replies, Smoothing(vocabulary.counts, *settings)), f"{folder}/weights")
+    _write(local_table(spark, [(sharding.n_shards, *settings)], _SETTINGS), f"{folder}/settings")
     return KatzModel(spark, folder, vocabulary)
 
 
-def _write(rows: DataFrame, path: str, **options: object) -> DataFrame:
-    rows.write.options(**options).parquet(path)
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_FEW_ROWS_PER_GROUP).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -130,67 +139,69 @@ def _merge_blocks(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> pa.R
     return pa.RecordBatch.from_pylist([row])
 
 
-def _summarize(
-    ngrams: DataFrame, words: WordCounts, sharding: Sharding, order: int
-) -> tuple[list[list[float]], DataFrame, DataFrame]:
-    """Give the discounts of all orders, where in the shards the bigrams of split words are, and their whole counts."""
-    word_discounts = good_turing_discounts(dict(zip(words.counts.tolist(), words.n_words.tolist())))
-    summarize = partial(_summarize_shards, sharding=sharding, smoothing=Smoothing(words, [word_discounts]))
-    summaries = store(ngrams.mapInArrow(summarize, _SUMMARIES), "ngram-summaries")
-    split_parts = summaries.where("word IS NOT NULL")
-    totals = F.sum("count").alias("count"), F.max("unigram").alias("unigram")
-    split_counts = store(split_parts.groupBy("previous", "word").agg(*totals), "split-bigrams")
+def _summarize(ngrams: DataFrame, sharding: Sharding, by_words: Smoothing) -> DataFrame:
+    """Tally all n-grams by their counts. The bigrams of split words first have to be added up across shards."""
 
-    rare_split = split_counts.where(F.col("count") <= RELIABLE_COUNT).selectExpr("2L AS order", "count", "1L AS n")
-    n_with_count = [Counter() for _ in range(order + 1)]
-    tallies = summaries.where("word IS NULL").select(rare_split.columns).union(rare_split)
-    for size, count, n in tallies.groupBy("order", "count").sum("n").collect():
-        n_with_count[size][count] = n
-    return [word_discounts, *map(good_turing_discounts, n_with_count[2:])], split_parts, split_counts
+    def add_up(parts: pa.Table) -> pa.Table:
+        return pa.table(record_batch(list(_add_split_bigrams(parts, by_words)), _SUMMARIES))
 
+    local = store(ngrams.mapInArrow(partial(_summarize_shards, sharding=sharding), _SUMMARIES), "shard-summaries")
+    split = local.where("part IS NOT NULL").groupBy("shard").applyInArrow(add_up, _SUMMARIES)
+    return local.where("part IS NULL").union(store(split, "split-summaries"))
 
-def _summarize_shards(
-    batches: Iterator[pa.RecordBatch], sharding: Sharding, smoothing: Smoothing
-) -> Iterator[pa.RecordBatch]:
-    """Give how many n-grams have each low count, and one by one the bigrams of split words, which span shards."""
-
-    def rows(**columns: np.ndarray | int) -> pa.RecordBatch:
-        filled = dict(zip(columns, np.broadcast_arrays(*columns.values())))
-        size, types = len(filled["count"]), {"long": pa.int64(), "double": pa.float64()}
-        fields = map(str.split, _SUMMARIES.split(", "))
-        return pa.record_batch({name: filled.get(name, pa.nulls(size, types[kind])) for name, kind in fields})
 
-    for shard, block in (pair for batch in batches for pair in zip(batch["shard"].to_pylist(), batch["block"])):
+def _summarize_shards(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[pa.RecordBatch]:
+    for origin, block in (pair for batch in batches for pair in zip(batch["shard"].to_pylist(), batch["block"])):
+        rows = []
         for level, _ in all_orders(block.as_py()):
             counts, order = level.counts, len(level.grams)
             if order == 2:
-                split = np.flatnonzero(sharding.is_split(level.grams[0]))
-                (previous, word), count, counts = level.grams[:, split], counts[split], np.delete(counts, split)
-                unigram = smoothing.unigram(word)
-                yield rows(shard=shard, place=split, previous=previous, word=word, count=count, unigram=unigram)
+                is_split = sharding.is_split(level.grams[0])
+                parts = sharding.blocks(level.grams[:, is_split], counts[is_split])
+                rows += [{"shard": shard, "origin": origin, "part": part} for shard, _, part in parts]
+                counts = counts[~is_split]
             n_with_count = np.bincount(counts[counts <= RELIABLE_COUNT])
-            yield rows(order=order, count=np.arange(len(n_with_count)), n=n_with_count)
-
-
-def _write_split_bigrams(counts: DataFrame, discounts: list[float], folder: str) -> DataFrame:
-    """Estimate the bigrams of split words across shards, as ``Counts.estimate`` and ``backoff_weights`` do."""
-    factor = F.get(F.lit(discounts), F.least("count", F.lit(RELIABLE_COUNT)).cast("int"))
-    bigrams = counts.withColumn("discounted", F.col("count") * factor)
-    sums = F.sum("count").alias("seen"), F.sum("discounted").alias("kept"), F.sum("unigram").alias("lower")
-    contexts = bigrams.groupBy("previous").agg(*sums).withColumn("total", F.expr("seen + IF(kept = seen, 1, 0)"))
-    contexts = contexts.selectExpr("previous", "total", "(1 - kept / total) / (1 - lower) AS weight")
-    contexts = store_sized(_write(contexts, f"{folder}/split_words"), "split-words")
-    estimates = lookup_join(bigrams, contexts, "previous", spread_by="word")
-    probabilities = estimates.selectExpr("previous", "word", "discounted / total AS probability")
-    return _write(probabilities, f"{folder}/split_bigrams")
-
-
-def _backoff_weights(ngrams: DataFrame, borrowed: DataFrame, smoothing: Smoothing) -> DataFrame:
+            rows += [{"order": order, "count": count, "n": n} for count, n in enumerate(n_with_count)]
+        yield record_batch(rows, _SUMMARIES)
+
+
+def _add_split_bigrams(parts: pa.Table, by_words: Smoothing) -> Iterator[dict]:
+    """Give the ``whole`` counts, a ``reply`` with them to each shard that sent a part, and tallies per split word."""
+    sent = list(map(unpack, parts["part"].to_pylist()))
+    together = np.hstack(sent)
+    whole, places = Counts.of(together[:2], together[2])
+    yield {"shard": parts["shard"][0].as_py(), "whole": pack(*whole.grams, whole.counts)}
+    ends = np.cumsum([part.shape[1] for part in sent])
+    for origin, part, own in zip(parts["origin"].to_pylist(), sent, np.split(places, ends)):
+        yield {"shard": origin, "reply": pack(*part[:2], whole.counts[own])}
+
+    tallies, members = Counts.of(np.stack([whole.grams[0], np.minimum(whole.counts, RELIABLE_COUNT + 1)]))
+    sums = np.bincount(members, whole.counts).astype(np.int64), np.bincount(members, by_words.unigram(whole.grams[1]))
+    for previous, count, n, seen, lower in zip(*tallies.grams, tallies.counts, *sums):
+        yield {"order": 2, "previous": previous, "count": count, "n": n, "seen": seen, "lower": lower}
+
+
+def _settings(tallies: DataFrame, words: WordCounts, order: int) -> tuple[list, list[float], list[float]]:
+    """Give the discounts of each order, and the totals and backoff weights of the split words."""
+    # A few rows for each order and each split word, and there are at most twice as many of those as shards.
+    rows = tallies.groupBy("order", "previous", "count").sum("n", "seen", "lower").collect()
+    n_with_count = [Counter(words.by_count()), *(Counter() for _ in range(order - 1))]
+    for size, _, count, n, _, _ in rows:
+        n_with_count[size - 1][count] += n
+    discounts = list(map(good_turing_discounts, n_with_count))
+
+    sums = np.zeros((1 + max((row.previous or 0 for row in rows), default=0), 3))
+    for _, previous, count, _, n_seen, lower in rows:
+        if previous is not None:
+            sums[previous] += n_seen, n_seen * discounts[1][min(count, RELIABLE_COUNT)], lower
+    seen, kept, lower_seen = sums.T
+    totals = context_totals(seen, kept)
+    return discounts, totals.tolist(), log_weights(1 - kept / totals, lower_seen).tolist()
+
+
+def _backoff_weights(ngrams: DataFrame, replies: DataFrame, smoothing: Smoothing) -> DataFrame:
     def weigh(shard: pa.Table, split: pa.Table) -> pa.Table:
-        places, probabilities = split["place"].to_numpy(), split["probability"].to_numpy()
-        weights = backoff_weights(shard["block"][0].as_py(), smoothing, places, probabilities)
-        packed = [zstandard.compress(of_order.astype("<f8").tobytes(), level=1) for of_order in weights]
-        return pa.table({"shard": shard["shard"], "weights": [packed]})
+        weights = backoff_weights(shard["block"][0].as_py(), smoothing, split["reply"].to_pylist())
+        return pa.table({"shard": shard["shard"], "block": [weights]})
 
-    shards = ngrams.groupBy("shard").cogroup(borrowed.groupBy("shard"))
-    return shards.applyInArrow(weigh, "shard long, weights array<binary>")
+    return ngrams.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(weigh, "shard long, block binary")

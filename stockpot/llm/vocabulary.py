@@ -40,6 +40,10 @@ class WordCounts:
         """The number of tokens in the corpus."""
         return int(self.counts @ self.n_words)
 
+    def by_count(self) -> dict[int, int]:
+        """Give the number of words that have each count."""
+        return dict(zip(self.counts.tolist(), self.n_words.tolist()))
+
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """Give the counts of words by their numbers. The start and the unknown word have 0."""
         return np.append(0, self.counts)[np.searchsorted(FIRST_WORD + offsets(self.n_words), numbers, "right")]
