@@ -4,7 +4,6 @@ The benchmark is indexed in blocks of bounded size. Each block is broadcast and
 pass over the documents, which are never shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial, reduce
@@ -28,10 +27,9 @@ _QUOTES = pa.list_(pa.struct([("item_id", pa.int64()), ("matched_chars", pa.int6
 class QuoteRule:
     """What counts as quoting an item. Case is ignored, and any run of spaces and punctuation is one space.
 
-    An item is cut into as many equal passages of ``passage_chars`` or more as it holds; a shorter item is
-    one passage. A text quotes the item if it holds any passage with at most ``edit_percent`` edits per 100
-    characters, which it does if it so holds the whole item. Items under ``min_chars``, such as "yes",
-    null and empty ones, prove nothing and are never quoted.
+    A passage is the whole item, or any stretch of it of ``passage_chars`` or more, wherever it starts. A text
+    quotes the item if it holds any passage with at most ``edit_percent`` edits per 100 characters. Items under
+    ``min_chars``, such as "yes", null and empty ones, prove nothing and are never quoted.
     """
 
     edit_percent: int = 10
@@ -46,8 +44,9 @@ class QuoteRule:
 def find_quotes(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:
     """Give a row for each document and each benchmark item that its whole ``text`` quotes.
 
-    Columns: ``doc_id``, ``item_id``, and the ``matched_chars`` and ``n_edits`` of the passages found. Null
-    and empty texts quote nothing. A repeated document is reported each time and a repeated item once.
+    Columns: ``doc_id``, ``item_id``, and the ``matched_chars`` and ``n_edits`` of the passage that stays
+    furthest within its share of edits, which for a verbatim excerpt of ``passage_chars`` or more is all of it.
+    Null and empty texts quote nothing. A repeated document is reported each time and a repeated item once.
     Null ids are reported as null, and other columns are ignored.
     """
     return reduce(DataFrame.union, (docs.select("doc_id", F.inline(quotes)) for quotes in _searches(benchmark, rule)))
@@ -78,13 +77,9 @@ class _Searcher:
         self._index = PassageIndex(items, *astuple(rule))
 
     def quotes(self, texts: pa.Array) -> pa.Array:
-        found = [defaultdict(list) for _ in range(len(texts))]
-        for (text, passage), n_edits in self._index.search(texts.to_pylist()).items():
-            found[text][self._index.item[passage]].append((self._index.length[passage], n_edits))
-        quotes = [
-            [(self._item_ids[item], *map(sum, zip(*passages))) for item, passages in by_item.items()]
-            for by_item in found
-        ]
+        quotes = [[] for _ in range(len(texts))]
+        for (text, item), passage in self._index.search(texts.to_pylist()).items():
+            quotes[text].append((self._item_ids[item], *passage))
         return pa.array(quotes, _QUOTES)
 
 

@@ -1,116 +1,222 @@
-"""Approximate search for many passages in a batch of texts, by q-gram filtering and banded alignment.
+"""Approximate search for any passage of many items in a batch of texts, by q-gram filtering and local alignment.
 
 After Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a
 given length" (2006). An edit spoils at most q of a passage's q-grams. So where a passage of m
 characters occurs with k edits, at least m - q + 1 - kq of them occur intact, on k + 1 neighbouring
 diagonals. Only the bands of diagonals with that many hits are aligned, and no match is missed.
+
+A match of twice the least length has a half that is a match too, so the filter need only find the
+shorter ones. It counts hits in windows of an item that overlap by that length, one of which holds each.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from stockpot.llm.arrays import offsets, ranges, runs, slices
+from stockpot.llm.arrays import offsets, ranges, run_slices, runs, slices
 from stockpot.llm.texts import CharacterFolder, ngram_hashes
 
 _LONGEST_Q = 12
+_RECOUNT_Q = 5
 _FEWEST_HITS = 12
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**11
+_CELLS_AT_ONCE = 2**15
 _BIN_BITS = 32
+_EDIT_COST = 100
+_LENGTH_BONUS = 30
+
+
+class _Bands(NamedTuple):
+    """Parts of items, each with a text and the ``width`` diagonals from ``diagonal`` on in which to align it.
+
+    A diagonal is a position among the texts' characters less one among the items' characters.
+    """
+
+    text: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    diagonal: np.ndarray
+    width: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> "_Bands":
+        return _Bands(*(column[which] for column in self))
 
 
 class PassageIndex:
-    """The q-grams of items. An item is cut into as many equal passages of ``passage_chars`` or more as it holds."""
+    """The q-grams of items. A passage is any stretch of ``passage_chars`` or more, or the whole of a shorter item."""
 
     def __init__(self, items: list[str], edit_percent: int, passage_chars: int, min_chars: int):
         self._folder = CharacterFolder()
+        self._edit_percent = edit_percent
         self._points, edges = self._folder.fold(items, gap=1)
         # Folding put a space before each item, and a space and a gap after it.
-        item_starts, item_lengths = edges[:-1] + 1, np.diff(edges) - 3
-        n_passages = np.where(item_lengths >= max(min_chars, 1), np.maximum(item_lengths // passage_chars, 1), 0)
-        self.item = np.repeat(np.arange(len(items)), n_passages)
-        number = ranges(np.zeros_like(n_passages), n_passages)
-        start, end = ((number + side) * item_lengths[self.item] // n_passages[self.item] for side in (0, 1))
-        self._start, self.length = item_starts[self.item] + start, end - start
-
-        self._budget = self.length * edit_percent // 100
-        # Each passage gets the longest q-grams that still leave a number of hits which chance seldom gives.
-        q = np.clip((self.length + 1 - _FEWEST_HITS) // (self._budget + 1), 1, _LONGEST_Q)
-        self._needed_hits = self.length + 1 - (self._budget + 1) * q
-        self._bin_width = int(self._budget.max(initial=0)) + 1
+        item_starts, self._item_length = edges[:-1] + 1, np.diff(edges) - 3
+        self._shortest = np.minimum(self._item_length, passage_chars)
+
+        stride = 2 * passage_chars
+        n_windows = np.maximum((self._item_length - 1) // stride, 1) * (self._item_length >= max(min_chars, 1))
+        self._item = np.repeat(np.arange(len(items)), n_windows)
+        start = ranges(np.zeros_like(n_windows), n_windows) * stride
+        self._start = item_starts[self._item] + start
+        self._length = np.minimum(self._item_length[self._item] - start, 2 * stride)
+
+        longest = np.minimum(self._length, stride - 1)
+        q, self._needed_hits = np.empty_like(longest), np.empty_like(longest)
+        for length in np.unique(longest):
+            lengths = np.arange(min(length, passage_chars), length + 1)
+            budgets = self._budget(lengths)
+            # Each window gets the longest q-grams that still leave a number of hits which chance seldom gives.
+            size = np.clip(((lengths + 1 - _FEWEST_HITS) // (budgets + 1)).min(), 1, _LONGEST_Q)
+            q[longest == length] = size
+            self._needed_hits[longest == length] = (lengths + 1 - (budgets + 1) * size).min()
+        self._bin_width = int(self._budget(longest).max(initial=0)) + 1
         self._postings = {
-            size: _Postings(hashes, np.flatnonzero(q == size), self._start, self.length - size + 1)
+            size: _Postings(hashes, np.flatnonzero(q == size), self._start, self._length - size + 1)
             for size, hashes in enumerate(ngram_hashes(self._points, _LONGEST_Q), 1)
             if (q == size).any()
         }
 
-    def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
-        """Give the fewest edits for each number of a text and of a passage that occurs in it within its budget."""
-        # No match can span a gap that is longer than every budget.
-        points, edges = self._folder.fold(texts, gap=self._bin_width)
-        passages, diagonals = self._promising_bands(points)
-        fewest: dict[tuple[int, int], int] = {}
-        for at in range(0, len(passages), _BANDS_AT_ONCE):
-            part = slice(at, at + _BANDS_AT_ONCE)
-            found, ends, edits = self._align(points, passages[part], diagonals[part])
-            text_numbers = np.searchsorted(edges[1:-1], ends, "right")
-            for key, n_edits in zip(zip(text_numbers.tolist(), found.tolist()), edits.tolist()):
-                fewest[key] = min(n_edits, fewest.get(key, n_edits))
-        return fewest
-
-    def _promising_bands(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the passage and first diagonal of each band, which is a bin and the next, that has enough hits."""
-        margin = int(self.length.max(initial=0))
+    def search(self, texts: list[str]) -> dict[tuple[int, int], tuple[int, int]]:
+        """Give the length and edits of the best passage, for each number of a text and of an item that it quotes.
+
+        The best passage is the one that stays furthest within its share of edits, and of those the longest.
+        """
+        points, edges = self._folder.fold(texts, gap=1)
+        bands = self._recount(points, self._promising_bands(points, edges))
+        # With a bonus for each character, a match scores at least that of the least length. Chance hits don't.
+        scores, _ = self._align(points, edges, bands, self._edit_percent + _LENGTH_BONUS)
+        bands = self._merge(bands.take(scores >= _LENGTH_BONUS * self._shortest[bands.item]))
+
+        scores, lengths = self._align(points, edges, bands, self._edit_percent)
+        # Demanding the least length multiplies the work by it, so that is done only where the best stretch lacks it.
+        short = lengths < self._shortest[bands.item]
+        scores[short], lengths[short] = self._align(points, edges, bands.take(short), self._edit_percent, passages=True)
+
+        found = np.flatnonzero(scores >= 0)
+        best_last = found[np.lexsort((lengths[found], scores[found]))]
+        edits = (lengths * self._edit_percent - scores) // _EDIT_COST
+        rows = np.column_stack([bands.text, bands.item, lengths, edits])[best_last].tolist()
+        return {(text, item): (length, n_edits) for text, item, length, n_edits in rows}
+
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths * self._edit_percent // 100
+
+    def _promising_bands(self, points: np.ndarray, edges: np.ndarray) -> _Bands:
+        """Give a band for each window with enough hits in a bin and the next, once for every text that it touches."""
+        margin = int(self._length.max(initial=0))
         bands = [np.empty(0, np.int64)]
         for size, hashes in enumerate(ngram_hashes(points, max(self._postings, default=0)), 1):
             if size in self._postings:
                 bins, n_hits = _count(
-                    (passages << _BIN_BITS) + (diagonals + margin) // self._bin_width
-                    for passages, diagonals in self._postings[size].hits(hashes)
+                    (windows << _BIN_BITS) + (diagonals + margin) // self._bin_width
+                    for windows, diagonals in self._postings[size].hits(hashes)
                 )
                 n_hits[:-1] += np.where(np.diff(bins) == 1, n_hits[1:], 0)
                 bands.append(bins[n_hits >= self._needed_hits[bins >> _BIN_BITS]])
-        passages, first_bins = np.divmod(np.concatenate(bands), 2**_BIN_BITS)
-        return passages, first_bins * self._bin_width - margin
-
-    def _align(self, points: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Align passages within their bands, all in step. Give the passage, last position and edits of each match."""
+        windows, first_bins = np.divmod(np.concatenate(bands), 2**_BIN_BITS)
         # An alignment may stray a bin's width to either side of its hits.
-        lanes = np.arange(4 * self._bin_width, dtype=np.int32)
-        positions = diagonals[:, None] - self._bin_width + lanes
-        starts, lengths = self._start[passages], self.length[passages]
-        window = positions[:, :1] + np.arange(len(lanes) + lengths.max())
-        characters = points[np.clip(window, -1, len(points) - 1)]
-
-        costs = np.zeros(positions.shape, np.int32)
-        final = np.empty_like(costs)
-        for row in range(lengths.max()):
-            wanted = self._points.take(starts + row, mode="clip")[:, None]
-            stepped = costs + (characters[:, row : row + len(lanes)] != wanted)
-            np.minimum(stepped[:, :-1], costs[:, 1:] + 1, out=stepped[:, :-1])
-            costs = np.minimum.accumulate(stepped - lanes, axis=1) + lanes
-            np.copyto(final, costs, where=(lengths == row + 1)[:, None])
-        band, lane = np.nonzero(final <= self._budget[passages, None])
-        return passages[band], positions[band, lane] + lengths[band] - 1, final[band, lane]
+        position, width = (first_bins - 1) * self._bin_width - margin, np.full_like(windows, 4 * self._bin_width)
+        start, length = self._start[windows], self._length[windows]
+        first, last = (np.searchsorted(edges[1:-1], at, "right") for at in (position, position + width + length))
+        columns = self._item[windows], start, length, position - start, width
+        return _Bands(ranges(first, last - first + 1), *(np.repeat(column, last - first + 1) for column in columns))
+
+    def _recount(self, points: np.ndarray, bands: _Bands) -> _Bands:
+        """Keep the bands that hold enough shorter q-grams too. One phrase shared by chance has few more of those."""
+        n_intact = np.zeros_like(bands.length)
+        for at in range(0, len(n_intact), _BANDS_AT_ONCE):
+            part = slice(at, at + _BANDS_AT_ONCE)
+            some = bands.take(part)
+            n_rows, n_lanes = some.length.max(), some.width.max()
+            characters = points.take(some.start + some.diagonal + np.arange(n_rows + n_lanes)[:, None], mode="clip")
+            # Each lane has a bit for each of the latest rows, set where the characters differed.
+            misses = np.full((n_lanes, len(some.start)), 255, np.uint8)
+            for row in range(n_rows):
+                misses += misses
+                misses |= characters[row : row + n_lanes] != self._points.take(some.start + row, mode="clip")
+                n_intact[part] += ((misses & 2**_RECOUNT_Q - 1).min(axis=0) == 0) & (row < some.length)
+        needed = self._shortest[bands.item] * (100 - _RECOUNT_Q * self._edit_percent) // 100 - _RECOUNT_Q + 1
+        return bands.take(n_intact >= needed)
+
+    def _merge(self, bands: _Bands) -> _Bands:
+        """Join the bands that one passage could run through. Both ends of a long best passage match, so have bands."""
+        bands = bands.take(np.lexsort((bands.diagonal, bands.item, bands.text)))
+        reach = bands.width + self._budget(self._item_length[bands.item])
+        is_first = np.ones(len(reach), bool)
+        is_first[1:] = (np.diff(bands.text) != 0) | (np.diff(bands.item) != 0) | (np.diff(bands.diagonal) > reach[1:])
+        firsts = np.flatnonzero(is_first)
+        start = np.minimum.reduceat(bands.start, firsts)
+        length = np.maximum.reduceat(bands.start + bands.length, firsts) - start
+        # Leaving the diagonals between its ends costs an alignment as many edits as coming back.
+        stray = self._budget(length) // 2
+        diagonal = bands.diagonal[firsts] - stray
+        width = np.maximum.reduceat(bands.diagonal + bands.width, firsts) + stray - diagonal
+        return _Bands(bands.text[firsts], bands.item[firsts], start, length, diagonal, width)
+
+    def _align(
+        self, points: np.ndarray, edges: np.ndarray, bands: _Bands, reward: int, passages: bool = False
+    ) -> np.ndarray:
+        """Give the scores and the lengths of the best stretch in each band, or with ``passages`` of the best passage.
+
+        A stretch scores ``reward`` for each of its characters, less ``_EDIT_COST`` for each edit.
+        """
+        shortest = self._shortest[bands.item] * passages
+        best = np.empty((2, len(shortest)), np.int64)
+        # Bands that are aligned in step are padded to one size, so those of like size go together.
+        sizes = np.frexp(bands.width)[1] * 64 + np.frexp(bands.length)[1]
+        order = np.lexsort((bands.length, sizes))
+        for _, run in run_slices(sizes[order]):
+            alike = order[run]
+            for part in slices(bands.width[alike] * (shortest[alike] + 1), _CELLS_AT_ONCE):
+                some = alike[part]
+                best[:, some] = self._align_in_step(points, edges, bands.take(some), reward, shortest[some])
+        return best
+
+    def _align_in_step(
+        self, points: np.ndarray, edges: np.ndarray, bands: _Bands, reward: int, shortest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        n_rows, n_lanes = int(bands.length.max()), int(bands.width.max())
+        positions = (bands.start + bands.diagonal)[:, None] + np.arange(n_rows + n_lanes)
+        # Beyond its own text a band sees only the gaps around it, which match nothing.
+        characters = points[np.clip(positions, edges[bands.text, None] - 1, edges[bands.text + 1, None] - 1)]
+
+        # A cell holds score * unit + length, and layer n has the best stretches of n characters or more.
+        unit = n_rows + 1
+        gain, cost = reward * unit + 1, _EDIT_COST * unit
+        integer = np.int32 if (n_rows + n_lanes) * (gain + cost) < 2**31 else np.int64
+        skipped = np.arange(n_lanes, dtype=integer) * cost
+        cells = np.zeros((len(shortest), shortest.max() + 1, n_lanes), integer)
+        each, best = np.arange(len(shortest)), np.full(len(shortest), -unit, integer)
+        for row in range(n_rows):
+            wanted = self._points.take(bands.start + row, mode="clip")[:, None, None]
+            stepped = cells - (characters[:, None, row : row + n_lanes] != wanted) * integer(cost)
+            np.maximum(stepped[..., :-1], cells[..., 1:] - cost, out=stepped[..., :-1])
+            stepped = np.maximum.accumulate(stepped + skipped, axis=2) + (gain - skipped)
+            cells[:, 0], cells[:, 1:] = np.maximum(stepped[:, 0], 0), stepped[:, :-1]
+            can_end = (shortest <= row + 1) & (row < bands.length)
+            np.maximum(best, cells[each, shortest].max(axis=1), out=best, where=can_end)
+        return np.divmod(best, unit)
 
 
 class _Postings:
-    """Where each q-gram stands in some passages, by hash. A collision only adds a hit, so it loses no match."""
+    """Where each q-gram stands in some windows, by hash. A collision only adds a hit, so it loses no match."""
 
-    def __init__(self, hashes: np.ndarray, passages: np.ndarray, starts: np.ndarray, n_grams: np.ndarray):
-        positions = ranges(starts[passages], n_grams[passages])
+    def __init__(self, hashes: np.ndarray, windows: np.ndarray, starts: np.ndarray, n_grams: np.ndarray):
+        positions = ranges(starts[windows], n_grams[windows])
         bits = min(len(positions).bit_length() + 5, 23)
         self._shift = np.uint32(32 - bits)
         slots = hashes[positions] >> self._shift
         order = np.argsort(slots)
-        self._passage = np.repeat(passages, n_grams[passages])[order]
-        self._offset = positions[order] - starts[self._passage]
+        self._window = np.repeat(windows, n_grams[windows])[order]
+        self._offset = positions[order] - starts[self._window]
         self._edges = offsets(np.bincount(slots, minlength=2**bits)).astype(np.int32)
         self._is_used = np.diff(self._edges) > 0
 
     def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Give the passage and the diagonal of every q-gram that a text shares, a bounded number at a time."""
+        """Give the window and the diagonal of every q-gram that a text shares, a bounded number at a time."""
         slots = hashes >> self._shift
         positions = np.flatnonzero(self._is_used.take(slots))
         slots = slots[positions]
@@ -118,7 +224,7 @@ class _Postings:
         counts = self._edges.take(slots + 1) - firsts
         for part in slices(counts, _HITS_AT_ONCE):
             postings = ranges(firsts[part], counts[part])
-            yield self._passage[postings], np.repeat(positions[part], counts[part]) - self._offset[postings]
+            yield self._window[postings], np.repeat(positions[part], counts[part]) - self._offset[postings]
 
 
 def _count(parts: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The benchmark items and their damaged quotes are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -25,6 +26,25 @@ def fewest_edits(passage: str, text: str) -> int:
     return int(costs.min())
 
 
+def best_passages(items: list[str], texts: list[str], edit_percent: int, passage_chars: int) -> dict:
+    """Fill that table for every start in every item, and give the length and edits of each best passage."""
+    best = {}
+    for (t, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        characters, places = np.array(list(f" {text} ")), np.arange(len(text) + 3, dtype=np.int16)
+        shortest, matches = min(passage_chars, len(item)), []
+        tables = np.zeros((len(item) - shortest + 1, len(places)), np.int16)
+        for end, wanted in enumerate(item, 1):
+            costs = tables[:end]
+            costs[:, 1:] = np.minimum(costs[:, 1:] + 1, costs[:, :-1] + (characters != wanted))
+            costs[:, 0] += 1
+            costs[:] = np.minimum.accumulate(costs - places, axis=1) + places
+            passages = zip(range(end, shortest - 1, -1), costs.min(axis=1).tolist())
+            matches += [(length * edit_percent - 100 * n, length, n) for length, n in passages]
+        if max(matches)[0] >= 0:
+            best[t, i] = max(matches)[1:]
+    return best
+
+
 @pytest.mark.parametrize(("letters", "edit_percent"), [("ab", 10), ("abcdefgh", 10), ("abcd", 30), ("abc", 0)])
 def test_the_filter_loses_no_match_of_aligning_everything(monkeypatch, letters, edit_percent):
     monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", 3000)
@@ -46,7 +66,35 @@ def test_the_filter_loses_no_match_of_aligning_everything(monkeypatch, letters,
     edits = {(t, p): fewest_edits(item, f" {text} ") for t, text in enumerate(texts) for p, item in enumerate(items)}
     expected = {key: n for key, n in edits.items() if n <= len(items[key[1]]) * edit_percent // 100}
     assert len(expected) > 15
-    assert PassageIndex(items, edit_percent, passage_chars=100, min_chars=1).search(texts) == expected
+    found = PassageIndex(items, edit_percent, passage_chars=100, min_chars=1).search(texts)
+    assert found.keys() >= expected.keys()
+    assert found == best_passages(items, texts, edit_percent, passage_chars=100)
+
+
+@pytest.mark.parametrize("item_chars", [150, 297, 850])
+def test_an_excerpt_is_found_at_every_offset(item_chars):
+    item = prose(3, 300).replace(" ", "")[:item_chars]
+    index = PassageIndex([item], edit_percent=10, passage_chars=100, min_chars=20)
+    for length in (100, max(item_chars * 7 // 10, 100), item_chars):
+        texts = [f"zzz{item[at : at + length]}zzz" for at in range(item_chars - length + 1)]
+        assert index.search(texts) == {(t, 0): (length, 0) for t in range(len(texts))}
+    assert index.search([item[20:109], item[20:110]]) == {(1, 0): (100, 10)}
+
+
+@pytest.mark.parametrize(("letters", "edit_percent"), [("ab", 10), ("abcdefgh", 10), ("abcdef", 25), ("abc", 0)])
+def test_damaged_excerpts_at_every_offset_match_aligning_every_passage(letters, edit_percent):
+    draw = random.Random(edit_percent)
+    item = "".join(draw.choices(letters, k=200))
+    texts = [item[:90] + "z" * gap + item[90:] for gap in range(0, 30, 4)]
+    for start in range(len(item) - 25):
+        text = item[start : start + draw.choice([26, 30, 35, 59, 70, 150])]
+        for _ in range(len(text) * edit_percent // 100 + draw.randrange(-1, 3)):
+            at, (gone, added) = draw.randrange(len(text)), draw.choice([(1, 1), (1, 0), (0, 1)])
+            text = text[:at] + draw.choice(letters) * added + text[at + gone :]
+        texts.append(text)
+    expected = best_passages([item], texts, edit_percent, passage_chars=30)
+    assert 50 < len(expected) < len(texts)
+    assert PassageIndex([item], edit_percent, passage_chars=30, min_chars=1).search(texts) == expected
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 300])
@@ -58,10 +106,11 @@ def test_quotes_are_found_despite_case_punctuation_typos_and_cuts(spark, monkeyp
         (1, f"{prose(2, 200_000)} {QUESTION.upper().replace(' ', ', ')}"),
         *[(None, QUESTION.replace("eggs", "egs").replace("twelve", "twenty"))] * 2,
         (3, essay[90:210]),
+        (30, essay[30:170]),
     ]
     clean = [(4, QUESTION.replace("sponge cake", "pudding")), *enumerate(ODD_TEXTS, 5)]
     docs, benchmark = with_clashes(frame(spark, quoting + clean), "item_id"), frame(spark, items, "benchmark")
-    expected = [(1, 1, len(QUESTION), 0), *[(None, 1, len(QUESTION), 4)] * 2, (3, None, 100, 0)]
+    expected = [(1, 1, len(QUESTION), 0), *[(None, 1, len(QUESTION), 4)] * 2, (3, None, 120, 0), (30, None, 140, 0)]
     assert_same_rows(find_quotes(docs, benchmark), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
