@@ -31,10 +31,20 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     return cleaned.select(*_own_columns(docs.drop("n_lines_removed")), "n_lines_removed")
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
-    """Do as ``remove_boilerplate``, but add no column, and drop the rows that it leaves with only white space."""
+def drop_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10, article_chars: int = 300
+) -> DataFrame:
+    """Do as ``remove_boilerplate``, but add no column, and drop the rows that it leaves with only white space.
+
+    A text of ``article_chars`` or more that would go altogether is taken for an article that many sites carry.
+    One copy of it stays unchanged: that with the smallest ``doc_id``, or one without an id if none has any.
+    """
     cleaned = _clean(docs, site, min_sites, sketch_bits)
-    return cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")).select(_own_columns(docs))
+    is_emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
+    copies = cleaned.where(is_emptied & (F.length("doc.text") >= article_chars))
+    first = F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id")).alias("doc")
+    articles = copies.groupBy(F.sha2("doc.text", 256)).agg(first).select("doc.*")
+    return cleaned.where(~is_emptied).select(_own_columns(docs)).union(articles)
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:

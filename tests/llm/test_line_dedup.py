@@ -3,7 +3,7 @@ import pytest
 from stockpot.llm.jobs import strip_boilerplate
 from stockpot.llm.line_dedup import drop_boilerplate, remove_boilerplate, widespread_lines
 from stockpot.sql import statement_for
-from tests.llm.support import ODD_TEXTS, corpus_sql, frame, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, corpus_sql, frame, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows
 
 # Each document's id, text and site, then what is left of it and how many lines go.
@@ -33,6 +33,19 @@ def test_lines_go_by_their_number_of_sites_and_not_of_copies(spark, request, lar
     assert_same_rows(kept.select("doc_id", "text"), [(n, left) for n, _, _, left, _ in CASES if n != 3])
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_the_first_copy_of_an_article_that_many_sites_carry_stays_whole(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    article, other = f"{prose(1, 60)}\n\n{prose(2, 60)}", prose(3, 100)
+    rows = [(n, article, None, f"site-{n}") for n in (None, *range(20, 8, -1), 9)]
+    rows += [(n, text, None, f"site-{site}") for site in range(12) for n, text in [(None, other), (30 + site, "Menu")]]
+    docs = with_clashes(frame(spark, rows), "doc", "n_lines_removed")
+    kept = drop_boilerplate(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(9, article), (None, other)])
+
+
 def test_lines_near_the_threshold_are_decided_exactly_though_sketches_are_coarse(spark):
     lines = spark.range(1, 700).selectExpr("id AS line", "explode(sequence(1, id)) AS row")
     occurrences = lines.selectExpr("line", "row", "xxhash64(line, row) AS site")
