@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and the documents of which that leaves only white space.
+    """Remove the lines that four or more sources have, and the documents of which that leaves only white space.
 
     Of a long text that would go altogether, the copy with the smallest id stays whole.
     ``n_chars`` becomes the length of what is left. Null texts stay, and a null source counts as none.

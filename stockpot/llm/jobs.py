@@ -79,7 +79,7 @@ def round_trip_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text without the lines that ten or more sources have."""
+    """Give every text without the lines that four or more sources have."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return remove_boilerplate(docs).select("doc_id", "text", "n_lines_removed")
 

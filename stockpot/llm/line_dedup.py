@@ -14,12 +14,17 @@ from stockpot.llm.tasks import with_fields
 from stockpot.operators.joins import lookup_join
 from stockpot.sources.scratch import store, store_sized
 
+# Ordinary copies seldom reach more than three sites, while a rare license line may be on only four.
+MIN_SITES = 4
+
 _BLANKS = " \t\r"
 _STANDARD_ERRORS = 6
 _PLACE_MASK = 2**32 - 1
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = 10
+) -> DataFrame:
     """Remove from each ``text`` the lines that at least ``min_sites`` sites have, and add ``n_lines_removed``.
 
     Lines end at line feeds and are compared without outer spaces, tabs and carriage returns. Blank
@@ -32,7 +37,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10, article_chars: int = 300
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = 10, article_chars: int = 300
 ) -> DataFrame:
     """Do as ``remove_boilerplate``, but add no column, and drop the rows that it leaves with only white space.
 

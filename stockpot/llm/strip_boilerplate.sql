@@ -1,10 +1,10 @@
--- Each text without the non-blank lines that ten or more sources have.
+-- Each text without the non-blank lines that four or more sources have.
 WITH lines AS (
     SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)
 ),
 judged AS (
-    SELECT *, trimmed <> '' AND count(DISTINCT source) OVER (PARTITION BY trimmed) >= 10 AS is_boilerplate
+    SELECT *, trimmed <> '' AND count(DISTINCT source) OVER (PARTITION BY trimmed) >= 4 AS is_boilerplate
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed FROM lines)
 ),
 cleaned AS (

@@ -46,6 +46,24 @@ def test_the_first_copy_of_an_article_that_many_sites_carry_stays_whole(spark, r
     assert_same_rows(kept.select("doc_id", "text"), [(9, article), (None, other)])
 
 
+def test_the_job_removes_license_lines_and_keeps_lines_of_two_or_three_sources(spark, medium_tables):
+    licenses = {
+        "All rights reserved.",
+        "Licensed under CC BY-NC 4.0.",
+        "Licensed under the Apache License, Version 2.0.",
+        "Released under the MIT License.",
+        "This work is licensed under the GNU General Public License, version 3.",
+    }
+    lines = "SELECT source, trim(unnest(string_split(text, chr(10)))) AS line FROM documents"
+    spread = dict(corpus_sql(medium_tables, f"SELECT line, count(DISTINCT source) FROM ({lines}) GROUP BY line"))
+    copied = {line for line, n_sources in spread.items() if n_sources in (2, 3)}
+    assert licenses <= spread.keys() and len(copied) > 500
+    cleaned = strip_boilerplate(spark, medium_tables).collect()
+    left = {line.strip(" ") for row in cleaned for line in row.text.split("\n")}
+    assert not licenses & left
+    assert copied <= left
+
+
 def test_lines_near_the_threshold_are_decided_exactly_though_sketches_are_coarse(spark):
     lines = spark.range(1, 700).selectExpr("id AS line", "explode(sequence(1, id)) AS row")
     occurrences = lines.selectExpr("line", "row", "xxhash64(line, row) AS site")
